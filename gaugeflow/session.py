@@ -11,7 +11,9 @@ from pyspark.sql import SparkSession
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
-def local_session(app: str = "gaugeflow", cores: int = 8, shuffle_partitions: int | None = None) -> SparkSession:
+def local_session(
+    app: str = "gaugeflow", cores: int = 8, shuffle_partitions: int | None = None, checkpoint_dir: str | None = None
+) -> SparkSession:
     """A local session set up the way the library expects (UTC, adaptive execution, no UI).
 
     The package's folder is put on ``PYTHONPATH`` so local Python workers can import it.
@@ -31,6 +33,7 @@ def local_session(app: str = "gaugeflow", cores: int = 8, shuffle_partitions: in
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.driver.memory", "8g")
+        .config(CHECKPOINT_KEY, checkpoint_dir or tempfile.mkdtemp(prefix="gaugeflow-"))
         .config(
             "spark.sql.streaming.stateStore.providerClass",
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
@@ -49,16 +52,15 @@ def shared_folder(spark: SparkSession) -> str:
     cluster session without it is an error, because a machine-local folder is
     invisible to other executors.
     """
-    configured = spark.conf.get(CHECKPOINT_KEY, None)
+    sc = spark.sparkContext
+    configured = spark.conf.get(CHECKPOINT_KEY, None) or sc.getConf().get(CHECKPOINT_KEY, None) or sc.getCheckpointDir()
     if not configured:
-        master = spark.sparkContext.master or ""
-        if not master.startswith("local"):
+        if not (sc.master or "").startswith("local"):
             raise ValueError(f"set {CHECKPOINT_KEY} to a folder every executor can reach")
         configured = tempfile.mkdtemp(prefix="gaugeflow-")
-        spark.conf.set(CHECKPOINT_KEY, configured)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(configured)
-    return configured
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(configured)
+    return configured.removeprefix("file:")
 
 
 def new_output_folder(spark: SparkSession, purpose: str) -> str:
