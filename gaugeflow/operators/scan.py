@@ -9,13 +9,13 @@ task.  Instead the rows are cut into time buckets sized from the data:
 1. ``bucket = floor((t - t_min) / width)`` with ``width`` chosen so a bucket
    holds about ``rows_per_bucket`` rows.  Buckets follow the order column, so
    every row of an earlier bucket precedes every row of a later one.
-2. Each ``(key, bucket)`` is reduced to one partial row (partial aggregation,
-   combined map-side).
+2. Rows are hash-partitioned once on ``(key, bucket)``.  Each ``(key,
+   bucket)`` is reduced to one partial row straight after that exchange.
 3. A window over that small table carries the partials of all *earlier*
    buckets of the key forward.
-4. The carried values are joined back on ``(key, bucket)`` and finished with a
-   window partitioned by ``(key, bucket)``; the join and that window share one
-   exchange of the rows.
+4. The carried values are joined back on ``(key, bucket)`` (the rows are
+   already partitioned that way, so only the small side moves) and finished
+   with a window partitioned by ``(key, bucket)``.
 
 No group larger than a bucket ever sits in one task, whatever the key skew.
 Only associative aggregates can be carried: count, sum, min and max (on any
@@ -145,8 +145,11 @@ def running(
     """
     columns = df.columns
     bucketed = add_time_buckets(df, time_col, rows_per_bucket)
+    # One exchange places every (key, bucket) in one task; the partials and the
+    # final window both read it (Spark reuses the identical exchange).
+    placed = bucketed.repartition(*keys, BUCKET)
 
-    partial = bucketed.groupBy(*keys, BUCKET).agg(*[_partial(s).alias(f"_p_{name}") for name, s in specs.items()])
+    partial = placed.groupBy(*keys, BUCKET).agg(*[_partial(s).alias(f"_p_{name}") for name, s in specs.items()])
     across = Window.partitionBy(*keys) if keys else Window.partitionBy()
     across = across.orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     carried = partial.select(
@@ -155,7 +158,7 @@ def running(
         *[_carry(s, F.col(f"_p_{name}")).over(across).alias(f"_c_{name}") for name, s in specs.items()],
     )
 
-    joined = bucketed.join(carried, on=[*keys, BUCKET], how="inner")
+    joined = placed.join(carried, on=[*keys, BUCKET], how="inner")
     within = Window.partitionBy(*keys, BUCKET).orderBy(*order)
     frames = {
         True: within.rowsBetween(Window.unboundedPreceding, Window.currentRow),

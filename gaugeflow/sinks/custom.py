@@ -55,25 +55,39 @@ class RowStoreWriter:
             self.connection = None
 
 
-def write_each_partition(df: DataFrame, writer: RowStoreWriter) -> None:
-    """Run the writer over every partition of a batch DataFrame: open, each row, close (also on failure)."""
+def write_each_partition(df: DataFrame, writer: RowStoreWriter) -> int:
+    """Run the writer over every partition of a batch DataFrame: open, each row, close (also on failure).
 
-    def run(rows) -> None:
+    Rows reach the task in Arrow record batches and are handed to the
+    connection one at a time.  Returns the number of rows written.
+    """
+    columns = writer.columns
+
+    def run(batches):
+        import pyarrow as pa
         from pyspark import TaskContext
 
         ctx = TaskContext.get()
         writer.open(ctx.partitionId(), 0)
         error = None
+        written = 0
         try:
-            for row in rows:
-                writer.process(row)
+            for batch in batches:
+                for row in batch.to_pylist():
+                    writer.process(row)
+                    written += 1
         except Exception as exc:
             error = exc
             raise
         finally:
             writer.close(error)
+        yield pa.RecordBatch.from_pydict({"written": [written]})
 
-    df.foreachPartition(run)
+    rows = df.select(*columns)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.rdd.getNumPartitions() < cores:
+        rows = rows.repartition(cores)
+    return rows.mapInArrow(run, "written long").agg({"written": "sum"}).first()[0] or 0
 
 
 def read_store(spark, folder: str, schema: str = "sensor_id string, ts bigint, vc int") -> DataFrame:

@@ -16,7 +16,14 @@ import time
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql.datasource import DataSource, DataSourceStreamWriter, DataSourceWriter, WriterCommitMessage
+from pyspark.sql.datasource import (
+    DataSource,
+    DataSourceReader,
+    DataSourceStreamWriter,
+    DataSourceWriter,
+    InputPartition,
+    WriterCommitMessage,
+)
 
 FORMAT = "gaugeflow_rolling_text"
 STAGING = "_staging"
@@ -107,8 +114,36 @@ class RollingTextStreamWriter(DataSourceStreamWriter):
         self.roller.discard(messages)
 
 
+class FileGroup(InputPartition):
+    def __init__(self, paths: list):
+        self.paths = paths
+
+
+class RollingTextReader(DataSourceReader):
+    """Reads the finished files of a folder, many small files per task."""
+
+    def __init__(self, options: dict):
+        self.folder = options["path"]
+        self.prefix = options.get("prefix", "part-")
+        self.suffix = options.get("suffix", ".txt")
+        self.files_per_task = int(options.get("filesPerTask", 512))
+
+    def partitions(self):
+        names = sorted(n for n in os.listdir(self.folder) if n.startswith(self.prefix) and n.endswith(self.suffix))
+        paths = [os.path.join(self.folder, n) for n in names]
+        step = self.files_per_task
+        return [FileGroup(paths[i : i + step]) for i in range(0, len(paths), step)] or [FileGroup([])]
+
+    def read(self, partition: FileGroup):
+        for path in partition.paths:
+            with open(path, encoding="utf-8", newline="\n") as handle:
+                for line in handle:
+                    yield (line[:-1] if line.endswith("\n") else line,)
+
+
 class RollingTextSource(DataSource):
-    """Write one-column string rows as lines of rolling files (options: path, prefix, suffix, maxBytes, maxAgeSeconds, maxIdleSeconds)."""
+    """Rolling text files: write one-column string rows as lines (options: path, prefix, suffix,
+    maxBytes, maxAgeSeconds, maxIdleSeconds) and read the finished files back."""
 
     @classmethod
     def name(cls):
@@ -117,6 +152,9 @@ class RollingTextSource(DataSource):
     def schema(self):
         return "value string"
 
+    def reader(self, schema):
+        return RollingTextReader(self.options)
+
     def writer(self, schema, overwrite):
         return RollingTextWriter(self.options)
 
@@ -129,8 +167,15 @@ def register(spark) -> None:
 
 
 def write_rolling_text(df, folder: str, prefix: str, suffix: str, max_bytes: int = 1024) -> None:
-    """Write the single string column of ``df`` into rolling files in ``folder``."""
+    """Write the single string column of ``df`` into rolling files in ``folder``.
+
+    Inputs with fewer partitions than cores are spread round-robin first, so
+    every core writes files.
+    """
     register(df.sparkSession)
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
     (
         df.write.format(FORMAT)
         .mode("append")
@@ -143,5 +188,6 @@ def write_rolling_text(df, folder: str, prefix: str, suffix: str, max_bytes: int
 
 
 def read_rolling_text(spark, folder: str, prefix: str, suffix: str):
-    """All lines of the finished files in ``folder``."""
-    return spark.read.option("pathGlobFilter", f"{prefix}*{suffix}").text(folder)
+    """All lines of the finished files in ``folder`` (files still staged are not read)."""
+    register(spark)
+    return spark.read.format(FORMAT).option("path", folder).option("prefix", prefix).option("suffix", suffix).load()
