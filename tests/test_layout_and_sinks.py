@@ -72,3 +72,43 @@ def test_folder_per_sensor_keeps_exact_ids(spark, data_dir):
     assert sorted(r.sensor_id for r in out.select("sensor_id").distinct().collect()) == sorted(
         r.sensor_id for r in source.select("sensor_id").distinct().collect()
     )
+
+
+def test_routes_are_written_as_separate_outputs(spark, data_dir, scratch_dir):
+    from gaugeflow.plans import records as record_jobs
+    from gaugeflow.sinks.folders import write_outputs_by
+
+    routed = record_jobs.route_side_outputs(spark, os.path.join(data_dir, "sf0.001"))
+    target = os.path.join(scratch_dir, "routes")
+    write_outputs_by(routed, target, "route")
+    assert sorted(n for n in os.listdir(target) if n.startswith("route=")) == ["route=main", "route=ws1", "route=ws2"]
+    assert spark.read.parquet(target).count() == routed.count()
+
+
+def test_jdbc_stream_flushes_batches(spark, data_dir, scratch_dir):
+    import uuid
+
+    from gaugeflow.sinks import jdbc
+    from gaugeflow.tables import stream_table
+
+    url = f"jdbc:derby:memory:streamtest_{uuid.uuid4().hex[:8]};create=true"
+    props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    folder = os.path.join(data_dir, "sf0.001")
+    rows = jdbc.readings_as_ws_rows(stream_table(spark, folder, "level_readings"))
+    query = jdbc.stream_to_jdbc(rows, url, "ws", os.path.join(scratch_dir, "ckpt"), props, batch_size=5, trigger={"availableNow": True})
+    query.awaitTermination()
+    assert jdbc.read_jdbc(spark, url, "ws", props).count() == read_table(spark, folder, "level_readings").count()
+
+
+def test_threshold_alerts_on_a_stream_match_batch(spark, data_dir, scratch_dir):
+    from gaugeflow.operators.alerts import dynamic_threshold_alert
+    from gaugeflow.streaming.state import threshold_alerts_batches
+    from gaugeflow.tables import stream_table
+
+    folder = os.path.join(data_dir, "sf0.001")
+    controls = lambda: read_table(spark, folder, "level_thresholds")
+    out = os.path.join(scratch_dir, "alerts")
+    threshold_alerts_batches(stream_table(spark, folder, "level_readings"), controls, out, os.path.join(scratch_dir, "ckpt"), {"availableNow": True}).awaitTermination()
+    got = spark.read.parquet(out).drop("batch")
+    expected = dynamic_threshold_alert(read_table(spark, folder, "level_readings"), controls())
+    assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in expected.collect())
