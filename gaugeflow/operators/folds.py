@@ -16,12 +16,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeflow.operators.running import positions
-from gaugeflow.operators.scan import BUCKET, DEFAULT_ROWS_PER_BUCKET, add_time_buckets
+from gaugeflow.operators.scan import BUCKET, DEFAULT_ROWS_PER_BUCKET, add_time_buckets, measure_layout
 
 
-def _bucketed_positions(df: DataFrame, key: str, rows_per_bucket: int) -> DataFrame:
-    placed = positions(df.select(key, "seq", "vc", "pt"), key, rows_per_bucket=rows_per_bucket)
-    return add_time_buckets(placed, "pt", rows_per_bucket)
+def _bucketed_positions(df: DataFrame, key: str, rows_per_bucket: int | None) -> DataFrame:
+    rows = df.select(key, "seq", "vc", "pt")
+    layout = measure_layout(rows, "pt", rows_per_bucket)
+    placed = positions(rows, key, rows_per_bucket=rows_per_bucket, layout=layout)
+    return add_time_buckets(placed, "pt", layout=layout)
 
 
 def running_top_k(df: DataFrame, k: int = 3, key: str = "sensor_id", rows_per_bucket: int | None = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:

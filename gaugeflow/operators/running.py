@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeflow.operators.scan import DEFAULT_ROWS_PER_BUCKET, count_rows, highest, lowest, running, total
+from gaugeflow.operators.scan import DEFAULT_ROWS_PER_BUCKET, BucketLayout, count_rows, highest, lowest, running, total
 
 
 def arrival_order(time_col: str = "pt", tie_col: str = "seq") -> list[Column]:
@@ -139,7 +139,14 @@ def shard_running_count(df: DataFrame, shards: int = 4, rows_per_bucket: int | N
     return scanned.select("shard", "cnt", "seq")
 
 
-def positions(df: DataFrame, key: str | None, time_col: str = "pt", tie_col: str = "seq", rows_per_bucket: int | None = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+def positions(
+    df: DataFrame,
+    key: str | None,
+    time_col: str = "pt",
+    tie_col: str = "seq",
+    rows_per_bucket: int | None = DEFAULT_ROWS_PER_BUCKET,
+    layout: BucketLayout | None = None,
+) -> DataFrame:
     """Add ``n``, the 1-based position of each row in its key (or in the whole table) in arrival order."""
     keys = [key] if key else []
-    return running(df, keys, arrival_order(time_col, tie_col), time_col, {"n": count_rows()}, rows_per_bucket)
+    return running(df, keys, arrival_order(time_col, tie_col), time_col, {"n": count_rows()}, rows_per_bucket, layout)

@@ -78,22 +78,44 @@ def bucket_rows(df: DataFrame, rows_per_bucket: int | None) -> int:
     return int(configured) if configured else FALLBACK_ROWS_PER_BUCKET
 
 
-def add_time_buckets(df: DataFrame, time_col: str, rows_per_bucket: int | None = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+@dataclass(frozen=True)
+class BucketLayout:
+    """Buckets ``floor((t - lo) / width)`` over a time column measured as a long."""
+
+    lo: int
+    width: int
+
+    @staticmethod
+    def for_range(lo: int | None, hi: int | None, rows: int, rows_per_bucket: int) -> "BucketLayout":
+        if not rows or lo is None:
+            return BucketLayout(0, 1)
+        buckets = max(1, math.ceil(rows / max(1, rows_per_bucket)))
+        return BucketLayout(lo, max(1, math.ceil((hi - lo + 1) / buckets)))
+
+
+def time_as_long(df: DataFrame, time_col: str) -> Column:
+    return _as_long(F.col(time_col), dict(df.dtypes)[time_col])
+
+
+def measure_layout(df: DataFrame, time_col: str, rows_per_bucket: int | None = DEFAULT_ROWS_PER_BUCKET) -> BucketLayout:
+    """Choose a bucket layout from one small aggregate (min, max, count); nothing else reaches the driver."""
+    x = time_as_long(df, time_col)
+    stats = df.select(x.alias("x")).agg(F.min("x").alias("lo"), F.max("x").alias("hi"), F.count("x").alias("n")).first()
+    return BucketLayout.for_range(stats["lo"], stats["hi"], stats["n"], bucket_rows(df, rows_per_bucket))
+
+
+def add_time_buckets(
+    df: DataFrame, time_col: str, rows_per_bucket: int | None = DEFAULT_ROWS_PER_BUCKET, layout: BucketLayout | None = None
+) -> DataFrame:
     """Add ``_bucket``, a non-decreasing function of ``time_col``, sized from the data.
 
-    One small aggregate (min, max, count) is taken to choose the bucket width;
-    nothing else reaches the driver.
+    Pass ``layout`` when it is already known (for example from an earlier
+    pass over the same rows) to skip measuring.
     """
-    rows_per_bucket = bucket_rows(df, rows_per_bucket)
-    dtype = dict(df.dtypes)[time_col]
-    x = _as_long(F.col(time_col), dtype)
-    stats = df.select(x.alias("x")).agg(F.min("x").alias("lo"), F.max("x").alias("hi"), F.count("x").alias("n")).first()
-    lo, hi, n = stats["lo"], stats["hi"], stats["n"]
-    if not n:
-        return df.withColumn(BUCKET, F.lit(0).cast("long"))
-    buckets = max(1, math.ceil(n / max(1, rows_per_bucket)))
-    width = max(1, math.ceil((hi - lo + 1) / buckets))
-    return df.withColumn(BUCKET, F.coalesce(F.floor((x - F.lit(lo)) / F.lit(width)), F.lit(-1)).cast("long"))
+    layout = layout or measure_layout(df, time_col, rows_per_bucket)
+    x = time_as_long(df, time_col)
+    bucket = F.floor((x - F.lit(layout.lo)) / F.lit(layout.width))
+    return df.withColumn(BUCKET, F.coalesce(bucket, F.lit(-1)).cast("long"))
 
 
 def _partial(spec: Running) -> Column:
@@ -135,6 +157,7 @@ def running(
     time_col: str,
     specs: dict[str, Running],
     rows_per_bucket: int | None = DEFAULT_ROWS_PER_BUCKET,
+    layout: BucketLayout | None = None,
 ) -> DataFrame:
     """Add one column per spec: the aggregate over the key's rows up to each row.
 
@@ -144,7 +167,7 @@ def running(
     keys the prefix runs over the whole table, still in parallel.
     """
     columns = df.columns
-    bucketed = add_time_buckets(df, time_col, rows_per_bucket)
+    bucketed = add_time_buckets(df, time_col, rows_per_bucket, layout)
     # One exchange places every (key, bucket) in one task; the partials and the
     # final window both read it (Spark reuses the identical exchange).
     placed = bucketed.repartition(*keys, BUCKET)
@@ -158,7 +181,9 @@ def running(
         *[_carry(s, F.col(f"_p_{name}")).over(across).alias(f"_c_{name}") for name, s in specs.items()],
     )
 
-    joined = placed.join(carried, on=[*keys, BUCKET], how="inner")
+    # Build the hash table on the small carried side: the rows keep their
+    # (key, bucket) placement and are never broadcast, whatever their size.
+    joined = placed.join(carried.hint("shuffle_hash"), on=[*keys, BUCKET], how="inner")
     within = Window.partitionBy(*keys, BUCKET).orderBy(*order)
     frames = {
         True: within.rowsBetween(Window.unboundedPreceding, Window.currentRow),

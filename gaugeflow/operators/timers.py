@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeflow.operators.scan import DEFAULT_ROWS_PER_BUCKET, highest, lowest, running
+from gaugeflow.operators.scan import DEFAULT_ROWS_PER_BUCKET, BucketLayout, bucket_rows, highest, lowest, running
 
 
 def event_timers(df: DataFrame, delay_ms: int = 10_000, key: str = "sensor_id", rows_per_bucket: int | None = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
@@ -24,13 +24,21 @@ def event_timers(df: DataFrame, delay_ms: int = 10_000, key: str = "sensor_id",
     first registering row already saw that maximum fires at that row.
     """
     order = [F.col("pt").asc(), F.col("seq").asc()]
+    stats = df.agg(
+        F.min(F.unix_micros("pt")).alias("p0"), F.max(F.unix_micros("pt")).alias("p1"),
+        F.min("ts").alias("t0"), F.max("ts").alias("t1"), F.count(F.lit(1)).alias("n"),
+    ).first()
+    target = bucket_rows(df, rows_per_bucket)
+    arrival = BucketLayout.for_range(stats["p0"], stats["p1"], stats["n"], target)
+    low = None if stats["t1"] is None else -(stats["t1"] + delay_ms + 1)
+    lookup = BucketLayout.for_range(low, None if stats["t0"] is None else -stats["t0"], 2 * stats["n"], target)
     scanned = running(
         df.select(key, "seq", "ts", "pt"),
         [],
         order,
         "pt",
         {"_max_before": highest(F.col("ts"), inclusive=False)},
-        rows_per_bucket,
+        layout=arrival,
     )
     max_here = F.greatest(F.col("_max_before"), F.col("ts"))
     scanned = scanned.withColumn("_max_here", max_here)
@@ -53,7 +61,7 @@ def event_timers(df: DataFrame, delay_ms: int = 10_000, key: str = "sensor_id",
         [F.col("_neg").asc(), F.col("_kind").asc()],
         "_neg",
         {"_next": lowest(F.col("_rec"))},
-        rows_per_bucket,
+        layout=lookup,
     ).where(F.col("_kind") == 1)
     fired = F.when(F.col("_first_max") >= F.col("due") + 1, F.col("_first_seq")).otherwise(F.col("_next.seq"))
     return looked.select(key, "due", fired.alias("fired_seq"))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.timecols import sliding_starts_ms, window_start_ms
-from gaugeflow.operators.scan import DEFAULT_ROWS_PER_BUCKET, count_rows, highest, running, total
+from gaugeflow.operators.scan import DEFAULT_ROWS_PER_BUCKET, count_rows, highest, measure_layout, running, total
 from gaugeflow.operators.running import positions
 
 
@@ -65,13 +65,14 @@ def session_starts(
     Both passes are bucketed scans, so a busy key is spread over many tasks.
     """
     order = [F.col(start_col).asc(), F.col(tie_col).asc()]
-    first = running(df.withColumn("_end", end_expr), [key], order, start_col, {"_reach": highest(F.col("_end"), inclusive=False)}, rows_per_bucket)
+    layout = measure_layout(df, start_col, rows_per_bucket)
+    first = running(df.withColumn("_end", end_expr), [key], order, start_col, {"_reach": highest(F.col("_end"), inclusive=False)}, layout=layout)
     opens = F.col("_reach").isNull() | (F.col(start_col) > F.col("_reach"))
     flagged = first.withColumn("_open", F.when(opens, F.col(start_col)))
     # Exact ties (replayed copies) may be ordered differently by the two passes,
     # so the row that opened the session is put first among its ties.
     second_order = [*order, F.col("_open").desc_nulls_last()]
-    second = running(flagged, [key], second_order, start_col, {"session_start": highest(F.col("_open"))}, rows_per_bucket)
+    second = running(flagged, [key], second_order, start_col, {"session_start": highest(F.col("_open"))}, layout=layout)
     return second.drop("_reach", "_open")
 
 
@@ -135,21 +136,16 @@ def count_sliding(df: DataFrame, size: int, slide: int, key: str = "sensor_id",
     first_end = F.ceil(n / slide) * slide
     ends = F.sequence(first_end, first_end + F.lit(((size - 1) // slide) * slide), F.lit(slide))
     exploded = placed.withColumn("_end", F.explode(F.filter(ends, lambda e: e - n < size)))
-    first = F.min_by(F.struct("seq", "ts", "vc"), "n")
     grouped = exploded.groupBy(key, "_end").agg(
         F.count(F.lit(1)).alias("cnt"),
         F.sum("vc").cast("long").alias("sum_vc"),
-        first.alias("_first"),
+        F.min_by("seq", "n").alias("first_seq"),
+        F.min_by("ts", "n").alias("first_ts"),
+        F.min_by("vc", "n").alias("first_vc"),
         F.max((n == F.col("_end")).cast("int")).alias("_closed"),
     )
     return grouped.where(F.col("_closed") == 1).select(
-        key,
-        F.col("_end").cast("long").alias("n"),
-        "cnt",
-        "sum_vc",
-        F.col("_first.seq").alias("first_seq"),
-        F.col("_first.ts").alias("first_ts"),
-        F.col("_first.vc").alias("first_vc"),
+        key, F.col("_end").cast("long").alias("n"), "cnt", "sum_vc", "first_seq", "first_ts", "first_vc"
     )
 
 
