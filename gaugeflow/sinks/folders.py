@@ -3,20 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def write_folder_per_key(df: DataFrame, folder: str, key: str = "sensor_id", spread: int = 16) -> None:
+def write_folder_per_key(df: DataFrame, folder: str, key: str = "sensor_id") -> None:
     """Write ``df`` as Parquet with one sub-folder per exact key value.
 
-    Rows are hash-partitioned by the key and by a hash of the whole row cut
-    into ``spread`` slices: a folder gets at most ``spread`` files, and a hot
-    key is written by up to ``spread`` tasks instead of one.  The slice is a
-    pure function of the row, so a retried task writes the same rows.
+    The ``rebalance`` hint clusters rows by key and lets adaptive execution
+    split a hot key over several tasks and merge small keys into one, so a
+    folder holds few files and no task holds a whole hot key.
     """
-    slice_ = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(spread))
-    df.repartition(key, slice_).write.mode("error").partitionBy(key).parquet(folder)
+    df.hint("rebalance", key).write.mode("error").partitionBy(key).parquet(folder)
 
 
 def write_outputs_by(df: DataFrame, folder: str, column: str) -> None:
