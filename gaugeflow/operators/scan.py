@@ -47,18 +47,22 @@ class Running:
 
 
 def count_rows(inclusive: bool = True) -> Running:
+    """Running row count (the 1-based position when inclusive)."""
     return Running("count", None, inclusive)
 
 
 def total(expr: Column, inclusive: bool = True) -> Running:
+    """Running sum of ``expr``; null while every value is null."""
     return Running("sum", expr, inclusive)
 
 
 def lowest(expr: Column, inclusive: bool = True) -> Running:
+    """Running minimum of ``expr`` (any orderable type; a struct gives the earliest row)."""
     return Running("min", expr, inclusive)
 
 
 def highest(expr: Column, inclusive: bool = True) -> Running:
+    """Running maximum of ``expr`` (any orderable type; a struct gives the latest row)."""
     return Running("max", expr, inclusive)
 
 
@@ -94,6 +98,7 @@ class BucketLayout:
 
 
 def time_as_long(df: DataFrame, time_col: str) -> Column:
+    """The order column as a long: microseconds for timestamps, the value itself for numbers."""
     return _as_long(F.col(time_col), dict(df.dtypes)[time_col])
 
 

@@ -14,6 +14,7 @@ def _staff(spark, root):
 
 
 def join_inner_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every employee/department pair with equal deptno over all history (bag semantics)."""
     return joins.join_inner_history(*_staff(spark, root))
 
 
@@ -24,6 +25,7 @@ FROM emp_events e JOIN dept_events d ON e.deptno = d.deptno
 
 
 def join_tumbling_window(spark: SparkSession, root: str, size_ms: int = 10_000) -> DataFrame:
+    """Employee/department pairs of one department in the same 10 s event-time window."""
     return joins.join_tumbling_window(*_staff(spark, root), size_ms)
 
 
@@ -35,6 +37,7 @@ FROM emp_events e JOIN dept_events d ON e.deptno = d.deptno AND {floor_to('e.ts'
 
 
 def join_sliding_window(spark: SparkSession, root: str, size_ms: int = 10_000, slide_ms: int = 5_000) -> DataFrame:
+    """Employee/department pairs of one department, once per 10 s / 5 s sliding window holding both."""
     return joins.join_sliding_window(*_staff(spark, root), size_ms, slide_ms)
 
 
@@ -47,6 +50,7 @@ FROM e JOIN d ON e.deptno = d.deptno AND e.s = d.s
 
 
 def join_session_window(spark: SparkSession, root: str, gap_ms: int = 10_000) -> DataFrame:
+    """Employee/department pairs in the same activity session of a department, sessions formed over both streams."""
     return joins.join_session_window(*_staff(spark, root), gap_ms)
 
 
@@ -64,6 +68,7 @@ FROM s JOIN f a ON a.deptno = s.deptno AND a.sid = s.sid AND a.side = 0
 
 
 def join_interval(spark: SparkSession, root: str, lower_ms: int = -5_000, upper_ms: int = 5_000) -> DataFrame:
+    """Each employee event with the department events of its department within 5 s either way (inclusive)."""
     return joins.join_interval(*_staff(spark, root), lower_ms, upper_ms)
 
 
@@ -75,6 +80,7 @@ FROM emp_events e JOIN dept_events d ON e.deptno = d.deptno AND d.ts BETWEEN e.t
 
 
 def dynamic_threshold_alert(spark: SparkSession, root: str) -> DataFrame:
+    """Readings above the latest valid threshold command entered at or before their arrival (0 before any)."""
     return alerts.dynamic_threshold_alert(read_table(spark, root, "level_readings"), read_table(spark, root, "level_thresholds"))
 
 
@@ -90,6 +96,7 @@ WHERE vc IS NOT NULL AND vc > coalesce(ctl.n, 0)
 
 
 def join_broadcast_sites(spark: SparkSession, root: str) -> DataFrame:
+    """Readings enriched with their site row; the small site table is copied to every task after a size check."""
     return alerts.join_sites(read_table(spark, root, "level_readings"), read_table(spark, root, "sensor_sites"))
 
 
@@ -100,6 +107,7 @@ FROM level_readings r JOIN sensor_sites s ON r.sensor_id = s.sensor_id
 
 
 def site_level_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Readings above their site's alert level."""
     return alerts.site_level_alerts(read_table(spark, root, "level_readings"), read_table(spark, root, "sensor_sites"))
 
 

@@ -14,6 +14,7 @@ def _readings(spark, root):
 
 
 def lateness_audit(spark: SparkSession, root: str, delay_ms: int = 5_000) -> DataFrame:
+    """Every reading with the stream-wide watermark it met (5 s delay), whether it was late and by how much."""
     return lateness.lateness_audit(_readings(spark, root), delay_ms)
 
 
@@ -25,10 +26,12 @@ SELECT seq, sensor_id, ts, watermark, coalesce(ts <= watermark, false) AS late,
 
 
 def window_event_monotonic(spark: SparkSession, root: str) -> DataFrame:
+    """Per-sensor 10 s window counts and sums of the rows that arrived before their window fired (no disorder allowed)."""
     return lateness.window_drop_late(_readings(spark, root), 10_000, 0)
 
 
 def window_event_bounded(spark: SparkSession, root: str) -> DataFrame:
+    """Per-sensor 10 s window counts and sums with 3 s of tolerated disorder; rows for fired windows are dropped."""
     return lateness.window_drop_late(_readings(spark, root), 10_000, 3_000)
 
 
@@ -45,6 +48,7 @@ WINDOW_EVENT_BOUNDED_SQL = _drop_late_sql(3000)
 
 
 def allowed_lateness_firings(spark: SparkSession, root: str) -> DataFrame:
+    """Every firing of every per-sensor 10 s window: on time, then again for each late row within 5 s of lateness."""
     out = lateness.allowed_lateness_firings(_readings(spark, root))
     return out.select("sensor_id", "window_start", "window_end", "firing", "cnt", "sum_vc")
 
@@ -66,6 +70,7 @@ FROM l LEFT JOIN f ON f.sensor_id = l.sensor_id AND f.s = l.s
 
 
 def late_side_output(spark: SparkSession, root: str) -> DataFrame:
+    """Readings that reached their window after it closed, with the window start and the watermark they met."""
     return lateness.late_side_output(_readings(spark, root))
 
 
@@ -76,6 +81,7 @@ SELECT * FROM o WHERE watermark >= window_start + 10000 - 1 + 5000
 
 
 def window_concat_lateness(spark: SparkSession, root: str) -> DataFrame:
+    """Per sensor and 5 s window, the kept rows' event times joined in arrival order (3 s delay, 5 s lateness)."""
     return lateness.window_concat(_readings(spark, root))
 
 
@@ -104,6 +110,7 @@ FROM o WHERE wm IS NULL OR wm < s + 10000 - 1 GROUP BY 1, 2
 
 
 def timer_event(spark: SparkSession, root: str, delay_ms: int = 10_000) -> DataFrame:
+    """Per sensor and due time ts + 10 s, the reading at which the watermark first reached it (null: end of input)."""
     return timers.event_timers(_readings(spark, root), delay_ms)
 
 
@@ -118,6 +125,7 @@ FROM t
 
 
 def timer_processing(spark: SparkSession, root: str, delay_seconds: int = 10) -> DataFrame:
+    """Distinct processing-time timers (sensor, pt + 10 s); each fires once."""
     return timers.processing_timers(_readings(spark, root), delay_seconds)
 
 

@@ -56,6 +56,7 @@ SELECT 'topic', sensor_id, ts, vc FROM (
 
 
 def project_sensor_id(spark: SparkSession, root: str) -> DataFrame:
+    """The sensor id of every reading, one row per input row."""
     return R.project_sensor_id(read_table(spark, root, "level_readings"))
 
 
@@ -63,6 +64,7 @@ PROJECT_SENSOR_ID_SQL = "SELECT sensor_id FROM level_readings"
 
 
 def filter_sensor(spark: SparkSession, root: str, sensor: str = "ws1") -> DataFrame:
+    """The readings of one sensor, compared exactly."""
     return R.filter_sensor(read_table(spark, root, "level_readings"), sensor)
 
 
@@ -70,6 +72,7 @@ FILTER_SENSOR_SQL = "SELECT seq, sensor_id, ts, vc, timezone('UTC', pt) AS pt FR
 
 
 def flat_map_sensor_fields(spark: SparkSession, root: str, first: str = "ws1", second: str = "ws2") -> DataFrame:
+    """Zero, one or two field values per reading, depending on the sensor."""
     return R.flat_map_sensor_fields(read_table(spark, root, "level_readings"), first, second)
 
 
@@ -81,6 +84,7 @@ UNION ALL SELECT seq, sensor_id, 1, 'vc', CAST(vc AS BIGINT) FROM level_readings
 
 
 def tokenize_lines(spark: SparkSession, root: str) -> DataFrame:
+    """One row per single-space token of every text line, with its position."""
     return R.tokenize(read_table(spark, root, "word_lines"))
 
 
@@ -96,6 +100,7 @@ TOKENIZE_LINES_SQL = TOKENS_SQL
 
 
 def explode_int_list(spark: SparkSession, root: str) -> DataFrame:
+    """One row per valid integer element of each comma-separated threshold command."""
     return R.explode_int_list(read_table(spark, root, "level_thresholds"))
 
 
@@ -122,6 +127,7 @@ UNION ALL SELECT 'even', seq, vc FROM level_readings WHERE vc % 2 = 0
 
 
 def route_side_outputs(spark: SparkSession, root: str) -> DataFrame:
+    """Every reading with its route: ws1, ws2 or main."""
     readings = read_table(spark, root, "level_readings").select("seq", "sensor_id", "ts", "vc")
     return R.route(readings)
 
@@ -133,6 +139,7 @@ SELECT CASE WHEN sensor_id = 'ws1' THEN 'ws1' WHEN sensor_id = 'ws2' THEN 'ws2'
 
 
 def connect_readings_thresholds(spark: SparkSession, root: str) -> DataFrame:
+    """Readings and threshold commands mapped to one row type and merged."""
     return R.connect(read_table(spark, root, "level_readings"), read_table(spark, root, "level_thresholds"))
 
 
@@ -144,6 +151,7 @@ SELECT 'control', ctl_id, timezone('UTC', entered_at), command, CAST(NULL AS INT
 
 
 def dedupe_replayed_readings(spark: SparkSession, root: str) -> DataFrame:
+    """One row per arrival number: replays of an at-least-once source removed."""
     return R.dedupe_by(read_table(spark, root, "level_readings"), "seq")
 
 

@@ -9,8 +9,6 @@ from gaugeflow.tables import read_table
 
 # Per sensor, in arrival order, up to and including the current row.
 _W = "WINDOW w AS (PARTITION BY sensor_id ORDER BY pt, seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
-# Per sensor, in arrival order, strictly before the current row.
-_B = "WINDOW b AS (PARTITION BY sensor_id ORDER BY pt, seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
 
 
 def _readings(spark, root):
@@ -18,6 +16,7 @@ def _readings(spark, root):
 
 
 def running_sum(spark: SparkSession, root: str) -> DataFrame:
+    """After each reading, the sensor's running level sum with its first reading's seq and ts."""
     return running.running_sum(_readings(spark, root))
 
 
@@ -29,6 +28,7 @@ FROM level_readings {_W}
 
 
 def running_total(spark: SparkSession, root: str) -> DataFrame:
+    """After each reading, the sensor's 64-bit level total so far."""
     return running.running_total(_readings(spark, root))
 
 
@@ -36,6 +36,7 @@ RUNNING_TOTAL_SQL = f"SELECT sensor_id, row_number() OVER w AS n, CAST(coalesce(
 
 
 def running_avg(spark: SparkSession, root: str) -> DataFrame:
+    """After each reading, the mean of the sensor's levels so far."""
     return running.running_avg(_readings(spark, root))
 
 
@@ -43,6 +44,7 @@ RUNNING_AVG_SQL = f"SELECT sensor_id, row_number() OVER w AS n, CAST(avg(vc) OVE
 
 
 def running_min_max(spark: SparkSession, root: str) -> DataFrame:
+    """After each reading, the sensor's smallest and largest level so far, with its first reading's ts."""
     return running.running_min_max(_readings(spark, root))
 
 
@@ -53,6 +55,7 @@ FROM level_readings {_W}
 
 
 def running_min_max_by(spark: SparkSession, root: str) -> DataFrame:
+    """After each reading, the whole earliest readings holding the sensor's minimum and maximum so far."""
     return running.running_min_max_by(_readings(spark, root))
 
 
@@ -67,6 +70,7 @@ SELECT sensor_id, n, lo.s AS min_seq, lo.ts AS min_ts, lo.vc AS min_vc, -hi.s AS
 
 
 def running_reduce(spark: SparkSession, root: str) -> DataFrame:
+    """The left fold per sensor: first ts kept, levels added."""
     return running.running_reduce(_readings(spark, root))
 
 
@@ -77,6 +81,7 @@ FROM level_readings {_W}
 
 
 def running_top3(spark: SparkSession, root: str) -> DataFrame:
+    """After each reading, the sensor's three highest levels so far, duplicates kept."""
     return folds.running_top_k(_readings(spark, root), k=3)
 
 
@@ -88,6 +93,7 @@ FROM level_readings {_W}
 
 
 def value_histogram_running(spark: SparkSession, root: str) -> DataFrame:
+    """After each reading, the sensor's map from level to count so far."""
     return folds.running_histogram(_readings(spark, root))
 
 
@@ -99,6 +105,7 @@ FROM level_readings {_W}
 
 
 def value_histogram_final(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per sensor and level over the whole stream."""
     return folds.final_histogram(_readings(spark, root))
 
 
@@ -106,6 +113,7 @@ VALUE_HISTOGRAM_FINAL_SQL = "SELECT sensor_id, vc, count(*) AS cnt FROM level_re
 
 
 def jump_alert(spark: SparkSession, root: str) -> DataFrame:
+    """Readings whose level jumps by more than 10 from the sensor's previous level (0 at first)."""
     return running.jump_alert(_readings(spark, root))
 
 
@@ -119,6 +127,7 @@ SELECT sensor_id, n, seq, vc, prev_vc FROM o WHERE vc IS NOT NULL AND abs(vc - p
 
 
 def jump_alert_ttl(spark: SparkSession, root: str) -> DataFrame:
+    """Jump alerts against a baseline stored only below 30 and valid for 10 s of processing time."""
     return running.jump_alert_ttl(_readings(spark, root))
 
 
@@ -133,6 +142,7 @@ SELECT sensor_id, n, seq, vc, baseline FROM t WHERE vc IS NOT NULL AND abs(vc -
 
 
 def shard_running_count(spark: SparkSession, root: str, shards: int = 4) -> DataFrame:
+    """After each reading, the count of rows its shard (seq mod 4) has seen."""
     return running.shard_running_count(_readings(spark, root), shards)
 
 

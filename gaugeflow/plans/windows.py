@@ -15,6 +15,7 @@ def _readings(spark, root):
 
 
 def window_tumbling_event_sum(spark: SparkSession, root: str, size_ms: int = 10_000) -> DataFrame:
+    """Per sensor and 10 s event-time window: count and level sum."""
     return windows.tumbling_event(_readings(spark, root), size_ms, windows.count_and_sum())
 
 
@@ -26,6 +27,7 @@ FROM level_readings GROUP BY 1, 2, 3
 
 
 def window_sliding_event(spark: SparkSession, root: str, size_ms: int = 10_000, slide_ms: int = 5_000) -> DataFrame:
+    """Per sensor and 10 s / 5 s sliding event-time window: count and level sum."""
     return windows.sliding_event(_readings(spark, root), size_ms, slide_ms, windows.count_and_sum())
 
 
@@ -38,6 +40,7 @@ FROM x GROUP BY 1, 2
 
 
 def window_all_time(spark: SparkSession, root: str, size_ms: int = 10_000) -> DataFrame:
+    """Per 10 s event-time window over all sensors: count, level sum and distinct sensors."""
     aggs = windows.count_and_sum() + [F.count_distinct("sensor_id").alias("sensors")]
     return windows.tumbling_event(_readings(spark, root), size_ms, aggs, key=None)
 
@@ -50,6 +53,7 @@ FROM level_readings GROUP BY 1, 2
 
 
 def sensor_hourly_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per sensor and event-time hour: rows, missing levels, min, max and mean level."""
     aggs = [
         F.count(F.lit(1)).alias("cnt"),
         F.count_if(F.col("vc").isNull()).alias("null_vc"),
@@ -69,6 +73,7 @@ FROM level_readings GROUP BY 1, 2
 
 
 def window_session_event(spark: SparkSession, root: str, gap_ms: int = 10_000) -> DataFrame:
+    """Per sensor event-time sessions split by gaps over 10 s: count and level sum."""
     out = windows.session_event(_readings(spark, root), gap_ms, windows.count_and_sum())
     return out.select("sensor_id", "session_start", "session_end", "cnt", "sum_vc")
 
@@ -86,6 +91,7 @@ FROM f GROUP BY sensor_id, sid
 
 
 def window_session_avg(spark: SparkSession, root: str, gap_ms: int = 10_000) -> DataFrame:
+    """Per sensor event-time sessions: mean level, independent of arrival or merge order."""
     out = windows.session_event(_readings(spark, root), gap_ms, [F.avg("vc").alias("avg_vc")])
     return out.select("sensor_id", "session_start", "session_end", "avg_vc")
 
@@ -112,6 +118,7 @@ FROM f GROUP BY sensor_id, sid
 
 
 def window_avg_processing(spark: SparkSession, root: str) -> DataFrame:
+    """Per sensor and 10 s processing-time window: mean level."""
     return windows.processing_window(_readings(spark, root), "10 seconds", [F.avg("vc").alias("avg_vc")])
 
 
@@ -124,6 +131,7 @@ SELECT sensor_id, {_PT_START} AS window_start, {_PT_END} AS window_end, avg(vc)
 
 
 def window_avg_labelled(spark: SparkSession, root: str) -> DataFrame:
+    """Per sensor and 10 s processing-time window: mean level with the bounds as text."""
     out = windows.processing_window(_readings(spark, root), "10 seconds", [F.avg("vc").alias("avg_vc")])
     return out.select("sensor_id", *ranking.label_window(F.col("window_start"), F.col("window_end")), "avg_vc")
 
@@ -136,6 +144,7 @@ FROM level_readings GROUP BY 1, 2, 3
 
 
 def window_contents_processing(spark: SparkSession, root: str) -> DataFrame:
+    """Per sensor and 10 s processing-time window: bounds, count and all rows in arrival order."""
     rows = windows.ordered_values(F.struct("seq", "ts", "vc"), [F.col("pt"), F.col("seq")])
     out = windows.processing_window(_readings(spark, root), "10 seconds", [F.count(F.lit(1)).alias("cnt"), rows.alias("rows")])
     return out.select("sensor_id", "window_start", "window_end", "cnt", "rows")
@@ -149,6 +158,7 @@ FROM level_readings GROUP BY 1, 2, 3
 
 
 def window_tumbling_processing_reduce(spark: SparkSession, root: str) -> DataFrame:
+    """Per sensor and 10 s processing-time window: level sum and the first reading's ts."""
     aggs = [F.sum("vc").cast("long").alias("sum_vc"), F.min_by("ts", F.struct("pt", "seq")).alias("first_ts")]
     return windows.processing_window(_readings(spark, root), "10 seconds", aggs)
 
@@ -161,6 +171,7 @@ FROM level_readings GROUP BY 1, 2, 3
 
 
 def window_sliding_processing(spark: SparkSession, root: str) -> DataFrame:
+    """Per sensor and 10 s / 2 s sliding processing-time window: count and level sum."""
     return windows.processing_window(_readings(spark, root), "10 seconds", windows.count_and_sum(), slide="2 seconds")
 
 
@@ -174,6 +185,7 @@ FROM x GROUP BY 1, 2, 3
 
 
 def window_count_tumbling(spark: SparkSession, root: str, size: int = 5) -> DataFrame:
+    """Every 5 consecutive readings of a sensor: first and last seq and level sum; no partial tail."""
     return windows.count_tumbling(_readings(spark, root), size).select("sensor_id", "w", "first_seq", "last_seq", "sum_vc")
 
 
@@ -185,6 +197,7 @@ FROM o GROUP BY 1, 2 HAVING count(*) = 5
 
 
 def window_count_all(spark: SparkSession, root: str, size: int = 5) -> DataFrame:
+    """Every 5 consecutive readings of the whole stream in arrival order."""
     return windows.count_tumbling(_readings(spark, root), size, key=None).select("w", "first_seq", "last_seq", "sum_vc")
 
 
@@ -196,6 +209,7 @@ FROM o GROUP BY 1 HAVING count(*) = 5
 
 
 def window_count_sliding(spark: SparkSession, root: str, size: int = 10, slide: int = 2) -> DataFrame:
+    """At every second reading of a sensor, count and level sum of its last 10 readings."""
     return windows.count_sliding(_readings(spark, root), size, slide).select("sensor_id", "n", "cnt", "sum_vc")
 
 
@@ -212,6 +226,7 @@ GROUP BY 1, 2
 
 
 def count_window_first_row(spark: SparkSession, root: str, size: int = 10, slide: int = 2) -> DataFrame:
+    """For each sliding count window of a sensor, its first reading and its true size."""
     return windows.count_sliding(_readings(spark, root), size, slide).select("sensor_id", "n", "cnt", "first_seq", "first_ts", "first_vc")
 
 
@@ -229,6 +244,7 @@ def window_global_trigger(spark: SparkSession, root: str, fire_at: int = 90, kee
 
 
 def topn_event_window(spark: SparkSession, root: str, size_ms: int = 10_000, slide_ms: int = 5_000, n: int = 2) -> DataFrame:
+    """The two most frequent levels in each 10 s / 5 s sliding event-time window."""
     return ranking.topn_event_window(_readings(spark, root), size_ms, slide_ms, n)
 
 
@@ -242,6 +258,7 @@ SELECT s AS window_start, s + 10000 AS window_end, CAST(rnk AS INTEGER) AS rnk,
 
 
 def topn_processing_window(spark: SparkSession, root: str) -> DataFrame:
+    """The two most frequent levels in each 10 s / 5 s sliding processing-time window."""
     return ranking.topn_processing_window(_readings(spark, root))
 
 

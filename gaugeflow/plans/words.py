@@ -17,6 +17,7 @@ def count_words(lines: DataFrame) -> DataFrame:
 
 
 def word_count_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Final count of each distinct single-space token of the text lines."""
     return count_words(read_table(spark, root, "word_lines"))
 
 
@@ -35,6 +36,7 @@ def running_word_counts(lines: DataFrame) -> DataFrame:
 
 
 def word_count_running(spark: SparkSession, root: str) -> DataFrame:
+    """After every token, the count of that word so far in arrival order."""
     return running_word_counts(read_table(spark, root, "word_lines"))
 
 

@@ -171,15 +171,18 @@ class HistoryJoin(StatefulProcessor):
 
 
 def running_levels_stream(readings: DataFrame) -> DataFrame:
+    """Per-row running levels of a live stream, one output row per reading."""
     return readings.groupBy("sensor_id").transformWithStateInPandas(RunningLevels(), RUNNING_LEVELS_SCHEMA, "append", "None")
 
 
 def jump_alerts_stream(readings: DataFrame, jump: int = 10, store_below: int | None = None, ttl_seconds: float | None = None) -> DataFrame:
+    """Jump alerts on a live stream, optionally with a stored-below rule and a time-to-live."""
     processor = JumpAlerts(jump, store_below, ttl_seconds)
     return readings.groupBy("sensor_id").transformWithStateInPandas(processor, JUMP_ALERTS_SCHEMA, "append", "None")
 
 
 def shard_counts_stream(readings: DataFrame, shards: int = 4) -> DataFrame:
+    """Per-shard running counts on a live stream, restored from the checkpoint after a restart."""
     sharded = readings.withColumn("shard", F.pmod(F.col("seq"), F.lit(shards)).cast("int"))
     return sharded.groupBy("shard").transformWithStateInPandas(ShardCounter(), "shard int, cnt long, seq long", "append", "None")
 
