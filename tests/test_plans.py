@@ -56,3 +56,20 @@ def test_small_site_table_is_broadcast(spark, folder, capsys):
 def test_interval_join_is_an_equi_join_on_time_buckets(spark, folder, capsys):
     text = plan_text(joins.join_interval(spark, folder), capsys)
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
+
+
+def test_a_hot_key_is_cut_into_bounded_buckets(spark):
+    from pyspark.sql import functions as F
+
+    from gaugeflow.operators.running import running_sum
+    from gaugeflow.operators.scan import BUCKET, add_time_buckets
+    from gaugeflow.sources.generated import synthetic_readings
+
+    readings = synthetic_readings(spark, 20_000, sensors=3, seed=1)
+    # Made-up skew for the test: nine rows in ten belong to one sensor.
+    skewed = readings.withColumn("sensor_id", F.when(F.col("seq") % 10 != 0, F.lit("hot")).otherwise(F.col("sensor_id")))
+    buckets = add_time_buckets(skewed, "pt", 1000).where(F.col("sensor_id") == "hot").groupBy(BUCKET).count()
+    sizes = [r["count"] for r in buckets.collect()]
+    assert len(sizes) >= 15 and max(sizes) <= 1000
+    sums = running_sum(skewed, rows_per_bucket=1000).where(F.col("sensor_id") == "hot")
+    assert sums.agg(F.max("n")).first()[0] == skewed.where(F.col("sensor_id") == "hot").count()

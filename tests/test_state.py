@@ -130,3 +130,37 @@ def test_table_function_and_scalar_and_flat_map(spark, data_dir):
         "sensor_id string, w long, cnt long",
     )
     assert per_window.agg(F.sum("cnt")).first()[0] == rows.count()
+
+
+def test_allowed_lateness_on_a_stream_follows_the_trace(spark, scratch_dir):
+    import datetime
+    import time
+
+    from gaugeflow.streaming.lateness import lateness_stream
+
+    # The late-data trace: 10 ms windows, 3 ms delay, 5 ms lateness, one row per micro-batch.
+    t0 = datetime.datetime(2026, 3, 2)
+    times = [1, 9, 12, 13, 5, 17, 6, 18, 7, 11]
+    rows = [(i + 1, "k", ts, 1, t0 + datetime.timedelta(seconds=i)) for i, ts in enumerate(times)]
+    # Two far-future rows (made up for the test) let the last windows fire.
+    rows += [(100, "zz", 1000, 0, t0 + datetime.timedelta(seconds=100)), (101, "zz", 2000, 0, t0 + datetime.timedelta(seconds=101))]
+    source = os.path.join(scratch_dir, "in")
+    os.makedirs(source)
+    now = time.time() - 1000
+    for i, row in enumerate(rows):
+        staged = os.path.join(scratch_dir, f"row{i}")
+        spark.createDataFrame([row], LEVEL_READINGS).coalesce(1).write.parquet(staged)
+        produced = [f for f in os.listdir(staged) if f.endswith(".parquet")][0]
+        target = os.path.join(source, f"row{i:03d}.parquet")
+        shutil.copy(os.path.join(staged, produced), target)
+        os.utime(target, (now + i, now + i))
+    stream = spark.readStream.schema(LEVEL_READINGS).option("maxFilesPerTrigger", 1).parquet(source)
+    query = lateness_stream(stream, 10, "3 milliseconds", 5).writeStream.format("memory").queryName("lateness_trace").start()
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    out = spark.table("lateness_trace").where(F.col("sensor_id") == "k")
+    firings = sorted((r.window_start, r.firing, r.cnt) for r in out.where("route = 'firing'").collect())
+    assert firings == [(0, 0, 2), (0, 1, 3), (0, 2, 4), (10, 0, 5)]
+    assert [(r.seq, r.ts) for r in out.where("route = 'late'").collect()] == [(9, 7)]
