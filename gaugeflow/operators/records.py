@@ -27,14 +27,8 @@ def rejected_lines(parsed: DataFrame, keep: tuple[str, ...] = ("line_id",)) -> D
     return parsed.where(~F.col("accepted")).select(*keep, "reason")
 
 
-def decode_topic_records(df: DataFrame, topic: str) -> DataFrame:
-    """Message-queue records of one topic, one per (topic, partition, offset), with the value parsed.
-
-    Repeated deliveries of one offset are identical, so one copy is kept.
-    Tombstones (null values) and unparsable values come back with
-    ``accepted = false``.
-    """
-    records = df.where(F.col("topic") == topic).dropDuplicates(["topic", "partition", "offset"])
+def parse_topic_records(records: DataFrame) -> DataFrame:
+    """Decode each record's value as UTF-8 and parse it; tombstones and bad values get ``accepted = false``."""
     text = F.col("value").cast("string")
     parsed = parse_reading_line(text)
     reason = F.when(F.col("value").isNull(), F.lit("tombstone")).otherwise(parsed["reason"])
@@ -50,6 +44,16 @@ def decode_topic_records(df: DataFrame, topic: str) -> DataFrame:
     )
 
 
+def decode_topic_records(df: DataFrame, topic: str) -> DataFrame:
+    """Message-queue records of one topic, one per (topic, partition, offset), with the value parsed.
+
+    Repeated deliveries of one offset are identical, so one copy is kept.
+    For streams use :func:`gaugeflow.streaming.jobs.decoded_topic_stream`,
+    which bounds the deduplication state with a watermark.
+    """
+    return parse_topic_records(df.where(F.col("topic") == topic).dropDuplicates(["topic", "partition", "offset"]))
+
+
 def project_sensor_id(df: DataFrame) -> DataFrame:
     return df.select("sensor_id")
 

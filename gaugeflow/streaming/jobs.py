@@ -112,4 +112,23 @@ def decoded_topic_stream(records_stream: DataFrame, topic: str, horizon: str = "
     deduped = records_stream.where(F.col("topic") == topic).withWatermark("timestamp", horizon).dropDuplicatesWithinWatermark(
         ["topic", "partition", "offset"]
     )
-    return records.decode_topic_records(deduped, topic)
+    return records.parse_topic_records(deduped)
+
+
+def start_forward_lines(lines: DataFrame, bootstrap_servers: str, topic: str, checkpoint: str, trigger: dict | None = None):
+    """Forward a stream of raw lines to one topic, keyed by line id, resuming from the checkpointed input position.
+
+    Delivery is at least once: after a failure the last batch may be sent
+    again, and consumers drop repeats by key.
+    """
+    from gaugeflow.sinks.topic import lines_to_topic
+
+    outgoing = lines_to_topic(lines, topic)
+    writer = (
+        outgoing.writeStream.format("kafka")
+        .option("kafka.bootstrap.servers", bootstrap_servers)
+        .option("checkpointLocation", checkpoint)
+    )
+    if trigger:
+        writer = writer.trigger(**trigger)
+    return writer.start()

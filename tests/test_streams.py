@@ -111,3 +111,16 @@ def test_line_ingest_stream_splits_good_and_bad(spark, data_dir, scratch_dir):
     total = read_table(spark, folder, "reading_lines").count()
     accepted, rejected = spark.read.parquet(good).count(), spark.read.parquet(bad).count()
     assert accepted + rejected == total and rejected > 0
+
+
+def test_topic_ingest_stream_on_recorded_records(spark, data_dir, scratch_dir):
+    from gaugeflow.operators.records import decode_topic_records
+
+    folder = os.path.join(data_dir, "odd")
+    records = stream_table(spark, folder, "sensor_topic")
+    out = os.path.join(scratch_dir, "out")
+    decoded = jobs.decoded_topic_stream(records, "water-levels")
+    jobs.write_batches(decoded, out, os.path.join(scratch_dir, "ckpt"), trigger={"availableNow": True}).awaitTermination()
+    got = jobs.read_batches(spark, out)
+    expected = decode_topic_records(read_table(spark, folder, "sensor_topic"), "water-levels")
+    assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in expected.collect())
