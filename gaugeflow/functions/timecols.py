@@ -25,5 +25,5 @@ def sliding_starts_ms(ts: Column, size_ms: int, slide_ms: int) -> Column:
 
 
 def format_millis(ts: Column) -> Column:
-    """A timestamp as ``yyyy-MM-dd HH:mm:ss.SSS`` in the session time zone."""
-    return F.date_format(ts, "yyyy-MM-dd HH:mm:ss.SSS")
+    """A timestamp as ``yyyy-MM-dd HH:mm:ss.SSS`` in UTC, whatever the session time zone."""
+    return F.date_format(F.to_utc_timestamp(ts, F.current_timezone()), "yyyy-MM-dd HH:mm:ss.SSS")

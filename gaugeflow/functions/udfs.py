@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import udtf
 
+from gaugeflow.session import ship_by_value
+
 
 def vectorized(fn: Callable[..., pd.Series], return_type: str) -> Callable[..., Column]:
     """A scalar Python function over pandas Series (Arrow batches), usable as a column expression."""
@@ -87,3 +89,7 @@ def aggregate_with_accumulator(
 def apply_per_window(df: DataFrame, keys: list[str], fn: Callable[[tuple, pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
     """``fn(key, rows)`` over all rows of each key and window (``keys`` names both), as a grouped map."""
     return df.groupBy(*keys).applyInPandas(fn, schema)
+
+
+# The table function and the helpers' closures run on Python workers.
+ship_by_value(__name__)

@@ -11,6 +11,15 @@ from pyspark.sql import SparkSession
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
+def ship_by_value(module_name: str) -> None:
+    """Pickle the classes and functions of a module by value, so Python workers need not import the package."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
 def local_session(
     app: str = "gaugeflow", cores: int = 8, shuffle_partitions: int | None = None, checkpoint_dir: str | None = None
 ) -> SparkSession:

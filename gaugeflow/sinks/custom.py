@@ -15,6 +15,8 @@ import uuid
 
 from pyspark.sql import DataFrame
 
+from gaugeflow.session import ship_by_value
+
 
 class FolderConnection:
     """A connection to the folder store: rows become one JSON object per line."""
@@ -92,3 +94,7 @@ def write_each_partition(df: DataFrame, writer: RowStoreWriter) -> int:
 
 def read_store(spark, folder: str, schema: str = "sensor_id string, ts bigint, vc int") -> DataFrame:
     return spark.read.schema(schema).option("pathGlobFilter", "rows-*.jsonl").json(folder)
+
+
+# Instances of these classes run on Python workers.
+ship_by_value(__name__)

@@ -25,6 +25,8 @@ from pyspark.sql.datasource import (
     WriterCommitMessage,
 )
 
+from gaugeflow.session import ship_by_value
+
 FORMAT = "gaugeflow_rolling_text"
 STAGING = "_staging"
 
@@ -191,3 +193,7 @@ def read_rolling_text(spark, folder: str, prefix: str, suffix: str):
     """All lines of the finished files in ``folder`` (files still staged are not read)."""
     register(spark)
     return spark.read.format(FORMAT).option("path", folder).option("prefix", prefix).option("suffix", suffix).load()
+
+
+# Instances of these classes run on Python workers.
+ship_by_value(__name__)

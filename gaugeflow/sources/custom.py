@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
 
+from gaugeflow.session import ship_by_value
+
 FORMAT = "gaugeflow_numbered"
 
 
@@ -86,3 +88,7 @@ def read_numbered(spark: SparkSession, count: int = 100, partitions: int = 2, pr
 def stream_numbered(spark: SparkSession, count: int = 100, prefix: str = "record-") -> DataFrame:
     spark.dataSource.register(NumberedSource)
     return spark.readStream.format(FORMAT).option("count", count).option("prefix", prefix).load()
+
+
+# Instances of these classes run on Python workers.
+ship_by_value(__name__)

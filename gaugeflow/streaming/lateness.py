@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from gaugeflow.functions.timecols import window_start_ms
+from gaugeflow.session import ship_by_value
 
 OUTPUT_SCHEMA = (
     "route string, sensor_id string, window_start long, window_end long, firing int, cnt long, sum_vc long, "
@@ -104,3 +105,7 @@ def lateness_stream(readings: DataFrame, size_ms: int = 10_000, delay: str = "3
     return timed.groupBy("sensor_id", "window_start").transformWithStateInPandas(
         LatenessWindows(size_ms, lateness_ms), OUTPUT_SCHEMA, "append", "EventTime"
     )
+
+
+# Instances of these classes run on Python workers.
+ship_by_value(__name__)

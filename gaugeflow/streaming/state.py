@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
+from gaugeflow.session import ship_by_value
+
 
 def _rows_in_order(rows: Iterator[pd.DataFrame], order: list[str]) -> pd.DataFrame:
     return pd.concat(list(rows), ignore_index=True).sort_values(order, kind="stable")
@@ -221,3 +223,7 @@ def threshold_alerts_batches(readings: DataFrame, controls_reader, folder: str,
     if trigger:
         writer = writer.trigger(**trigger)
     return writer.start()
+
+
+# Instances of these classes run on Python workers.
+ship_by_value(__name__)

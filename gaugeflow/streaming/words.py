@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from gaugeflow.operators import records
+from gaugeflow.session import ship_by_value
 
 
 def word_totals_stream(lines: DataFrame) -> DataFrame:
@@ -61,3 +62,7 @@ def occurrence_counts_stream(lines: DataFrame) -> DataFrame:
     return tokens.groupBy("word").transformWithStateInPandas(
         OccurrenceCounter(), "line_id long, pos int, word string, cnt long", "append", "None"
     )
+
+
+# Instances of these classes run on Python workers.
+ship_by_value(__name__)
