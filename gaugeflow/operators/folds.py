@@ -1,10 +1,11 @@
 """Running folds whose state is not a single number: top-k lists and value histograms.
 
 They cannot be written as window functions without quadratic frames, so they
-are folded in pandas, but never over a whole key: rows are cut into the same
-time buckets as the scan, each bucket's fold starts from a seed that carries
-the state of all earlier buckets of the key, and both the seeds and the
-per-bucket folds run as grouped ``applyInPandas`` tasks of bounded size.
+are folded in pandas, but never over a whole key.  Rows are cut into the same
+time buckets as the scan and placed once by (key, bucket).  Each bucket's
+fold starts from a seed carrying the earlier buckets' row count and state.
+The seeds come from one small partial row per (key, bucket).  Both the seeds
+and the per-bucket folds run as grouped ``applyInPandas`` tasks of bounded size.
 """
 
 from __future__ import annotations
@@ -15,81 +16,92 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeflow.operators.running import positions
-from gaugeflow.operators.scan import BUCKET, DEFAULT_ROWS_PER_BUCKET, add_time_buckets, measure_layout
+from gaugeflow.operators.scan import BUCKET, DEFAULT_ROWS_PER_BUCKET, add_time_buckets
 
 
-def _bucketed_positions(df: DataFrame, key: str, rows_per_bucket: int | None) -> DataFrame:
+def _placed(df: DataFrame, key: str, rows_per_bucket: int | None) -> DataFrame:
     rows = df.select(key, "seq", "vc", "pt")
-    layout = measure_layout(rows, "pt", rows_per_bucket)
-    placed = positions(rows, key, rows_per_bucket=rows_per_bucket, layout=layout)
-    return add_time_buckets(placed, "pt", layout=layout)
+    return add_time_buckets(rows, "pt", rows_per_bucket).repartition(key, BUCKET)
+
+
+def _in_arrival_order(pdf: pd.DataFrame) -> pd.DataFrame:
+    return pdf.sort_values(["pt", "seq"], kind="stable")
+
+
+def _positions(pdf: pd.DataFrame):
+    return pdf["before"].iloc[0] + 1 + pd.RangeIndex(len(pdf))
 
 
 def running_top_k(df: DataFrame, k: int = 3, key: str = "sensor_id", rows_per_bucket: int | None = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """After each row, the key's ``k`` largest non-null levels so far, largest first, duplicates kept."""
-    rows = _bucketed_positions(df, key, rows_per_bucket)
+    rows = _placed(df, key, rows_per_bucket)
     bucket_top = rows.groupBy(key, BUCKET).agg(
-        F.slice(F.sort_array(F.collect_list("vc"), asc=False), 1, k).alias("top")
+        F.count(F.lit(1)).alias("rows"),
+        F.slice(F.sort_array(F.collect_list("vc"), asc=False), 1, k).alias("top"),
     )
 
     def seed(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(BUCKET)
         carried: list[int] = []
-        seeds = []
-        for top in pdf["top"]:
+        before = 0
+        seeds, offsets = [], []
+        for count, top in zip(pdf["rows"], pdf["top"]):
             seeds.append(list(carried))
+            offsets.append(before)
             carried = heapq.nlargest(k, carried + [int(v) for v in top])
-        return pd.DataFrame({key: pdf[key].values, BUCKET: pdf[BUCKET].values, "seed": seeds})
+            before += int(count)
+        return pd.DataFrame({key: pdf[key].values, BUCKET: pdf[BUCKET].values, "before": offsets, "seed": seeds})
 
-    seeds = bucket_top.groupBy(key).applyInPandas(seed, f"{key} string, {BUCKET} long, seed array<int>")
+    seeds = bucket_top.groupBy(key).applyInPandas(seed, f"{key} string, {BUCKET} long, before long, seed array<int>")
 
     def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("n")
+        pdf = _in_arrival_order(pdf)
         top = sorted((int(v) for v in pdf["seed"].iloc[0]), reverse=True)
         out = []
         for v in pdf["vc"]:
             if not pd.isna(v):
                 top = heapq.nlargest(k, top + [int(v)])
             out.append(list(top))
-        return pd.DataFrame({key: pdf[key].values, "n": pdf["n"].values, "top": out})
+        return pd.DataFrame({key: pdf[key].values, "n": _positions(pdf), "top": out})
 
-    joined = rows.join(seeds, [key, BUCKET], "inner")
+    joined = rows.join(seeds.hint("shuffle_hash"), [key, BUCKET], "inner")
     return joined.groupBy(key, BUCKET).applyInPandas(fold, f"{key} string, n long, top array<int>")
 
 
 def running_histogram(df: DataFrame, key: str = "sensor_id", rows_per_bucket: int | None = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """After each row, the key's map from level to the number of rows with that level so far."""
-    rows = _bucketed_positions(df, key, rows_per_bucket)
-    bucket_counts = rows.where(F.col("vc").isNotNull()).groupBy(key, BUCKET, "vc").agg(F.count(F.lit(1)).alias("cnt"))
-    buckets = rows.select(key, BUCKET).distinct()
-    per_bucket = buckets.join(bucket_counts, [key, BUCKET], "left")
+    rows = _placed(df, key, rows_per_bucket)
+    bucket_rows = rows.groupBy(key, BUCKET).agg(F.count(F.lit(1)).alias("rows"))
+    level_counts = rows.where(F.col("vc").isNotNull()).groupBy(key, BUCKET, "vc").agg(F.count(F.lit(1)).alias("cnt"))
+    bucket_counts = level_counts.groupBy(key, BUCKET).agg(F.map_from_entries(F.collect_list(F.struct("vc", "cnt"))).alias("counts"))
+    per_bucket = bucket_rows.join(bucket_counts, [key, BUCKET], "left")
 
     def seed(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(BUCKET)
         carried: dict[int, int] = {}
-        keys, ids, seeds = [], [], []
-        for bucket, part in pdf.sort_values(BUCKET).groupby(BUCKET, sort=True):
-            keys.append(part[key].iloc[0])
-            ids.append(bucket)
+        before = 0
+        seeds, offsets = [], []
+        for count, counts_here in zip(pdf["rows"], pdf["counts"]):
             seeds.append(dict(carried))
-            for v, c in zip(part["vc"], part["cnt"]):
-                if not pd.isna(v):
-                    carried[int(v)] = carried.get(int(v), 0) + int(c)
-        return pd.DataFrame({key: keys, BUCKET: ids, "seed": seeds})
+            offsets.append(before)
+            for v, c in dict(counts_here or {}).items():
+                carried[int(v)] = carried.get(int(v), 0) + int(c)
+            before += int(count)
+        return pd.DataFrame({key: pdf[key].values, BUCKET: pdf[BUCKET].values, "before": offsets, "seed": seeds})
 
-    seeds = per_bucket.groupBy(key).applyInPandas(seed, f"{key} string, {BUCKET} long, seed map<int,bigint>")
+    seeds = per_bucket.groupBy(key).applyInPandas(seed, f"{key} string, {BUCKET} long, before long, seed map<int,bigint>")
 
     def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("n")
+        pdf = _in_arrival_order(pdf)
         hist = dict(pdf["seed"].iloc[0] or {})
         out = []
         for v in pdf["vc"]:
             if not pd.isna(v):
                 hist[int(v)] = hist.get(int(v), 0) + 1
             out.append(dict(hist))
-        return pd.DataFrame({key: pdf[key].values, "n": pdf["n"].values, "hist": out})
+        return pd.DataFrame({key: pdf[key].values, "n": _positions(pdf), "hist": out})
 
-    joined = rows.join(seeds, [key, BUCKET], "inner")
+    joined = rows.join(seeds.hint("shuffle_hash"), [key, BUCKET], "inner")
     return joined.groupBy(key, BUCKET).applyInPandas(fold, f"{key} string, n long, hist map<int,bigint>")
 
 
