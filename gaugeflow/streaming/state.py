@@ -141,6 +141,29 @@ class EventTimers(StatefulProcessor):
         pass
 
 
+class ProcessingTimers(StatefulProcessor):
+    """Registers a processing-time timer ``delay_ms`` after each row is processed and reports it when it fires."""
+
+    def __init__(self, delay_ms: int = 10_000):
+        self.delay_ms = delay_ms
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        for _ in rows:
+            pass
+        self.handle.registerTimer(timerValues.getCurrentProcessingTimeInMs() + self.delay_ms)
+        return iter(())
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        due = expiredTimerInfo.getExpiryTimeInMs()
+        yield pd.DataFrame({"sensor_id": pd.Series([key[0]], dtype=object), "due_ms": pd.Series([due], dtype="int64")})
+
+    def close(self) -> None:
+        pass
+
+
 class HistoryJoin(StatefulProcessor):
     """Two inputs sharing one key: each side's rows are kept, and every pair is emitted once, when its later row arrives."""
 
@@ -196,6 +219,13 @@ def event_timers_stream(readings: DataFrame, delay_ms: int = 10_000, lateness: s
     return timed.groupBy("sensor_id").transformWithStateInPandas(EventTimers(delay_ms), "sensor_id string, due long", "append", "EventTime")
 
 
+def processing_timers_stream(readings: DataFrame, delay_ms: int = 10_000) -> DataFrame:
+    """Per sensor, one timer ``delay_ms`` after each micro-batch that brings it rows, fired on wall-clock time."""
+    return readings.groupBy("sensor_id").transformWithStateInPandas(
+        ProcessingTimers(delay_ms), "sensor_id string, due_ms long", "append", "ProcessingTime"
+    )
+
+
 def history_join_stream(emp: DataFrame, dept: DataFrame) -> DataFrame:
     """The all-history inner join as one keyed processor over both inputs, tagged by side."""
     left = emp.where(F.col("deptno").isNotNull()).select(

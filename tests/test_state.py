@@ -164,3 +164,20 @@ def test_allowed_lateness_on_a_stream_follows_the_trace(spark, scratch_dir):
     firings = sorted((r.window_start, r.firing, r.cnt) for r in out.where("route = 'firing'").collect())
     assert firings == [(0, 0, 2), (0, 1, 3), (0, 2, 4), (10, 0, 5)]
     assert [(r.seq, r.ts) for r in out.where("route = 'late'").collect()] == [(9, 7)]
+
+
+def test_processing_timers_fire_on_wall_clock(spark, data_dir):
+    import time
+
+    folder = os.path.join(data_dir, "sf0.001")
+    stream = state.processing_timers_stream(spark.readStream.schema(LEVEL_READINGS).option("pathGlobFilter", "level_readings.parquet").parquet(folder), 500)
+    query = stream.writeStream.format("memory").queryName("processing_timers").trigger(processingTime="200 milliseconds").start()
+    sensors = read_table(spark, folder, "level_readings").select("sensor_id").distinct().count()
+    try:
+        deadline = time.time() + 60
+        while time.time() < deadline and spark.table("processing_timers").count() < sensors:
+            time.sleep(0.5)
+    finally:
+        query.stop()
+    fired = spark.table("processing_timers")
+    assert fired.select("sensor_id").distinct().count() == sensors
