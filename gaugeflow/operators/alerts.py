@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.parsing import INTEGER_TEXT, strict_integer
-from gaugeflow.operators.scan import DEFAULT_ROWS_PER_BUCKET, highest, running
+from gaugeflow.operators.scan import DEFAULT_ROWS_PER_BUCKET, lowest, running
 
 # Small tables are copied to every task only below this many rows.
 BROADCAST_ROW_LIMIT = 1_000_000
@@ -18,30 +18,59 @@ def valid_thresholds(controls: DataFrame) -> DataFrame:
     return controls.where(F.col("command").rlike(INTEGER_TEXT)).withColumn("n", n).where(F.col("n").isNotNull())
 
 
-def dynamic_threshold_alert(readings: DataFrame, controls: DataFrame, rows_per_bucket: int | None = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+def threshold_ranges(controls: DataFrame, rows_per_bucket: int | None = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+    """Each valid control with the time range it governs: from its own arrival to the next valid control's.
+
+    Order is (entered_at, ctl_id); of several controls at the same instant the
+    highest id wins, because the others' ranges are empty.  The last range is
+    open-ended (``until`` null).  This scans the control stream only.
+    """
+    valid = valid_thresholds(controls).select(
+        F.unix_micros("entered_at").alias("at"), "ctl_id", "n", F.struct(F.unix_micros("entered_at").alias("at"), F.col("ctl_id")).alias("_key")
+    )
+    newest_first = [F.col("at").desc(), F.col("ctl_id").desc()]
+    following = running(valid.withColumn("_neg", -F.col("at")), [], newest_first, "_neg", {"_next": lowest(F.col("_key"), inclusive=False)}, rows_per_bucket)
+    return following.select("at", F.col("_next.at").alias("until"), "ctl_id", "n")
+
+
+def dynamic_threshold_alert(
+    readings: DataFrame,
+    controls: DataFrame,
+    rows_per_bucket: int | None = DEFAULT_ROWS_PER_BUCKET,
+    lookup_buckets: int = 10_000,
+    limit: int = BROADCAST_ROW_LIMIT,
+) -> DataFrame:
     """Readings whose level exceeds the latest valid threshold set at or before their arrival (0 before any).
 
-    Readings and controls are merged into one stream in time order, controls
-    first on equal times, and a key-less bucketed scan carries the latest
-    control (latest ``entered_at``, then highest ``ctl_id``) to every reading.
+    The control ranges are cut into time buckets of equal width (about
+    ``lookup_buckets`` over the readings' time span) and each reading is
+    matched to the one range holding its arrival by an equi-join on the bucket
+    plus a range filter.  The bucketed range table has at most
+    ``lookup_buckets`` plus twice the number of controls rows, and it is
+    broadcast only after counting it; the readings are never sorted.
     Thresholds are global and never apply backwards.
     """
-    ctl = valid_thresholds(controls).select(
-        F.col("entered_at").alias("_t"), F.lit(0).alias("_kind"), F.col("ctl_id").alias("_id"),
-        F.struct(F.unix_micros("entered_at").alias("at"), F.col("ctl_id").alias("ctl_id"), F.col("n").alias("n")).alias("_ctl"),
-        F.lit(None).cast("string").alias("sensor_id"), F.lit(None).cast("long").alias("ts"), F.lit(None).cast("int").alias("vc"),
-    )
-    rd = readings.select(
-        F.col("pt").alias("_t"), F.lit(1).alias("_kind"), F.col("seq").alias("_id"),
-        F.lit(None).cast("struct<at:bigint,ctl_id:bigint,n:int>").alias("_ctl"),
-        "sensor_id", "ts", "vc",
+    span = readings.agg(F.min(F.unix_micros("pt")).alias("lo"), F.max(F.unix_micros("pt")).alias("hi")).first()
+    empty_out = readings.where(F.lit(False))
+    if span["lo"] is None:
+        return empty_out.select("seq", "sensor_id", "ts", "vc", F.lit(0).alias("threshold"), F.lit(None).cast("long").alias("ctl_id"))
+    lo, hi = span["lo"], span["hi"]
+    width = max(1, -(-(hi - lo + 1) // max(1, lookup_buckets)))
+    ranges = threshold_ranges(controls, rows_per_bucket).where(F.col("until").isNull() | (F.col("until") > F.lit(lo)))
+    until = F.coalesce(F.col("until"), F.lit(hi + 1))
+    first_b = F.floor((F.greatest(F.col("at"), F.lit(lo)) - F.lit(lo)) / F.lit(width))
+    last_b = F.floor((F.least(until, F.lit(hi + 1)) - 1 - F.lit(lo)) / F.lit(width))
+    cut = ranges.where(until > F.col("at")).select(
+        "at", until.alias("until"), "ctl_id", "n", F.explode(F.sequence(first_b, F.greatest(first_b, last_b))).alias("_b")
     )
-    merged = ctl.unionByName(rd)
-    order = [F.col("_t").asc(), F.col("_kind").asc(), F.col("_id").asc()]
-    scanned = running(merged, [], order, "_t", {"_latest": highest(F.col("_ctl"))}, rows_per_bucket)
-    threshold = F.coalesce(F.col("_latest.n"), F.lit(0))
-    return scanned.where((F.col("_kind") == 1) & F.col("vc").isNotNull() & (F.col("vc") > threshold)).select(
-        F.col("_id").alias("seq"), "sensor_id", "ts", "vc", threshold.alias("threshold"), F.col("_latest.ctl_id").alias("ctl_id")
+    cut = checked_broadcast(cut, limit)
+    pt = F.unix_micros(F.col("r.pt"))
+    r = readings.where(F.col("vc").isNotNull()).withColumn("_b", F.floor((F.unix_micros("pt") - F.lit(lo)) / F.lit(width))).alias("r")
+    matched = r.join(cut.alias("c"), (F.col("r._b") == F.col("c._b")) & (pt >= F.col("c.at")) & (pt < F.col("c.until")), "left")
+    threshold = F.coalesce(F.col("c.n"), F.lit(0))
+    return matched.where(F.col("r.vc") > threshold).select(
+        F.col("r.seq").alias("seq"), F.col("r.sensor_id").alias("sensor_id"), F.col("r.ts").alias("ts"), F.col("r.vc").alias("vc"),
+        threshold.alias("threshold"), F.col("c.ctl_id").alias("ctl_id"),
     )
 
 
