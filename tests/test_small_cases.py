@@ -42,9 +42,9 @@ def test_tumbling_window_join_golden(spark):
 
 
 def test_word_count_of_the_sample_file(spark):
-    lines = spark.createDataFrame([("hello world",), ("hello flink",), ("flink 1.17",), ("hello java",)], "line string")
+    lines = spark.createDataFrame([("hello world",), ("hello gauge",), ("gauge 4.1",), ("hello java",)], "line string")
     counts = {r.word: r.cnt for r in count_words(lines).collect()}
-    assert counts == {"hello": 3, "flink": 2, "world": 1, "1.17": 1, "java": 1}
+    assert counts == {"hello": 3, "gauge": 2, "world": 1, "4.1": 1, "java": 1}
 
 
 def test_project_filter_flat_map(spark):
