@@ -4,8 +4,9 @@ They cannot be written as window functions without quadratic frames, so they
 are folded in pandas, but never over a whole key.  Rows are cut into the same
 time buckets as the scan and placed once by (key, bucket).  Each bucket's
 fold starts from a seed carrying the earlier buckets' row count and state.
-The seeds come from one small partial row per (key, bucket).  Both the seeds
-and the per-bucket folds run as grouped ``applyInPandas`` tasks of bounded size.
+The seeds come from one small partial row per (key, bucket) and reach each
+fold once, co-grouped with its rows.  Both the seeds and the per-bucket folds
+run as grouped ``applyInPandas`` tasks of bounded size.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeflow.operators.scan import BUCKET, DEFAULT_ROWS_PER_BUCKET, add_time_buckets
+from gaugeflow.operators.scan import BUCKET, DEFAULT_ROWS_PER_BUCKET, add_time_buckets, bucket_rows
 
 
 def _placed(df: DataFrame, key: str, rows_per_bucket: int | None) -> DataFrame:
@@ -28,8 +29,8 @@ def _in_arrival_order(pdf: pd.DataFrame) -> pd.DataFrame:
     return pdf.sort_values(["pt", "seq"], kind="stable")
 
 
-def _positions(pdf: pd.DataFrame):
-    return pdf["before"].iloc[0] + 1 + pd.RangeIndex(len(pdf))
+def _positions(pdf: pd.DataFrame, start: pd.DataFrame):
+    return int(start["before"].iloc[0]) + 1 + pd.RangeIndex(len(pdf))
 
 
 def running_top_k(df: DataFrame, k: int = 3, key: str = "sensor_id", rows_per_bucket: int | None = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
@@ -54,27 +55,38 @@ def running_top_k(df: DataFrame, k: int = 3, key: str = "sensor_id", rows_per_bu
 
     seeds = bucket_top.groupBy(key).applyInPandas(seed, f"{key} string, {BUCKET} long, before long, seed array<int>")
 
-    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
+    def fold(pdf: pd.DataFrame, start: pd.DataFrame) -> pd.DataFrame:
         pdf = _in_arrival_order(pdf)
-        top = sorted((int(v) for v in pdf["seed"].iloc[0]), reverse=True)
+        top = sorted((int(v) for v in start["seed"].iloc[0]), reverse=True)
         out = []
         for v in pdf["vc"]:
             if not pd.isna(v):
                 top = heapq.nlargest(k, top + [int(v)])
             out.append(list(top))
-        return pd.DataFrame({key: pdf[key].values, "n": _positions(pdf), "top": out})
+        return pd.DataFrame({key: pdf[key].values, "n": _positions(pdf, start), "top": out})
 
-    joined = rows.join(seeds.hint("shuffle_hash"), [key, BUCKET], "inner")
-    return joined.groupBy(key, BUCKET).applyInPandas(fold, f"{key} string, n long, top array<int>")
+    grouped = rows.groupBy(key, BUCKET).cogroup(seeds.groupBy(key, BUCKET))
+    return grouped.applyInPandas(fold, f"{key} string, n long, top array<int>")
+
+
+# Each output row of the running histogram carries a whole map, so its buckets are this many
+# times smaller than the scan's: one group's output stays a bounded pandas frame.
+HISTOGRAM_BUCKET_SHRINK = 16
 
 
 def running_histogram(df: DataFrame, key: str = "sensor_id", rows_per_bucket: int | None = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
-    """After each row, the key's map from level to the number of rows with that level so far."""
+    """After each row, the key's map from level to the number of rows with that level so far.
+
+    Without an explicit ``rows_per_bucket`` the buckets hold 1/16 of the
+    scan's bucket size (at least 1,000 rows).
+    """
+    if not rows_per_bucket:
+        rows_per_bucket = max(1_000, bucket_rows(df, None) // HISTOGRAM_BUCKET_SHRINK)
     rows = _placed(df, key, rows_per_bucket)
-    bucket_rows = rows.groupBy(key, BUCKET).agg(F.count(F.lit(1)).alias("rows"))
+    row_counts = rows.groupBy(key, BUCKET).agg(F.count(F.lit(1)).alias("rows"))
     level_counts = rows.where(F.col("vc").isNotNull()).groupBy(key, BUCKET, "vc").agg(F.count(F.lit(1)).alias("cnt"))
     bucket_counts = level_counts.groupBy(key, BUCKET).agg(F.map_from_entries(F.collect_list(F.struct("vc", "cnt"))).alias("counts"))
-    per_bucket = bucket_rows.join(bucket_counts, [key, BUCKET], "left")
+    per_bucket = row_counts.join(bucket_counts, [key, BUCKET], "left")
 
     def seed(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(BUCKET)
@@ -91,18 +103,18 @@ def running_histogram(df: DataFrame, key: str = "sensor_id", rows_per_bucket: in
 
     seeds = per_bucket.groupBy(key).applyInPandas(seed, f"{key} string, {BUCKET} long, before long, seed map<int,bigint>")
 
-    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
+    def fold(pdf: pd.DataFrame, start: pd.DataFrame) -> pd.DataFrame:
         pdf = _in_arrival_order(pdf)
-        hist = dict(pdf["seed"].iloc[0] or {})
+        hist = dict(start["seed"].iloc[0] or {})
         out = []
         for v in pdf["vc"]:
             if not pd.isna(v):
                 hist[int(v)] = hist.get(int(v), 0) + 1
             out.append(dict(hist))
-        return pd.DataFrame({key: pdf[key].values, "n": _positions(pdf), "hist": out})
+        return pd.DataFrame({key: pdf[key].values, "n": _positions(pdf, start), "hist": out})
 
-    joined = rows.join(seeds.hint("shuffle_hash"), [key, BUCKET], "inner")
-    return joined.groupBy(key, BUCKET).applyInPandas(fold, f"{key} string, n long, hist map<int,bigint>")
+    grouped = rows.groupBy(key, BUCKET).cogroup(seeds.groupBy(key, BUCKET))
+    return grouped.applyInPandas(fold, f"{key} string, n long, hist map<int,bigint>")
 
 
 def final_histogram(df: DataFrame, key: str = "sensor_id") -> DataFrame:
