@@ -10,7 +10,7 @@ open until ``end - 1 + lateness``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.timecols import window_start_ms

@@ -8,7 +8,7 @@ Sessions and count windows need arrival order and use the bucketed scan.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.timecols import sliding_starts_ms, window_start_ms
@@ -164,10 +164,10 @@ def global_trigger(
     position), so no ordered frame crosses task boundaries.
     """
     order = [F.col("pt").asc(), F.col("seq").asc()]
-    scanned = running(df, [key], order, "pt", {"n": count_rows(), "_all_cnt": count_rows(), "_all_sum": total(F.col("vc").cast("long"))}, rows_per_bucket)
+    scanned = running(df, [key], order, "pt", {"n": count_rows(), "_all_sum": total(F.col("vc").cast("long"))}, rows_per_bucket)
     firing = scanned.where(fire)
     if keep_last is None:
-        return firing.select(key, "n", "seq", "vc", F.col("_all_cnt").alias("cnt"), F.col("_all_sum").alias("sum_vc"))
+        return firing.select(key, "n", "seq", "vc", F.col("n").alias("cnt"), F.col("_all_sum").alias("sum_vc"))
     members = scanned.select(key, F.col("n").alias("_member_n"), F.col("vc").alias("_member_vc")).withColumn(
         "_target", F.explode(F.sequence(F.col("_member_n"), F.col("_member_n") + F.lit(keep_last - 1)))
     )
