@@ -9,8 +9,9 @@ task.  Instead the rows are cut into time buckets sized from the data:
 1. ``bucket = floor((t - t_min) / width)`` with ``width`` chosen so a bucket
    holds about ``rows_per_bucket`` rows.  Buckets follow the order column, so
    every row of an earlier bucket precedes every row of a later one.
-2. Rows are hash-partitioned once on ``(key, bucket)``.  Each ``(key,
-   bucket)`` is reduced to one partial row straight after that exchange.
+2. Each ``(key, bucket)`` is reduced to one partial row, combined map-side
+   before its small shuffle; the rows themselves are hash-partitioned once on
+   ``(key, bucket)``.
 3. A window over that small table carries the partials of all *earlier*
    buckets of the key forward.
 4. The carried values are joined back on ``(key, bucket)`` (the rows are
@@ -173,11 +174,11 @@ def running(
     """
     columns = df.columns
     bucketed = add_time_buckets(df, time_col, rows_per_bucket, layout)
-    # One exchange places every (key, bucket) in one task; the partials and the
-    # final window both read it (Spark reuses the identical exchange).
+    # One exchange places every (key, bucket) in one task for the final window.
     placed = bucketed.repartition(*keys, BUCKET)
 
-    partial = placed.groupBy(*keys, BUCKET).agg(*[_partial(s).alias(f"_p_{name}") for name, s in specs.items()])
+    # Partials are combined map-side, so only one row per (key, bucket) and task is shuffled.
+    partial = bucketed.groupBy(*keys, BUCKET).agg(*[_partial(s).alias(f"_p_{name}") for name, s in specs.items()])
     across = Window.partitionBy(*keys) if keys else Window.partitionBy()
     across = across.orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     carried = partial.select(
