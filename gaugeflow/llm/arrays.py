@@ -63,23 +63,33 @@ def powers(base: int, n: int) -> np.ndarray:
     return _powers(base, 1 << max(20, int(n).bit_length()))[:n]
 
 
-def word_hashes(texts: pa.Array, lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
+class Words:
+    """Where the words of many texts begin and stop, and hashes of any spans of their bytes."""
+
+    def __init__(self, texts: pa.Array) -> None:
+        data, ends = utf8(pc.utf8_lower(texts.cast(pa.large_string())))
+        n = len(data)
+        inside = _WORD_BYTE[data]
+        begins, stops = inside.copy(), inside.copy()
+        begins[1:] &= ~inside[:-1]
+        stops[:-1] &= ~inside[1:]
+        borders = ends[(ends > 0) & (ends < n)]
+        begins[borders], stops[borders - 1] = inside[borders], inside[borders - 1]
+        self.begin, self.stop = np.flatnonzero(begins), np.flatnonzero(stops) + 1
+        self.ends = np.searchsorted(self.begin, ends)
+        self._sums = np.zeros(n + 1, np.uint64)
+        np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers(BASE, n), out=self._sums[1:])
+
+    def hashes(self, begin: np.ndarray, stop: np.ndarray) -> np.ndarray:
+        """A 64-bit hash of each span."""
+        scale = powers(BASE_INVERSE, len(self._sums))[begin]
+        return mix((self._sums[stop] - self._sums[begin]) * scale + (stop - begin).astype(np.uint64))
+
+
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of every word, and the offsets of the texts in them."""
-    data, ends = utf8(pc.utf8_lower(texts.cast(pa.large_string())) if lower else texts)
-    n = len(data)
-    if not n:
-        return np.empty(0, np.uint64), np.zeros(len(ends), np.int64)
-    inside = _WORD_BYTE[data]
-    begins, stops = inside.copy(), inside.copy()
-    begins[1:] &= ~inside[:-1]
-    stops[:-1] &= ~inside[1:]
-    borders = ends[(ends > 0) & (ends < n)]
-    begins[borders], stops[borders - 1] = inside[borders], inside[borders - 1]
-    begin, stop = np.flatnonzero(begins), np.flatnonzero(stops) + 1
-    sums = np.zeros(n + 1, np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers(BASE, n), out=sums[1:])
-    hashes = mix((sums[stop] - sums[begin]) * powers(BASE_INVERSE, n)[begin] + (stop - begin).astype(np.uint64))
-    return hashes, np.searchsorted(begin, ends)
+    words = Words(texts)
+    return words.hashes(words.begin, words.stop), words.ends
 
 
 def ngram_hashes(words: np.ndarray, ends: np.ndarray, n: int, short: bool = True) -> tuple[np.ndarray, np.ndarray]:

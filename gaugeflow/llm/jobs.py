@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeflow.llm.credentials import secret_spans
@@ -12,13 +12,18 @@ from gaugeflow.llm.decontaminate import contained_items
 from gaugeflow.llm.jaccard import jaccard_classes
 from gaugeflow.llm.packing import pack_documents
 from gaugeflow.llm.quality import fit_quality, quality_score
-from gaugeflow.llm.shared import table
+from gaugeflow.llm.shared import new_path, table
+from gaugeflow.llm.toxicity import fit_toxicity, toxicity_score
+from gaugeflow.llm.urls import judge_urls
+from gaugeflow.llm.warc import payload, read_records, reassemble, with_originals, write_archives
 
 GOOD = 0.7
+TOXIC = 0.3
 WORD_TOKENIZER = "word_bpe_49k.json"
+URL_RULES = (("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow"))
 
 
-def held_out(id_col: str = "doc_id"):
+def held_out(id_col: str = "doc_id") -> Column:
     """A fixed quarter of the ids, whose labels no model learns from."""
     return F.pmod(F.crc32(F.col(id_col).cast("string").cast("binary")), F.lit(4)) == 2
 
@@ -59,3 +64,43 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into sequences of 2048 tokens."""
     return pack_documents(table(spark, folder, "documents"), tokenizer_path())
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic, learned from toxic examples and unlabelled text."""
+    docs, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
+    score = toxicity_score(fit_toxicity(docs, labels.where(~held_out())))
+    return docs.select("doc_id", held_out().alias("held_out"), score("text").alias("score")).withColumn("predicted", (F.col("score") >= TOXIC).cast("int"))
+
+
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Each page's URL under the allow and block rules."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return judge_urls(table(spark, folder, "pages").select("page_id", "url"), rules).select("page_id", "host", "path", "rule", "verdict")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages as web archives, read them back, and report each page's payload."""
+    pages = table(spark, folder, "pages").select(
+        "page_id",
+        F.concat(F.lit("urn:page:"), F.coalesce(F.col("page_id").cast("string"), F.lit(""))).alias("record_id"),
+        F.col("url").alias("uri"),
+        F.coalesce("html", F.lit("")).cast("binary").alias("payload"),
+    )
+    path = new_path(spark, "archives")
+    write_archives(with_originals(pages, "record_id", "page_id"), path)
+    records = reassemble(read_records(spark, path)).withColumn("payload", payload())
+    # A revisit has no payload of its own; its headers say what the payload was.
+    revisit = F.col("type") == "revisit"
+    length = F.regexp_extract(F.col("block").cast("string"), "Content-Length: ([0-9]+)", 1)
+
+    def page(record_id: str) -> Column:
+        return F.expr(f"try_cast(substring_index({record_id}, ':', -1) AS BIGINT)")
+
+    return records.select(
+        page("record_id").alias("page_id"),
+        F.when(revisit, length.try_cast("long")).otherwise(F.octet_length("payload")).cast("long").alias("payload_bytes"),
+        F.when(revisit, F.regexp_replace("payload_digest", "^sha256:", "")).otherwise(F.sha2("payload", 256)).alias("payload_digest"),
+        F.col("type").alias("record_type"),
+        page("refers_to").alias("refers_to"),
+    )

@@ -13,16 +13,20 @@ from pyspark.sql import functions as F
 from gaugeflow.session import CHECKPOINT_KEY, shared_folder
 
 
+def new_path(spark: SparkSession, name: str) -> str:
+    """An unused path below ``spark.checkpoint.dir``, which all executors share."""
+    root = spark.sparkContext.getConf().get(CHECKPOINT_KEY, None) or shared_folder(spark)
+    return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
 def saved(df: DataFrame, name: str) -> DataFrame:
     """Write a table once below ``spark.checkpoint.dir`` and read it back.
 
     Later steps then neither repeat its work nor depend on any one executor.
     """
-    spark = df.sparkSession
-    root = spark.sparkContext.getConf().get(CHECKPOINT_KEY, None) or shared_folder(spark)
-    path = f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    path = new_path(df.sparkSession, name)
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
