@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeflow.llm import arrays
-from gaugeflow.llm.shared import components, roots, saved, whole_groups
+from gaugeflow.llm.shared import clustered, in_blocks, linked_classes, roots, saved, whole_groups
 
 BAND_ROWS = 4
 STEP = 16
@@ -120,45 +120,15 @@ def overlaps(sets: list[np.ndarray]) -> np.ndarray:
     return common
 
 
-def _verified(batches: Iterator[pa.RecordBatch], words: int, threshold: float) -> Iterator[pa.RecordBatch]:
-    """For sorted pairs of blocks: each class's links to the other block, and the smallest class it is joined to."""
-    for rows in whole_groups(batches, "task"):
-        task = rows["task"].to_numpy()
-        starts = np.flatnonzero(np.concatenate(([True], task[1:] != task[:-1])))
-        out: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
-        for start, stop in zip(starts, np.append(starts[1:], len(task)), strict=True):
-            group = rows.slice(start, stop - start)
-            if group.num_rows < 2:
-                continue
-            sets: list[np.ndarray] = []
-            for _, texts in arrays.small_slices(group["text"]):
-                shingles, ends = arrays.distinct_per_text(*arrays.ngram_hashes(*arrays.word_hashes(texts), words))
-                sets += np.split(shingles, ends[1:-1])
-            ids, copies, block = (group[c].to_numpy() for c in ("id", "copies", "block"))
-            two_blocks = group["two_blocks"][0].as_py()
-            sizes = np.array([len(s) for s in sets], np.float64)
-            common = overlaps(sets)
-            linked = common >= threshold * (sizes[:, None] + sizes[None, :] - common) - 1e-9
-            np.fill_diagonal(linked, False)
-            if two_blocks:
-                linked &= block[:, None] != block[None, :]
-            a, b = np.nonzero(linked)
-            by_id = np.argsort(ids)
-            place = np.argsort(by_id)
-            root = ids[by_id[roots(len(ids), place[a], place[b])[place]]]
-            out.append((ids, linked @ copies, root))
-        if out:
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c).astype(np.int64)) for c in zip(*out, strict=True)], ["id", "links", "root"])
-
-
-def in_blocks(df: DataFrame, key: str, size: str, block_rows: int, name: str) -> DataFrame:
-    """Deal each group out in pairs of blocks of about ``block_rows`` rows, one task key for each pair."""
-    blocks = F.ceil(F.col(size) / block_rows).cast("int")
-    df = df.withColumn("_blocks", blocks).withColumn("block", F.pmod(F.xxhash64("id"), F.col("_blocks")).cast("int"))
-    df = df.withColumn("_with", F.explode(F.when(F.col("_blocks") > 1, F.sequence(F.lit(0), F.col("_blocks") - 1)).otherwise(F.array(F.lit(0)))))
-    df = df.withColumn("two_blocks", F.col("block") != F.col("_with"))
-    key_columns = (F.col(key), F.least("block", "_with"), F.greatest("block", "_with"))
-    return df.withColumn(name, F.when(F.col("_blocks") > 1, F.xxhash64(*key_columns)).otherwise(F.xxhash64(key))).drop("_blocks", "_with")
+def _linked(rows: pa.Table, words: int, threshold: float) -> np.ndarray:
+    """Which pairs of the texts have a Jaccard similarity of at least the threshold."""
+    sets: list[np.ndarray] = []
+    for _, texts in arrays.small_slices(rows["text"]):
+        shingles, ends = arrays.distinct_per_text(*arrays.ngram_hashes(*arrays.word_hashes(texts), words))
+        sets += np.split(shingles, ends[1:-1])
+    sizes = np.array([len(s) for s in sets], np.float64)
+    common = overlaps(sets)
+    return common >= threshold * (sizes[:, None] + sizes[None, :] - common) - 1e-9
 
 
 def jaccard_classes(
@@ -202,25 +172,8 @@ def jaccard_classes(
         .sortWithinPartitions("bucket")
         .mapInArrow(lambda it: _candidate_stars(it, needed), "a long, b long")
     )
-    near = components(saved(stars.distinct(), "candidates"))
-    near = near.unionByName(near.select(F.col("root").alias("node"), "root").distinct())
-    cluster = near.join(near.groupBy("root").agg(F.count("*").alias("size")), "root").join(first.select(F.col("id").alias("node"), "copies"), "node")
-    texts = source.join(cluster.select(F.col("node").alias("id"), "root", "size", "copies"), "id").dropDuplicates(["id"])
-    verified = saved(
-        in_blocks(texts, "root", "size", 512, "task")
-        .select("task", "id", "block", "two_blocks", "copies", "text")
-        .repartition("task")
-        .sortWithinPartitions("task")
-        .mapInArrow(lambda it: _verified(it, words, threshold), "id long, links long, root long"),
-        "links",
-    )
-    reached = components(verified.select(F.col("id").alias("a"), F.col("root").alias("b")))
-    links = verified.groupBy("id").agg(F.sum("links").alias("links")).join(reached.withColumnRenamed("node", "id"), "id", "left")
-    linked = member.select("id", "first_id", "copies").join(links.withColumnRenamed("id", "first_id"), "first_id", "left")
-    found = linked.select(
-        F.col("id").alias(id_col),
-        F.coalesce("root", "first_id").alias("class_id"),
-        (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-    )
+    clusters = clustered(saved(stars.distinct(), "candidates"), first.select("id", "copies"))
+    texts = source.join(clusters, "id").dropDuplicates(["id"])
+    found = linked_classes(texts, member, ["text"], 512, lambda group: _linked(group, words, threshold)).withColumnRenamed("id", id_col)
     alone = rows.where("shingles = 0 OR id IS NULL").select(F.col("id").alias(id_col), F.col("id").alias("class_id"), F.lit(0).cast("long").alias("n_links"))
     return found.unionByName(alone)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from gaugeflow.llm.credentials import secret_spans
 from gaugeflow.llm.decontaminate import contained_items
 from gaugeflow.llm.jaccard import jaccard_classes
+from gaugeflow.llm.neighbours import embedding_classes
 from gaugeflow.llm.packing import pack_documents
 from gaugeflow.llm.quality import fit_quality, quality_score
 from gaugeflow.llm.shared import new_path, table
@@ -104,3 +105,9 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
         F.col("type").alias("record_type"),
         page("refers_to").alias("refers_to"),
     )
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Links between near-duplicate embeddings, their components, and the one vector to keep of each."""
+    found = embedding_classes(table(spark, folder, "embeddings"))
+    return found.select("vec_id", "n_links", F.col("class_id").alias("component_id"), (F.col("vec_id") == F.col("class_id")).alias("kept"))

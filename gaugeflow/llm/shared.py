@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,21 +29,24 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
-    """Regroup batches sorted by a 64-bit key into tables that hold whole groups only."""
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str, cut: int | None = None) -> Iterator[pa.Table]:
+    """Regroup batches sorted by a 64-bit key into tables that hold whole groups only.
+
+    With ``cut``, a group that has reached so many rows is handed out as it is and begins anew.
+    """
     held: list[pa.RecordBatch] = []
     held_key = None
     for batch in batches:
         if not batch.num_rows:
             continue
         keys = batch.column(key).to_numpy(zero_copy_only=False)
-        cut = int(np.searchsorted(keys, keys[-1]))
-        if held and (cut or held_key != keys[0]):
-            yield pa.Table.from_batches([*held, batch.slice(0, cut)])
+        border = int(np.searchsorted(keys, keys[-1]))
+        if held and (border or held_key != keys[0] or (cut and sum(b.num_rows for b in held) >= cut)):
+            yield pa.Table.from_batches([*held, batch.slice(0, border)])
             held = []
-        elif cut:
-            yield pa.Table.from_batches([batch.slice(0, cut)])
-        held.append(batch.slice(cut))
+        elif border:
+            yield pa.Table.from_batches([batch.slice(0, border)])
+        held.append(batch.slice(border))
         held_key = keys[-1]
     if held:
         yield pa.Table.from_batches(held)
@@ -86,6 +89,68 @@ def components(edges: DataFrame) -> DataFrame:
         before = now
 
 
+def in_blocks(df: DataFrame, key: str, size: str, block_rows: int, name: str) -> DataFrame:
+    """Deal each group out in pairs of blocks of about ``block_rows`` rows, one task key for each pair."""
+    df = df.withColumn("_blocks", F.ceil(F.col(size) / block_rows).cast("int"))
+    df = df.withColumn("block", F.pmod(F.xxhash64("id"), F.col("_blocks")).cast("int"))
+    df = df.withColumn("_with", F.explode(F.when(F.col("_blocks") > 1, F.sequence(F.lit(0), F.col("_blocks") - 1)).otherwise(F.array(F.lit(0)))))
+    df = df.withColumn("two_blocks", F.col("block") != F.col("_with"))
+    pair = F.xxhash64(F.col(key), F.least("block", "_with"), F.greatest("block", "_with"))
+    return df.withColumn(name, F.when(F.col("_blocks") > 1, pair).otherwise(F.xxhash64(key))).drop("_blocks", "_with")
+
+
+def clustered(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The ``nodes`` that the pairs ``(a, b)`` touch, with the ``root`` and the ``size`` of their component."""
+    near = components(edges)
+    near = near.unionByName(near.select(F.col("root").alias("node"), "root").distinct()).withColumnRenamed("node", "id")
+    return near.join(near.groupBy("root").agg(F.count("*").alias("size")), "root").join(nodes, "id")
+
+
+def _count_links(batches: Iterator[pa.RecordBatch], linked: Callable[[pa.Table], np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """For sorted pairs of blocks: each row's links to the other block, and the smallest row it is joined to."""
+    for rows in whole_groups(batches, "task"):
+        task = rows["task"].to_numpy()
+        starts = np.flatnonzero(np.concatenate(([True], task[1:] != task[:-1])))
+        out: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+        for start, stop in zip(starts, np.append(starts[1:], len(task)), strict=True):
+            group = rows.slice(start, stop - start)
+            if group.num_rows < 2:
+                continue
+            ids, copies, block = (group[c].to_numpy() for c in ("id", "copies", "block"))
+            pairs = linked(group)
+            np.fill_diagonal(pairs, False)
+            if group["two_blocks"][0].as_py():
+                pairs &= block[:, None] != block[None, :]
+            a, b = np.nonzero(pairs)
+            by_id = np.argsort(ids)
+            place = np.argsort(by_id)
+            out.append((ids, pairs @ copies, ids[by_id[roots(len(ids), place[a], place[b])[place]]]))
+        if out:
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c).astype(np.int64)) for c in zip(*out, strict=True)], ["id", "links", "root"])
+
+
+def linked_classes(clusters: DataFrame, member: DataFrame, compared: list[str], block_rows: int, linked: Callable[[pa.Table], np.ndarray]) -> DataFrame:
+    """Compare all pairs within each cluster; rows ``(id, class_id, n_links)`` for every row of ``member``.
+
+    ``clusters`` has ``(id, root, size, copies)`` and the columns to compare; ``linked`` says which pairs of
+    a table of rows are linked.  ``member`` has ``(id, first_id, copies)``: rows that are equal share a first_id,
+    which stands for them in the clusters.  Tasks return counts and a spanning forest, never all pairs.
+    """
+    verified = saved(
+        in_blocks(clusters, "root", "size", block_rows, "task")
+        .select("task", "id", "block", "two_blocks", "copies", *compared)
+        .repartition("task")
+        .sortWithinPartitions("task")
+        .mapInArrow(lambda it: _count_links(it, linked), "id long, links long, root long"),
+        "links",
+    )
+    reached = components(verified.select(F.col("id").alias("a"), F.col("root").alias("b"))).toDF("first_id", "root")
+    links = verified.groupBy(F.col("id").alias("first_id")).agg(F.sum("links").alias("links")).join(reached, "first_id", "left")
+    return member.select("id", "first_id", "copies").join(links, "first_id", "left").select(
+        "id", F.coalesce("root", "first_id").alias("class_id"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
+    )
+
+
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One Parquet table of a data folder."""
     return spark.read.parquet(f"{folder}/{name}.parquet")
