@@ -13,6 +13,7 @@ from gaugeflow.llm.jaccard import jaccard_classes
 from gaugeflow.llm.neighbours import embedding_classes
 from gaugeflow.llm.packing import pack_documents
 from gaugeflow.llm.quality import fit_quality, quality_score
+from gaugeflow.llm.repeats import without_repeats
 from gaugeflow.llm.shared import new_path, table
 from gaugeflow.llm.toxicity import fit_toxicity, toxicity_score
 from gaugeflow.llm.urls import judge_urls
@@ -111,3 +112,15 @@ def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Links between near-duplicate embeddings, their components, and the one vector to keep of each."""
     found = embedding_classes(table(spark, folder, "embeddings"))
     return found.select("vec_id", "n_links", F.col("class_id").alias("component_id"), (F.col("vec_id") == F.col("class_id")).alias("kept"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What remains of each document without the 200-byte strings that occur elsewhere too."""
+    removed = F.expr("aggregate(spans, 0L, (n, s) -> n + s.stop - s.start)")
+    return without_repeats(table(spark, folder, "documents")).select(
+        "doc_id",
+        (F.octet_length("kept") + removed).alias("n_bytes"),
+        removed.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )

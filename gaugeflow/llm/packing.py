@@ -46,7 +46,13 @@ class WordIds(dict):
     def __missing__(self, word: str) -> bytes:
         if len(self) >= CACHED_WORDS:
             self.clear()
-        ids = self.whole(word)
+        stem, mark = (word[:-1], word[-1]) if word[-1] in ".,;:!?" else (word, "")
+        lower = stem.lower()
+        # The tokenizer ignores case and parts a mark from letters; only these two capitals depend on their context.
+        if lower != word and stem.isalpha() and "Σ" not in stem and "İ" not in stem:
+            ids = self[lower] + (self[mark] if mark else b"")
+        else:
+            ids = self.whole(word)
         if len(word) < 64:
             self[word] = ids
         return ids
