@@ -13,6 +13,8 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gaugeflow.session import saved
+
 
 def partition_by_key(df: DataFrame, key: str = "sensor_id", partitions: int | None = None) -> DataFrame:
     """Hash-partition so that equal keys sit in one partition."""
@@ -23,17 +25,16 @@ def round_robin(df: DataFrame, partitions: int = 8) -> DataFrame:
     """Spread rows evenly over ``partitions``, ignoring keys; sizes differ by at most one row.
 
     Each row's global index is its partition's offset (a prefix sum over one
-    count per input partition, a table of at most a few thousand rows) plus
-    its index inside the partition, and ``part = index mod partitions``.  The
-    row is then placed in partition ``part`` directly.
+    count per input partition) plus its index inside the partition, and
+    ``part = index mod partitions``.  The row is then placed in partition
+    ``part`` directly.  The numbered rows are saved first: a shuffled input may
+    deal its rows out differently when it is computed again.
     """
-    tagged = df.withColumn("_mid", F.monotonically_increasing_id())
-    tagged = tagged.withColumn("_src", F.shiftright("_mid", 33)).withColumn("_idx", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1)))
+    numbered = saved(df.withColumn("_mid", F.monotonically_increasing_id()), "round-robin")
+    tagged = numbered.withColumn("_src", F.shiftright("_mid", 33)).withColumn("_idx", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1)))
     counts = tagged.groupBy("_src").agg(F.count(F.lit(1)).alias("_cnt"))
     offsets = counts.select("_src", F.coalesce(F.sum("_cnt").over(Window.orderBy("_src").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"))
-    placed = tagged.join(F.broadcast(offsets), "_src").withColumn(
-        "part", F.pmod(F.col("_off") + F.col("_idx"), F.lit(partitions)).cast("int")
-    )
+    placed = tagged.join(offsets, "_src").withColumn("part", F.pmod(F.col("_off") + F.col("_idx"), F.lit(partitions)).cast("int"))
     return placed.drop("_mid", "_src", "_idx", "_off").repartitionById(partitions, F.col("part"))
 
 

@@ -83,19 +83,35 @@ def bucket_rows(df: DataFrame, rows_per_bucket: int | None) -> int:
     return int(configured) if configured else FALLBACK_ROWS_PER_BUCKET
 
 
+CELLS = 64
+
+
 @dataclass(frozen=True)
 class BucketLayout:
-    """Buckets ``floor((t - lo) / width)`` over a time column measured as a long."""
+    """Buckets over a time column measured as a long.
+
+    ``bounds`` cut the time into cells of about equal numbers of rows, and each cell is cut into ``per_cell``
+    buckets of equal width.  Rows before the first bound share its bucket, so stray times far from the rest
+    cost nothing.
+    """
 
-    lo: int
-    width: int
+    bounds: tuple[int, ...]
+    per_cell: int = 1
 
-    @staticmethod
-    def for_range(lo: int | None, hi: int | None, rows: int, rows_per_bucket: int) -> "BucketLayout":
-        if not rows or lo is None:
-            return BucketLayout(0, 1)
-        buckets = max(1, math.ceil(rows / max(1, rows_per_bucket)))
-        return BucketLayout(lo, max(1, math.ceil((hi - lo + 1) / buckets)))
+    def bucket(self, x: Column) -> Column:
+        """The bucket of each time; never decreasing."""
+
+        def cell(first: int, last: int) -> Column:
+            if first < last:
+                middle = (first + last + 1) // 2
+                return F.when(x < F.lit(self.bounds[middle]), cell(first, middle - 1)).otherwise(cell(middle, last))
+            if self.per_cell == 1 or first + 1 == len(self.bounds):
+                return F.lit(first * self.per_cell).cast("long")
+            width = -(-(self.bounds[first + 1] - self.bounds[first]) // self.per_cell)
+            within = F.floor((x - F.lit(self.bounds[first])) / F.lit(width))
+            return F.lit(first * self.per_cell) + F.greatest(within, F.lit(0)).cast("long")
+
+        return cell(0, len(self.bounds) - 1)
 
 
 def time_as_long(df: DataFrame, time_col: str) -> Column:
@@ -104,10 +120,14 @@ def time_as_long(df: DataFrame, time_col: str) -> Column:
 
 
 def measure_layout(df: DataFrame, time_col: str, rows_per_bucket: int | None = DEFAULT_ROWS_PER_BUCKET) -> BucketLayout:
-    """Choose a bucket layout from one small aggregate (min, max, count); nothing else reaches the driver."""
-    x = time_as_long(df, time_col)
-    stats = df.select(x.alias("x")).agg(F.min("x").alias("lo"), F.max("x").alias("hi"), F.count("x").alias("n")).first()
-    return BucketLayout.for_range(stats["lo"], stats["hi"], stats["n"], bucket_rows(df, rows_per_bucket))
+    """Choose a bucket layout from the number of rows and, where one bucket can't hold them, 64 quantiles of their times."""
+    times = df.select(time_as_long(df, time_col).alias("x"))
+    rows, target = times.agg(F.count("x")).first()[0], bucket_rows(df, rows_per_bucket)
+    if rows <= target:
+        return BucketLayout((0,))
+    shares = [i / CELLS for i in range(CELLS)]
+    bounds = times.agg(F.percentile_approx("x", shares, 10_000)).first()[0]
+    return BucketLayout(tuple(sorted(set(bounds))), max(1, math.ceil(rows / CELLS / target)))
 
 
 def add_time_buckets(
@@ -120,8 +140,7 @@ def add_time_buckets(
     """
     layout = layout or measure_layout(df, time_col, rows_per_bucket)
     x = time_as_long(df, time_col)
-    bucket = F.floor((x - F.lit(layout.lo)) / F.lit(layout.width))
-    return df.withColumn(BUCKET, F.coalesce(bucket, F.lit(-1)).cast("long"))
+    return df.withColumn(BUCKET, F.when(x.isNull(), F.lit(-1)).otherwise(layout.bucket(x)).cast("long"))
 
 
 def _partial(spec: Running) -> Column:

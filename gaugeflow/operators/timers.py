@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeflow.operators.scan import DEFAULT_ROWS_PER_BUCKET, BucketLayout, bucket_rows, highest, lowest, running
+from gaugeflow.operators.scan import DEFAULT_ROWS_PER_BUCKET, bucket_rows, highest, lowest, measure_layout, running
 
 
 def event_timers(df: DataFrame, delay_ms: int = 10_000, key: str = "sensor_id", rows_per_bucket: int | None = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
@@ -24,14 +24,9 @@ def event_timers(df: DataFrame, delay_ms: int = 10_000, key: str = "sensor_id",
     first registering row already saw that maximum fires at that row.
     """
     order = [F.col("pt").asc(), F.col("seq").asc()]
-    stats = df.agg(
-        F.min(F.unix_micros("pt")).alias("p0"), F.max(F.unix_micros("pt")).alias("p1"),
-        F.min("ts").alias("t0"), F.max("ts").alias("t1"), F.count(F.lit(1)).alias("n"),
-    ).first()
-    target = bucket_rows(df, rows_per_bucket)
-    arrival = BucketLayout.for_range(stats["p0"], stats["p1"], stats["n"], target)
-    low = None if stats["t1"] is None else -(stats["t1"] + delay_ms + 1)
-    lookup = BucketLayout.for_range(low, None if stats["t0"] is None else -stats["t0"], 2 * stats["n"], target)
+    arrival = measure_layout(df, "pt", rows_per_bucket)
+    # The second scan has up to twice the rows, over falling event times.
+    lookup = measure_layout(df.select((-F.col("ts")).alias("_neg")), "_neg", max(1, bucket_rows(df, rows_per_bucket) // 2))
     scanned = running(
         df.select(key, "seq", "ts", "pt"),
         [],

@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from gaugeflow.operators import records as R
 from gaugeflow.plans.sqlparts import parse_fields
-from gaugeflow.tables import read_table
+from gaugeflow.session import new_output_folder
+from gaugeflow.sinks.folders import print_rows, written_outputs
+from gaugeflow.streaming.upsert import current_table, stream_latest_levels
+from gaugeflow.tables import read_table, stream_table
 
 
 def ingest_reading_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -117,7 +120,7 @@ def split_odd_even(spark: SparkSession, root: str) -> DataFrame:
     """Both branches of the odd/even split, tagged by branch."""
     readings = read_table(spark, root, "level_readings").select("seq", "vc")
     odd, even = R.split_odd_even(readings)
-    return R.tag_branches({"odd": odd, "even": even})
+    return written_outputs(R.tag_branches({"odd": odd, "even": even}), "branches", "branch")
 
 
 SPLIT_ODD_EVEN_SQL = """
@@ -129,7 +132,7 @@ UNION ALL SELECT 'even', seq, vc FROM level_readings WHERE vc % 2 = 0
 def route_side_outputs(spark: SparkSession, root: str) -> DataFrame:
     """Every reading with its route: ws1, ws2 or main."""
     readings = read_table(spark, root, "level_readings").select("seq", "sensor_id", "ts", "vc")
-    return R.route(readings)
+    return written_outputs(R.route(readings), "routes", "route")
 
 
 ROUTE_SIDE_OUTPUTS_SQL = """
@@ -159,18 +162,21 @@ DEDUPE_REPLAYED_READINGS_SQL = "SELECT DISTINCT seq, sensor_id, ts, vc, timezone
 
 
 def print_labelled_readings(spark: SparkSession, root: str, label: str = "readings") -> DataFrame:
-    """Readings tagged with a label, as shown by :func:`gaugeflow.sinks.folders.print_rows`."""
-    return R.label(read_table(spark, root, "level_readings"), label)
+    """Readings tagged with a label; the first 20 are printed to the console, and all are returned."""
+    labelled = R.label(read_table(spark, root, "level_readings"), label)
+    print_rows(labelled, 20)
+    return labelled
 
 
 PRINT_LABELLED_READINGS_SQL = "SELECT 'readings' AS label, seq, sensor_id, ts, vc FROM level_readings"
 
 
 def latest_level_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """Each sensor's latest non-null reading, as the upsert table holds it after the whole stream."""
-    from gaugeflow.streaming.upsert import latest_per_key
-
-    return latest_per_key(read_table(spark, root, "level_readings"))
+    """Each sensor's latest non-null reading: the readings are streamed and merged batch by batch into a table."""
+    base = new_output_folder(spark, "latest-levels")
+    stream = stream_table(spark, root, "level_readings")
+    stream_latest_levels(stream, f"{base}/table", f"{base}/checkpoint", {"availableNow": True}).awaitTermination()
+    return current_table(spark, f"{base}/table").select("sensor_id", "seq", "ts", "vc", "pt")
 
 
 LATEST_LEVEL_UPSERT_SQL = """

@@ -2,21 +2,19 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugeflow.session import new_output_folder
+from gaugeflow.session import folder_names, new_output_folder
 from gaugeflow.streaming import jobs
 from gaugeflow.tables import stream_table
 
 
 def _run_to_end(spark: SparkSession, stream: DataFrame, purpose: str, mode: str = "append") -> DataFrame:
     base = new_output_folder(spark, purpose)
-    out, checkpoint = os.path.join(base, "out"), os.path.join(base, "checkpoint")
+    out, checkpoint = f"{base}/out", f"{base}/checkpoint"
     query = jobs.write_batches(stream, out, checkpoint, mode=mode, trigger={"availableNow": True})
     query.awaitTermination()
-    if not os.path.isdir(out) or not os.listdir(out):
+    if not folder_names(spark, out):
         return spark.createDataFrame([], stream.schema)
     return jobs.read_batches(spark, out, stream.schema)
 

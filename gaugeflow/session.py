@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -79,3 +79,22 @@ def new_output_folder(spark: SparkSession, purpose: str) -> str:
     if "://" not in path:
         os.makedirs(path, exist_ok=False)
     return path
+
+
+def saved(df: DataFrame, purpose: str) -> DataFrame:
+    """Write a table once below the shared checkpoint folder and read it back.
+
+    Later steps then neither repeat its work nor depend on any one executor.
+    """
+    spark = df.sparkSession
+    root = spark.sparkContext.getConf().get(CHECKPOINT_KEY, None) or shared_folder(spark)
+    path = f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def folder_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of what lies in a folder of any file system that Spark reads; empty where there is no folder."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return [entry.getPath().getName() for entry in system.listStatus(path)] if system.exists(path) else []

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from gaugeflow.session import new_output_folder
+
 
 def write_folder_per_key(df: DataFrame, folder: str, key: str = "sensor_id") -> None:
     """Write ``df`` as Parquet with one sub-folder per exact key value.
@@ -21,6 +23,13 @@ def write_outputs_by(df: DataFrame, folder: str, column: str) -> None:
     df.write.mode("error").partitionBy(column).parquet(folder)
 
 
+def written_outputs(df: DataFrame, purpose: str, column: str) -> DataFrame:
+    """Write each value of ``column`` as its own output in a fresh shared folder, and return what was written."""
+    folder = f"{new_output_folder(df.sparkSession, purpose)}/outputs"
+    write_outputs_by(df, folder, column)
+    return read_folder_per_key(df.sparkSession, folder, df.schema).select(*df.columns)
+
+
 def read_folder_per_key(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
     """Read the folders back; the key comes from the folder name and stays text."""
     return spark.read.schema(schema).option("basePath", folder).parquet(folder)

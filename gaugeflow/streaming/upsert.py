@@ -11,11 +11,10 @@ because "latest" is decided by (pt, seq), not by arrival in the batch.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugeflow.session import folder_names
 from gaugeflow.tables import LEVEL_READINGS
 
 
@@ -26,30 +25,29 @@ def latest_per_key(df: DataFrame, key: str = "sensor_id") -> DataFrame:
     return grouped.select(key, "_r.seq", "_r.ts", "_r.vc", "_r.pt")
 
 
-def _versions(folder: str) -> list[int]:
-    if not os.path.isdir(folder):
-        return []
-    return sorted(int(name.split("=")[1]) for name in os.listdir(folder) if name.startswith("version=") and os.path.exists(os.path.join(folder, name, "_SUCCESS")))
+def _versions(spark: SparkSession, folder: str) -> list[int]:
+    found = [name for name in folder_names(spark, folder) if name.startswith("version=")]
+    return sorted(int(name.split("=")[1]) for name in found if "_SUCCESS" in folder_names(spark, f"{folder}/{name}"))
 
 
 def current_table(spark: SparkSession, folder: str) -> DataFrame:
     """The newest complete version of the table (empty before the first batch)."""
-    versions = _versions(folder)
+    versions = _versions(spark, folder)
     if not versions:
         return spark.createDataFrame([], LEVEL_READINGS).select("sensor_id", "seq", "ts", "vc", "pt")
-    return spark.read.schema("sensor_id string, seq bigint, ts bigint, vc int, pt timestamp").parquet(os.path.join(folder, f"version={versions[-1]}"))
+    return spark.read.schema("sensor_id string, seq bigint, ts bigint, vc int, pt timestamp").parquet(f"{folder}/version={versions[-1]}")
 
 
 def merge_batch(batch: DataFrame, batch_id: int, folder: str) -> None:
     spark = batch.sparkSession
-    previous = [v for v in _versions(folder) if v < batch_id]
+    previous = [v for v in _versions(spark, folder) if v < batch_id]
     base = (
-        spark.read.parquet(os.path.join(folder, f"version={previous[-1]}"))
+        spark.read.parquet(f"{folder}/version={previous[-1]}")
         if previous
         else spark.createDataFrame([], "sensor_id string, seq bigint, ts bigint, vc int, pt timestamp")
     )
     merged = latest_per_key(base.unionByName(batch.select("sensor_id", "seq", "ts", "vc", "pt")))
-    merged.write.mode("overwrite").parquet(os.path.join(folder, f"version={batch_id}"))
+    merged.write.mode("overwrite").parquet(f"{folder}/version={batch_id}")
 
 
 def stream_latest_levels(readings_stream: DataFrame, folder: str, checkpoint: str, trigger: dict | None = None):

@@ -105,8 +105,12 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, root: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
-    """Read one table of a data folder as a replayable file stream (new files of the table are picked up)."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}.parquet")
+    """Read one table of a data folder as a replayable file stream.
+
+    The table is a file or a folder of part files, to which new ones may be added.
+    """
+    reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(root)
+    # A stream takes a single file only by a pattern.
+    return reader.parquet(f"{root.rstrip('/')}/{name}.parque[t]")

@@ -5,7 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from gaugeflow.operators import layout
-from gaugeflow.plans import exports
+from gaugeflow.plans import exports, records
 from gaugeflow.plans import layout as layout_jobs
 from gaugeflow.sinks import custom, rolling_files
 from gaugeflow.tables import read_table
@@ -21,6 +21,20 @@ def test_round_robin_is_even_and_physical(spark, data_dir):
     assert mismatched == 0
 
 
+def test_round_robin_keeps_all_rows_of_a_shuffled_wide_input(spark, data_dir):
+    rows = read_table(spark, os.path.join(data_dir, "sf0.01"), "level_readings")
+    settings = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1m", "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false"}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        wide = rows.withColumn("filler", F.repeat(F.col("sensor_id"), F.lit(128))).repartition("seq")
+        sizes = [r["count"] for r in layout.round_robin(wide, 8).groupBy("part").count().collect()]
+    finally:
+        for key in settings:
+            spark.conf.unset(key)
+    assert sum(sizes) == rows.count() and max(sizes) - min(sizes) <= 1
+
+
 def test_custom_partition_keeps_a_key_together(spark, data_dir):
     out = layout_jobs.partition_custom(spark, os.path.join(data_dir, "odd"), 3)
     assert out.where((F.col("part") < 0) | (F.col("part") > 2)).count() == 0
@@ -112,3 +126,9 @@ def test_threshold_alerts_on_a_stream_match_batch(spark, data_dir, scratch_dir):
     got = spark.read.parquet(out).drop("batch")
     expected = dynamic_threshold_alert(read_table(spark, folder, "level_readings"), controls())
     assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in expected.collect())
+
+
+def test_routes_are_written_as_separate_outputs(spark, data_dir):
+    out = records.route_side_outputs(spark, os.path.join(data_dir, "sf0.001"))
+    folders = {os.path.basename(os.path.dirname(f)) for f in out.inputFiles()}
+    assert folders == {"route=main", "route=ws1", "route=ws2"}

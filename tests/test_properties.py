@@ -5,7 +5,7 @@ import datetime
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from gaugeflow.operators import lateness, running, windows
+from gaugeflow.operators import lateness, running, scan, windows
 from gaugeflow.tables import LEVEL_READINGS
 
 T0 = datetime.datetime(2026, 3, 2)
@@ -95,3 +95,11 @@ def test_lateness_classes(spark, generated):
         max_ts = ts if max_ts is None else max(max_ts, ts)
     got = sorted((r.seq, r.ts, r.watermark) for r in lateness.late_side_output(df, 10, 3, 5, rows_per_bucket=7).collect())
     assert got == sorted(expected)
+
+
+def test_buckets_follow_the_rows_despite_stray_times(spark):
+    # Made-up times: one in 1970, one far in the future, and a burst that holds half the rows.
+    times = [0, 10**15, *range(10**12, 10**12 + 20_000), *(10**13 + 5 * i for i in range(20_000))]
+    df = spark.createDataFrame([(t,) for t in times], "ts long")
+    sizes = [r["count"] for r in scan.add_time_buckets(df, "ts", 500).groupBy("_bucket").count().collect()]
+    assert max(sizes) <= 1000 and sum(sizes) == len(times)

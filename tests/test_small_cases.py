@@ -41,10 +41,10 @@ def test_tumbling_window_join_golden(spark):
     assert pairs == [(1000, 1000), (2000, 1000), (3000, 2000)]
 
 
-def test_word_count_of_the_sample_file(spark):
-    lines = spark.createDataFrame([("hello world",), ("hello gauge",), ("gauge 4.1",), ("hello java",)], "line string")
+def test_word_count_splits_on_single_spaces(spark):
+    lines = spark.createDataFrame([("High  water",), ("water at noon ",), ("\tnoon high",)], "line string")
     counts = {r.word: r.cnt for r in count_words(lines).collect()}
-    assert counts == {"hello": 3, "gauge": 2, "world": 1, "4.1": 1, "java": 1}
+    assert counts == {"High": 1, "": 1, "water": 2, "at": 1, "noon": 1, "\tnoon": 1, "high": 1}
 
 
 def test_project_filter_flat_map(spark):

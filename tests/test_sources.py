@@ -42,5 +42,5 @@ def test_custom_source_batch_and_stream(spark):
 def test_text_lines_keep_every_line(spark, scratch_dir):
     path = os.path.join(scratch_dir, "words.txt")
     with open(path, "w", encoding="utf-8") as handle:
-        handle.write("hello world\nhello gauge\n\ngauge 4.1\n")
-    assert [r.value for r in text.read_lines(spark, path).collect()] == ["hello world", "hello gauge", "", "gauge 4.1"]
+        handle.write("low tide \n\n  flood\twarning\nRiver\n")
+    assert [r.value for r in text.read_lines(spark, path).collect()] == ["low tide ", "", "  flood\twarning", "River"]
