@@ -81,16 +81,20 @@ def new_output_folder(spark: SparkSession, purpose: str) -> str:
     return path
 
 
+def new_path(spark: SparkSession, purpose: str) -> str:
+    """An unused path below ``spark.checkpoint.dir``, which all executors share; nothing is created yet."""
+    root = spark.sparkContext.getConf().get(CHECKPOINT_KEY, None) or shared_folder(spark)
+    return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+
+
 def saved(df: DataFrame, purpose: str) -> DataFrame:
     """Write a table once below the shared checkpoint folder and read it back.
 
     Later steps then neither repeat its work nor depend on any one executor.
     """
-    spark = df.sparkSession
-    root = spark.sparkContext.getConf().get(CHECKPOINT_KEY, None) or shared_folder(spark)
-    path = f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    path = new_path(df.sparkSession, purpose)
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def folder_names(spark: SparkSession, folder: str) -> list[str]:
