@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeflow.llm import arrays
-from gaugeflow.llm.shared import clustered, in_blocks, linked_classes, roots, saved, whole_groups
+from gaugeflow.llm.shared import clustered, in_blocks, linked_classes, roots, whole_groups
+from gaugeflow.session import saved
 
 BAND_ROWS = 4
 STEP = 16

@@ -14,10 +14,11 @@ from gaugeflow.llm.neighbours import embedding_classes
 from gaugeflow.llm.packing import pack_documents
 from gaugeflow.llm.quality import fit_quality, quality_score
 from gaugeflow.llm.repeats import without_repeats
-from gaugeflow.llm.shared import new_path, table
+from gaugeflow.llm.shared import table
 from gaugeflow.llm.toxicity import fit_toxicity, toxicity_score
 from gaugeflow.llm.urls import judge_urls
 from gaugeflow.llm.warc import payload, read_records, reassemble, with_originals, write_archives
+from gaugeflow.session import new_path
 
 GOOD = 0.7
 TOXIC = 0.3

@@ -18,7 +18,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugeflow.llm.shared import clustered, linked_classes, roots, saved, whole_groups
+from gaugeflow.llm.shared import clustered, linked_classes, roots, whole_groups
+from gaugeflow.session import saved
 
 PLANES = 40
 LEAF_ROWS = 64

@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeflow.llm import arrays
-from gaugeflow.llm.shared import saved, whole_groups
+from gaugeflow.llm.shared import whole_groups
+from gaugeflow.session import saved
 
 GRAM = 32
 PLACE_BITS = 20

@@ -1,8 +1,7 @@
-"""Helpers of the distributed operators: saved tables, sorted groups inside tasks, connected components."""
+"""Helpers of the distributed operators: sorted groups inside tasks, connected components, links within clusters."""
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -10,23 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeflow.session import CHECKPOINT_KEY, shared_folder
-
-
-def new_path(spark: SparkSession, name: str) -> str:
-    """An unused path below ``spark.checkpoint.dir``, which all executors share."""
-    root = spark.sparkContext.getConf().get(CHECKPOINT_KEY, None) or shared_folder(spark)
-    return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
-
-
-def saved(df: DataFrame, name: str) -> DataFrame:
-    """Write a table once below ``spark.checkpoint.dir`` and read it back.
-
-    Later steps then neither repeat its work nor depend on any one executor.
-    """
-    path = new_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+from gaugeflow.session import saved
 
 
 def whole_groups(batches: Iterator[pa.RecordBatch], key: str, cut: int | None = None) -> Iterator[pa.Table]:
