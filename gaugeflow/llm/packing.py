@@ -23,7 +23,7 @@ from gaugeflow.session import saved
 
 
 BINS = 128
-CACHED_WORDS = 300_000
+CACHED_WORDS = 1_000_000
 ROWS_PER_RANKING = 200_000
 # These characters split words in Python but not for the tokenizer.
 SEPARATORS = re.compile("[\x1c-\x1f]")
