@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.parsing import INTEGER_TEXT, strict_integer
-from gaugeflow.operators.scan import DEFAULT_ROWS_PER_BUCKET, lowest, running
+from gaugeflow.operators.scan import CELLS, DEFAULT_ROWS_PER_BUCKET, BucketLayout, lowest, running
 
 # Small tables are copied to every task only below this many rows.
 BROADCAST_ROW_LIMIT = 1_000_000
@@ -42,31 +42,21 @@ def dynamic_threshold_alert(
 ) -> DataFrame:
     """Readings whose level exceeds the latest valid threshold set at or before their arrival (0 before any).
 
-    The control ranges are cut into time buckets of equal width (about
-    ``lookup_buckets`` over the readings' time span) and each reading is
-    matched to the one range holding its arrival by an equi-join on the bucket
-    plus a range filter.  The bucketed range table has at most
-    ``lookup_buckets`` plus twice the number of controls rows, and it is
-    broadcast only after counting it; the readings are never sorted.
-    Thresholds are global and never apply backwards.
+    The control ranges are cut into about ``lookup_buckets`` time buckets, whose borders follow quantiles of
+    the arrivals, so that stray times do no harm.  Each reading is matched to the one range holding its arrival
+    by an equi-join on the bucket plus a range filter.  The bucketed range table has at most ``lookup_buckets``
+    plus twice the number of controls rows, and it is broadcast only after counting it; the readings are never
+    sorted.  Thresholds are global and never apply backwards.
     """
-    span = readings.agg(F.min(F.unix_micros("pt")).alias("lo"), F.max(F.unix_micros("pt")).alias("hi")).first()
-    empty_out = readings.where(F.lit(False))
-    if span["lo"] is None:
-        return empty_out.select("seq", "sensor_id", "ts", "vc", F.lit(0).alias("threshold"), F.lit(None).cast("long").alias("ctl_id"))
-    lo, hi = span["lo"], span["hi"]
-    width = max(1, -(-(hi - lo + 1) // max(1, lookup_buckets)))
-    ranges = threshold_ranges(controls, rows_per_bucket).where(F.col("until").isNull() | (F.col("until") > F.lit(lo)))
-    until = F.coalesce(F.col("until"), F.lit(hi + 1))
-    first_b = F.floor((F.greatest(F.col("at"), F.lit(lo)) - F.lit(lo)) / F.lit(width))
-    last_b = F.floor((F.least(until, F.lit(hi + 1)) - 1 - F.lit(lo)) / F.lit(width))
-    cut = ranges.where(until > F.col("at")).select(
-        "at", until.alias("until"), "ctl_id", "n", F.explode(F.sequence(first_b, F.greatest(first_b, last_b))).alias("_b")
-    )
-    cut = checked_broadcast(cut, limit)
-    pt = F.unix_micros(F.col("r.pt"))
-    r = readings.where(F.col("vc").isNotNull()).withColumn("_b", F.floor((F.unix_micros("pt") - F.lit(lo)) / F.lit(width))).alias("r")
-    matched = r.join(cut.alias("c"), (F.col("r._b") == F.col("c._b")) & (pt >= F.col("c.at")) & (pt < F.col("c.until")), "left")
+    pt = F.unix_micros("pt")
+    borders = readings.agg(F.percentile_approx(pt, [i / CELLS for i in range(CELLS + 1)], 10_000)).first()[0]
+    layout = BucketLayout(tuple(sorted(set(borders or [0]))), -(-lookup_buckets // CELLS))
+    ranges = threshold_ranges(controls, rows_per_bucket).withColumn("until", F.coalesce("until", F.lit(2**63 - 1))).where("until > at")
+    buckets = F.sequence(layout.bucket(F.col("at")), layout.bucket(F.col("until") - 1))
+    cut = checked_broadcast(ranges.select("at", "until", "ctl_id", "n", F.explode(buckets).alias("_b")), limit)
+    r = readings.where(F.col("vc").isNotNull()).withColumn("_b", layout.bucket(pt)).alias("r")
+    arrival = F.unix_micros("r.pt")
+    matched = r.join(cut.alias("c"), (F.col("r._b") == F.col("c._b")) & (arrival >= F.col("c.at")) & (arrival < F.col("c.until")), "left")
     threshold = F.coalesce(F.col("c.n"), F.lit(0))
     return matched.where(F.col("r.vc") > threshold).select(
         F.col("r.seq").alias("seq"), F.col("r.sensor_id").alias("sensor_id"), F.col("r.ts").alias("ts"), F.col("r.vc").alias("vc"),

@@ -1,20 +1,15 @@
-"""Running folds whose state is not a single number: top-k lists and value histograms.
-
-They cannot be written as window functions without quadratic frames, so they
-are folded in pandas, but never over a whole key.  Rows are cut into the same
-time buckets as the scan and placed once by (key, bucket).  Each bucket's
-fold starts from a seed carrying the earlier buckets' row count and state.
-The seeds come from one small partial row per (key, bucket) and reach each
-fold once, co-grouped with its rows.  Both the seeds and the per-bucket folds
-run as grouped ``applyInPandas`` tasks of bounded size.
+"""Running results whose state is not a single number: top-k lists and value histograms.
+
+Rows are cut into the same time buckets as the scan, and each bucket starts from what the earlier ones
+carry over, so no task holds a whole key.  Each rank of a top-k list is a running maximum of its own.
+Histograms are folded in pandas, since each row returns a whole map; a bucket's seed reaches its fold once,
+co-grouped with its rows.
 """
 
 from __future__ import annotations
 
-import heapq
-
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gaugeflow.operators.scan import BUCKET, DEFAULT_ROWS_PER_BUCKET, add_time_buckets, bucket_rows
@@ -33,40 +28,39 @@ def _positions(pdf: pd.DataFrame, start: pd.DataFrame):
     return int(start["before"].iloc[0]) + 1 + pd.RangeIndex(len(pdf))
 
 
-def running_top_k(df: DataFrame, k: int = 3, key: str = "sensor_id", rows_per_bucket: int | None = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
-    """After each row, the key's ``k`` largest non-null levels so far, largest first, duplicates kept."""
-    rows = _placed(df, key, rows_per_bucket)
-    bucket_top = rows.groupBy(key, BUCKET).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.slice(F.sort_array(F.collect_list("vc"), asc=False), 1, k).alias("top"),
-    )
-
-    def seed(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(BUCKET)
-        carried: list[int] = []
-        before = 0
-        seeds, offsets = [], []
-        for count, top in zip(pdf["rows"], pdf["top"]):
-            seeds.append(list(carried))
-            offsets.append(before)
-            carried = heapq.nlargest(k, carried + [int(v) for v in top])
-            before += int(count)
-        return pd.DataFrame({key: pdf[key].values, BUCKET: pdf[BUCKET].values, "before": offsets, "seed": seeds})
+def _running_ranks(df: DataFrame, k: int, order: WindowSpec) -> DataFrame:
+    """Add ``_top1`` to ``_topk``: the highest levels up to each row, those in ``_seed1`` to ``_seedk`` included.
 
-    seeds = bucket_top.groupBy(key).applyInPandas(seed, f"{key} string, {BUCKET} long, before long, seed array<int>")
+    Of a row's level and the highest before it, the lower one is left over for the next rank, which is the
+    highest of what was left over so far.
+    """
+    upto, before = order.rowsBetween(Window.unboundedPreceding, Window.currentRow), order.rowsBetween(Window.unboundedPreceding, -1)
+    df = df.withColumn("_left", F.col("vc"))
+    for rank in range(1, k + 1):
+        seed = F.col(f"_seed{rank}")
+        previous = F.greatest(seed, F.max("_left").over(before))
+        left = F.when(F.col("_left").isNotNull() & previous.isNotNull(), F.least("_left", previous))
+        df = df.withColumns({f"_top{rank}": F.greatest(seed, F.max("_left").over(upto)), "_left": left})
+    return df.drop("_left")
 
-    def fold(pdf: pd.DataFrame, start: pd.DataFrame) -> pd.DataFrame:
-        pdf = _in_arrival_order(pdf)
-        top = sorted((int(v) for v in start["seed"].iloc[0]), reverse=True)
-        out = []
-        for v in pdf["vc"]:
-            if not pd.isna(v):
-                top = heapq.nlargest(k, top + [int(v)])
-            out.append(list(top))
-        return pd.DataFrame({key: pdf[key].values, "n": _positions(pdf, start), "top": out})
 
-    grouped = rows.groupBy(key, BUCKET).cogroup(seeds.groupBy(key, BUCKET))
-    return grouped.applyInPandas(fold, f"{key} string, n long, top array<int>")
+def running_top_k(df: DataFrame, k: int = 3, key: str = "sensor_id", rows_per_bucket: int | None = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+    """After each row, the key's ``k`` largest non-null levels so far, largest first, duplicates kept."""
+    ranks = range(1, k + 1)
+    rows = add_time_buckets(df.select(key, "seq", "vc", "pt"), "pt", rows_per_bucket)
+    per_bucket = rows.groupBy(key, BUCKET).agg(F.count(F.lit(1)).alias("rows"), F.slice(F.sort_array(F.collect_list("vc"), asc=False), 1, k).alias("top"))
+    # Each bucket starts from the number of rows and the highest levels of all earlier ones.
+    buckets = Window.partitionBy(key).orderBy(BUCKET)
+    before = F.coalesce(F.sum("rows").over(buckets.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    earlier = per_bucket.select(key, BUCKET, before.alias("before"), F.lag("top").over(buckets).alias("top"))
+    levels = earlier.select(key, BUCKET, "before", F.posexplode_outer("top").alias("pos", "vc"), *[F.lit(None).cast("int").alias(f"_seed{r}") for r in ranks])
+    carried = _running_ranks(levels, k, Window.partitionBy(key).orderBy(BUCKET, "pos"))
+    seeds = carried.groupBy(key, BUCKET, "before").agg(*[F.max(f"_top{r}").alias(f"_seed{r}") for r in ranks])
+
+    arrival = Window.partitionBy(key, BUCKET).orderBy("pt", "seq")
+    ranked = _running_ranks(rows.join(seeds, [key, BUCKET]), k, arrival)
+    top = F.array_compact(F.array(*[f"_top{r}" for r in ranks]))
+    return ranked.select(key, (F.col("before") + F.row_number().over(arrival)).alias("n"), top.alias("top"))
 
 
 # Each output row of the running histogram carries a whole map, so its buckets are this many

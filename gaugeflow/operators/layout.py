@@ -88,4 +88,4 @@ def prefix_with_task_index(df: DataFrame, prefix: str = "p-") -> DataFrame:
             {"seq": batch["seq"], "value": resource["prefix"] + batch["sensor_id"].astype(str), "task": resource["task"]}
         )
 
-    return with_task_setup(df.select("seq", "sensor_id"), transform, "seq long, value string, task int", setup)
+    return with_task_setup(df.select("seq", "sensor_id"), transform, "seq long, value string, task int", setup, dict.clear)

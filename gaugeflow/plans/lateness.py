@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaugeflow.operators import lateness, records, timers
 from gaugeflow.plans.sqlparts import floor_to, parse_fields, watermark_before
+from gaugeflow.session import new_path
+from gaugeflow.sinks.folders import written_apart, written_outputs
 from gaugeflow.tables import read_table
 
 
@@ -70,8 +72,11 @@ FROM l LEFT JOIN f ON f.sensor_id = l.sensor_id AND f.s = l.s
 
 
 def late_side_output(spark: SparkSession, root: str) -> DataFrame:
-    """Readings that reached their window after it closed, with the window start and the watermark they met."""
-    return lateness.late_side_output(_readings(spark, root))
+    """Readings that reached their window after it closed, with the window start and the watermark they met.
+
+    One job writes them and the readings that were in time as two outputs.
+    """
+    return written_outputs(split_by_lateness(spark, root), "lateness", "route").where("route = 'late'").drop("route")
 
 
 LATE_SIDE_OUTPUT_SQL = f"""
@@ -92,12 +97,13 @@ FROM o WHERE wm IS NULL OR wm < s + 5000 - 1 + 5000 GROUP BY 1, 2
 """
 
 
-def lines_window_event_bounded(spark: SparkSession, root: str) -> DataFrame:
+def lines_window_event_bounded(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Whole job from raw lines: parse, quarantine rejects, watermark with 3 s delay, 10 s window sums."""
     lines = read_table(spark, root, "reading_lines")
     parsed = records.parse_lines(lines, keep=("line_id", "received_at"))
     accepted = records.accepted_readings(parsed)
-    return lateness.window_drop_late(accepted, 10_000, 3_000, time_col="received_at", tie_col="line_id")
+    sums = lateness.window_drop_late(accepted, 10_000, 3_000, time_col="received_at", tie_col="line_id")
+    return written_apart(sums, records.rejected_lines(parsed), folder or new_path(spark, "line-windows"))
 
 
 LINES_WINDOW_EVENT_BOUNDED_SQL = f"""

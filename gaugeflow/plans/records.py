@@ -7,25 +7,46 @@ from pyspark.sql import functions as F
 
 from gaugeflow.operators import records as R
 from gaugeflow.plans.sqlparts import parse_fields
-from gaugeflow.session import new_output_folder
-from gaugeflow.sinks.folders import print_rows, written_outputs
+from gaugeflow.plans.streams import run_to_end
+from gaugeflow.session import new_output_folder, new_path
+from gaugeflow.sinks.folders import print_rows, written_apart, written_outputs
+from gaugeflow.streaming.jobs import decoded_topic_stream, dedupe_stream, read_batches, start_ingest, start_line_ingest
 from gaugeflow.streaming.upsert import current_table, stream_latest_levels
 from gaugeflow.tables import read_table, stream_table
 
 
-def ingest_reading_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Every raw line parsed into a typed reading, or marked rejected (``accepted = false``)."""
-    lines = read_table(spark, root, "reading_lines")
-    return R.parse_lines(lines).select("line_id", "sensor_id", "ts", "vc", "accepted")
+def _ingested(spark: SparkSession, folder: str, keys: str) -> DataFrame:
+    """Readings and rejects of an ingest as one table; rejects have no reading."""
+    readings = read_batches(spark, f"{folder}/readings", f"{keys}, sensor_id string, ts long, vc int")
+    rejects = read_batches(spark, f"{folder}/quarantine", f"{keys}, reason string").drop("reason")
+    return readings.withColumn("accepted", F.lit(True)).unionByName(rejects.withColumn("accepted", F.lit(False)), allowMissingColumns=True)
+
+
+def ingest_reading_lines(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Every raw line parsed into a typed reading, or marked rejected (``accepted = false``).
+
+    The lines are read as a stream that writes ``readings`` and ``quarantine`` below ``folder``; called again
+    with the same folder, it takes only lines from new files.
+    """
+    folder = folder or new_path(spark, "line-ingest")
+    lines = stream_table(spark, root, "reading_lines")
+    start_line_ingest(lines, f"{folder}/readings", f"{folder}/quarantine", f"{folder}/checkpoint", {"availableNow": True}).awaitTermination()
+    return _ingested(spark, folder, "line_id long")
 
 
 INGEST_READING_LINES_SQL = f"SELECT line_id, {parse_fields('line')} FROM reading_lines"
 
 
-def ingest_sensor_topic(spark: SparkSession, root: str, topic: str = "water-levels") -> DataFrame:
-    """Records of one topic from the earliest offset, one per offset, decoded and parsed."""
-    records = read_table(spark, root, "sensor_topic")
-    return R.decode_topic_records(records, topic).drop("reason")
+def ingest_sensor_topic(spark: SparkSession, root: str, topic: str = "water-levels", folder: str | None = None) -> DataFrame:
+    """Records of one topic from the earliest offset, one per offset, decoded and parsed.
+
+    The records are read as a stream that writes ``readings`` and ``quarantine`` below ``folder`` and resumes there.
+    """
+    folder = folder or new_path(spark, "topic-ingest")
+    decoded = decoded_topic_stream(stream_table(spark, root, "sensor_topic"), topic)
+    place = ("topic", "partition", "offset")
+    start_ingest(decoded, place, f"{folder}/readings", f"{folder}/quarantine", f"{folder}/checkpoint", {"availableNow": True}).awaitTermination()
+    return _ingested(spark, folder, "topic string, partition int, offset long")
 
 
 INGEST_SENSOR_TOPIC_SQL = f"""
@@ -102,9 +123,10 @@ SELECT line_id, CAST(generate_subscripts(toks, 1) - 1 AS INTEGER) AS pos, unnest
 TOKENIZE_LINES_SQL = TOKENS_SQL
 
 
-def explode_int_list(spark: SparkSession, root: str) -> DataFrame:
-    """One row per valid integer element of each comma-separated threshold command."""
-    return R.explode_int_list(read_table(spark, root, "level_thresholds"))
+def explode_int_list(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """One row per valid integer element of each comma-separated threshold command; the others go to quarantine."""
+    commands = read_table(spark, root, "level_thresholds")
+    return written_apart(R.explode_int_list(commands), R.int_list_rejects(commands), folder or new_path(spark, "int-lists"))
 
 
 EXPLODE_INT_LIST_SQL = """
@@ -154,8 +176,8 @@ SELECT 'control', ctl_id, timezone('UTC', entered_at), command, CAST(NULL AS INT
 
 
 def dedupe_replayed_readings(spark: SparkSession, root: str) -> DataFrame:
-    """One row per arrival number: replays of an at-least-once source removed."""
-    return R.dedupe_by(read_table(spark, root, "level_readings"), "seq")
+    """One row per arrival number: replays of an at-least-once source removed on a stream with bounded state."""
+    return run_to_end(spark, dedupe_stream(stream_table(spark, root, "level_readings")), "deduplicated")
 
 
 DEDUPE_REPLAYED_READINGS_SQL = "SELECT DISTINCT seq, sensor_id, ts, vc, timezone('UTC', pt) AS pt FROM level_readings"

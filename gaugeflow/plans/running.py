@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gaugeflow.operators import folds, running
-from gaugeflow.tables import read_table
+from gaugeflow.session import new_path
+from gaugeflow.streaming.counts import start_running_counts
+from gaugeflow.streaming.jobs import read_batches
+from gaugeflow.tables import read_table, stream_table
 
 # Per sensor, in arrival order, up to and including the current row.
 _W = "WINDOW w AS (PARTITION BY sensor_id ORDER BY pt, seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
@@ -141,9 +145,15 @@ SELECT sensor_id, n, seq, vc, baseline FROM t WHERE vc IS NOT NULL AND abs(vc -
 """
 
 
-def shard_running_count(spark: SparkSession, root: str, shards: int = 4) -> DataFrame:
-    """After each reading, the count of rows its shard (seq mod 4) has seen."""
-    return running.shard_running_count(_readings(spark, root), shards)
+def shard_running_count(spark: SparkSession, root: str, shards: int = 4, folder: str | None = None) -> DataFrame:
+    """After each reading, the count of rows its shard (seq mod 4) has seen.
+
+    The readings are a stream; called again with the same ``folder``, it goes on from the saved counts with new files.
+    """
+    folder = folder or new_path(spark, "shard-counts")
+    rows = stream_table(spark, root, "level_readings").select(F.pmod("seq", F.lit(shards)).cast("int").alias("shard"), "seq", "pt")
+    start_running_counts(rows, "shard", running.arrival_order(), "pt", folder, f"{folder}/checkpoint", {"availableNow": True}).awaitTermination()
+    return read_batches(spark, f"{folder}/rows", "shard int, cnt long, seq long")
 
 
 SHARD_RUNNING_COUNT_SQL = """

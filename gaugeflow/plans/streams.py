@@ -4,18 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugeflow.session import folder_names, new_output_folder
+from gaugeflow.session import new_output_folder
 from gaugeflow.streaming import jobs
 from gaugeflow.tables import stream_table
 
 
-def _run_to_end(spark: SparkSession, stream: DataFrame, purpose: str, mode: str = "append") -> DataFrame:
+def run_to_end(spark: SparkSession, stream: DataFrame, purpose: str, mode: str = "append") -> DataFrame:
+    """Process all that a stream's source holds now, and return what was written."""
     base = new_output_folder(spark, purpose)
     out, checkpoint = f"{base}/out", f"{base}/checkpoint"
     query = jobs.write_batches(stream, out, checkpoint, mode=mode, trigger={"availableNow": True})
     query.awaitTermination()
-    if not folder_names(spark, out):
-        return spark.createDataFrame([], stream.schema)
     return jobs.read_batches(spark, out, stream.schema)
 
 
@@ -25,11 +24,11 @@ def stream_window_event_append(spark: SparkSession, root: str) -> DataFrame:
     Windows still open when the input ends are not written, as on a live stream.
     """
     readings = stream_table(spark, root, "level_readings")
-    return _run_to_end(spark, jobs.window_sums_stream(readings), "window-append")
+    return run_to_end(spark, jobs.window_sums_stream(readings), "window-append")
 
 
 def stream_interval_join_watermarked(spark: SparkSession, root: str) -> DataFrame:
     """The employee/department interval join on two live streams, with state bounded by watermarks."""
     emp = stream_table(spark, root, "emp_events")
     dept = stream_table(spark, root, "dept_events")
-    return _run_to_end(spark, jobs.interval_join_stream(emp, dept), "interval-join")
+    return run_to_end(spark, jobs.interval_join_stream(emp, dept), "interval-join")

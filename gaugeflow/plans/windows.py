@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from gaugeflow.operators import ranking, windows
 from gaugeflow.plans.sqlparts import floor_to
+from gaugeflow.session import new_path
+from gaugeflow.sinks.folders import written_apart
 from gaugeflow.tables import read_table
 
 
@@ -101,10 +103,10 @@ SELECT sensor_id, min(ts) AS session_start, max(ts) + 10000 AS session_end, avg(
 """
 
 
-def window_session_dynamic(spark: SparkSession, root: str) -> DataFrame:
+def window_session_dynamic(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Processing-time sessions whose gap is each row's level in seconds; non-positive gaps are quarantined."""
-    sessions, _rejects = windows.session_dynamic(_readings(spark, root), F.col("vc"))
-    return sessions.select("sensor_id", "session_start", "session_end", "cnt")
+    sessions, rejects = windows.session_dynamic(_readings(spark, root), F.col("vc"))
+    return written_apart(sessions.select("sensor_id", "session_start", "session_end", "cnt"), rejects, folder or new_path(spark, "sessions"))
 
 
 WINDOW_SESSION_DYNAMIC_SQL = """

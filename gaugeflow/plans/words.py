@@ -6,9 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeflow.operators import records
-from gaugeflow.operators.scan import count_rows, running
+from gaugeflow.operators.running import arrival_order
 from gaugeflow.plans.records import TOKENS_SQL
-from gaugeflow.tables import read_table
+from gaugeflow.session import new_path, saved
+from gaugeflow.streaming.counts import start_running_counts
+from gaugeflow.streaming.jobs import batch_writer, read_batches
+from gaugeflow.streaming.words import start_word_count
+from gaugeflow.tables import read_table, stream_table
 
 
 def count_words(lines: DataFrame) -> DataFrame:
@@ -17,27 +21,23 @@ def count_words(lines: DataFrame) -> DataFrame:
 
 
 def word_count_batch(spark: SparkSession, root: str) -> DataFrame:
-    """Final count of each distinct single-space token of the text lines."""
-    return count_words(read_table(spark, root, "word_lines"))
+    """Final count of each distinct single-space token of the text lines, written as a table."""
+    return saved(count_words(read_table(spark, root, "word_lines")), "word-counts")
 
 
 WORD_COUNT_BATCH_SQL = f"WITH tokens AS ({TOKENS_SQL}) SELECT word, count(*) AS cnt FROM tokens GROUP BY word"
 
 
-def running_word_counts(lines: DataFrame) -> DataFrame:
-    """After every occurrence, the count of that word so far, in order received_at, line_id, pos.
+def word_count_running(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """After every token, the count of that word so far in arrival order.
 
-    Frequent words are split over many tasks by the bucketed scan.
+    The lines are a stream; called again with the same ``folder``, it goes on from the saved counts with new files.
     """
-    tokens = records.tokenize(lines, keep=("line_id", "received_at"))
-    order = [F.col("received_at").asc(), F.col("line_id").asc(), F.col("pos").asc()]
-    scanned = running(tokens, ["word"], order, "received_at", {"cnt": count_rows()})
-    return scanned.select("line_id", "pos", "word", "cnt")
-
-
-def word_count_running(spark: SparkSession, root: str) -> DataFrame:
-    """After every token, the count of that word so far in arrival order."""
-    return running_word_counts(read_table(spark, root, "word_lines"))
+    folder = folder or new_path(spark, "running-words")
+    tokens = records.tokenize(stream_table(spark, root, "word_lines"), keep=("line_id", "received_at"))
+    order = [*arrival_order("received_at", "line_id"), F.col("pos").asc()]
+    start_running_counts(tokens, "word", order, "received_at", folder, f"{folder}/checkpoint", {"availableNow": True}).awaitTermination()
+    return read_batches(spark, f"{folder}/rows", "line_id long, pos int, word string, cnt long")
 
 
 WORD_COUNT_RUNNING_SQL = f"""
@@ -49,13 +49,16 @@ SELECT line_id, pos, word, row_number() OVER (PARTITION BY word ORDER BY receive
 """
 
 
-def word_count_resumable(spark: SparkSession, root: str) -> DataFrame:
-    """Totals of the resumable streaming word count once every line is processed.
+def word_count_resumable(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Totals of the streaming word count once every line is processed.
 
-    The stream itself is :func:`gaugeflow.streaming.words.start_word_count`;
-    restarted on the same checkpoint it yields exactly these totals.
+    Called again with the same ``folder``, it resumes from the saved state and counts only lines from new files.
     """
-    return count_words(read_table(spark, root, "word_lines"))
+    folder = folder or new_path(spark, "word-totals")
+    lines = stream_table(spark, root, "word_lines")
+    start_word_count(lines, f"{folder}/checkpoint", batch_writer(f"{folder}/totals"), trigger={"availableNow": True}).awaitTermination()
+    # Each batch holds the new totals of its words, and totals only grow.
+    return read_batches(spark, f"{folder}/totals", "word string, cnt long").groupBy("word").agg(F.max("cnt").alias("cnt"))
 
 
 WORD_COUNT_RESUMABLE_SQL = WORD_COUNT_BATCH_SQL

@@ -30,6 +30,13 @@ def written_outputs(df: DataFrame, purpose: str, column: str) -> DataFrame:
     return read_folder_per_key(df.sparkSession, folder, df.schema).select(*df.columns)
 
 
+def written_apart(kept: DataFrame, rejects: DataFrame, folder: str) -> DataFrame:
+    """Write rows to ``folder/accepted`` and rejects to ``folder/quarantine``; return the accepted rows as written."""
+    rejects.write.mode("error").parquet(f"{folder}/quarantine")
+    kept.write.mode("error").parquet(f"{folder}/accepted")
+    return kept.sparkSession.read.schema(kept.schema).parquet(f"{folder}/accepted")
+
+
 def read_folder_per_key(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
     """Read the folders back; the key comes from the folder name and stays text."""
     return spark.read.schema(schema).option("basePath", folder).parquet(folder)

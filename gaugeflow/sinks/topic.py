@@ -23,7 +23,7 @@ def readings_by_sensor_topic(readings: DataFrame) -> tuple[DataFrame, DataFrame]
 
     Readings whose id is not a legal topic name are returned as rejects.
     """
-    legal = is_topic_name(F.col("sensor_id"))
+    legal = F.coalesce(is_topic_name(F.col("sensor_id")), F.lit(False))
     records = readings.where(legal).select(
         F.col("sensor_id").alias("topic"), water_sensor_text(F.col("sensor_id"), F.col("ts"), F.col("vc")).alias("value")
     )

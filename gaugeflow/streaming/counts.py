@@ -1,0 +1,35 @@
+"""Running counts on a stream, with the totals so far saved as a table after every batch.
+
+Rows of one batch are counted by the bucketed scan, which spreads a frequent key over many tasks, and
+the totals of the batches before are added.  A replayed batch reads the same totals and writes the same files.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from gaugeflow.operators.scan import count_rows, running
+
+
+def start_running_counts(rows: DataFrame, key: str, order: list[Column], time_col: str, folder: str, checkpoint: str, trigger: dict | None = None):
+    """After every row, the number ``cnt`` of rows with its key so far, itself included.
+
+    Counted rows go to ``folder/rows/batch=<id>`` and each key's total to ``folder/totals/batch=<id>``.
+    Later batches must hold later rows; within a batch ``order`` decides.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        counted = running(batch, [key], order, time_col, {"cnt": count_rows()})
+        totals = batch.groupBy(key).agg(F.count(F.lit(1)).alias("total"))
+        if batch_id > 0:
+            before = batch.sparkSession.read.schema(totals.schema).parquet(f"{folder}/totals/batch={batch_id - 1}")
+            counted = counted.join(before, key, "left").withColumn("cnt", F.col("cnt") + F.coalesce("total", F.lit(0))).drop("total")
+            totals = totals.unionByName(before).groupBy(key).agg(F.sum("total").alias("total"))
+        totals.write.mode("overwrite").parquet(f"{folder}/totals/batch={batch_id}")
+        counted.write.mode("overwrite").parquet(f"{folder}/rows/batch={batch_id}")
+
+    writer = rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    if trigger:
+        writer = writer.trigger(**trigger)
+    return writer.start()

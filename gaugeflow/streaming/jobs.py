@@ -9,11 +9,13 @@ replayed after a restart overwrites its own output instead of repeating it.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeflow.operators import records
+from gaugeflow.session import folder_names
 
 
 def event_time(df: DataFrame, ms_col: str = "ts", out: str = "t") -> DataFrame:
@@ -57,34 +59,46 @@ def dedupe_stream(readings: DataFrame, horizon: str = "6 hours") -> DataFrame:
     return readings.withWatermark("pt", horizon).dropDuplicatesWithinWatermark(["seq"])
 
 
-def write_batches(stream: DataFrame, folder: str, checkpoint: str, mode: str = "append", trigger: dict | None = None):
-    """Write each micro-batch as Parquet under ``folder/batch=<id>``, overwriting on replay."""
+def batch_writer(folder: str) -> Callable[[DataFrame, int], None]:
+    """A sink that writes each micro-batch as Parquet under ``folder/batch=<id>``, overwriting on replay."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(os.path.join(folder, f"batch={batch_id}"))
 
-    writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).outputMode(mode)
+    return write
+
+
+def write_batches(stream: DataFrame, folder: str, checkpoint: str, mode: str = "append", trigger: dict | None = None):
+    """Write each micro-batch as Parquet under ``folder/batch=<id>``, overwriting on replay."""
+    writer = stream.writeStream.foreachBatch(batch_writer(folder)).option("checkpointLocation", checkpoint).outputMode(mode)
     if trigger:
         writer = writer.trigger(**trigger)
     return writer.start()
 
 
 def read_batches(spark, folder: str, schema=None) -> DataFrame:
+    """All batches written so far; with a ``schema``, an empty table before the first one."""
     reader = spark.read
     if schema is not None:
+        if not folder_names(spark, folder):
+            return spark.createDataFrame([], schema)
         reader = reader.schema(schema)
     return reader.parquet(folder).drop("batch")
 
 
 def start_line_ingest(lines: DataFrame, readings_folder: str, quarantine_folder: str, checkpoint: str, trigger: dict | None = None):
     """Parse a stream of raw lines; accepted readings and rejected lines go to two tables in one job."""
-    parsed = records.parse_lines(lines, keep=("line_id", "received_at"))
+    return start_ingest(records.parse_lines(lines, keep=("line_id", "received_at")), ("line_id",), readings_folder, quarantine_folder, checkpoint, trigger)
+
+
+def start_ingest(parsed: DataFrame, keys: tuple[str, ...], readings_folder: str, quarantine_folder: str, checkpoint: str, trigger: dict | None = None):
+    """Write a stream of parsed records as two tables: accepted readings, and the ``keys`` and reason of each reject."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
             records.accepted_readings(batch).write.mode("overwrite").parquet(os.path.join(readings_folder, f"batch={batch_id}"))
-            records.rejected_lines(batch, keep=("line_id",)).write.mode("overwrite").parquet(
+            records.rejected_lines(batch, keep=keys).write.mode("overwrite").parquet(
                 os.path.join(quarantine_folder, f"batch={batch_id}")
             )
         finally:

@@ -4,7 +4,9 @@ import os
 
 import pytest
 
+from gaugeflow.operators.running import shard_running_count
 from gaugeflow.plans import joins, lateness, records, running, windows
+from gaugeflow.tables import read_table
 
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
 
@@ -30,7 +32,11 @@ def test_projection_prunes_columns(spark, folder, capsys):
     assert "ReadSchema: struct<sensor_id:string>" in text
 
 
-@pytest.mark.parametrize("job", [running.running_sum, running.jump_alert, running.shard_running_count, windows.window_count_sliding])
+def shard_counts(spark, folder):
+    return shard_running_count(read_table(spark, folder, "level_readings"))
+
+
+@pytest.mark.parametrize("job", [running.running_sum, running.jump_alert, running.running_top3, shard_counts, windows.window_count_sliding])
 def test_keyed_prefixes_exchange_on_key_and_bucket(spark, folder, capsys, job):
     text = plan_text(job(spark, folder), capsys)
     assert "_bucket" in text and "hashpartitioning(" in text

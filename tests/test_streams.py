@@ -3,13 +3,18 @@
 import os
 import shutil
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from gaugeflow.operators import windows
+from gaugeflow.plans import exports, lateness, records, running
+from gaugeflow.plans import windows as window_jobs
+from gaugeflow.plans import words as word_jobs
 from gaugeflow.plans.words import count_words
 from gaugeflow.streaming import jobs, upsert, words
 from gaugeflow.tables import LEVEL_READINGS, READING_LINES, WORD_LINES, read_table, stream_table
+from tests.compare import assert_same, duckdb_over
 
 
 def _copy_table(data_dir, name, target, new_name=None):
@@ -124,3 +129,45 @@ def test_topic_ingest_stream_on_recorded_records(spark, data_dir, scratch_dir):
     got = jobs.read_batches(spark, out)
     expected = decode_topic_records(read_table(spark, folder, "sensor_topic"), "water-levels")
     assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in expected.collect())
+
+
+@pytest.mark.parametrize(
+    "job,table,order,sql",
+    [
+        (running.shard_running_count, "level_readings", ["pt", "seq"], running.SHARD_RUNNING_COUNT_SQL),
+        (word_jobs.word_count_running, "word_lines", ["received_at", "line_id"], word_jobs.WORD_COUNT_RUNNING_SQL),
+        (word_jobs.word_count_resumable, "word_lines", ["received_at", "line_id"], word_jobs.WORD_COUNT_RESUMABLE_SQL),
+        (records.ingest_reading_lines, "reading_lines", ["received_at", "line_id"], records.INGEST_READING_LINES_SQL),
+    ],
+    ids=lambda value: getattr(value, "__name__", None),
+)
+def test_jobs_go_on_where_they_stopped(spark, data_dir, scratch_dir, job, table, order, sql):
+    source = os.path.join(data_dir, "sf0.001")
+    halves = read_table(spark, source, table).withColumn("_half", F.ntile(2).over(Window.orderBy(*order)))
+    for half in (1, 2):
+        halves.where(F.col("_half") == half).drop("_half").coalesce(1).write.mode("append").parquet(f"{scratch_dir}/in/{table}.parquet")
+        done = job(spark, f"{scratch_dir}/in", folder=f"{scratch_dir}/out")
+    assert_same(done, duckdb_over(source), sql)
+
+
+@pytest.mark.parametrize(
+    "job,rejected",
+    [
+        (records.ingest_reading_lines, f"FROM ({records.INGEST_READING_LINES_SQL}) WHERE NOT accepted"),
+        (records.ingest_sensor_topic, f"FROM ({records.INGEST_SENSOR_TOPIC_SQL}) WHERE NOT accepted"),
+        (lateness.lines_window_event_bounded, f"FROM ({records.INGEST_READING_LINES_SQL}) WHERE NOT accepted"),
+        (window_jobs.window_session_dynamic, "FROM level_readings WHERE vc IS NULL OR vc <= 0"),
+        (exports.export_readings_by_sensor_topic, "FROM level_readings WHERE NOT coalesce(regexp_full_match(sensor_id, '[A-Za-z0-9._-]{1,249}'), false)"),
+        (
+            records.explode_int_list,
+            f"""FROM (SELECT ctl_id, unnest(range(len(string_split(command, ',')))) AS pos FROM level_thresholds WHERE command IS NOT NULL)
+                ANTI JOIN ({records.EXPLODE_INT_LIST_SQL}) USING (ctl_id, pos)""",
+        ),
+    ],
+    ids=lambda value: getattr(value, "__name__", None),
+)
+def test_rejects_go_to_quarantine(spark, data_dir, scratch_dir, job, rejected):
+    source = os.path.join(data_dir, "sf0.01")
+    job(spark, source, folder=f"{scratch_dir}/out")
+    expected = duckdb_over(source).execute(f"SELECT count(*) {rejected}").fetchall()[0][0]
+    assert jobs.read_batches(spark, f"{scratch_dir}/out/quarantine").count() == expected > 0
