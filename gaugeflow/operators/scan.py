@@ -143,7 +143,7 @@ def add_time_buckets(
     return df.withColumn(BUCKET, F.when(x.isNull(), F.lit(-1)).otherwise(layout.bucket(x)).cast("long"))
 
 
-def _partial(spec: Running) -> Column:
+def partial_value(spec: Running) -> Column:
     if spec.kind == "count":
         return F.count(F.lit(1))
     if spec.kind == "sum":
@@ -155,7 +155,7 @@ def _partial(spec: Running) -> Column:
     raise ValueError(f"unknown running aggregate {spec.kind!r}")
 
 
-def _carry(spec: Running, partial: Column) -> Column:
+def carried_value(spec: Running, partial: Column) -> Column:
     if spec.kind in ("count", "sum"):
         return F.sum(partial)
     if spec.kind == "min":
@@ -163,7 +163,7 @@ def _carry(spec: Running, partial: Column) -> Column:
     return F.max(partial)
 
 
-def _combine(spec: Running, carried: Column, local: Column) -> Column:
+def combined_value(spec: Running, carried: Column, local: Column) -> Column:
     if spec.kind == "count":
         return F.coalesce(carried, F.lit(0)) + local
     if spec.kind == "sum":
@@ -197,13 +197,13 @@ def running(
     placed = bucketed.repartition(*keys, BUCKET)
 
     # Partials are combined map-side, so only one row per (key, bucket) and task is shuffled.
-    partial = bucketed.groupBy(*keys, BUCKET).agg(*[_partial(s).alias(f"_p_{name}") for name, s in specs.items()])
+    partial = bucketed.groupBy(*keys, BUCKET).agg(*[partial_value(s).alias(f"_p_{name}") for name, s in specs.items()])
     across = Window.partitionBy(*keys) if keys else Window.partitionBy()
     across = across.orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     carried = partial.select(
         *keys,
         BUCKET,
-        *[_carry(s, F.col(f"_p_{name}")).over(across).alias(f"_c_{name}") for name, s in specs.items()],
+        *[carried_value(s, F.col(f"_p_{name}")).over(across).alias(f"_c_{name}") for name, s in specs.items()],
     )
 
     # Build the hash table on the small carried side: the rows keep their
@@ -216,6 +216,6 @@ def running(
     }
     out = []
     for name, s in specs.items():
-        local = (F.count(F.lit(1)) if s.kind == "count" else _partial(s)).over(frames[s.inclusive])
-        out.append(_combine(s, F.col(f"_c_{name}"), local).alias(name))
+        local = (F.count(F.lit(1)) if s.kind == "count" else partial_value(s)).over(frames[s.inclusive])
+        out.append(combined_value(s, F.col(f"_c_{name}"), local).alias(name))
     return joined.select(*[F.col(c) for c in columns], *out)

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeflow.operators import folds, running
+from gaugeflow.operators.scan import count_rows
 from gaugeflow.session import new_path
-from gaugeflow.streaming.counts import start_running_counts
 from gaugeflow.streaming.jobs import read_batches
+from gaugeflow.streaming.running import start_running
 from gaugeflow.tables import read_table, stream_table
 
 # Per sensor, in arrival order, up to and including the current row.
@@ -152,7 +153,7 @@ def shard_running_count(spark: SparkSession, root: str, shards: int = 4, folder:
     """
     folder = folder or new_path(spark, "shard-counts")
     rows = stream_table(spark, root, "level_readings").select(F.pmod("seq", F.lit(shards)).cast("int").alias("shard"), "seq", "pt")
-    start_running_counts(rows, "shard", running.arrival_order(), "pt", folder, f"{folder}/checkpoint", {"availableNow": True}).awaitTermination()
+    start_running(rows, "shard", running.arrival_order(), "pt", {"cnt": count_rows()}, folder, {"availableNow": True}).awaitTermination()
     return read_batches(spark, f"{folder}/rows", "shard int, cnt long, seq long")
 
 

@@ -3,9 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gaugeflow.session import new_output_folder
+from gaugeflow.operators.running import arrival_order
+from gaugeflow.operators.scan import count_rows, highest, lowest, total
+from gaugeflow.plans.sqlparts import floor_to
+from gaugeflow.session import new_output_folder, new_path
 from gaugeflow.streaming import jobs
+from gaugeflow.streaming.running import start_running
 from gaugeflow.tables import stream_table
 
 
@@ -32,3 +37,37 @@ def stream_interval_join_watermarked(spark: SparkSession, root: str) -> DataFram
     emp = stream_table(spark, root, "emp_events")
     dept = stream_table(spark, root, "dept_events")
     return run_to_end(spark, jobs.interval_join_stream(emp, dept), "interval-join")
+
+
+def stream_running_levels(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """After each reading, the sum, mean, minimum and maximum level of its sensor so far.
+
+    Called again with the same ``folder``, the stream goes on from the saved totals with new files.
+    """
+    folder = folder or new_path(spark, "running-levels")
+    vc = F.col("vc")
+    specs = {"n": count_rows(), "sum_vc": total(vc.cast("long")), "levels": total(F.when(vc.isNotNull(), 1)), "min_vc": lowest(vc), "max_vc": highest(vc)}
+    start_running(stream_table(spark, root, "level_readings"), "sensor_id", arrival_order(), "pt", specs, folder, {"availableNow": True}).awaitTermination()
+    rows = jobs.read_batches(spark, f"{folder}/rows", "sensor_id string, n long, seq long, sum_vc long, levels long, min_vc int, max_vc int")
+    mean = (F.col("sum_vc") / F.col("levels")).alias("avg_vc")
+    return rows.select("sensor_id", "n", "seq", F.coalesce("sum_vc", F.lit(0)).cast("long").alias("sum_vc"), mean, "min_vc", "max_vc")
+
+
+STREAM_RUNNING_LEVELS_SQL = """
+SELECT sensor_id, row_number() OVER w AS n, seq, CAST(coalesce(sum(vc) OVER w, 0) AS BIGINT) AS sum_vc,
+       avg(vc) OVER w AS avg_vc, min(vc) OVER w AS min_vc, max(vc) OVER w AS max_vc
+FROM level_readings WINDOW w AS (PARTITION BY sensor_id ORDER BY pt, seq ROWS UNBOUNDED PRECEDING)
+"""
+
+
+def stream_join_window(spark: SparkSession, root: str) -> DataFrame:
+    """Employees and departments that meet in a 10 s event-time window, joined on two live streams."""
+    emp, dept = stream_table(spark, root, "emp_events"), stream_table(spark, root, "dept_events")
+    return run_to_end(spark, jobs.window_join_stream(emp, dept), "window-join")
+
+
+STREAM_JOIN_WINDOW_SQL = f"""
+SELECT {floor_to('e.ts', 10000)} AS window_start, {floor_to('e.ts', 10000)} + 10000 AS window_end,
+       e.deptno, empno, ename, e.ts AS emp_ts, dname, d.ts AS dept_ts
+FROM emp_events e JOIN dept_events d ON e.deptno = d.deptno AND {floor_to('e.ts', 10000)} = {floor_to('d.ts', 10000)}
+"""

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from gaugeflow.operators import records
 from gaugeflow.operators.running import arrival_order
+from gaugeflow.operators.scan import count_rows
 from gaugeflow.plans.records import TOKENS_SQL
 from gaugeflow.session import new_path, saved
-from gaugeflow.streaming.counts import start_running_counts
 from gaugeflow.streaming.jobs import batch_writer, read_batches
+from gaugeflow.streaming.running import start_running
 from gaugeflow.streaming.words import start_word_count
 from gaugeflow.tables import read_table, stream_table
 
@@ -36,7 +37,7 @@ def word_count_running(spark: SparkSession, root: str, folder: str | None = None
     folder = folder or new_path(spark, "running-words")
     tokens = records.tokenize(stream_table(spark, root, "word_lines"), keep=("line_id", "received_at"))
     order = [*arrival_order("received_at", "line_id"), F.col("pos").asc()]
-    start_running_counts(tokens, "word", order, "received_at", folder, f"{folder}/checkpoint", {"availableNow": True}).awaitTermination()
+    start_running(tokens, "word", order, "received_at", {"cnt": count_rows()}, folder, {"availableNow": True}).awaitTermination()
     return read_batches(spark, f"{folder}/rows", "line_id long, pos int, word string, cnt long")
 
 

@@ -54,6 +54,18 @@ def interval_join_stream(emp: DataFrame, dept: DataFrame, lower_ms: int = -5_000
     )
 
 
+def window_join_stream(emp: DataFrame, dept: DataFrame, size: str = "10 seconds", delay: str = "10 seconds") -> DataFrame:
+    """Employees and departments of one number and one event-time window; a window's state goes once the watermark has passed it."""
+
+    def windowed(events: DataFrame, *columns: str) -> DataFrame:
+        timed = event_time(events.where(F.col("deptno").isNotNull())).withWatermark("t", delay)
+        return timed.select(F.window("t", size).alias("w"), "deptno", *columns, "ts")
+
+    pairs = windowed(emp, "empno", "ename").withColumnRenamed("ts", "emp_ts").join(windowed(dept, "dname").withColumnRenamed("ts", "dept_ts"), ["w", "deptno"])
+    bounds = F.unix_millis("w.start").alias("window_start"), F.unix_millis("w.end").alias("window_end")
+    return pairs.select(*bounds, "deptno", "empno", "ename", "emp_ts", "dname", "dept_ts")
+
+
 def dedupe_stream(readings: DataFrame, horizon: str = "6 hours") -> DataFrame:
     """Drop replays of a ``seq``; state is kept only while arrival time is within ``horizon`` of the watermark."""
     return readings.withWatermark("pt", horizon).dropDuplicatesWithinWatermark(["seq"])

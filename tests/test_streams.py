@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from gaugeflow.operators import windows
-from gaugeflow.plans import exports, lateness, records, running
+from gaugeflow.plans import exports, lateness, records, running, streams
 from gaugeflow.plans import windows as window_jobs
 from gaugeflow.plans import words as word_jobs
 from gaugeflow.plans.words import count_words
@@ -135,6 +135,7 @@ def test_topic_ingest_stream_on_recorded_records(spark, data_dir, scratch_dir):
     "job,table,order,sql",
     [
         (running.shard_running_count, "level_readings", ["pt", "seq"], running.SHARD_RUNNING_COUNT_SQL),
+        (streams.stream_running_levels, "level_readings", ["pt", "seq"], streams.STREAM_RUNNING_LEVELS_SQL),
         (word_jobs.word_count_running, "word_lines", ["received_at", "line_id"], word_jobs.WORD_COUNT_RUNNING_SQL),
         (word_jobs.word_count_resumable, "word_lines", ["received_at", "line_id"], word_jobs.WORD_COUNT_RESUMABLE_SQL),
         (records.ingest_reading_lines, "reading_lines", ["received_at", "line_id"], records.INGEST_READING_LINES_SQL),
