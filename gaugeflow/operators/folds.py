@@ -9,7 +9,7 @@ co-grouped with its rows.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gaugeflow.operators.scan import BUCKET, DEFAULT_ROWS_PER_BUCKET, add_time_buckets, bucket_rows
@@ -114,3 +114,9 @@ def running_histogram(df: DataFrame, key: str = "sensor_id", rows_per_bucket: in
 def final_histogram(df: DataFrame, key: str = "sensor_id") -> DataFrame:
     """Rows per key and non-null level over the whole input."""
     return df.where(F.col("vc").isNotNull()).groupBy(key, "vc").agg(F.count(F.lit(1)).alias("cnt"))
+
+
+def highest_levels(hist: Column, k: int) -> Column:
+    """The ``k`` highest levels of a histogram, largest first, each as often as it was counted."""
+    levels = F.slice(F.sort_array(F.map_keys(hist), asc=False), 1, k)
+    return F.slice(F.flatten(F.transform(levels, lambda level: F.array_repeat(level, F.least(hist[level], F.lit(k)).cast("int")))), 1, k)

@@ -22,6 +22,11 @@ def topn_event_window(df: DataFrame, size_ms: int = 10_000, slide_ms: int = 5_00
     """The ``n`` most frequent non-null levels across all keys in each sliding event-time window."""
     exploded = df.where(F.col("vc").isNotNull()).select("vc", F.explode(sliding_starts_ms(F.col("ts"), size_ms, slide_ms)).alias("window_start"))
     counted = exploded.groupBy("window_start", "vc").agg(F.count(F.lit(1)).alias("cnt"))
+    return ranked_windows(counted, size_ms, n)
+
+
+def ranked_windows(counted: DataFrame, size_ms: int, n: int) -> DataFrame:
+    """The ``n`` most frequent levels of each event-time window, from a count per window and level."""
     ranked = top_values(counted, ["window_start"], n)
     return ranked.select(
         "window_start",

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeflow.operators.scan import DEFAULT_ROWS_PER_BUCKET, BucketLayout, count_rows, highest, lowest, running, total
+from gaugeflow.operators.scan import DEFAULT_ROWS_PER_BUCKET, BucketLayout, Running, count_rows, highest, lowest, running, total
 
 
 def arrival_order(time_col: str = "pt", tie_col: str = "seq") -> list[Column]:
@@ -70,23 +70,29 @@ def running_min_max(df: DataFrame, key: str = "sensor_id", rows_per_bucket: int
     return scanned.select(key, "n", F.col("_first.ts").alias("first_ts"), "min_vc", "max_vc")
 
 
-def running_min_max_by(df: DataFrame, key: str = "sensor_id", rows_per_bucket: int | None = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
-    """The whole rows holding the minimum and maximum level so far; ties go to the earliest row."""
-    pt = F.unix_micros("pt")
-    has_vc = F.col("vc").isNotNull()
+def min_max_specs() -> dict[str, Running]:
+    """Scans for the rows with the lowest and highest level so far; ties go to the earliest row."""
+    pt, has_vc = F.unix_micros("pt"), F.col("vc").isNotNull()
     low = F.when(has_vc, F.struct(F.col("vc").alias("vc"), pt.alias("p"), F.col("seq").alias("s"), F.col("ts").alias("ts")))
     high = F.when(has_vc, F.struct(F.col("vc").alias("vc"), (-pt).alias("p"), (-F.col("seq")).alias("s"), F.col("ts").alias("ts")))
-    scanned = _scan(df, key, {"n": count_rows(), "_lo": lowest(low), "_hi": highest(high)}, rows_per_bucket)
-    return scanned.select(
-        key,
-        "n",
-        F.col("_lo.s").alias("min_seq"),
-        F.col("_lo.ts").alias("min_ts"),
-        F.col("_lo.vc").alias("min_vc"),
-        (-F.col("_hi.s")).alias("max_seq"),
-        F.col("_hi.ts").alias("max_ts"),
-        F.col("_hi.vc").alias("max_vc"),
-    )
+    return {"lo": lowest(low), "hi": highest(high)}
+
+
+def min_max_rows() -> list[Column]:
+    """What :func:`min_max_specs` found, as columns."""
+    return [
+        F.col("lo.s").alias("min_seq"),
+        F.col("lo.ts").alias("min_ts"),
+        F.col("lo.vc").alias("min_vc"),
+        (-F.col("hi.s")).alias("max_seq"),
+        F.col("hi.ts").alias("max_ts"),
+        F.col("hi.vc").alias("max_vc"),
+    ]
+
+
+def running_min_max_by(df: DataFrame, key: str = "sensor_id", rows_per_bucket: int | None = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+    """The whole rows holding the minimum and maximum level so far; ties go to the earliest row."""
+    return _scan(df, key, {"n": count_rows()} | min_max_specs(), rows_per_bucket).select(key, "n", *min_max_rows())
 
 
 def running_reduce(df: DataFrame, key: str = "sensor_id", rows_per_bucket: int | None = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:

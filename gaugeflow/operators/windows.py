@@ -123,7 +123,12 @@ def count_tumbling(df: DataFrame, size: int, key: str | None = "sensor_id", rows
 
 
 def count_sliding(df: DataFrame, size: int, slide: int, key: str = "sensor_id", rows_per_bucket: int | None = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
-    """A window at every ``slide``-th row of a key holding its last ``size`` rows (shorter at first).
+    """A window at every ``slide``-th row of a key holding its last ``size`` rows (shorter at first)."""
+    return sliding_counts(positions(df, key, rows_per_bucket=rows_per_bucket), size, slide, key)
+
+
+def sliding_counts(placed: DataFrame, size: int, slide: int, key: str = "sensor_id", closing: Column | None = None) -> DataFrame:
+    """Count windows over rows that have their position ``n``; only rows where ``closing`` holds end a window.
 
     Each row is copied to the windows that contain it (at most ``ceil(size /
     slide)``), so windows are plain grouped aggregates with no ordered frame
@@ -131,18 +136,18 @@ def count_sliding(df: DataFrame, size: int, slide: int, key: str = "sensor_id",
     position), ``cnt``, ``sum_vc`` and the first row's ``first_seq``,
     ``first_ts``, ``first_vc``.
     """
-    placed = positions(df, key, rows_per_bucket=rows_per_bucket)
     n = F.col("n")
     first_end = F.ceil(n / slide) * slide
     ends = F.sequence(first_end, first_end + F.lit(((size - 1) // slide) * slide), F.lit(slide))
     exploded = placed.withColumn("_end", F.explode(F.filter(ends, lambda e: e - n < size)))
+    closes = n == F.col("_end") if closing is None else (n == F.col("_end")) & closing
     grouped = exploded.groupBy(key, "_end").agg(
         F.count(F.lit(1)).alias("cnt"),
         F.sum("vc").cast("long").alias("sum_vc"),
         F.min_by("seq", "n").alias("first_seq"),
         F.min_by("ts", "n").alias("first_ts"),
         F.min_by("vc", "n").alias("first_vc"),
-        F.max((n == F.col("_end")).cast("int")).alias("_closed"),
+        F.max(closes.cast("int")).alias("_closed"),
     )
     return grouped.where(F.col("_closed") == 1).select(
         key, F.col("_end").cast("long").alias("n"), "cnt", "sum_vc", "first_seq", "first_ts", "first_vc"

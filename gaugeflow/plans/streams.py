@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugeflow.operators.ranking import ranked_windows
 from gaugeflow.operators.running import arrival_order
 from gaugeflow.operators.scan import count_rows, highest, lowest, total
 from gaugeflow.plans.sqlparts import floor_to
 from gaugeflow.session import new_output_folder, new_path
 from gaugeflow.streaming import jobs
-from gaugeflow.streaming.running import start_running
+from gaugeflow.streaming.deliveries import start_lateness_windows, start_ranked_windows, start_timers
+from gaugeflow.streaming.running import newest_state, start_count_windows, start_running, start_running_ranks
 from gaugeflow.tables import stream_table
 
 
@@ -71,3 +73,129 @@ SELECT {floor_to('e.ts', 10000)} AS window_start, {floor_to('e.ts', 10000)} + 10
        e.deptno, empno, ename, e.ts AS emp_ts, dname, d.ts AS dept_ts
 FROM emp_events e JOIN dept_events d ON e.deptno = d.deptno AND {floor_to('e.ts', 10000)} = {floor_to('d.ts', 10000)}
 """
+
+
+def stream_count_window(spark: SparkSession, root: str, size: int = 10, slide: int = 2, folder: str | None = None) -> DataFrame:
+    """At every second reading of a sensor, its last 10: their number, sum and first reading.
+
+    Called again with the same ``folder``, the stream goes on with the windows that were open.
+    """
+    folder = folder or new_path(spark, "count-windows")
+    start_count_windows(stream_table(spark, root, "level_readings"), size, slide, folder, {"availableNow": True}).awaitTermination()
+    return jobs.read_batches(spark, f"{folder}/windows", "sensor_id string, n long, cnt long, sum_vc long, first_seq long, first_ts long, first_vc int")
+
+
+STREAM_COUNT_WINDOW_SQL = """
+WITH r AS (SELECT *, row_number() OVER (PARTITION BY sensor_id ORDER BY pt, seq) AS n FROM level_readings)
+SELECT sensor_id, n, count(*) OVER w AS cnt, CAST(sum(vc) OVER w AS BIGINT) AS sum_vc,
+       first_value(seq) OVER w AS first_seq, first_value(ts) OVER w AS first_ts, first_value(vc) OVER w AS first_vc
+FROM r WINDOW w AS (PARTITION BY sensor_id ORDER BY n ROWS 9 PRECEDING) QUALIFY n % 2 = 0
+"""
+
+
+def stream_running_ranks(spark: SparkSession, root: str, k: int = 3, folder: str | None = None) -> DataFrame:
+    """After each reading, its sensor's three highest levels, level histogram, and readings of lowest and highest level so far.
+
+    Called again with the same ``folder``, the stream goes on from the saved levels.
+    """
+    folder = folder or new_path(spark, "running-ranks")
+    start_running_ranks(stream_table(spark, root, "level_readings"), k, folder, {"availableNow": True}).awaitTermination()
+    columns = "sensor_id string, n long, top array<int>, hist map<int,long>"
+    return jobs.read_batches(spark, f"{folder}/rows", f"{columns}, min_seq long, min_ts long, min_vc int, max_seq long, max_ts long, max_vc int")
+
+
+STREAM_RUNNING_RANKS_SQL = """
+WITH r AS (SELECT *, row_number() OVER (PARTITION BY sensor_id ORDER BY pt, seq) AS n FROM level_readings),
+a AS (SELECT sensor_id, n, list(vc) FILTER (vc IS NOT NULL) OVER w AS levels,
+             min({'vc': vc, 'n': n, 'seq': seq, 'ts': ts}) FILTER (vc IS NOT NULL) OVER w AS lo,
+             max({'vc': vc, 'n': -n, 'seq': seq, 'ts': ts}) FILTER (vc IS NOT NULL) OVER w AS hi
+      FROM r WINDOW w AS (PARTITION BY sensor_id ORDER BY n ROWS UNBOUNDED PRECEDING))
+SELECT sensor_id, n, coalesce(list_reverse_sort(levels)[1:3], []) AS top, coalesce(list_histogram(levels), MAP {}) AS hist,
+       lo.seq AS min_seq, lo.ts AS min_ts, lo.vc AS min_vc, hi.seq AS max_seq, hi.ts AS max_ts, hi.vc AS max_vc
+FROM a
+"""
+
+# The watermark that each delivery of the live feed meets, less the allowed disorder, and the one after it.
+MARKS_SQL = """
+marks AS (SELECT batch_no, max(max(ts)) OVER (ORDER BY batch_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 1 AS met,
+                 max(max(ts)) OVER (ORDER BY batch_no) - 1 AS after FROM live_readings GROUP BY batch_no)"""
+
+
+def stream_topn_event_window(spark: SparkSession, root: str, size_ms: int = 10_000, slide_ms: int = 5_000, n: int = 2, folder: str | None = None) -> DataFrame:
+    """The two most frequent levels of each 10 s window sliding every 5 s, written once the window closes.
+
+    Windows that are open at the end of the input follow from their counts so far, and stay open for a later
+    call with the same ``folder``.
+    """
+    folder = folder or new_path(spark, "ranked-windows")
+    start_ranked_windows(stream_table(spark, root, "live_readings"), size_ms, slide_ms, folder, {"availableNow": True}).awaitTermination()
+    columns = "window_start long, vc int, cnt long"
+    counts = jobs.read_batches(spark, f"{folder}/closed", columns).unionByName(newest_state(spark, f"{folder}/open", columns))
+    return ranked_windows(counts, size_ms, n)
+
+
+STREAM_TOPN_EVENT_WINDOW_SQL = f"""
+WITH {MARKS_SQL},
+r AS (SELECT {floor_to('ts', 5000)} - k * 5000 AS window_start, vc, met FROM live_readings JOIN marks USING (batch_no), range(0, 2) AS s(k)),
+c AS (SELECT window_start, vc, count(*) AS cnt FROM r WHERE vc IS NOT NULL AND (met IS NULL OR met < window_start + 9999) GROUP BY ALL)
+SELECT window_start, window_start + 10000 AS window_end, row_number() OVER (PARTITION BY window_start ORDER BY cnt DESC, vc) AS rnk, vc, cnt
+FROM c QUALIFY rnk <= 2
+"""
+
+
+def timer_event_stream(spark: SparkSession, root: str, wait_ms: int = 10_000, folder: str | None = None) -> DataFrame:
+    """A callback per sensor 10 s of event time after each reading, after the delivery that takes the watermark there.
+
+    Timers still waiting at the end of the input are returned with the last delivery and no watermark; a later
+    call with the same ``folder`` goes on waiting for them.
+    """
+    folder = folder or new_path(spark, "timers")
+    start_timers(stream_table(spark, root, "live_readings"), wait_ms, folder, {"availableNow": True}).awaitTermination()
+    fired = jobs.read_batches(spark, f"{folder}/fired", "sensor_id string, due long, batch_no long, watermark long")
+    last = newest_state(spark, f"{folder}/feed", "batch_no long")
+    waiting = newest_state(spark, f"{folder}/waiting", "sensor_id string, due long").join(F.broadcast(last))
+    return fired.unionByName(waiting, allowMissingColumns=True)
+
+
+TIMER_EVENT_STREAM_SQL = f"""
+WITH {MARKS_SQL},
+t AS (SELECT DISTINCT sensor_id, ts + 10000 AS due, batch_no AS set_in FROM live_readings),
+f AS (SELECT sensor_id, due, set_in, min(m.batch_no) AS batch_no FROM t LEFT JOIN marks m ON m.batch_no >= set_in AND m.after >= due GROUP BY ALL)
+SELECT DISTINCT sensor_id, due, coalesce(f.batch_no, (SELECT max(batch_no) FROM marks)) AS batch_no, after AS watermark
+FROM f LEFT JOIN marks ON marks.batch_no = f.batch_no
+"""
+
+
+def stream_allowed_lateness(
+    spark: SparkSession, root: str, size_ms: int = 10_000, delay_ms: int = 3_000, lateness_ms: int = 5_000, folder: str | None = None
+) -> DataFrame:
+    """Per-sensor 10 s windows that fire again for rows up to 5 s late; rows later than that go to an output of their own.
+
+    Windows that have not fired by the end of the input are returned with their totals so far, and stay open for
+    a later call with the same ``folder``.
+    """
+    folder = folder or new_path(spark, "lateness-windows")
+    readings = stream_table(spark, root, "live_readings")
+    start_lateness_windows(readings, size_ms, delay_ms, lateness_ms, folder, {"availableNow": True}).awaitTermination()
+    window, totals = "sensor_id string, window_start long", "cnt long, sum_vc long"
+    main = jobs.read_batches(spark, f"{folder}/main", f"{window}, firing long, {totals}")
+    unfired = newest_state(spark, f"{folder}/windows", f"{window}, {totals}, firings long").where("firings = 0").withColumnRenamed("firings", "firing")
+    late = jobs.read_batches(spark, f"{folder}/late", f"{window}, seq long").withColumn("route", F.lit("late"))
+    rows = main.unionByName(unfired).withColumn("route", F.lit("main")).unionByName(late, allowMissingColumns=True)
+    end = (F.col("window_start") + size_ms).alias("window_end")
+    return rows.select("route", "sensor_id", "window_start", end, F.col("firing").cast("int").alias("firing"), "cnt", "sum_vc", "seq")
+
+
+STREAM_ALLOWED_LATENESS_SQL = f"""
+WITH {MARKS_SQL},
+r AS (SELECT *, {floor_to('ts', 10000)} AS window_start, coalesce(met - 3000, -1) AS wm FROM live_readings JOIN marks USING (batch_no)),
+a AS (SELECT *, wm >= window_start + 9999 AS again FROM r WHERE wm < window_start + 14999),
+c AS (SELECT *, count(*) OVER w AS cnt, CAST(sum(vc) OVER w AS BIGINT) AS sum_vc, bool_or(NOT again) OVER (PARTITION BY sensor_id, window_start) AS fired,
+             count(*) FILTER (again) OVER w AS nth, lead(again) OVER (PARTITION BY sensor_id, window_start ORDER BY batch_no, seq) AS next
+      FROM a WINDOW w AS (PARTITION BY sensor_id, window_start ORDER BY batch_no, seq ROWS UNBOUNDED PRECEDING))
+SELECT 'main' AS route, sensor_id, window_start, window_start + 10000 AS window_end,
+       CASE WHEN again AND NOT fired THEN nth - 1 ELSE nth END AS firing, cnt, sum_vc, NULL AS seq
+FROM c WHERE again OR next IS NULL OR next
+UNION ALL
+SELECT 'late', sensor_id, window_start, window_start + 10000, NULL, NULL, NULL, seq FROM r WHERE wm >= window_start + 14999
+"""

@@ -15,6 +15,16 @@ LEVEL_READINGS = T.StructType(
     ]
 )
 
+LIVE_READINGS = T.StructType(
+    [
+        T.StructField("seq", T.LongType()),
+        T.StructField("batch_no", T.LongType()),
+        T.StructField("sensor_id", T.StringType()),
+        T.StructField("ts", T.LongType()),
+        T.StructField("vc", T.IntegerType()),
+    ]
+)
+
 READING_LINES = T.StructType(
     [
         T.StructField("line_id", T.LongType()),
@@ -82,6 +92,7 @@ SENSOR_SITES = T.StructType(
 
 SCHEMAS = {
     "level_readings": LEVEL_READINGS,
+    "live_readings": LIVE_READINGS,
     "reading_lines": READING_LINES,
     "sensor_topic": SENSOR_TOPIC,
     "word_lines": WORD_LINES,
