@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.parsing import INTEGER_TEXT, strict_integer
-from gaugeflow.operators.scan import DEFAULT_ROWS_PER_BUCKET, lowest, running
+from gaugeflow.operators.scan import DEFAULT_ROWS_PER_BUCKET, highest, lowest, running
 
 # Small tables are copied to every task only below this many rows.
 BROADCAST_ROW_LIMIT = 1_000_000
@@ -39,6 +39,7 @@ def dynamic_threshold_alert(
     rows_per_bucket: int | None = DEFAULT_ROWS_PER_BUCKET,
     lookup_buckets: int = 10_000,
     limit: int = BROADCAST_ROW_LIMIT,
+    keep: tuple[str, ...] = ("seq", "sensor_id", "ts", "vc"),
 ) -> DataFrame:
     """Readings whose level exceeds the latest valid threshold set at or before their arrival (0 before any).
 
@@ -53,7 +54,7 @@ def dynamic_threshold_alert(
     span = readings.agg(F.min(F.unix_micros("pt")).alias("lo"), F.max(F.unix_micros("pt")).alias("hi")).first()
     empty_out = readings.where(F.lit(False))
     if span["lo"] is None:
-        return empty_out.select("seq", "sensor_id", "ts", "vc", F.lit(0).alias("threshold"), F.lit(None).cast("long").alias("ctl_id"))
+        return empty_out.select(*keep, F.lit(0).alias("threshold"), F.lit(None).cast("long").alias("ctl_id"))
     lo, hi = span["lo"], span["hi"]
     width = max(1, -(-(hi - lo + 1) // max(1, lookup_buckets)))
     ranges = threshold_ranges(controls, rows_per_bucket).where(F.col("until").isNull() | (F.col("until") > F.lit(lo)))
@@ -69,8 +70,7 @@ def dynamic_threshold_alert(
     matched = r.join(cut.alias("c"), (F.col("r._b") == F.col("c._b")) & (pt >= F.col("c.at")) & (pt < F.col("c.until")), "left")
     threshold = F.coalesce(F.col("c.n"), F.lit(0))
     return matched.where(F.col("r.vc") > threshold).select(
-        F.col("r.seq").alias("seq"), F.col("r.sensor_id").alias("sensor_id"), F.col("r.ts").alias("ts"), F.col("r.vc").alias("vc"),
-        threshold.alias("threshold"), F.col("c.ctl_id").alias("ctl_id"),
+        *[F.col(f"r.{name}") for name in keep], threshold.alias("threshold"), F.col("c.ctl_id").alias("ctl_id")
     )
 
 
@@ -91,3 +91,19 @@ def site_level_alerts(readings: DataFrame, sites: DataFrame, limit: int = BROADC
     """Readings above their site's alert level; null levels never alert."""
     enriched = join_sites(readings.where(F.col("vc").isNotNull()), sites.where(F.col("alert_level").isNotNull()), limit)
     return enriched.where(F.col("vc") > F.col("alert_level")).select("seq", "sensor_id", "ts", "vc", "alert_level", "site_name")
+
+
+def alert_episodes(readings: DataFrame, sites: DataFrame, rows_per_bucket: int | None = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+    """Longest runs of a sensor's readings above its site's alert level, in order of event time.
+
+    Readings above the level belong together when the latest earlier one at or below it is the same.  One ordered
+    scan finds that one, and the reading just before, by which replayed copies are left out.
+    """
+    levels = join_sites(readings.where(F.col("vc").isNotNull()), sites.where(F.col("alert_level").isNotNull()))
+    here, above = F.struct("ts", "seq"), F.col("vc") > F.col("alert_level")
+    specs = {"_below": highest(F.when(~above, here), inclusive=False), "_previous": highest(here, inclusive=False)}
+    scanned = running(levels, ["sensor_id"], [F.col("ts").asc(), F.col("seq").asc()], "ts", specs, rows_per_bucket)
+    episodes = scanned.where(above & ~F.col("_previous").eqNullSafe(here)).groupBy("sensor_id", "site_name", "alert_level", "_below")
+    grouped = episodes.agg(F.min(here).alias("_first"), F.max("ts").alias("end_ts"), F.count(F.lit(1)).alias("cnt"), F.max("vc").alias("peak_vc"))
+    first = F.col("_first.seq").alias("first_seq"), F.col("_first.ts").alias("start_ts")
+    return grouped.select("sensor_id", first[0], "site_name", "alert_level", first[1], "end_ts", "cnt", "peak_vc")

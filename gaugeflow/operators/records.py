@@ -27,7 +27,7 @@ def rejected_lines(parsed: DataFrame, keep: tuple[str, ...] = ("line_id",)) -> D
     return parsed.where(~F.col("accepted")).select(*keep, "reason")
 
 
-def parse_topic_records(records: DataFrame) -> DataFrame:
+def parse_topic_records(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Decode each record's value as UTF-8 and parse it; tombstones and bad values get ``accepted = false``."""
     text = F.col("value").cast("string")
     parsed = parse_reading_line(text)
@@ -41,6 +41,7 @@ def parse_topic_records(records: DataFrame) -> DataFrame:
         parsed["vc"].alias("vc"),
         F.coalesce(parsed["accepted"], F.lit(False)).alias("accepted"),
         reason.alias("reason"),
+        *keep,
     )
 
 

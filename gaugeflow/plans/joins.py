@@ -116,3 +116,18 @@ SELECT r.seq, r.sensor_id, r.ts, r.vc, s.alert_level, s.site_name
 FROM level_readings r JOIN sensor_sites s ON r.sensor_id = s.sensor_id
 WHERE r.vc IS NOT NULL AND s.alert_level IS NOT NULL AND r.vc > s.alert_level
 """
+
+
+def site_alert_episodes(spark: SparkSession, root: str) -> DataFrame:
+    """Flood episodes: when a site's level rose above its alert level, until when it stayed there, and its peak."""
+    return alerts.alert_episodes(read_table(spark, root, "level_readings"), read_table(spark, root, "sensor_sites"))
+
+
+SITE_ALERT_EPISODES_SQL = """
+WITH r AS (SELECT DISTINCT seq, sensor_id, ts, vc, site_name, alert_level FROM level_readings JOIN sensor_sites USING (sensor_id)
+           WHERE vc IS NOT NULL AND alert_level IS NOT NULL),
+e AS (SELECT *, count(*) FILTER (vc <= alert_level) OVER (PARTITION BY sensor_id ORDER BY ts, seq ROWS UNBOUNDED PRECEDING) AS episode FROM r)
+SELECT sensor_id, arg_min(seq, {'ts': ts, 'seq': seq}) AS first_seq, site_name, alert_level, min(ts) AS start_ts, max(ts) AS end_ts,
+       count(*) AS cnt, max(vc) AS peak_vc
+FROM e WHERE vc > alert_level GROUP BY sensor_id, site_name, alert_level, episode
+"""

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from gaugeflow.operators.ranking import ranked_windows
 from gaugeflow.operators.running import arrival_order
 from gaugeflow.operators.scan import count_rows, highest, lowest, total
-from gaugeflow.plans.sqlparts import floor_to
+from gaugeflow.plans.sqlparts import floor_to, parse_fields
 from gaugeflow.session import new_output_folder, new_path
 from gaugeflow.streaming import jobs
+from gaugeflow.streaming.alerts import start_topic_alerts
 from gaugeflow.streaming.deliveries import start_lateness_windows, start_ranked_windows, start_timers
 from gaugeflow.streaming.running import newest_state, start_count_windows, start_running, start_running_ranks
 from gaugeflow.tables import stream_table
@@ -199,3 +200,26 @@ FROM c WHERE again OR next IS NULL OR next
 UNION ALL
 SELECT 'late', sensor_id, window_start, window_start + 10000, NULL, NULL, NULL, seq FROM r WHERE wm >= window_start + 14999
 """
+
+
+def topic_threshold_alerts(spark: SparkSession, root: str, topic: str = "water-levels", folder: str | None = None) -> DataFrame:
+    """Records of a topic whose level exceeds the threshold that operators had last set when they were produced.
+
+    Called again with the same ``folder``, both streams go on where they stopped.
+    """
+    folder = folder or new_path(spark, "topic-alerts")
+    topic_records, controls = stream_table(spark, root, "sensor_topic"), stream_table(spark, root, "level_thresholds")
+    start_topic_alerts(topic_records, controls, topic, folder, {"availableNow": True}).awaitTermination()
+    columns = "partition int, offset long, sensor_id string, ts long, vc int, threshold int, ctl_id long"
+    return jobs.read_batches(spark, f"{folder}/alerts", columns).unionByName(newest_state(spark, f"{folder}/recent", columns))
+
+
+TOPIC_THRESHOLD_ALERTS_SQL = f"""
+WITH d AS (SELECT DISTINCT "partition", "offset", "timestamp" AS made_at, decode(value) AS v FROM sensor_topic WHERE topic = 'water-levels'),
+r AS (SELECT "partition", "offset", made_at, {parse_fields('v')} FROM d),
+c AS (SELECT ctl_id, entered_at, CAST(command AS INTEGER) AS n FROM level_thresholds
+      WHERE regexp_full_match(command, '[+-]?[0-9]+') AND TRY_CAST(command AS INTEGER) IS NOT NULL),
+m AS (SELECT r.*, (SELECT arg_max({{'n': c.n, 'id': c.ctl_id}}, {{'t': c.entered_at, 'id': c.ctl_id}}) FROM c WHERE c.entered_at <= r.made_at) AS ctl
+      FROM r WHERE accepted)
+SELECT "partition", "offset", sensor_id, ts, vc, coalesce(ctl.n, 0) AS threshold, ctl.id AS ctl_id FROM m WHERE vc > coalesce(ctl.n, 0)
+"""

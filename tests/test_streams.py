@@ -136,6 +136,8 @@ def test_topic_ingest_stream_on_recorded_records(spark, data_dir, scratch_dir):
     [
         (running.shard_running_count, "level_readings", ["pt", "seq"], running.SHARD_RUNNING_COUNT_SQL),
         (streams.stream_running_levels, "level_readings", ["pt", "seq"], streams.STREAM_RUNNING_LEVELS_SQL),
+        (streams.stream_count_window, "level_readings", ["pt", "seq"], streams.STREAM_COUNT_WINDOW_SQL),
+        (streams.stream_running_ranks, "level_readings", ["pt", "seq"], streams.STREAM_RUNNING_RANKS_SQL),
         (word_jobs.word_count_running, "word_lines", ["received_at", "line_id"], word_jobs.WORD_COUNT_RUNNING_SQL),
         (word_jobs.word_count_resumable, "word_lines", ["received_at", "line_id"], word_jobs.WORD_COUNT_RESUMABLE_SQL),
         (records.ingest_reading_lines, "reading_lines", ["received_at", "line_id"], records.INGEST_READING_LINES_SQL),
@@ -151,6 +153,38 @@ def test_jobs_go_on_where_they_stopped(spark, data_dir, scratch_dir, job, table,
     assert_same(done, duckdb_over(source), sql)
 
 
+@pytest.mark.parametrize(
+    "job,sql",
+    [
+        (streams.stream_topn_event_window, streams.STREAM_TOPN_EVENT_WINDOW_SQL),
+        (streams.stream_allowed_lateness, streams.STREAM_ALLOWED_LATENESS_SQL),
+        (streams.timer_event_stream, streams.TIMER_EVENT_STREAM_SQL),
+    ],
+    ids=lambda value: getattr(value, "__name__", None),
+)
+def test_live_feed_jobs_keep_what_is_open_between_deliveries(spark, data_dir, scratch_dir, job, sql):
+    source = os.path.join(data_dir, "sf0.001")
+    feed = read_table(spark, source, "live_readings")
+    for some in ("batch_no < 5", "batch_no = 5", "batch_no > 5"):
+        feed.where(some).coalesce(1).write.mode("append").parquet(f"{scratch_dir}/in/live_readings.parquet")
+        done = job(spark, f"{scratch_dir}/in", folder=f"{scratch_dir}/out")
+    assert_same(done, duckdb_over(source), sql)
+
+
+def test_topic_alerts_wait_for_thresholds_that_arrive_late(spark, data_dir, scratch_dir):
+    source = os.path.join(data_dir, "sf0.001")
+    queue, controls = read_table(spark, source, "sensor_topic"), read_table(spark, source, "level_thresholds")
+    middle = queue.agg(F.expr("percentile_approx(timestamp, 0.5)")).first()[0]
+    # The first half of the records comes with a quarter of the commands.
+    early = controls.agg(F.expr("percentile_approx(entered_at, 0.25)")).first()[0]
+    for first in (True, False):
+        for table, name, column, cut in ((queue, "sensor_topic", "timestamp", middle), (controls, "level_thresholds", "entered_at", early)):
+            part = table.where((F.col(column) < F.lit(cut)) == F.lit(first))
+            part.coalesce(1).write.mode("append").parquet(f"{scratch_dir}/in/{name}.parquet")
+        done = streams.topic_threshold_alerts(spark, f"{scratch_dir}/in", folder=f"{scratch_dir}/out")
+    assert_same(done, duckdb_over(source), streams.TOPIC_THRESHOLD_ALERTS_SQL)
+
+
 @pytest.mark.parametrize(
     "job,rejected",
     [
