@@ -71,9 +71,12 @@ def fit_positive_unlabelled(positive: np.ndarray, unlabelled: np.ndarray, prior:
     w[-1] = np.log(prior / (1 - prior))
     mean, square = np.zeros_like(w), np.zeros_like(w)
     for step in range(1, rounds + 1):
-        of_positive, of_unlabelled = (1 / (1 + np.exp(-np.clip(x @ w, -30, 30))) for x in (positive, unlabelled))
+        sums = [np.clip(x @ w, -30, 30) for x in (positive, unlabelled)]
+        of_positive, of_unlabelled = (1 / (1 + np.exp(-z)) for z in sums)
         # The loss as a negative is -log(1 - p), with gradient p * x; as a positive -log(p), with (p - 1) * x.
-        negative_risk = -np.log1p(-np.minimum(of_unlabelled, 1 - 1e-9)).mean() + prior * np.log1p(-np.minimum(of_positive, 1 - 1e-9)).mean()
+        # It is taken from the sums, because p may round to 1.
+        as_negative = [np.logaddexp(0, z).mean() for z in sums]
+        negative_risk = as_negative[1] - prior * as_negative[0]
         negative_part = of_unlabelled @ unlabelled / len(unlabelled) - prior * (of_positive @ positive) / len(positive)
         positive_part = prior * ((of_positive - 1) @ positive) / len(positive)
         gradient = (negative_part + positive_part if negative_risk >= 0 else -negative_part) + penalty * w

@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from gaugeflow.llm.toxicity import fit_toxicity, toxicity_score
+from gaugeflow.llm.toxicity import fit_positive_unlabelled, fit_toxicity, toxicity_score
 
 
 def test_held_out_accuracy_and_odd_texts(spark):
@@ -27,3 +27,12 @@ def test_without_toxic_examples(spark):
     docs = spark.createDataFrame([(1, "a text")], "doc_id long, text string")
     model = fit_toxicity(docs, spark.createDataFrame([], "doc_id long, toxic int"))
     assert docs.select(toxicity_score(model)("text")).first()[0] < 1e-9
+
+
+def test_risk_stays_finite_where_scores_reach_one():
+    # Every toxic example has the same 600 features, so their sum soon passes what 32-bit probabilities can tell from 1.
+    positive = np.ones((20, 601), np.float32)
+    unlabelled = np.vstack([positive, np.eye(1, 601, 600, dtype=np.float32).repeat(20, axis=0)])
+    with np.errstate(divide="raise", invalid="raise"):
+        weights = fit_positive_unlabelled(positive, unlabelled, 0.5)
+    assert np.isfinite(weights).all() and positive[0] @ weights > 0 > weights[-1]
