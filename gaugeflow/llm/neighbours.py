@@ -5,12 +5,13 @@ random planes are compared.  Then each round compares the neighbours of every ve
 keeps what improves their lists, until no more links above the threshold turn up.  A list that is full of
 links may miss some, so lists are enlarged to the whole cluster that the links join: all pairs within a
 cluster are compared in double precision, in blocks.  An audit compares a sample of vectors with all rows;
-while it finds too many links missing, more partitions are added.
+while it finds too many links missing, more partitions are added, and in the end all pairs are compared.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import acos, ceil, log, log1p, pi
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugeflow.llm.shared import clustered, linked_classes, roots, whole_groups
+from gaugeflow.llm.shared import clustered, in_blocks, linked_classes, roots, whole_groups
 from gaugeflow.session import saved
 
 PLANES = 40
@@ -47,15 +48,28 @@ def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.float64).reshape(len(column), -1)
 
 
-def _leaves(batches: Iterator[pa.RecordBatch], tables: range) -> Iterator[pa.RecordBatch]:
-    """Copy every vector into one leaf of each random partition."""
+def partitions_needed(planes: int, threshold: float, lost: float) -> int:
+    """Random partitions after which a pair at the threshold has shared no leaf with a chance of ``lost`` at most."""
+    together = (1 - acos(threshold) / pi) ** planes
+    return ceil(log(lost) / log1p(-together)) if together < 1 else 1
+
+
+def _leaves(batches: Iterator[pa.RecordBatch], audits: int, partitions: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Copy every vector into one leaf of each random partition that is new after so many audits.
+
+    ``partitions`` holds the number of partitions to begin with, by the number of planes; each audit adds twice as many.
+    """
     for batch in batches:
         space, planes = batch.column("space").to_numpy(), batch.column("planes").to_numpy()
         sizes = pc.binary_length(batch.column("unit")).to_numpy() // 8
+        begin = partitions[planes] * (2**audits - 1)
+        end = begin + partitions[planes] * 2**audits
         for size in np.unique(sizes):
-            rows = np.flatnonzero(sizes == size)
-            units = _matrix(batch.column("unit").take(pa.array(rows))).astype(np.float32)
-            for t in tables:
+            of_size = np.flatnonzero(sizes == size)
+            every = _matrix(batch.column("unit").take(pa.array(of_size))).astype(np.float32)
+            for t in range(begin[of_size].min(), end[of_size].max()):
+                new = (begin[of_size] <= t) & (t < end[of_size])
+                rows, units = of_size[new], every[new]
                 sides = units @ np.random.default_rng((t, size)).standard_normal((size, PLANES)).astype(np.float32) > 0
                 code = (sides * (1 << np.arange(PLANES)) * (np.arange(PLANES) < planes[rows, None])).sum(axis=1)
                 columns = [space[rows], np.full(len(rows), t), code]
@@ -66,28 +80,34 @@ def _leaves(batches: Iterator[pa.RecordBatch], tables: range) -> Iterator[pa.Rec
 
 
 def _best_in_groups(batches: Iterator[pa.RecordBatch], neighbours: int, threshold: float) -> Iterator[pa.RecordBatch]:
-    """Compare the rows of each group; for each row its best partners if they improve its list, and the links found."""
-    for rows in whole_groups(batches, "group", GROUP_ROWS):
-        group, ids, worst = (rows[c].to_numpy() for c in ("group", "id", "worst"))
-        starts = np.flatnonzero(np.concatenate(([True], group[1:] != group[:-1])))
-        bounds = [(at, min(at + GROUP_ROWS, stop)) for start, stop in zip(starts, np.append(starts[1:], len(group)), strict=True) for at in range(start, stop, GROUP_ROWS)]
+    """Compare the rows of each task; for each row its best partners if they improve its list, and the links found.
+
+    Between two blocks of a large group only links are looked for.
+    """
+    for rows in whole_groups(batches, "task"):
+        task, ids, worst, block, two_blocks = (rows[c].to_numpy() for c in ("task", "id", "worst", "block", "two_blocks"))
+        starts = np.flatnonzero(np.concatenate(([True], task[1:] != task[:-1])))
         data = rows["unit"].combine_chunks()
         found: list[tuple[np.ndarray, ...]] = []
-        for start, stop in bounds:
+        for start, stop in zip(starts, np.append(starts[1:], len(task)), strict=True):
             if stop - start < 2:
                 continue
             units = np.frombuffer(b"".join(data[start:stop].to_pylist()), np.float32).reshape(stop - start, -1)
-            own = ids[start:stop]
+            own, side = ids[start:stop], block[start:stop]
             alike = units @ units.T
-            alike[own[:, None] == own[None, :]] = -2
-            count = min(neighbours, stop - start - 1)
-            best = np.argpartition(-alike, count - 1, axis=1)[:, :count]
-            similarity = np.take_along_axis(alike, best, 1)
-            better = similarity > worst[start:stop, None]
-            a, at = np.nonzero(better)
-            b = best[a, at]
-            found.append((own[a], own[b], similarity[a, at], similarity[a, at] >= threshold))
-            linked = np.nonzero(alike >= threshold)
+            np.fill_diagonal(alike, -2)
+            links = alike >= threshold
+            if two_blocks[start]:
+                links &= side[:, None] < side[None, :]
+            else:
+                count = min(neighbours, stop - start - 1)
+                best = np.argpartition(-alike, count - 1, axis=1)[:, :count]
+                similarity = np.take_along_axis(alike, best, 1)
+                better = similarity > worst[start:stop, None]
+                a, at = np.nonzero(better)
+                b = best[a, at]
+                found.append((own[a], own[b], similarity[a, at], similarity[a, at] >= threshold))
+            linked = np.nonzero(links)
             if len(linked[0]):
                 root = roots(len(own), *linked)
                 other = np.flatnonzero(root != np.arange(len(own)))
@@ -97,10 +117,14 @@ def _best_in_groups(batches: Iterator[pa.RecordBatch], neighbours: int, threshol
             yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(similarity.astype(np.float32)), pa.array(link)], ["a", "b", "similarity", "link"])
 
 
-def _compare(groups: DataFrame, neighbours: int, threshold: float) -> DataFrame:
+def _compare(groups: DataFrame, members: DataFrame, neighbours: int, threshold: float) -> DataFrame:
+    """Compare all pairs within each group; ``members`` has the same groups, and need not have the vectors."""
+    # Few groups are large, so their sizes are joined without moving the vectors.
+    large = saved(members.groupBy("group").agg(F.count("*").alias("size")).where(F.col("size") > GROUP_ROWS), "large_groups")
+    dealt = in_blocks(groups.join(large, "group", "left").fillna(1, ["size"]), "group", "size", GROUP_ROWS, "task")
+    tasks = dealt.select("task", "id", "block", "two_blocks", "worst", "unit").repartition("task").sortWithinPartitions("task")
     # The comparison in single precision errs by less than a millionth; the later one in double decides.
-    grouped = groups.select("group", "id", "worst", "unit").repartition("group").sortWithinPartitions("group")
-    return grouped.mapInArrow(lambda it: _best_in_groups(it, neighbours, threshold - 1e-5), EDGES)
+    return tasks.mapInArrow(lambda it: _best_in_groups(it, neighbours, threshold - 1e-5), EDGES)
 
 
 def _best_lists(edges: DataFrame, neighbours: int) -> DataFrame:
@@ -120,30 +144,36 @@ def _refine(edges: DataFrame, units: DataFrame, neighbours: int, threshold: floa
         before = links
         worst = lists.groupBy(F.col("a").alias("id")).agg(F.when(F.count("*") >= neighbours, F.min("similarity")).otherwise(-1.0).cast("float").alias("worst"))
         around = lists.select(F.col("a").alias("group"), F.col("b").alias("id")).unionByName(lists.select(F.col("b").alias("group"), F.col("a").alias("id"))).distinct()
-        around = around.join(units.join(worst, "id", "left").fillna(-1.0, ["worst"]), "id")
-        edges = saved(edges.unionByName(_compare(around, neighbours, threshold)), "edges")
+        vectors = around.join(units.join(worst, "id", "left").fillna(-1.0, ["worst"]), "id")
+        edges = saved(edges.unionByName(_compare(vectors, around, neighbours, threshold)), "edges")
         lists = saved(_best_lists(edges, neighbours), "lists")
 
 
-def _true_links(batches: Iterator[pa.RecordBatch], sample: dict[int, tuple[np.ndarray, np.ndarray]], threshold: float) -> Iterator[pa.RecordBatch]:
+def _true_links(batches: Iterator[pa.RecordBatch], sample: dict[int, tuple[np.ndarray, ...]], threshold: float) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         spaces, copies = batch.column("space").to_numpy(), batch.column("copies").to_numpy()
         for space in set(spaces.tolist()) & sample.keys():
             rows = np.flatnonzero(spaces == space)
-            ids, units = sample[space]
+            ids, own, units = sample[space]
             linked = _matrix(batch.column("unit").take(pa.array(rows))) @ units.T >= threshold
-            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(copies[rows] @ linked)], ["id", "links"])
+            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(own), pa.array(copies[rows] @ linked)], ["id", "own", "links"])
 
 
-def audited_recall(vectors: DataFrame, classes: DataFrame, threshold: float, sample_rows: int) -> float:
-    """Share of the links of sampled vectors, found by comparing them with all rows, that ``classes`` has too."""
+def audited_recall(vectors: DataFrame, classes: DataFrame, threshold: float, sample_rows: int, few: int = 6) -> float:
+    """Share of the links of a sampled vector, found by comparing it with all rows, that ``classes`` has too.
+
+    The share is averaged over vectors, once over those with up to ``few`` links and once over those with more,
+    and the lower average counts: so large clusters don't hide what isolated pairs lack.  Equal vectors are no links here.
+    """
     chosen = vectors.orderBy(F.xxhash64("id"), "id").limit(sample_rows).collect()
-    sample = {s: (np.array([r.id for r in chosen if r.space == s]), np.stack([np.frombuffer(r.unit) for r in chosen if r.space == s])) for s in {r.space for r in chosen}}
-    found = vectors.select("space", "unit", "copies").mapInArrow(lambda it: _true_links(it, sample, threshold), "id long, links long")
-    # A vector meets itself too.
-    true = found.groupBy("id").agg((F.sum("links") - 1).alias("true"))
-    both = true.join(classes.dropDuplicates(["id"]), "id").agg(F.sum("true"), F.sum(F.least("true", "n_links"))).first()
-    return both[1] / both[0] if both[0] else 1.0
+    by_space = {s: [r for r in chosen if r.space == s] for s in {r.space for r in chosen}}
+    sample = {s: (np.array([r.id for r in rows]), np.array([r.copies for r in rows]), np.stack([np.frombuffer(r.unit) for r in rows])) for s, rows in by_space.items()}
+    found = vectors.select("space", "unit", "copies").mapInArrow(lambda it: _true_links(it, sample, threshold), "id long, own long, links long")
+    # A vector meets itself and its copies too.
+    true = found.groupBy("id", "own").agg((F.sum("links") - F.col("own")).alias("true")).where(F.col("true") > 0)
+    share = F.least(F.lit(1.0), (F.col("n_links") - F.col("own") + 1) / F.col("true"))
+    averages = true.join(classes.dropDuplicates(["id"]), "id").groupBy(F.col("true") <= few).agg(F.avg(share).alias("recall")).collect()
+    return min((r.recall for r in averages), default=1.0)
 
 
 def embedding_classes(
@@ -155,8 +185,9 @@ def embedding_classes(
     neighbours: int = 6,
     partitions: int = 12,
     least_recall: float = 0.98,
-    sample_rows: int = 200,
+    sample_rows: int = 1000,
     most_audits: int = 4,
+    lost: float = 0.001,
 ) -> DataFrame:
     """Near-duplicate classes of embeddings: rows ``(id_col, class_id, n_links)``, one for each input row.
 
@@ -165,8 +196,10 @@ def embedding_classes(
     or a non-finite component, or have a null label or id link with nothing, and neither do vectors of different
     lengths.  Rows that repeat an id must repeat its vector; each counts as a copy.
 
-    Every pair that is reported was compared in full.  While the audit of ``sample_rows`` vectors finds less than
-    ``least_recall`` of their links, twice as many ``partitions`` are added, ``most_audits`` times at most.
+    Every pair that is reported was compared in full.  There are at least ``partitions`` random partitions, and as
+    many more as it takes until a pair at the threshold misses all common leaves with a chance of ``lost`` at most.
+    While the audit of ``sample_rows`` vectors finds less than ``least_recall`` of their links, twice as many are
+    added.  After ``most_audits`` such audits all pairs of equal label are compared, which takes quadratic time.
     """
     source = vectors.select(
         F.col(id_col).cast("long").alias("id"),
@@ -181,18 +214,23 @@ def embedding_classes(
     planes = first.groupBy("space").agg(F.least(F.greatest(F.ceil(F.log2(F.count("*") / LEAF_ROWS)), F.lit(0)), F.lit(PLANES)).cast("long").alias("planes"))
     placed = first.join(planes, "space").select("id", "space", "planes", "unit")
 
-    tables, edges = range(partitions), None
-    single = first.select("id", "unit").mapInArrow(_to_single, "id long, unit binary")
-    for _ in range(most_audits):
-        leaves = placed.mapInArrow(lambda it, t=tables: _leaves(it, t), "space long, part long, code long, id long, unit binary")
+    needed = np.array([1, *(max(partitions, partitions_needed(n, threshold, lost)) for n in range(1, PLANES + 1))])
+    single, edges = first.select("id", "unit").mapInArrow(_to_single, "id long, unit binary"), None
+    for audits in range(most_audits + 1):
+        all_pairs = audits == most_audits
+        if all_pairs:
+            # Without planes, a single leaf holds everything.
+            placed, audits = placed.withColumn("planes", F.lit(0).cast("long")), 0
+        leaves = placed.mapInArrow(lambda it, n=audits: _leaves(it, n, needed), "space long, part long, code long, id long, unit binary")
         groups = leaves.select(F.xxhash64("space", "part", "code").alias("group"), "id", F.lit(-1.0).cast("float").alias("worst"), "unit")
-        start = _compare(groups, neighbours, threshold)
-        edges = _refine(saved(start if edges is None else start.unionByName(edges), "edges"), single, neighbours, threshold)
+        start = _compare(groups, groups, neighbours, threshold)
+        edges = saved(start if edges is None else start.unionByName(edges), "edges")
+        if not all_pairs:
+            edges = _refine(edges, single, neighbours, threshold)
         clusters = clustered(edges.where("link").select("a", "b").distinct(), first.select("id", "copies", "unit"))
         classes = saved(linked_classes(clusters, member, ["unit"], 1024, lambda group: _matrix(group["unit"]) @ _matrix(group["unit"]).T >= threshold), "classes")
-        if audited_recall(first, classes, threshold, sample_rows) >= least_recall:
+        if all_pairs or audited_recall(first, classes, threshold, sample_rows, neighbours) >= least_recall:
             break
-        tables = range(tables.stop, tables.stop + 2 * len(tables))
     alone = rows.where("id IS NULL OR unit IS NULL OR space IS NULL").select("id", F.col("id").alias("class_id"), F.lit(0).cast("long").alias("n_links"))
     return classes.unionByName(alone).withColumnRenamed("id", id_col)
 

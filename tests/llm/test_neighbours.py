@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from gaugeflow.llm.neighbours import embedding_classes
+from gaugeflow.llm.neighbours import audited_recall, embedding_classes, partitions_needed
 
 
 def brute_force(rows, threshold=0.93):
@@ -42,3 +42,36 @@ def test_matches_brute_force(spark):
 
 def test_empty_table(spark):
     assert embedding_classes(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).collect() == []
+
+
+def test_all_pairs_are_compared_when_audits_fail(spark):
+    rng = np.random.default_rng(3)
+    vectors = rng.standard_normal((1300, 16))
+    vectors[1000:] = vectors[:300] + 0.3 * rng.standard_normal((300, 16))
+    rows = [(i, v.tolist(), 1) for i, v in enumerate(vectors)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    # No audit reaches a recall of 2.
+    found = embedding_classes(df, partitions=1, lost=0.9, least_recall=2.0, most_audits=1)
+    assert sorted((tuple(r) for r in found.collect()), key=str) == brute_force(rows)
+
+
+def test_audit_sees_isolated_pairs_beside_a_large_cluster(spark):
+    rng = np.random.default_rng(4)
+    vectors = np.concatenate([np.ones((300, 32)) + 0.01 * rng.standard_normal((300, 32)), np.repeat(rng.standard_normal((10, 32)), 2, axis=0)])
+    vectors[300::2] += 0.01
+    units = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    first = spark.createDataFrame([(i, 1, 1, bytearray(u.tobytes())) for i, u in enumerate(units)], "id long, copies long, space long, unit binary")
+
+    def recall(links_of_pairs):
+        classes = spark.createDataFrame([(i, 0, 299 if i < 300 else links_of_pairs) for i in range(320)], "id long, class_id long, n_links long")
+        return audited_recall(first, classes, 0.93, 320)
+
+    assert recall(1) == 1.0
+    assert recall(0) == 0.0
+
+
+def test_partitions_grow_with_planes():
+    for planes in (1, 11, 18, 40):
+        apart = 1 - (1 - np.arccos(0.93) / np.pi) ** planes
+        count = partitions_needed(planes, 0.93, 0.001)
+        assert apart**count <= 0.001 < apart ** (count - 1)
