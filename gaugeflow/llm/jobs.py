@@ -84,9 +84,11 @@ def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Write all pages as web archives, read them back, and report each page's payload."""
+    # Ids may be missing or repeated, so the place of each row in the table makes its record id unique.
+    place = (F.md5(F.col("_metadata.file_path").cast("binary")), F.col("_metadata.row_index").cast("string"))
     pages = table(spark, folder, "pages").select(
         "page_id",
-        F.concat(F.lit("urn:page:"), F.coalesce(F.col("page_id").cast("string"), F.lit(""))).alias("record_id"),
+        F.concat_ws(":", F.lit("urn:page"), F.coalesce(F.col("page_id").cast("string"), F.lit("")), *place).alias("record_id"),
         F.col("url").alias("uri"),
         F.coalesce("html", F.lit("")).cast("binary").alias("payload"),
     )
@@ -98,7 +100,7 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     length = F.regexp_extract(F.col("block").cast("string"), "Content-Length: ([0-9]+)", 1)
 
     def page(record_id: str) -> Column:
-        return F.expr(f"try_cast(substring_index({record_id}, ':', -1) AS BIGINT)")
+        return F.expr(f"try_cast(split_part({record_id}, ':', 3) AS BIGINT)")
 
     return records.select(
         page("record_id").alias("page_id"),

@@ -5,6 +5,7 @@ import random
 from pyspark.sql import functions as F
 
 from gaugeflow.llm import warc
+from gaugeflow.llm.jobs import archived_pages
 from gaugeflow.llm.urls import judge_urls
 
 
@@ -44,6 +45,20 @@ def test_archives_return_every_payload(spark, scratch_dir):
     assert [(r.record_id, r.payload) for r in lost.where(~F.col("whole")).collect()] == [("urn:4", None)]
 
 
+def test_long_pages_with_missing_or_repeated_ids_are_kept(spark, scratch_dir):
+    texts = [(None, "a" * 70_000), (None, "b" * 80_000), (7, "c" * 90_000), (7, "c" * 90_000), (7, "d" * 100_000), (8, "e")]
+    spark.createDataFrame([(i, "http://a/", t) for i, t in texts], "page_id long, url string, html string").repartition(3).write.parquet(f"{scratch_dir}/pages.parquet")
+    got = sorted((r.page_id or 0, r.payload_bytes, r.record_type, r.refers_to) for r in archived_pages(spark, scratch_dir).collect())
+    assert got == [
+        (0, 70_000, "response", None),
+        (0, 80_000, "response", None),
+        (7, 90_000, "response", None),
+        (7, 90_000, "revisit", 7),
+        (7, 100_000, "response", None),
+        (8, 1, "response", None),
+    ]
+
+
 def test_broken_chunk_is_an_error():
     import pytest
 
