@@ -25,9 +25,14 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate class, and every row without an id."""
-    others = jaccard_classes(docs).where("doc_id <> class_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti")
+    """Keep one row of each near-duplicate class: one with the smallest id, or any where no row has an id."""
+    # Ids may be missing or repeated, so the rows are told apart by numbers of their own.
+    numbered = saved(docs.withColumn("_row_number", F.monotonically_increasing_id()), "numbered")
+    linked = jaccard_classes(numbered, "_row_number").where("n_links > 0").select("_row_number", "class_id")
+    linked = saved(linked.join(numbered.select("_row_number", "doc_id"), "_row_number"), "linked")
+    kept = linked.groupBy("class_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row_number")).alias("first")).select("first._row_number")
+    others = linked.join(kept, "_row_number", "left_anti").select("_row_number")
+    return numbered.join(others, "_row_number", "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
