@@ -60,6 +60,15 @@ def largest_entropy(text: str, window: int = WINDOW) -> float:
     return best
 
 
+def covered(start: int, stop: int, spans: list[tuple[int, int]]) -> bool:
+    """Whether sorted spans leave nothing of a stretch of text free."""
+    for a, b in spans:
+        if a > start or start >= stop:
+            break
+        start = max(start, b)
+    return start >= stop
+
+
 def find_secrets(text: str, kinds: set[str], allowed: re.Pattern) -> list[tuple[str, int, int]]:
     """Spans (kind, start, end) in code points, sorted by start, then kind."""
     spans = []
@@ -70,7 +79,7 @@ def find_secrets(text: str, kinds: set[str], allowed: re.Pattern) -> list[tuple[
         known = sorted((a, b) for _, a, b in spans)
         for m in CANDIDATE.finditer(text):
             bits = HEX_BITS if re.fullmatch(r"[0-9a-fA-F]+", m[0]) else MIXED_BITS
-            if any(a < m.end() and b > m.start() for a, b in known) or allowed.fullmatch(m[0]):
+            if covered(*m.span(), known) or allowed.fullmatch(m[0]):
                 continue
             if largest_entropy(m[0]) >= bits:
                 spans.append(("entropy", *m.span()))
@@ -93,8 +102,8 @@ def secret_spans(allow: tuple[str, ...] = ALLOWED) -> Callable[[str], Column]:
     """A column function: the spans ``(kind, start, stop)`` of all secrets in a whole text, stop exclusive.
 
     Null and empty texts have none.  ``allow`` holds patterns; a string that one of them matches in full is
-    not reported for its entropy.  Known forms are always reported, and strings that overlap them are not
-    reported again.
+    not reported for its entropy.  Known forms are always reported, and strings that lie within them are not
+    reported again; a string that only begins or ends with one is.
     """
     allowed = re.compile("|".join(f"(?:{p})" for p in allow) or r"(?!)")
 

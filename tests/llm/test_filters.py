@@ -85,6 +85,7 @@ def test_leaks_match_brute_force(spark):
         ("deadbeefdeadbeef deadbeef", [("hex", 0, 16)]),
         ("key Zx9Qw3Er7Ty1Ui5Op2As8D end", [("entropy", 4, 26)]),
         ("zzzzzzzzzzzzzzzzzzzzzzzzz1 this-is-a-long-slug-with-words-7 2026-01-02-2026-01-02-11", []),
+        ("id 1234567890123456789-Zx9Qw3Er7Ty1Ui5Op2As8DfGh4Jk6Lz0Xc end", [("hex", 3, 22), ("entropy", 3, 57)]),
         ("0F8FAD5B-D9CB-469F-A165-70867728950E", []),
     ],
 )
@@ -105,3 +106,9 @@ def test_entropy_of_windows_matches_direct_count():
 def test_redaction_keeps_the_rest(spark):
     df = spark.createDataFrame([("a token=abcdefabcdefabcdef b",), ("clean",), (None,)], "text string")
     assert [r[0] for r in df.select(credentials.without_secrets()("text")).collect()] == ["a <assign> b", "clean", None]
+
+
+def test_redaction_covers_what_follows_a_known_form(spark):
+    # The token is made up for the test.
+    df = spark.createDataFrame([("id 1234567890123456789-Zx9Qw3Er7Ty1Ui5Op2As8DfGh4Jk6Lz0Xc end",)], "text string")
+    assert df.select(credentials.without_secrets()("text")).first()[0] == "id <hex> end"
