@@ -33,7 +33,7 @@ ALLOWED = (
     r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}",  # UUIDs
     r"[A-Za-z/_=-]+",  # words, paths and rules without a digit
     r"[0-9+/_=-]+",  # numbers and dates
-    r"([a-z]+[-_/])+[a-z0-9]+",  # slugs
+    r"([a-z]+[-_/])+[a-z]*[0-9]{0,4}",  # slugs, with a short number at most
     r".*EXAMPLE.*",  # documentation placeholders
 )
 

@@ -86,6 +86,7 @@ def test_leaks_match_brute_force(spark):
         ("key Zx9Qw3Er7Ty1Ui5Op2As8D end", [("entropy", 4, 26)]),
         ("zzzzzzzzzzzzzzzzzzzzzzzzz1 this-is-a-long-slug-with-words-7 2026-01-02-2026-01-02-11", []),
         ("id 1234567890123456789-Zx9Qw3Er7Ty1Ui5Op2As8DfGh4Jk6Lz0Xc end", [("hex", 3, 22), ("entropy", 3, 57)]),
+        ("key-3ax6xnjp29jd6fds4gc373sgvjxteol0 a-slug-that-ends-in-a-year-2024", [("entropy", 0, 36)]),
         ("0F8FAD5B-D9CB-469F-A165-70867728950E", []),
     ],
 )
