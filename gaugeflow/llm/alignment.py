@@ -41,8 +41,12 @@ BROKEN = -1
 #: Words with the white space before them; both tokenizers start anew at each of them.
 UNITS = re.compile(r"[^\S\n]?[^\W\d_]+(?=[\s.,;:!?]|\Z)|\n(?=\S)|\s*\S+|\s+")
 BORDER = re.compile(r"(?<=[^\W\d_]) (?=[^\W\d_])")
-#: Numbers that aren't decimal digits, and separators: Python and the tokenizers class them differently.
-UNUSUAL = re.compile("[\x1c-\x1f" + "".join(c for c in map(chr, range(128, sys.maxunicode + 1)) if c.isnumeric() and not c.isdecimal() and not c.isalpha()) + "]")
+#: Numbers that aren't decimal digits, and separators: Python and the tokenizers class them differently.  Carriage
+#: returns: pieces join them to what stands before them.  Texts that hold any of these are encoded whole.
+NUMBERS = "".join(c for c in map(chr, range(128, sys.maxunicode + 1)) if c.isnumeric() and not c.isdecimal() and not c.isalpha())
+UNUSUAL = re.compile(f"[\r\x1c-\x1f{NUMBERS}]")
+#: A quick first look: characters beyond 16 bits make the search above slow.
+PERHAPS_UNUSUAL = re.compile("[\r\x1c-\x1f" + "".join(c for c in NUMBERS if c < "\U00010000") + "\U00010000-\U0010ffff]")
 
 
 def byte_level_alphabet() -> dict[str, int]:
@@ -77,7 +81,8 @@ class Tokenizers:
         self.ids, self.ends = (array("i"), array("i")), (array("q", [0]), array("q", [0]))
 
     def units(self, text: str) -> list[str]:
-        return [text] if text and (self.joins or UNUSUAL.search(text)) else UNITS.findall(text)
+        whole = self.joins or (PERHAPS_UNUSUAL.search(text) and UNUSUAL.search(text))
+        return [text] if text and whole else UNITS.findall(text)
 
     def _learn(self, units: list[str]) -> None:
         found_a = [e.ids for e in self.a.encode_batch(units, add_special_tokens=False)]

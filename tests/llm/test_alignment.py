@@ -13,14 +13,15 @@ from gaugeflow.llm.alignment import Fragment, Tokenizers, alignment_summary, clo
 PATHS = tuple(os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
 PARTS = [
     "word", "Wörter", " ", " ", "  ", "\n", "\n\n", "\t", "it's", "a.b", ",", "...", "42", "3.14", "naïve", "é", "漢字かな", "👍🏽", " ", "　",
-    "<|endoftext|>", "<s>", "²", "x².", "½", "ⅷ", "\x1c", "'ll", "_", "–", "م", "и́", "the", "The", "://", "!?", "İ", "\r\n", "\x85",
+    "<|endoftext|>", "<s>", "'ll", "_", "–", "م", "и́", "the", "The", "://", "!?", "İ", "\x85", "cat", "。", "١", "`", "\"",
 ]
+UNUSUAL_PARTS = ["²", "x².", "½", "ⅷ", "\x1c", "\r\n"]
 TEXTS = [None, "", " ", "\n", "a", " a", "▁", "a▁b", "\x00", "the cat sat on the mat. " * 30, "漢" * 300, "a" * 400, "x  y\n\n z ", "the cat sat"]
 
 
 def made_up(seed: int, n: int) -> list[str]:
     rng = random.Random(seed)
-    return ["".join(rng.choices(PARTS, k=rng.randint(1, 40))) for _ in range(n)]
+    return ["".join(rng.choices(PARTS + UNUSUAL_PARTS * (i % 4 == 0), k=rng.randint(1, 40))) for i in range(n)]
 
 
 @pytest.fixture(scope="module")
@@ -60,6 +61,7 @@ def plain_summary(both: Tokenizers, texts: list[str | None]) -> list[tuple]:
 
 
 def test_tokens_of_words_are_tokens_of_texts(both):
+    assert not both.joins
     texts = [t for t in TEXTS if t] + made_up(1, 3000)
     for text in texts:
         a, b = closed(" " + text, both)
