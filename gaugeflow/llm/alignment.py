@@ -33,8 +33,8 @@ from gaugeflow.session import saved
 
 CHUNK = 1 << 16
 FAN_IN = 16
-REMEMBERED = 1_000_000
-SLICE_TOKENS = 1 << 20
+REMEMBERED = 500_000
+SLICE_TOKENS = 1 << 18
 PAIRS_TO_SEND = 8_000_000
 BROKEN = -1
 
@@ -278,6 +278,7 @@ def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
 
 def _sizes(paths: tuple[str, str]) -> tuple[np.ndarray, np.ndarray]:
     both = tokenizers(paths)
+    both.forget()  # words are not encoded here; their memory is needed for the links
     return tuple(np.array([len(t) for t in table], np.int64) for table in (both.a_bytes, both.b_bytes))
 
 
