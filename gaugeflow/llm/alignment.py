@@ -33,7 +33,8 @@ from gaugeflow.session import saved
 
 CHUNK = 1 << 16
 FAN_IN = 16
-REMEMBERED = 500_000
+REMEMBERED = 250_000
+LEARNED_AT_ONCE = 5_000
 SLICE_TOKENS = 1 << 18
 PAIRS_TO_SEND = 8_000_000
 BROKEN = -1
@@ -85,7 +86,7 @@ class Tokenizers:
         return [text] if text and whole else UNITS.findall(text)
 
     def _learn(self, units: list[str]) -> None:
-        found_a = [e.ids for e in self.a.encode_batch(units, add_special_tokens=False)]
+        found_a = [e.ids for e in self.a.encode_batch_fast(units, add_special_tokens=False)]
         # B puts a space in front of what it encodes.  Where a word has none, a line break keeps it apart.
         spaced = [u[0] == " " for u in units]
         found_b = self.b.encode([u[1:] if s else "\n" + u for u, s in zip(units, spaced, strict=True)], num_threads=1)
@@ -105,8 +106,9 @@ class Tokenizers:
             self.forget()
         split = [self.units(t) for t in texts]
         units = list(chain.from_iterable(split))
-        if new := list(set(units).difference(self.known)):
-            self._learn(new)
+        new = list(set(units).difference(self.known))
+        for at in range(0, len(new), LEARNED_AT_ONCE):
+            self._learn(new[at : at + LEARNED_AT_ONCE])
         which = np.fromiter(map(self.known.__getitem__, units), np.int64, len(units))
         rows = np.concatenate(([0], np.cumsum([len(s) for s in split], dtype=np.int64)))
         out = []
@@ -279,6 +281,7 @@ def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
 def _sizes(paths: tuple[str, str]) -> tuple[np.ndarray, np.ndarray]:
     both = tokenizers(paths)
     both.forget()  # words are not encoded here; their memory is needed for the links
+    pa.default_memory_pool().release_unused()
     return tuple(np.array([len(t) for t in table], np.int64) for table in (both.a_bytes, both.b_bytes))
 
 
