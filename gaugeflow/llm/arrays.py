@@ -66,10 +66,10 @@ def powers(base: int, n: int) -> np.ndarray:
 class Words:
     """Where the words of many texts begin and stop, and hashes of any spans of their bytes."""
 
-    def __init__(self, texts: pa.Array) -> None:
-        data, ends = utf8(pc.utf8_lower(texts.cast(pa.large_string())))
+    def __init__(self, texts: pa.Array, word_byte: np.ndarray = _WORD_BYTE, lower: bool = True) -> None:
+        data, ends = utf8(pc.utf8_lower(texts.cast(pa.large_string())) if lower else texts)
         n = len(data)
-        inside = _WORD_BYTE[data]
+        inside = word_byte[data]
         begins, stops = inside.copy(), inside.copy()
         begins[1:] &= ~inside[:-1]
         stops[:-1] &= ~inside[1:]

@@ -13,6 +13,7 @@ from gaugeflow.llm.decontaminate import contained_items
 from gaugeflow.llm.jaccard import jaccard_classes
 from gaugeflow.llm.neighbours import embedding_classes
 from gaugeflow.llm.packing import pack_documents
+from gaugeflow.llm.passages import without_earlier_passages
 from gaugeflow.llm.quality import fit_quality, quality_score
 from gaugeflow.llm.repeats import without_repeats
 from gaugeflow.llm.shared import table
@@ -135,3 +136,9 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """How the tokens of a byte-level and a piece tokenizer align in each document."""
     return alignment_summary(table(spark, folder, "documents"), tokenizer_path(BYTE_TOKENIZER), tokenizer_path(PIECE_TOKENIZER))
+
+
+def earlier_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What remains of each document without the 20-word passages that occur earlier."""
+    found = without_earlier_passages(table(spark, folder, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
