@@ -9,6 +9,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
+DROP_SHUFFLES_KEY = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def ship_by_value(module_name: str) -> None:
@@ -90,11 +91,18 @@ def new_path(spark: SparkSession, purpose: str) -> str:
 def saved(df: DataFrame, purpose: str) -> DataFrame:
     """Write a table once below the shared checkpoint folder and read it back.
 
-    Later steps then neither repeat its work nor depend on any one executor.
+    Later steps then neither repeat its work nor depend on any one executor.  Nothing needs the shuffles behind it any
+    more, so Spark removes their files at once.
     """
-    path = new_path(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = new_path(spark, purpose)
+    before = spark.conf.get(DROP_SHUFFLES_KEY, "false")
+    spark.conf.set(DROP_SHUFFLES_KEY, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(DROP_SHUFFLES_KEY, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def folder_names(spark: SparkSession, folder: str) -> list[str]:
