@@ -200,11 +200,19 @@ def _cut(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBa
         for text, found in zip(batch.column(1), batch.column(2).to_pylist(), strict=True):
             data = (text.as_py() or "").encode()
             cover = np.zeros(len(data) + 1, np.int32)
+            starts, stops = [], []
             for a in found or ():
-                hit = np.ones(a["windows"], bool) if a["mask"] is None else np.unpackbits(np.frombuffer(a["mask"], np.uint8))[: a["windows"]].astype(bool)
-                edges = np.diff(np.concatenate(([0], hit, [0])))
-                np.add.at(cover, a["first"] + np.flatnonzero(edges == 1), 1)
-                np.add.at(cover, a["first"] + np.flatnonzero(edges == -1) - 1 + length, -1)
+                first, windows, mask = a["first"], a["windows"], a["mask"]
+                bits = None if mask is None else int.from_bytes(mask) >> 8 * len(mask) - windows
+                if bits is None or bits == (1 << windows) - 1:
+                    starts.append(first)
+                    stops.append(first + windows - 1 + length)
+                elif bits:
+                    edges = np.diff(np.unpackbits(np.frombuffer(mask, np.uint8))[:windows].astype(np.int8), prepend=0, append=0)
+                    starts += (first + np.flatnonzero(edges == 1)).tolist()
+                    stops += (first + np.flatnonzero(edges == -1) - 1 + length).tolist()
+            np.add.at(cover, np.array(starts, np.int64), 1)
+            np.add.at(cover, np.array(stops, np.int64), -1)
             gone = np.cumsum(cover[:-1]) > 0
             edges = np.flatnonzero(np.diff(np.concatenate(([0], gone, [0]))))
             spans_of.append([{"start": int(a), "stop": int(b)} for a, b in zip(edges[::2], edges[1::2], strict=True)])
