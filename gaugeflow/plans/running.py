@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeflow.operators import folds, running
+from gaugeflow.operators.prefix import Parts, running_fold, smoothing
 from gaugeflow.operators.scan import count_rows
 from gaugeflow.session import new_path
 from gaugeflow.streaming.jobs import read_batches
@@ -160,3 +161,15 @@ def shard_running_count(spark: SparkSession, root: str, shards: int = 4, folder:
 SHARD_RUNNING_COUNT_SQL = """
 SELECT CAST(seq % 4 AS INTEGER) AS shard, row_number() OVER (PARTITION BY seq % 4 ORDER BY pt, seq) AS cnt, seq FROM level_readings
 """
+
+
+def running_smoothed_level(spark: SparkSession, root: str, weight: float = 0.2) -> DataFrame:
+    """After each reading, the sensor's exponentially smoothed level."""
+    parts, smooth = smoothing(F.col("vc"), weight)
+
+    def rule(earlier: Parts, later: Parts) -> Parts:
+        return smooth(earlier, later) | {"n": earlier["n"] + later["n"]}
+
+    readings = _readings(spark, root).select("sensor_id", "seq", "pt", "vc")
+    folded = running_fold(readings, parts | {"n": F.lit(1).cast("long")}, rule)
+    return folded.select("sensor_id", "n", "seq", F.nanvl("smoothed", F.lit(None).cast("double")).alias("smoothed"))
