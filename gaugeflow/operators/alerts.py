@@ -40,8 +40,10 @@ def dynamic_threshold_alert(
     lookup_buckets: int = 10_000,
     limit: int = BROADCAST_ROW_LIMIT,
     keep: tuple[str, ...] = ("seq", "sensor_id", "ts", "vc"),
+    level: str = "vc",
+    default: int = 0,
 ) -> DataFrame:
-    """Readings whose level exceeds the latest valid threshold set at or before their arrival (0 before any).
+    """Readings whose ``level`` exceeds the latest valid threshold set at or before their arrival (``default`` before any).
 
     The control ranges are cut into time buckets of equal width (about
     ``lookup_buckets`` over the readings' time span) and each reading is
@@ -54,7 +56,7 @@ def dynamic_threshold_alert(
     span = readings.agg(F.min(F.unix_micros("pt")).alias("lo"), F.max(F.unix_micros("pt")).alias("hi")).first()
     empty_out = readings.where(F.lit(False))
     if span["lo"] is None:
-        return empty_out.select(*keep, F.lit(0).alias("threshold"), F.lit(None).cast("long").alias("ctl_id"))
+        return empty_out.select(*keep, F.lit(default).alias("threshold"), F.lit(None).cast("long").alias("ctl_id"))
     lo, hi = span["lo"], span["hi"]
     width = max(1, -(-(hi - lo + 1) // max(1, lookup_buckets)))
     ranges = threshold_ranges(controls, rows_per_bucket).where(F.col("until").isNull() | (F.col("until") > F.lit(lo)))
@@ -66,10 +68,10 @@ def dynamic_threshold_alert(
     )
     cut = checked_broadcast(cut, limit)
     pt = F.unix_micros(F.col("r.pt"))
-    r = readings.where(F.col("vc").isNotNull()).withColumn("_b", F.floor((F.unix_micros("pt") - F.lit(lo)) / F.lit(width))).alias("r")
+    r = readings.where(F.col(level).isNotNull()).withColumn("_b", F.floor((F.unix_micros("pt") - F.lit(lo)) / F.lit(width))).alias("r")
     matched = r.join(cut.alias("c"), (F.col("r._b") == F.col("c._b")) & (pt >= F.col("c.at")) & (pt < F.col("c.until")), "left")
-    threshold = F.coalesce(F.col("c.n"), F.lit(0))
-    return matched.where(F.col("r.vc") > threshold).select(
+    threshold = F.coalesce(F.col("c.n"), F.lit(default))
+    return matched.where(F.col(f"r.{level}") > threshold).select(
         *[F.col(f"r.{name}") for name in keep], threshold.alias("threshold"), F.col("c.ctl_id").alias("ctl_id")
     )
 

@@ -137,15 +137,16 @@ def jump_alert_ttl(spark: SparkSession, root: str) -> DataFrame:
     return running.jump_alert_ttl(_readings(spark, root))
 
 
-JUMP_ALERT_TTL_SQL = f"""
+BASELINES_SQL = f"""
 WITH o AS (
   SELECT sensor_id, seq, vc, pt, row_number() OVER w AS n,
          last_value(CASE WHEN vc < 30 THEN {{'vc': vc, 'p': epoch_us(pt)}} END IGNORE NULLS) OVER b AS base
   FROM level_readings {_W}, b AS (PARTITION BY sensor_id ORDER BY pt, seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
 t AS (SELECT *, CASE WHEN base IS NOT NULL AND epoch_us(pt) - base.p < 10000000 THEN base.vc ELSE 0 END AS baseline FROM o)
-SELECT sensor_id, n, seq, vc, baseline FROM t WHERE vc IS NOT NULL AND abs(vc - baseline) > 10
 """
 
+JUMP_ALERT_TTL_SQL = f"{BASELINES_SQL} SELECT sensor_id, n, seq, vc, baseline FROM t WHERE vc IS NOT NULL AND abs(vc - baseline) > 10"
+
 
 def shard_running_count(spark: SparkSession, root: str, shards: int = 4, folder: str | None = None) -> DataFrame:
     """After each reading, the count of rows its shard (seq mod 4) has seen.

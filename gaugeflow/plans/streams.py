@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from gaugeflow.operators.ranking import ranked_windows
 from gaugeflow.operators.running import arrival_order
 from gaugeflow.operators.scan import count_rows, highest, lowest, total
+from gaugeflow.plans.running import BASELINES_SQL
 from gaugeflow.plans.sqlparts import floor_to, parse_fields
-from gaugeflow.session import new_output_folder, new_path
+from gaugeflow.session import folder_names, new_output_folder, new_path
 from gaugeflow.streaming import jobs
-from gaugeflow.streaming.alerts import start_topic_alerts
-from gaugeflow.streaming.deliveries import start_lateness_windows, start_ranked_windows, start_timers
+from gaugeflow.streaming.alerts import start_expiring_jump_alerts, start_jump_alerts, start_topic_alerts
+from gaugeflow.streaming.deliveries import start_lateness_windows, start_ranked_windows, start_sessions, start_silence_alarms, start_timers
 from gaugeflow.streaming.running import newest_state, start_count_windows, start_running, start_running_ranks
 from gaugeflow.tables import stream_table
 
@@ -223,3 +224,79 @@ m AS (SELECT r.*, (SELECT arg_max({{'n': c.n, 'id': c.ctl_id}}, {{'t': c.entered
       FROM r WHERE accepted)
 SELECT "partition", "offset", sensor_id, ts, vc, coalesce(ctl.n, 0) AS threshold, ctl.id AS ctl_id FROM m WHERE vc > coalesce(ctl.n, 0)
 """
+
+
+def stream_session_window(spark: SparkSession, root: str, gap_ms: int = 10_000, delay_ms: int = 3_000, folder: str | None = None) -> DataFrame:
+    """Sessions of each sensor on a live feed, which grow and merge as late readings arrive, each reported once.
+
+    Sessions still open at the end of the input are returned too, and stay open for a later call with the same
+    ``folder``.
+    """
+    folder = folder or new_path(spark, "sessions")
+    start_sessions(stream_table(spark, root, "live_readings"), gap_ms, delay_ms, folder, {"availableNow": True}).awaitTermination()
+    columns = "sensor_id string, start long, last long, cnt long, sum_vc long"
+    sessions = jobs.read_batches(spark, f"{folder}/closed", columns).unionByName(newest_state(spark, f"{folder}/open", columns))
+    return sessions.select("sensor_id", F.col("start").alias("session_start"), (F.col("last") + gap_ms).alias("session_end"), "cnt", "sum_vc")
+
+
+def silent_sensor_alarm(spark: SparkSession, root: str, wait_ms: int = 10_000, folder: str | None = None) -> DataFrame:
+    """An alarm for each sensor that sends nothing newer for 10 s of event time.
+
+    Timers still waiting at the end of the input are returned with the last delivery and no watermark; a later call
+    with the same ``folder`` goes on waiting for them.
+    """
+    folder = folder or new_path(spark, "alarms")
+    start_silence_alarms(stream_table(spark, root, "live_readings"), wait_ms, folder, {"availableNow": True}).awaitTermination()
+    fired = jobs.read_batches(spark, f"{folder}/fired", "sensor_id string, last_ts long, due long, batch_no long, watermark long")
+    waiting = newest_state(spark, f"{folder}/sensors", "sensor_id string, last_ts long, waiting boolean").where("waiting")
+    numbers = [int(name.removeprefix("batch=")) for name in folder_names(spark, f"{folder}/feed") if name.startswith("batch=")]
+    last = F.lit(max(numbers, default=None)).cast("long").alias("batch_no")
+    return fired.unionByName(waiting.select("sensor_id", "last_ts", (F.col("last_ts") + wait_ms).alias("due"), last), allowMissingColumns=True)
+
+
+SILENT_SENSOR_ALARM_SQL = f"""
+WITH {MARKS_SQL},
+b AS (SELECT sensor_id, batch_no, max(ts) AS last_ts FROM live_readings GROUP BY ALL),
+r AS (SELECT *, max(last_ts) OVER (PARTITION BY sensor_id ORDER BY batch_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS earlier
+      FROM b QUALIFY earlier IS NULL OR last_ts > earlier),
+s AS (SELECT *, lead(batch_no) OVER (PARTITION BY sensor_id ORDER BY batch_no) AS withdrawn FROM r),
+f AS (SELECT sensor_id, last_ts, withdrawn, min(m.batch_no) AS fired FROM s LEFT JOIN marks m ON m.batch_no >= s.batch_no AND m.after >= last_ts + 10000 GROUP BY ALL)
+SELECT sensor_id, last_ts, last_ts + 10000 AS due, coalesce(fired, (SELECT max(batch_no) FROM marks)) AS batch_no, after AS watermark
+FROM f LEFT JOIN marks ON marks.batch_no = fired WHERE withdrawn IS NULL OR fired < withdrawn
+"""
+
+
+def dynamic_jump_alert(spark: SparkSession, root: str, limit: int = 10, folder: str | None = None) -> DataFrame:
+    """Readings whose level differs from the sensor's previous one by more than the limit that operators had set last.
+
+    Called again with the same ``folder``, both streams go on where they stopped.
+    """
+    folder = folder or new_path(spark, "jump-alerts")
+    readings, controls = stream_table(spark, root, "level_readings"), stream_table(spark, root, "level_thresholds")
+    start_jump_alerts(readings, controls, limit, folder, {"availableNow": True}).awaitTermination()
+    columns = "sensor_id string, n long, seq long, vc int, prev_vc int, limit_vc int, ctl_id long"
+    return jobs.read_batches(spark, f"{folder}/alerts", columns).unionByName(newest_state(spark, f"{folder}/recent", columns))
+
+
+DYNAMIC_JUMP_ALERT_SQL = """
+WITH o AS (SELECT sensor_id, seq, vc, pt, row_number() OVER w AS n, coalesce(last_value(vc IGNORE NULLS) OVER b, 0) AS prev_vc FROM level_readings
+           WINDOW w AS (PARTITION BY sensor_id ORDER BY pt, seq), b AS (PARTITION BY sensor_id ORDER BY pt, seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
+c AS (SELECT ctl_id, entered_at, CAST(command AS INTEGER) AS n FROM level_thresholds
+      WHERE regexp_full_match(command, '[+-]?[0-9]+') AND TRY_CAST(command AS INTEGER) IS NOT NULL),
+m AS (SELECT o.*, (SELECT arg_max({'n': c.n, 'id': c.ctl_id}, {'t': c.entered_at, 'id': c.ctl_id}) FROM c WHERE c.entered_at <= o.pt) AS ctl FROM o)
+SELECT sensor_id, n, seq, vc, prev_vc, coalesce(ctl.n, 10) AS limit_vc, ctl.id AS ctl_id FROM m
+WHERE abs(CAST(vc AS BIGINT) - prev_vc) > coalesce(ctl.n, 10)
+"""
+
+
+def stream_jump_alert_ttl(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Jumps by more than 10 against the sensor's latest level under 30, which expires after 10 s.
+
+    Called again with the same ``folder``, the stream goes on from the baselines that are still alive.
+    """
+    folder = folder or new_path(spark, "expiring-alerts")
+    start_expiring_jump_alerts(stream_table(spark, root, "level_readings"), 10, 30, 10, folder, {"availableNow": True}).awaitTermination()
+    return jobs.read_batches(spark, f"{folder}/alerts", "sensor_id string, seq long, pt timestamp, vc int, baseline int")
+
+
+STREAM_JUMP_ALERT_TTL_SQL = f"{BASELINES_SQL} SELECT sensor_id, seq, pt, vc, baseline FROM t WHERE vc IS NOT NULL AND abs(vc - baseline) > 10"

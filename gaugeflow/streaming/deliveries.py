@@ -8,6 +8,7 @@ micro-batch is kept as tables (see :mod:`gaugeflow.streaming.running`).
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from gaugeflow.functions.timecols import sliding_starts_ms, window_start_ms
 from gaugeflow.operators.scan import BucketLayout
+from gaugeflow.session import folder_names, saved
 from gaugeflow.streaming.running import Before, start_steps
 
 # Stands for the largest event time before the first delivery; leaves room for arithmetic.
@@ -155,3 +157,100 @@ def start_lateness_windows(
         return {"feed": deliveries.state(batch), "windows": kept, "main": firings, "late": rows.where(late).select(*window, "seq")}
 
     return start_steps(readings, step, folder, trigger)
+
+
+@dataclass(frozen=True)
+class Delivery:
+    """One delivery, and the largest event time of the feed before it (None for the first) and after it."""
+
+    number: int
+    met: int | None
+    newest: int
+
+
+def start_by_delivery(readings: DataFrame, step: Callable[[DataFrame, Before, Delivery], dict[str, DataFrame]], folder: str, trigger: dict | None = None):
+    """Run ``step(rows, before, delivery)`` on one delivery after the other, for jobs whose state a later delivery reshapes.
+
+    Tables go to ``folder/<name>/batch=<delivery>``, and ``before`` gives them as the delivery before left them.  A
+    delivery that comes again replaces its own tables.  Each must arrive whole.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        done = [int(name.removeprefix("batch=")) for name in folder_names(spark, f"{folder}/feed") if name.startswith("batch=")]
+        # One row for each delivery, whatever its size.
+        deliveries = sorted(batch.groupBy("batch_no").agg(F.max("ts")).collect())
+        last = max((n for n in done if n < deliveries[0][0]), default=None) if deliveries else None
+        met = None if last is None else spark.read.schema("newest long").parquet(f"{folder}/feed/batch={last}").first()[0]
+        for number, highest in deliveries:
+
+            def before(name: str, last: int | None = last) -> DataFrame | None:
+                return None if last is None else spark.read.parquet(f"{folder}/{name}/batch={last}")
+
+            newest = highest if met is None else max(met, highest)
+            tables = step(batch.where(F.col("batch_no") == number), before, Delivery(number, met, newest))
+            # The feed's own table comes last: with it, the delivery is done.
+            for name, table in (tables | {"feed": spark.range(1).select(F.lit(newest).cast("long").alias("newest"))}).items():
+                table.write.mode("overwrite").parquet(f"{folder}/{name}/batch={number}")
+            last, met = number, newest
+
+    writer = readings.writeStream.foreachBatch(write).option("checkpointLocation", f"{folder}/checkpoint")
+    return (writer.trigger(**trigger) if trigger else writer).start()
+
+
+def start_sessions(readings: DataFrame, gap_ms: int, delay_ms: int, folder: str, trigger: dict | None = None, key: str = "sensor_id"):
+    """Sessions that grow and merge while late rows arrive; each goes to ``folder/closed`` once the watermark passes its end.
+
+    ``folder/open`` keeps one row for each open session.  New rows that join none and whose own session would already
+    be closed go to ``folder/late``.
+    """
+    end = F.col("last") + gap_ms
+    # Rows of one key in one cell lie so near that they share a session, so a session is put together from few cells.
+    cell = F.floor(F.col("ts") / gap_ms).alias("cell")
+    totals = [F.count(F.lit(1)).alias("cnt"), F.sum(F.col("vc").cast("long")).alias("sum_vc")]
+    in_order = Window.partitionBy(key).orderBy("start", "last")
+
+    def step(rows: DataFrame, before: Before, delivery: Delivery) -> dict[str, DataFrame]:
+        watermark = NOTHING_YET if delivery.met is None else delivery.met - delay_ms - 1
+        spans = rows.groupBy(key, cell).agg(F.min("ts").alias("start"), F.max("ts").alias("last"), *totals)
+        earlier = before("open")
+        closed = None
+        if earlier is not None:
+            closed = earlier.where(end - 1 <= watermark)
+            spans = spans.unionByName(earlier.where(end - 1 > watermark), allowMissingColumns=True)
+        reach = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        begins = F.when(reach.isNull() | (F.col("start") > reach), F.col("start"))
+        placed = saved(spans.withColumn("begins", begins).withColumn("session_start", F.max("begins").over(in_order)), "sessions")
+        sessions = placed.groupBy(key, F.col("session_start").alias("start")).agg(F.max("last").alias("last"), *[F.sum(c).alias(c) for c in ("cnt", "sum_vc")])
+        late = sessions.where(end - 1 <= watermark).select(key, F.col("start").alias("session_start"))
+        late_cells = placed.join(late, [key, "session_start"], "left_semi").select(key, "cell")
+        late_rows = rows.withColumn("cell", cell).join(late_cells, [key, "cell"], "left_semi").select(key, "seq", "ts", "vc")
+        still_open = sessions.where(end - 1 > watermark)
+        return {"closed": still_open.limit(0) if closed is None else closed, "open": still_open, "late": late_rows}
+
+    return start_by_delivery(readings, step, folder, trigger)
+
+
+def start_silence_alarms(readings: DataFrame, wait_ms: int, folder: str, trigger: dict | None = None, key: str = "sensor_id"):
+    """Alarm for every key without a newer reading for ``wait_ms`` of event time; alarms go to ``folder/fired``.
+
+    A newer reading withdraws the key's waiting timer and sets the next one.  ``folder/sensors`` keeps each key's
+    newest event time and whether its timer is waiting.
+    """
+
+    def step(rows: DataFrame, before: Before, delivery: Delivery) -> dict[str, DataFrame]:
+        sensors = rows.groupBy(key).agg(F.max("ts").alias("new"))
+        earlier = before("sensors")
+        if earlier is None:
+            sensors = sensors.select(key, F.col("new").alias("last_ts"), F.lit(True).alias("waiting"))
+        else:
+            raised = F.coalesce(F.col("new") > F.col("last_ts"), F.col("last_ts").isNull())
+            waiting = F.when(raised, True).otherwise(F.col("waiting"))
+            sensors = sensors.join(earlier, key, "full").select(key, F.greatest("new", "last_ts").alias("last_ts"), waiting.alias("waiting"))
+        watermark, due = delivery.newest - 1, F.col("last_ts") + wait_ms
+        fires = F.col("waiting") & (due <= watermark)
+        number, mark = F.lit(delivery.number).cast("long").alias("batch_no"), F.lit(watermark).cast("long").alias("watermark")
+        fired = sensors.where(fires).select(key, "last_ts", due.alias("due"), number, mark)
+        return {"fired": fired, "sensors": sensors.withColumn("waiting", F.col("waiting") & ~fires)}
+
+    return start_by_delivery(readings, step, folder, trigger)
