@@ -8,7 +8,7 @@ Sessions and count windows need arrival order and use the bucketed scan.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.timecols import sliding_starts_ms, window_start_ms
@@ -182,3 +182,40 @@ def global_trigger(
     return joined.groupBy(key, "n", "seq", "vc").agg(
         F.count(F.lit(1)).alias("cnt"), F.sum("_member_vc").cast("long").alias("sum_vc")
     )
+
+
+def session_cells(df: DataFrame, gap_ms: int, aggs: list[Column], key: str = "sensor_id") -> DataFrame:
+    """Rows summed up per key and cell of event time; rows of one ``cell`` lie so near that they share a session."""
+    cell = F.floor(F.col("ts") / gap_ms).alias("cell")
+    return df.groupBy(key, cell).agg(F.min("ts").alias("start"), F.max("ts").alias("last"), *aggs)
+
+
+def joined_spans(spans: DataFrame, gap_ms: int, key: str = "sensor_id") -> DataFrame:
+    """Add ``session_start`` to spans from ``start`` to ``last``, which share a session where steps are at most the gap.
+
+    A key's spans are ordered in one task, so rows should be summed up to cells or sessions before.
+    """
+    in_order = Window.partitionBy(key).orderBy("start", "last")
+    reach = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1)) + gap_ms
+    begins = F.when(reach.isNull() | (F.col("start") > reach), F.col("start"))
+    return spans.withColumn("_begins", begins).withColumn("session_start", F.max("_begins").over(in_order)).drop("_begins")
+
+
+SKETCH_SIZE = 2_000
+
+
+def level_summaries(df: DataFrame, gap_ms: int, key: str = "sensor_id") -> DataFrame:
+    """Partial summaries of level sessions: ``start``, ``last``, ``cnt`` levels and a quantile ``sketch`` for each key and cell."""
+    sketch = F.kll_sketch_agg_bigint(F.col("vc").cast("long"), SKETCH_SIZE).alias("sketch")
+    return session_cells(df, gap_ms, [F.count("vc").alias("cnt"), sketch], key).drop("cell")
+
+
+def merged_summaries(summaries: DataFrame, gap_ms: int, key: str = "sensor_id") -> DataFrame:
+    """Join partial summaries, of whatever origin and in any order, where their sessions meet."""
+    merged = [F.max("last").alias("last"), F.sum("cnt").alias("cnt"), F.kll_merge_agg_bigint("sketch", SKETCH_SIZE).alias("sketch")]
+    return joined_spans(summaries, gap_ms, key).groupBy(key, F.col("session_start").alias("start")).agg(*merged)
+
+
+def level_quantile(share: float) -> Column:
+    """A level of the summary at about this share of its levels (within 0.2 % of them); null without levels."""
+    return F.when(F.col("cnt") > 0, F.kll_sketch_get_quantile_bigint("sketch", F.lit(share))).cast("int")

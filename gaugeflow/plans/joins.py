@@ -54,13 +54,16 @@ def join_session_window(spark: SparkSession, root: str, gap_ms: int = 10_000) ->
     return joins.join_session_window(*_staff(spark, root), gap_ms)
 
 
-JOIN_SESSION_WINDOW_SQL = """
-WITH u AS (SELECT deptno, ts, 0 AS side, empno, NULL AS dname FROM emp_events WHERE deptno IS NOT NULL
-           UNION ALL SELECT deptno, ts, 1, NULL, dname FROM dept_events WHERE deptno IS NOT NULL),
+EVENT_SESSIONS_SQL = """
+WITH u AS (SELECT deptno, ts, 0 AS side, empno, ename, NULL AS dname FROM emp_events WHERE deptno IS NOT NULL
+           UNION ALL SELECT deptno, ts, 1, NULL, NULL, dname FROM dept_events WHERE deptno IS NOT NULL),
 o AS (SELECT *, lag(ts) OVER (PARTITION BY deptno ORDER BY ts, side) AS prev FROM u),
 f AS (SELECT *, sum(CASE WHEN prev IS NULL OR ts - prev > 10000 THEN 1 ELSE 0 END)
                   OVER (PARTITION BY deptno ORDER BY ts, side ROWS UNBOUNDED PRECEDING) AS sid FROM o),
 s AS (SELECT deptno, sid, min(ts) AS session_start, max(ts) + 10000 AS session_end FROM f GROUP BY 1, 2)
+"""
+
+JOIN_SESSION_WINDOW_SQL = f"""{EVENT_SESSIONS_SQL}
 SELECT s.session_start, s.session_end, s.deptno, a.empno, a.ts AS emp_ts, b.dname, b.ts AS dept_ts
 FROM s JOIN f a ON a.deptno = s.deptno AND a.sid = s.sid AND a.side = 0
        JOIN f b ON b.deptno = s.deptno AND b.sid = s.sid AND b.side = 1

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gaugeflow.operators.ranking import ranked_windows
 from gaugeflow.operators.running import arrival_order
 from gaugeflow.operators.scan import count_rows, highest, lowest, total
+from gaugeflow.plans.joins import EVENT_SESSIONS_SQL
 from gaugeflow.plans.running import BASELINES_SQL
 from gaugeflow.plans.sqlparts import floor_to, parse_fields
 from gaugeflow.session import folder_names, new_output_folder, new_path
@@ -15,6 +16,7 @@ from gaugeflow.streaming import jobs
 from gaugeflow.streaming.alerts import start_expiring_jump_alerts, start_jump_alerts, start_topic_alerts
 from gaugeflow.streaming.deliveries import start_lateness_windows, start_ranked_windows, start_sessions, start_silence_alarms, start_timers
 from gaugeflow.streaming.running import newest_state, start_count_windows, start_running, start_running_ranks
+from gaugeflow.streaming.sessions import EVENT, placed_events, session_pairs, start_session_join
 from gaugeflow.tables import stream_table
 
 
@@ -300,3 +302,24 @@ def stream_jump_alert_ttl(spark: SparkSession, root: str, folder: str | None = N
 
 
 STREAM_JUMP_ALERT_TTL_SQL = f"{BASELINES_SQL} SELECT sensor_id, seq, pt, vc, baseline FROM t WHERE vc IS NOT NULL AND abs(vc - baseline) > 10"
+
+
+def stream_join_session(spark: SparkSession, root: str, gap_ms: int = 10_000, folder: str | None = None) -> DataFrame:
+    """Employees and departments that meet in an activity session of the department, joined on two live streams.
+
+    Sessions still open at the end of the input are joined too, and stay open for a later call with the same ``folder``.
+    """
+    folder = folder or new_path(spark, "session-join")
+    emp, dept = stream_table(spark, root, "emp_events"), stream_table(spark, root, "dept_events")
+    start_session_join(emp, dept, gap_ms, folder, {"availableNow": True}).awaitTermination()
+    still_open = newest_state(spark, f"{folder}/open", "is_emp boolean, deptno long, ts long, empno long, ename string, dname string").select(EVENT)
+    rest = session_pairs(placed_events(still_open, gap_ms))
+    columns = "session_start long, session_end long, deptno long, empno long, ename string, emp_ts long, dname string, dept_ts long"
+    return jobs.read_batches(spark, f"{folder}/pairs", columns).unionByName(rest)
+
+
+STREAM_JOIN_SESSION_SQL = f"""{EVENT_SESSIONS_SQL}
+SELECT s.session_start, s.session_end, s.deptno, a.empno, a.ename, a.ts AS emp_ts, b.dname, b.ts AS dept_ts
+FROM s JOIN f a ON a.deptno = s.deptno AND a.sid = s.sid AND a.side = 0
+       JOIN f b ON b.deptno = s.deptno AND b.sid = s.sid AND b.side = 1
+"""

@@ -273,3 +273,10 @@ SELECT make_timestamp(s) AS window_start, make_timestamp(s + 10000000) AS window
        strftime(make_timestamp(s + 10000000), '%Y-%m-%d %H:%M:%S.%g') AS window_end_text,
        CAST(rnk AS INTEGER) AS rnk, vc, cnt FROM r WHERE rnk <= 2
 """
+
+
+def session_level_quantiles(spark: SparkSession, root: str, gap_ms: int = 10_000) -> DataFrame:
+    """Median and 95th percentile level of each sensor session, from partial summaries that merge with their sessions."""
+    sessions = windows.merged_summaries(windows.level_summaries(_readings(spark, root), gap_ms), gap_ms)
+    end = (F.col("last") + gap_ms).alias("session_end")
+    return sessions.select("sensor_id", F.col("start").alias("session_start"), end, "cnt", windows.level_quantile(0.5).alias("p50"), windows.level_quantile(0.95).alias("p95"))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from gaugeflow.functions.timecols import sliding_starts_ms, window_start_ms
 from gaugeflow.operators.scan import BucketLayout
+from gaugeflow.operators.windows import joined_spans, session_cells
 from gaugeflow.session import folder_names, saved
 from gaugeflow.streaming.running import Before, start_steps
 
@@ -205,26 +206,21 @@ def start_sessions(readings: DataFrame, gap_ms: int, delay_ms: int, folder: str,
     be closed go to ``folder/late``.
     """
     end = F.col("last") + gap_ms
-    # Rows of one key in one cell lie so near that they share a session, so a session is put together from few cells.
-    cell = F.floor(F.col("ts") / gap_ms).alias("cell")
     totals = [F.count(F.lit(1)).alias("cnt"), F.sum(F.col("vc").cast("long")).alias("sum_vc")]
-    in_order = Window.partitionBy(key).orderBy("start", "last")
 
     def step(rows: DataFrame, before: Before, delivery: Delivery) -> dict[str, DataFrame]:
         watermark = NOTHING_YET if delivery.met is None else delivery.met - delay_ms - 1
-        spans = rows.groupBy(key, cell).agg(F.min("ts").alias("start"), F.max("ts").alias("last"), *totals)
+        spans = session_cells(rows, gap_ms, totals, key)
         earlier = before("open")
         closed = None
         if earlier is not None:
             closed = earlier.where(end - 1 <= watermark)
             spans = spans.unionByName(earlier.where(end - 1 > watermark), allowMissingColumns=True)
-        reach = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-        begins = F.when(reach.isNull() | (F.col("start") > reach), F.col("start"))
-        placed = saved(spans.withColumn("begins", begins).withColumn("session_start", F.max("begins").over(in_order)), "sessions")
+        placed = saved(joined_spans(spans, gap_ms, key), "sessions")
         sessions = placed.groupBy(key, F.col("session_start").alias("start")).agg(F.max("last").alias("last"), *[F.sum(c).alias(c) for c in ("cnt", "sum_vc")])
         late = sessions.where(end - 1 <= watermark).select(key, F.col("start").alias("session_start"))
         late_cells = placed.join(late, [key, "session_start"], "left_semi").select(key, "cell")
-        late_rows = rows.withColumn("cell", cell).join(late_cells, [key, "cell"], "left_semi").select(key, "seq", "ts", "vc")
+        late_rows = rows.withColumn("cell", F.floor(F.col("ts") / gap_ms)).join(late_cells, [key, "cell"], "left_semi").select(key, "seq", "ts", "vc")
         still_open = sessions.where(end - 1 > watermark)
         return {"closed": still_open.limit(0) if closed is None else closed, "open": still_open, "late": late_rows}
 

@@ -58,6 +58,7 @@ def test_a_late_row_joins_two_open_sessions(spark, scratch_dir):
 
 
 CUT = {
+    "stream_join_session": (streams.stream_join_session, streams.STREAM_JOIN_SESSION_SQL, {"emp_events": ("ts", [0.3, 0.8]), "dept_events": ("ts", [0.5])}),
     "dynamic_jump_alert": (streams.dynamic_jump_alert, streams.DYNAMIC_JUMP_ALERT_SQL, {"level_readings": ("pt", [0.3, 0.8]), "level_thresholds": ("entered_at", [0.6])}),
     "stream_jump_alert_ttl": (streams.stream_jump_alert_ttl, streams.STREAM_JUMP_ALERT_TTL_SQL, {"level_readings": ("pt", [0.3, 0.8])}),
     "silent_sensor_alarm": (streams.silent_sensor_alarm, streams.SILENT_SENSOR_ALARM_SQL, {"live_readings": ("batch_no", [0.4, 0.5])}),
