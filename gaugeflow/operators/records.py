@@ -163,3 +163,30 @@ def dedupe_by(df: DataFrame, key: str = "seq") -> DataFrame:
 
 def label(df: DataFrame, text: str, columns: tuple[str, ...] = ("seq", "sensor_id", "ts", "vc")) -> DataFrame:
     return df.select(F.lit(text).alias("label"), *columns)
+
+
+#: The fields of each kind of typed line, in order; all but names are 64-bit integers.
+LINE_FIELDS = {"emp": ("empno", "name", "deptno", "ts"), "dept": ("deptno", "name", "ts"), "pair": ("name", "ts")}
+
+
+def parse_typed_lines(lines: DataFrame) -> DataFrame:
+    """Parse comma-separated lines ``(kind, line)`` by their kind, without trimming or quoting.
+
+    Returns ``(kind, line, empno, name, deptno, ts, accepted, reason)``.  Extra fields are ignored, and fields that a
+    kind lacks are null.  A line is rejected for its first fault: an unknown kind, too few fields, or a field that isn't
+    a 64-bit integer.
+    """
+    parts = F.split("line", ",", -1)
+    columns = {name: F.lit(None).cast("string" if name == "name" else "long") for name in ("empno", "name", "deptno", "ts")}
+    reason = F.when(F.col("line").isNull(), "null line").when(F.col("kind").isNull() | ~F.col("kind").isin(*LINE_FIELDS), "unknown kind")
+    for kind, fields in LINE_FIELDS.items():
+        of_kind = F.col("kind") == kind
+        reason = reason.when(of_kind & (F.size(parts) < len(fields)), "too few fields")
+        for place, name in enumerate(fields):
+            value = F.get(parts, place) if name == "name" else strict_integer(F.get(parts, place), 64)
+            columns[name] = F.when(of_kind, value).otherwise(columns[name])
+            if name != "name":
+                reason = reason.when(of_kind & value.isNull(), f"{name} is not a 64-bit integer")
+    parsed = lines.select("kind", "line", reason.alias("reason"), *[column.alias(name) for name, column in columns.items()])
+    accepted = F.col("reason").isNull()
+    return parsed.select("kind", "line", *[F.when(accepted, F.col(name)).alias(name) for name in columns], accepted.alias("accepted"), "reason")

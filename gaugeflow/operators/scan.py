@@ -120,14 +120,15 @@ def time_as_long(df: DataFrame, time_col: str) -> Column:
 
 
 def measure_layout(df: DataFrame, time_col: str, rows_per_bucket: int | None = DEFAULT_ROWS_PER_BUCKET) -> BucketLayout:
-    """Choose a bucket layout from the number of rows and, where one bucket can't hold them, 64 quantiles of their times."""
+    """Choose a bucket layout from the number of rows and, where one bucket can't hold them, up to 64 quantiles of their times."""
     times = df.select(time_as_long(df, time_col).alias("x"))
     rows, target = times.agg(F.count("x")).first()[0], bucket_rows(df, rows_per_bucket)
     if rows <= target:
         return BucketLayout((0,))
-    shares = [i / CELLS for i in range(CELLS)]
+    cells = min(CELLS, math.ceil(rows / target))
+    shares = [i / cells for i in range(cells)]
     bounds = times.agg(F.percentile_approx("x", shares, 10_000)).first()[0]
-    return BucketLayout(tuple(sorted(set(bounds))), max(1, math.ceil(rows / CELLS / target)))
+    return BucketLayout(tuple(sorted(set(bounds))), max(1, math.ceil(rows / cells / target)))
 
 
 def add_time_buckets(

@@ -206,3 +206,14 @@ SELECT sensor_id, seq, ts, vc, timezone('UTC', pt) AS pt FROM (
   SELECT *, row_number() OVER (PARTITION BY sensor_id ORDER BY pt DESC, seq DESC) AS rn
   FROM level_readings WHERE vc IS NOT NULL) WHERE rn = 1
 """
+
+
+def ingest_typed_lines(lines: DataFrame, folder: str) -> DataFrame:
+    """Write lines ``(kind, line)`` as typed rows to ``folder/accepted/kind=<kind>``, rejected ones to ``folder/quarantine``.
+
+    Returns every line with its fields, and whether it was accepted.
+    """
+    parsed = R.parse_typed_lines(lines)
+    parsed.where("accepted").drop("accepted", "reason").write.mode("error").partitionBy("kind").parquet(f"{folder}/accepted")
+    parsed.where("NOT accepted").select("kind", "line", "reason").write.mode("error").parquet(f"{folder}/quarantine")
+    return parsed.drop("reason").select("kind", "line", "empno", "name", "deptno", "ts", "accepted")

@@ -4,8 +4,10 @@ Spark's text writer can only cap records per file.  This writer rolls a file
 when it reaches a byte size, an age or an idle time, and never splits a
 line.  Files are first written into a staging folder of the task attempt and
 moved into the target folder only when the whole job (or micro-batch)
-commits, so readers never see partial files and a retried task leaves no
-copies.  The folder must be on a file system every executor mounts.
+commits.  A commit's list of files then makes them visible, all at once.
+A commit that comes again finds its list and drops its new files, so lines
+written again after a failure appear once.  The folder must be on a file
+system every executor mounts.
 """
 
 from __future__ import annotations
@@ -29,6 +31,7 @@ from gaugeflow.session import ship_by_value
 
 FORMAT = "gaugeflow_rolling_text"
 STAGING = "_staging"
+COMMITS = "_commits"
 
 
 @dataclass
@@ -42,6 +45,7 @@ class _Roller:
         self.folder = options["path"]
         self.prefix = options.get("prefix", "part-")
         self.suffix = options.get("suffix", ".txt")
+        self.commit = options.get("commit") or uuid.uuid4().hex
         self.max_bytes = int(options.get("maxBytes", 1024))
         self.max_age = float(options.get("maxAgeSeconds", 15 * 60))
         self.max_idle = float(options.get("maxIdleSeconds", 5 * 60))
@@ -74,13 +78,25 @@ class _Roller:
             handle.close()
         return FilesWritten(staging, names)
 
-    def publish(self, messages) -> None:
+    def publish(self, messages, commit: str) -> None:
+        listed = os.path.join(self.folder, COMMITS, commit)
+        if os.path.exists(listed):
+            self.discard(messages)
+            return
+        names = []
         for message in messages:
             if message is None:
                 continue
             for name in message.names:
                 os.replace(os.path.join(message.staging, name), os.path.join(self.folder, name))
+            names += message.names
             os.rmdir(message.staging)
+        os.makedirs(os.path.dirname(listed), exist_ok=True)
+        unfinished = os.path.join(self.folder, STAGING, f"{commit}-{uuid.uuid4().hex[:8]}")
+        os.makedirs(os.path.dirname(unfinished), exist_ok=True)
+        with open(unfinished, "w", encoding="utf-8") as handle:
+            handle.write("\n".join(names))
+        os.replace(unfinished, listed)
 
     def discard(self, messages) -> None:
         for message in messages:
@@ -96,7 +112,7 @@ class RollingTextWriter(DataSourceWriter):
         return self.roller.write(iterator)
 
     def commit(self, messages):
-        self.roller.publish(messages)
+        self.roller.publish(messages, self.roller.commit)
 
     def abort(self, messages):
         self.roller.discard(messages)
@@ -110,12 +126,21 @@ class RollingTextStreamWriter(DataSourceStreamWriter):
         return self.roller.write(iterator)
 
     def commit(self, messages, batchId):
-        self.roller.publish(messages)
+        self.roller.publish(messages, f"batch-{batchId}")
 
     def abort(self, messages, batchId):
         self.roller.discard(messages)
 
 
+def finished_files(folder: str) -> list[str]:
+    """Names of the files of all commits."""
+    commits, names = os.path.join(folder, COMMITS), []
+    for commit in os.listdir(commits) if os.path.isdir(commits) else []:
+        with open(os.path.join(commits, commit), encoding="utf-8") as handle:
+            names += handle.read().split("\n")
+    return names
+
+
 class FileGroup(InputPartition):
     def __init__(self, paths: list):
         self.paths = paths
@@ -131,7 +156,7 @@ class RollingTextReader(DataSourceReader):
         self.files_per_task = int(options.get("filesPerTask", 512))
 
     def partitions(self):
-        names = sorted(n for n in os.listdir(self.folder) if n.startswith(self.prefix) and n.endswith(self.suffix))
+        names = sorted(n for n in finished_files(self.folder) if n.startswith(self.prefix) and n.endswith(self.suffix))
         paths = [os.path.join(self.folder, n) for n in names]
         step = self.files_per_task
         return [FileGroup(paths[i : i + step]) for i in range(0, len(paths), step)] or [FileGroup([])]
@@ -145,7 +170,8 @@ class RollingTextReader(DataSourceReader):
 
 class RollingTextSource(DataSource):
     """Rolling text files: write one-column string rows as lines (options: path, prefix, suffix,
-    maxBytes, maxAgeSeconds, maxIdleSeconds) and read the finished files back."""
+    maxBytes, maxAgeSeconds, maxIdleSeconds, commit) and read the finished files back.  A ``commit`` that the folder
+    already has writes nothing; micro-batches are told apart by their number."""
 
     @classmethod
     def name(cls):
@@ -168,8 +194,8 @@ def register(spark) -> None:
     spark.dataSource.register(RollingTextSource)
 
 
-def write_rolling_text(df, folder: str, prefix: str, suffix: str, max_bytes: int = 1024) -> None:
-    """Write the single string column of ``df`` into rolling files in ``folder``.
+def write_rolling_text(df, folder: str, prefix: str, suffix: str, max_bytes: int = 1024, commit: str = "") -> None:
+    """Write the single string column of ``df`` into rolling files in ``folder``, once for each ``commit`` that is named.
 
     Inputs with fewer partitions than cores are spread round-robin first, so
     every core writes files.
@@ -185,6 +211,7 @@ def write_rolling_text(df, folder: str, prefix: str, suffix: str, max_bytes: int
         .option("prefix", prefix)
         .option("suffix", suffix)
         .option("maxBytes", str(max_bytes))
+        .option("commit", commit)
         .save()
     )
 

@@ -63,6 +63,23 @@ def test_rolling_files_respect_size_and_names(spark, scratch_dir):
     assert not os.listdir(os.path.join(folder, "_staging"))
 
 
+def test_a_delivery_written_again_leaves_its_lines_once(spark, scratch_dir):
+    def lines():
+        return sorted(r.value for r in rolling_files.read_rolling_text(spark, scratch_dir, "ws-", ".log").collect())
+
+    readings = spark.createDataFrame([("ws1", 5, None), ("ws1", 5, None), ("ws2", 6, 7)], "sensor_id string, ts long, vc int")
+    expected = ["数据:WaterSensor{id='ws1', ts=5, vc=null}"] * 2 + ["数据:WaterSensor{id='ws2', ts=6, vc=7}"]
+    exports.export_delivery(readings, 0, scratch_dir, "ws-", ".log")
+    assert lines() == expected
+    exports.export_delivery(readings, 0, scratch_dir, "ws-", ".log")
+    # A commit that failed before its list was written left a file without one.
+    with open(os.path.join(scratch_dir, "ws-unlisted.log"), "w") as handle:
+        handle.write("not committed\n")
+    assert lines() == expected
+    exports.export_delivery(readings, 1, scratch_dir, "ws-", ".log")
+    assert lines() == sorted(expected * 2)
+
+
 def test_custom_writer_discards_a_failed_task(spark, scratch_dir):
     writer = custom.RowStoreWriter(scratch_dir, ("sensor_id",))
 

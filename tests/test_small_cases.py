@@ -160,3 +160,23 @@ def test_int_list_elements_and_rejects(spark):
     controls = spark.createDataFrame([(1, T0, "op", "45,50, 40"), (2, T0, "op", "4 5,,x"), (3, T0, "op", None)], LEVEL_THRESHOLDS)
     assert sorted((r.ctl_id, r.pos, r.n) for r in records.explode_int_list(controls).collect()) == [(1, 0, 45), (1, 1, 50), (1, 2, 40)]
     assert sorted((r.ctl_id, r.pos) for r in records.int_list_rejects(controls).collect()) == [(2, 0), (2, 1), (2, 2)]
+
+
+def test_typed_lines_say_why_they_are_rejected(spark):
+    lines = [
+        ("emp", "7,Ann,10,5,more"), ("emp", "7,Ann, 10,5"), ("emp", "7,Ann"), ("dept", "-3,,+5"), ("dept", "1,a,b,5"), ("pair", "x,9223372036854775808"),
+        ("pair", ",1"), ("other", "1,2"), (None, "1,2"), ("pair", None),
+    ]
+    got = records.parse_typed_lines(spark.createDataFrame(lines, "kind string, line string")).drop("kind", "line").collect()
+    assert [tuple(r) for r in got] == [
+        (7, "Ann", 10, 5, True, None),
+        (None, None, None, None, False, "deptno is not a 64-bit integer"),
+        (None, None, None, None, False, "too few fields"),
+        (None, "", -3, 5, True, None),
+        (None, None, None, None, False, "ts is not a 64-bit integer"),
+        (None, None, None, None, False, "ts is not a 64-bit integer"),
+        (None, "", None, 1, True, None),
+        (None, None, None, None, False, "unknown kind"),
+        (None, None, None, None, False, "unknown kind"),
+        (None, None, None, None, False, "null line"),
+    ]
