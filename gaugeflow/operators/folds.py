@@ -2,13 +2,15 @@
 
 Rows are cut into the same time buckets as the scan, and each bucket starts from what the earlier ones
 carry over, so no task holds a whole key.  Each rank of a top-k list is a running maximum of its own.
-Histograms are folded in pandas, since each row returns a whole map; a bucket's seed reaches its fold once,
+Histograms are cumulative counts in numpy, since each row returns a whole map; a bucket's seed reaches its fold once,
 co-grouped with its rows.
 """
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -20,14 +22,6 @@ def _placed(df: DataFrame, key: str, rows_per_bucket: int | None) -> DataFrame:
     return add_time_buckets(rows, "pt", rows_per_bucket).repartition(key, BUCKET)
 
 
-def _in_arrival_order(pdf: pd.DataFrame) -> pd.DataFrame:
-    return pdf.sort_values(["pt", "seq"], kind="stable")
-
-
-def _positions(pdf: pd.DataFrame, start: pd.DataFrame):
-    return int(start["before"].iloc[0]) + 1 + pd.RangeIndex(len(pdf))
-
-
 def _running_ranks(df: DataFrame, k: int, order: WindowSpec) -> DataFrame:
     """Add ``_top1`` to ``_topk``: the highest levels up to each row, those in ``_seed1`` to ``_seedk`` included.
 
@@ -66,6 +60,7 @@ def running_top_k(df: DataFrame, k: int = 3, key: str = "sensor_id", rows_per_bu
 # Each output row of the running histogram carries a whole map, so its buckets are this many
 # times smaller than the scan's: one group's output stays a bounded pandas frame.
 HISTOGRAM_BUCKET_SHRINK = 16
+HISTOGRAM_ROWS = 4096
 
 
 def running_histogram(df: DataFrame, key: str = "sensor_id", rows_per_bucket: int | None = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
@@ -97,18 +92,32 @@ def running_histogram(df: DataFrame, key: str = "sensor_id", rows_per_bucket: in
 
     seeds = per_bucket.groupBy(key).applyInPandas(seed, f"{key} string, {BUCKET} long, before long, seed map<int,bigint>")
 
-    def fold(pdf: pd.DataFrame, start: pd.DataFrame) -> pd.DataFrame:
-        pdf = _in_arrival_order(pdf)
-        hist = dict(start["seed"].iloc[0] or {})
-        out = []
-        for v in pdf["vc"]:
-            if not pd.isna(v):
-                hist[int(v)] = hist.get(int(v), 0) + 1
-            out.append(dict(hist))
-        return pd.DataFrame({key: pdf[key].values, "n": _positions(pdf, start), "hist": out})
-
+    schema = f"{key} string, n long, hist map<int,bigint>"
     grouped = rows.groupBy(key, BUCKET).cogroup(seeds.groupBy(key, BUCKET))
-    return grouped.applyInPandas(fold, f"{key} string, n long, hist map<int,bigint>")
+    return grouped.applyInArrow(lambda part, start: _histograms(part, start, key), schema)
+
+
+def _histograms(part: pa.Table, start: pa.Table, key: str) -> pa.Table:
+    """The histogram after each row of a bucket, from cumulative counts of its levels."""
+    part = part.sort_by([("pt", "ascending"), ("seq", "ascending")])
+    seed = dict(start["seed"][0].as_py() or ())
+    known = part["vc"].is_valid().to_numpy()
+    vc = part["vc"].fill_null(0).to_numpy().astype(np.int64)
+    levels = np.union1d(vc[known], np.array(list(seed), np.int64))
+    counts = np.array([seed.get(int(level), 0) for level in levels], np.int64)
+    place, hists = np.searchsorted(levels, vc), []
+    for first in range(0, len(vc), HISTOGRAM_ROWS):
+        rows = slice(first, min(first + HISTOGRAM_ROWS, len(vc)))
+        table = np.zeros((rows.stop - first, len(levels)), np.int64)
+        found = np.flatnonzero(known[rows])
+        table[found, place[rows][found]] = 1
+        table = counts + np.cumsum(table, axis=0)
+        counts = table[-1]
+        row, level = np.nonzero(table)
+        ends = np.concatenate(([0], np.cumsum(np.bincount(row, minlength=len(table)))))
+        hists.append(pa.MapArray.from_arrays(pa.array(ends, pa.int32()), pa.array(levels[level], pa.int32()), pa.array(table[row, level])))
+    n = start["before"][0].as_py() + 1 + np.arange(len(vc))
+    return pa.table({key: part[key], "n": pa.array(n), "hist": pa.chunked_array(hists)})
 
 
 def final_histogram(df: DataFrame, key: str = "sensor_id") -> DataFrame:
