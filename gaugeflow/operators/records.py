@@ -49,8 +49,7 @@ def decode_topic_records(df: DataFrame, topic: str) -> DataFrame:
     """Message-queue records of one topic, one per (topic, partition, offset), with the value parsed.
 
     Repeated deliveries of one offset are identical, so one copy is kept.
-    For streams use :func:`gaugeflow.streaming.jobs.decoded_topic_stream`,
-    which bounds the deduplication state with a watermark.
+    For streams use :func:`gaugeflow.streaming.arrivals.start_topic_ingest`.
     """
     return parse_topic_records(df.where(F.col("topic") == topic).dropDuplicates(["topic", "partition", "offset"]))
 

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from gaugeflow.operators import records as R
 from gaugeflow.plans.sqlparts import parse_fields
-from gaugeflow.plans.streams import run_to_end
-from gaugeflow.session import new_output_folder, new_path
+from gaugeflow.session import new_path
 from gaugeflow.sinks.folders import print_rows, written_apart, written_outputs
-from gaugeflow.streaming.jobs import decoded_topic_stream, dedupe_stream, read_batches, start_ingest, start_line_ingest
+from gaugeflow.streaming.arrivals import start_deduplication, start_topic_ingest
+from gaugeflow.streaming.jobs import read_batches, start_line_ingest
 from gaugeflow.streaming.upsert import current_table, stream_latest_levels
-from gaugeflow.tables import read_table, stream_table
+from gaugeflow.tables import LEVEL_READINGS, read_table, stream_table
 
 
 def _ingested(spark: SparkSession, folder: str, keys: str) -> DataFrame:
@@ -41,11 +41,10 @@ def ingest_sensor_topic(spark: SparkSession, root: str, topic: str = "water-leve
     """Records of one topic from the earliest offset, one per offset, decoded and parsed.
 
     The records are read as a stream that writes ``readings`` and ``quarantine`` below ``folder`` and resumes there.
+    No record is too late, and no repeat, however long after the first delivery it arrives.
     """
     folder = folder or new_path(spark, "topic-ingest")
-    decoded = decoded_topic_stream(stream_table(spark, root, "sensor_topic"), topic)
-    place = ("topic", "partition", "offset")
-    start_ingest(decoded, place, f"{folder}/readings", f"{folder}/quarantine", f"{folder}/checkpoint", {"availableNow": True}).awaitTermination()
+    start_topic_ingest(stream_table(spark, root, "sensor_topic"), topic, folder, {"availableNow": True}).awaitTermination()
     return _ingested(spark, folder, "topic string, partition int, offset long")
 
 
@@ -175,9 +174,14 @@ SELECT 'control', ctl_id, timezone('UTC', entered_at), command, CAST(NULL AS INT
 """
 
 
-def dedupe_replayed_readings(spark: SparkSession, root: str) -> DataFrame:
-    """One row per arrival number: replays of an at-least-once source removed on a stream with bounded state."""
-    return run_to_end(spark, dedupe_stream(stream_table(spark, root, "level_readings")), "deduplicated")
+def dedupe_replayed_readings(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """One row per arrival number: replays of an at-least-once source removed on a stream with bounded state.
+
+    Called again with the same ``folder``, the stream goes on with new files.
+    """
+    folder = folder or new_path(spark, "deduplicated")
+    start_deduplication(stream_table(spark, root, "level_readings"), folder, {"availableNow": True}).awaitTermination()
+    return read_batches(spark, f"{folder}/rows", LEVEL_READINGS)
 
 
 DEDUPE_REPLAYED_READINGS_SQL = "SELECT DISTINCT seq, sensor_id, ts, vc, timezone('UTC', pt) AS pt FROM level_readings"
@@ -193,12 +197,15 @@ def print_labelled_readings(spark: SparkSession, root: str, label: str = "readin
 PRINT_LABELLED_READINGS_SQL = "SELECT 'readings' AS label, seq, sensor_id, ts, vc FROM level_readings"
 
 
-def latest_level_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """Each sensor's latest non-null reading: the readings are streamed and merged batch by batch into a table."""
-    base = new_output_folder(spark, "latest-levels")
+def latest_level_upsert(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Each sensor's latest non-null reading: the readings are streamed and merged batch by batch into a table.
+
+    Called again with the same ``folder``, new files are merged into the table there.
+    """
+    folder = folder or new_path(spark, "latest-levels")
     stream = stream_table(spark, root, "level_readings")
-    stream_latest_levels(stream, f"{base}/table", f"{base}/checkpoint", {"availableNow": True}).awaitTermination()
-    return current_table(spark, f"{base}/table").select("sensor_id", "seq", "ts", "vc", "pt")
+    stream_latest_levels(stream, f"{folder}/table", f"{folder}/checkpoint", {"availableNow": True}).awaitTermination()
+    return current_table(spark, f"{folder}/table").select("sensor_id", "seq", "ts", "vc", "pt")
 
 
 LATEST_LEVEL_UPSERT_SQL = """

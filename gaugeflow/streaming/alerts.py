@@ -9,6 +9,7 @@ from gaugeflow.operators import records
 from gaugeflow.operators.alerts import dynamic_threshold_alert, valid_thresholds
 from gaugeflow.operators.running import arrival_order
 from gaugeflow.operators.scan import count_rows, highest
+from gaugeflow.streaming.arrivals import first_arrivals
 from gaugeflow.streaming.running import Before, running_from, start_steps
 
 PLACE = ["partition", "offset"]
@@ -21,20 +22,17 @@ def start_topic_alerts(topic_records: DataFrame, controls: DataFrame, topic: str
     One query reads both streams, each of which must keep its own order.  A threshold typed before a record was
     produced may arrive after it.  So alerts are final, in ``folder/alerts``, once a later command has arrived;
     until then ``folder/recent`` holds them as they stand, rewritten with each batch.  Tombstones and values that
-    don't parse go to ``folder/quarantine``.  Records at or before a partition's last offset are repeats.
+    don't parse go to ``folder/quarantine``.  ``folder/arrived`` keeps the ranges of offsets seen, so repeats count once.
     """
     value = records.parse_topic_records(topic_records.where(F.col("topic") == topic), keep=("timestamp",)).withColumnRenamed("timestamp", "pt")
     both = value.unionByName(controls.select("ctl_id", "entered_at", "command"), allowMissingColumns=True)
 
     def step(batch: DataFrame, before: Before) -> dict[str, DataFrame]:
         commands = batch.where(F.col("ctl_id").isNotNull()).select("ctl_id", "entered_at", "command")
-        new = batch.where(F.col("offset").isNotNull()).dropDuplicates(PLACE)
-        offsets = new.groupBy("partition").agg(F.max("offset").alias("last"))
-        known, seen, waiting = before("commands"), before("offsets"), before("waiting")
+        new, arrived = first_arrivals(batch.where(F.col("offset").isNotNull()), "offset", before("arrived"), ("partition",))
+        known, waiting = before("commands"), before("waiting")
         if known is not None:
             commands = commands.unionByName(known)
-            new = new.join(seen, "partition", "left").where(F.col("last").isNull() | (F.col("offset") > F.col("last"))).drop("last")
-            offsets = offsets.unionByName(seen).groupBy("partition").agg(F.max("last").alias("last"))
         readings = new.where("accepted").select(READING)
         if waiting is not None:
             readings = readings.unionByName(waiting)
@@ -43,7 +41,7 @@ def start_topic_alerts(topic_records: DataFrame, controls: DataFrame, topic: str
         alerts = dynamic_threshold_alert(readings, commands, keep=tuple(READING))
         return {
             "commands": commands,
-            "offsets": offsets,
+            "arrived": arrived,
             "waiting": readings.where(~final),
             "quarantine": new.where("not accepted").select(*PLACE, "reason"),
             "alerts": alerts.where(final).drop("pt"),

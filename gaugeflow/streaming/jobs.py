@@ -66,11 +66,6 @@ def window_join_stream(emp: DataFrame, dept: DataFrame, size: str = "10 seconds"
     return pairs.select(*bounds, "deptno", "empno", "ename", "emp_ts", "dname", "dept_ts")
 
 
-def dedupe_stream(readings: DataFrame, horizon: str = "6 hours") -> DataFrame:
-    """Drop replays of a ``seq``; state is kept only while arrival time is within ``horizon`` of the watermark."""
-    return readings.withWatermark("pt", horizon).dropDuplicatesWithinWatermark(["seq"])
-
-
 def batch_writer(folder: str) -> Callable[[DataFrame, int], None]:
     """A sink that writes each micro-batch as Parquet under ``folder/batch=<id>``, overwriting on replay."""
 
@@ -133,14 +128,6 @@ def topic_stream(spark, bootstrap_servers: str, topic: str, starting: str = "ear
     )
 
 
-def decoded_topic_stream(records_stream: DataFrame, topic: str, horizon: str = "1 hour") -> DataFrame:
-    """Decode and parse a topic stream, dropping repeated deliveries of one offset within ``horizon``."""
-    deduped = records_stream.where(F.col("topic") == topic).withWatermark("timestamp", horizon).dropDuplicatesWithinWatermark(
-        ["topic", "partition", "offset"]
-    )
-    return records.parse_topic_records(deduped)
-
-
 def start_forward_lines(lines: DataFrame, bootstrap_servers: str, topic: str, checkpoint: str, trigger: dict | None = None):
     """Forward a stream of raw lines to one topic, keyed by line id, resuming from the checkpointed input position.
 

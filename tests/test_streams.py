@@ -12,7 +12,7 @@ from gaugeflow.plans import exports, lateness, records, running, streams
 from gaugeflow.plans import windows as window_jobs
 from gaugeflow.plans import words as word_jobs
 from gaugeflow.plans.words import count_words
-from gaugeflow.streaming import jobs, upsert, words
+from gaugeflow.streaming import arrivals, jobs, upsert, words
 from gaugeflow.tables import LEVEL_READINGS, READING_LINES, WORD_LINES, read_table, stream_table
 from tests.compare import assert_same, duckdb_over
 
@@ -97,9 +97,8 @@ def test_dedupe_and_upsert_streams(spark, data_dir, scratch_dir):
     folder = os.path.join(data_dir, "sf0.001")
     readings = read_table(spark, folder, "level_readings")
     stream = stream_table(spark, folder, "level_readings")
-    out = os.path.join(scratch_dir, "dedupe")
-    jobs.write_batches(jobs.dedupe_stream(stream), out, os.path.join(scratch_dir, "c1"), trigger={"availableNow": True}).awaitTermination()
-    deduped = jobs.read_batches(spark, out)
+    arrivals.start_deduplication(stream, os.path.join(scratch_dir, "dedupe"), {"availableNow": True}).awaitTermination()
+    deduped = jobs.read_batches(spark, os.path.join(scratch_dir, "dedupe", "rows"))
     assert deduped.count() == readings.select("seq").distinct().count() == deduped.select("seq").distinct().count()
 
     table = os.path.join(scratch_dir, "latest")
@@ -122,13 +121,11 @@ def test_topic_ingest_stream_on_recorded_records(spark, data_dir, scratch_dir):
     from gaugeflow.operators.records import decode_topic_records
 
     folder = os.path.join(data_dir, "odd")
-    records = stream_table(spark, folder, "sensor_topic")
-    out = os.path.join(scratch_dir, "out")
-    decoded = jobs.decoded_topic_stream(records, "water-levels")
-    jobs.write_batches(decoded, out, os.path.join(scratch_dir, "ckpt"), trigger={"availableNow": True}).awaitTermination()
-    got = jobs.read_batches(spark, out)
+    arrivals.start_topic_ingest(stream_table(spark, folder, "sensor_topic"), "water-levels", scratch_dir, {"availableNow": True}).awaitTermination()
     expected = decode_topic_records(read_table(spark, folder, "sensor_topic"), "water-levels")
-    assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in expected.collect())
+    for table, rows in (("readings", expected.where("accepted").drop("accepted", "reason")), ("quarantine", expected.where("NOT accepted"))):
+        got = jobs.read_batches(spark, f"{scratch_dir}/{table}")
+        assert sorted(map(str, got.collect())) == sorted(map(str, rows.select(got.columns).collect()))
 
 
 @pytest.mark.parametrize(
@@ -206,3 +203,25 @@ def test_rejects_go_to_quarantine(spark, data_dir, scratch_dir, job, rejected):
     job(spark, source, folder=f"{scratch_dir}/out")
     expected = duckdb_over(source).execute(f"SELECT count(*) {rejected}").fetchall()[0][0]
     assert jobs.read_batches(spark, f"{scratch_dir}/out/quarantine").count() == expected > 0
+
+
+@pytest.mark.parametrize(
+    "job,table,number,sql",
+    [
+        (records.ingest_sensor_topic, "sensor_topic", "offset", records.INGEST_SENSOR_TOPIC_SQL),
+        (records.dedupe_replayed_readings, "level_readings", "seq", records.DEDUPE_REPLAYED_READINGS_SQL),
+        (records.latest_level_upsert, "level_readings", "seq", records.LATEST_LEVEL_UPSERT_SQL),
+        (streams.topic_threshold_alerts, "sensor_topic", "offset", streams.TOPIC_THRESHOLD_ALERTS_SQL),
+    ],
+    ids=lambda value: getattr(value, "__name__", None),
+)
+def test_late_rows_and_late_repeats_count_once_across_restarts(spark, data_dir, scratch_dir, job, table, number, sql):
+    source = os.path.join(data_dir, "sf0.001")
+    rows = read_table(spark, source, table)
+    _copy_table(data_dir, "level_thresholds", f"{scratch_dir}/in")
+    # The newest rows come first, then every third row, then all of them once more.
+    middle = rows.agg(F.expr(f"percentile_approx({number}, 0.6)")).first()[0]
+    for part in (rows.where(F.col(number) > middle), rows.where(F.col(number) % 3 == 0), rows):
+        part.coalesce(1).write.mode("append").parquet(f"{scratch_dir}/in/{table}.parquet")
+        done = job(spark, f"{scratch_dir}/in", folder=f"{scratch_dir}/out")
+    assert_same(done, duckdb_over(source), sql)
