@@ -7,7 +7,7 @@ row with every other row of the key.  Null keys never match.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.timecols import sliding_starts_ms, window_start_ms
@@ -15,6 +15,34 @@ from gaugeflow.operators.scan import DEFAULT_ROWS_PER_BUCKET
 from gaugeflow.operators.windows import event_sessions
 
 PAIR_COLUMNS = ["deptno", "empno", "emp_ts", "dname", "dept_ts"]
+ROWS_PER_SHARE = 100_000
+
+
+def _shares(rows: DataFrame, key: str, name: str, rows_per_share: int) -> DataFrame:
+    """Into how many shares the rows of each frequent key are dealt.
+
+    A key is frequent when it has more rows than an average task, so there are fewer such keys than tasks.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = max(rows_per_share, -(-rows.count() // tasks))
+    return rows.groupBy(key).count().where(F.col("count") > share).select(key, F.ceil(F.col("count") / share).alias(name))
+
+
+def dealt_join(left: DataFrame, right: DataFrame, key: str, rows_per_share: int = ROWS_PER_SHARE) -> DataFrame:
+    """An inner join in which no task gets all rows of a frequent key.
+
+    Each side's rows of such a key are dealt into shares, and every share of one side meets every share of the other
+    in a task of its own.  Read both sides from files, so that a repeated task deals its rows as before.
+    """
+    shares = _shares(left, key, "_lefts", rows_per_share).join(_shares(right, key, "_rights", rows_per_share), key, "full")
+    lefts, rights = F.coalesce("_lefts", F.lit(1)), F.coalesce("_rights", F.lit(1))
+
+    def dealt(rows: DataFrame, own: str, count: Column, other: str, copies: Column) -> DataFrame:
+        placed = rows.join(F.broadcast(shares), key, "left").withColumn(own, F.floor(F.rand(17) * count))
+        return placed.withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), copies.cast("long") - 1))).drop("_lefts", "_rights")
+
+    pairs = dealt(left, "_l", lefts, "_r", rights).join(dealt(right, "_r", rights, "_l", lefts), [key, "_l", "_r"])
+    return pairs.drop("_l", "_r")
 
 
 def _sides(emp: DataFrame, dept: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -15,6 +15,7 @@ from gaugeflow.session import folder_names, new_output_folder, new_path
 from gaugeflow.streaming import jobs
 from gaugeflow.streaming.alerts import start_expiring_jump_alerts, start_jump_alerts, start_topic_alerts
 from gaugeflow.streaming.deliveries import start_lateness_windows, start_ranked_windows, start_sessions, start_silence_alarms, start_timers
+from gaugeflow.streaming.history import start_history_join
 from gaugeflow.streaming.running import newest_state, start_count_windows, start_running, start_running_ranks
 from gaugeflow.streaming.sessions import EVENT, placed_events, session_pairs, start_session_join
 from gaugeflow.tables import stream_table
@@ -323,3 +324,20 @@ SELECT s.session_start, s.session_end, s.deptno, a.empno, a.ename, a.ts AS emp_t
 FROM s JOIN f a ON a.deptno = s.deptno AND a.sid = s.sid AND a.side = 0
        JOIN f b ON b.deptno = s.deptno AND b.sid = s.sid AND b.side = 1
 """
+
+
+def stream_join_history(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Employees and departments with equal numbers, whatever their times, joined on two live streams.
+
+    Called again with the same ``folder``, new files are joined with all rows before them.
+    """
+    folder = folder or new_path(spark, "history-join")
+    emp, dept = stream_table(spark, root, "emp_events"), stream_table(spark, root, "dept_events")
+    start_history_join(emp, dept, folder, {"availableNow": True}).awaitTermination()
+    pairs = jobs.read_batches(spark, f"{folder}/pairs", "deptno long, empno long, ename string, emp_ts long, dname string, dept_ts long")
+    return pairs.select("deptno", "empno", "ename", "emp_ts", "dname", "dept_ts")
+
+
+STREAM_JOIN_HISTORY_SQL = """
+SELECT deptno, empno, ename, e.ts AS emp_ts, dname, d.ts AS dept_ts FROM emp_events e JOIN dept_events d USING (deptno)
+"""

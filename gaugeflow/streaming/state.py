@@ -23,10 +23,6 @@ def _rows_in_order(rows: Iterator[pd.DataFrame], order: list[str]) -> pd.DataFra
     return pd.concat(list(rows), ignore_index=True).sort_values(order, kind="stable")
 
 
-def _opt(value):
-    return None if value is None or pd.isna(value) else value
-
-
 class RunningLevels(StatefulProcessor):
     """Per sensor, after each reading: position, total, mean, min, max and the first reading's seq and ts."""
 
@@ -164,37 +160,6 @@ class ProcessingTimers(StatefulProcessor):
         pass
 
 
-class HistoryJoin(StatefulProcessor):
-    """Two inputs sharing one key: each side's rows are kept, and every pair is emitted once, when its later row arrives."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.emps = handle.getListState("emps", "empno long, ename string, emp_ts long")
-        self.depts = handle.getListState("depts", "dname string, dept_ts long")
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        batch = pd.concat(list(rows), ignore_index=True)
-        emps = list(self.emps.get()) if self.emps.exists() else []
-        depts = list(self.depts.get()) if self.depts.exists() else []
-        out = []
-        for side, empno, ename, dname, ts in zip(batch["side"], batch["empno"], batch["ename"], batch["dname"], batch["ts"]):
-            if side == "emp":
-                row = (int(empno), ename, int(ts))
-                out.extend((row[0], row[1], key[0], row[2], d[0], d[1]) for d in depts)
-                emps.append(row)
-            else:
-                row = (_opt(dname), int(ts))
-                out.extend((e[0], e[1], key[0], e[2], row[0], row[1]) for e in emps)
-                depts.append(row)
-        if emps:
-            self.emps.put(emps)
-        if depts:
-            self.depts.put(depts)
-        yield pd.DataFrame(out, columns=["empno", "ename", "deptno", "emp_ts", "dname", "dept_ts"])
-
-    def close(self) -> None:
-        pass
-
-
 def running_levels_stream(readings: DataFrame) -> DataFrame:
     """Per-row running levels of a live stream, one output row per reading."""
     return readings.groupBy("sensor_id").transformWithStateInPandas(RunningLevels(), RUNNING_LEVELS_SCHEMA, "append", "None")
@@ -226,18 +191,6 @@ def processing_timers_stream(readings: DataFrame, delay_ms: int = 10_000) -> Dat
     )
 
 
-def history_join_stream(emp: DataFrame, dept: DataFrame) -> DataFrame:
-    """The all-history inner join as one keyed processor over both inputs, tagged by side."""
-    left = emp.where(F.col("deptno").isNotNull()).select(
-        F.lit("emp").alias("side"), "deptno", "empno", "ename", F.lit(None).cast("string").alias("dname"), "ts"
-    )
-    right = dept.where(F.col("deptno").isNotNull()).select(
-        F.lit("dept").alias("side"), "deptno", F.lit(None).cast("long").alias("empno"), F.lit(None).cast("string").alias("ename"), "dname", "ts"
-    )
-    schema = "empno long, ename string, deptno long, emp_ts long, dname string, dept_ts long"
-    return left.unionByName(right).groupBy("deptno").transformWithStateInPandas(HistoryJoin(), schema, "append", "None")
-
-
 def threshold_alerts_batches(readings: DataFrame, controls_reader, folder: str, checkpoint: str, trigger: dict | None = None):
     """Threshold alerts on a live stream: each micro-batch reads the control table afresh and applies
     the latest threshold set at or before each reading's arrival."""

@@ -6,8 +6,11 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from gaugeflow.operators.joins import dealt_join
 from gaugeflow.plans import streams
-from gaugeflow.tables import read_table
+from gaugeflow.streaming.history import start_history_join
+from gaugeflow.streaming.jobs import read_batches
+from gaugeflow.tables import read_table, stream_table
 from tests.compare import assert_same, duckdb_over
 
 
@@ -80,3 +83,24 @@ def test_restarts_change_nothing(spark, data_dir, scratch_dir, job):
                 some.coalesce(1).write.mode("append").parquet(f"{scratch_dir}/in/{name}.parquet")
         got = run(spark, f"{scratch_dir}/in", folder=f"{scratch_dir}/out")
     assert_same(got, duckdb_over(source), sql)
+
+
+def test_history_join_writes_each_pair_once_whichever_row_comes_first(spark, data_dir, scratch_dir):
+    source = os.path.join(data_dir, "odd")
+    emp, dept = read_table(spark, source, "emp_events"), read_table(spark, source, "dept_events")
+    early = F.col("ts") < emp.agg(F.expr("percentile_approx(ts, 0.5)")).first()[0]
+    # Late employees meet early departments first; then the other halves follow, departments alone in between.
+    for employees, departments in ((~early, early), (F.lit(False), ~early), (early, F.lit(False))):
+        emp.where(employees).coalesce(1).write.mode("append").parquet(f"{scratch_dir}/in/emp_events.parquet")
+        dept.where(departments).coalesce(1).write.mode("append").parquet(f"{scratch_dir}/in/dept_events.parquet")
+        sides = (stream_table(spark, f"{scratch_dir}/in", name) for name in ("emp_events", "dept_events"))
+        start_history_join(*sides, f"{scratch_dir}/out", {"availableNow": True}, rows_per_share=20).awaitTermination()
+    pairs = read_batches(spark, f"{scratch_dir}/out/pairs").select("deptno", "empno", "ename", "emp_ts", "dname", "dept_ts")
+    assert_same(pairs, duckdb_over(source), streams.STREAM_JOIN_HISTORY_SQL)
+
+
+def test_a_dealt_join_spreads_keys_that_are_frequent_on_either_side(spark):
+    left = spark.range(400).select(F.when(F.col("id") < 300, 1).otherwise(F.col("id") % 50).alias("k"), F.col("id").alias("a"))
+    right = spark.range(300).select(F.when(F.col("id") < 100, 1).when(F.col("id") < 200, 7).otherwise(F.col("id") % 50).alias("k"), F.col("id").alias("b"))
+    pairs = dealt_join(left, right, "k", rows_per_share=10)
+    assert sorted(map(tuple, pairs.collect())) == sorted(map(tuple, left.join(right, "k").collect()))

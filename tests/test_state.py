@@ -7,9 +7,9 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from gaugeflow.functions import udfs
-from gaugeflow.operators import joins, running
+from gaugeflow.operators import running
 from gaugeflow.streaming import jobs, state
-from gaugeflow.tables import DEPT_EVENTS, EMP_EVENTS, LEVEL_READINGS, read_table
+from gaugeflow.tables import LEVEL_READINGS, read_table
 from tests.test_streams import _split
 
 
@@ -76,20 +76,6 @@ def test_event_timers_fire_once_the_watermark_passes(spark, data_dir, scratch_di
     assert got_set == want, (len(got_set), len(want), sorted(got_set - want)[:3], sorted(want - got_set)[:3])
 
 
-def test_history_join_stream_matches_batch(spark, data_dir):
-    folder = os.path.join(data_dir, "sf0.001")
-    emp = spark.readStream.schema(EMP_EVENTS).option("pathGlobFilter", "emp_events.parquet").parquet(folder)
-    dept = spark.readStream.schema(DEPT_EVENTS).option("pathGlobFilter", "dept_events.parquet").parquet(folder)
-    query = state.history_join_stream(emp, dept).writeStream.format("memory").queryName("history_pairs").start()
-    try:
-        query.processAllAvailable()
-    finally:
-        query.stop()
-    got = spark.table("history_pairs")
-    expected = joins.join_inner_history(read_table(spark, folder, "emp_events"), read_table(spark, folder, "dept_events"))
-    assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in expected.collect())
-
-
 def test_accumulator_aggregate_merges_partials(spark, data_dir):
     rows = read_table(spark, os.path.join(data_dir, "odd"), "level_readings")
 
