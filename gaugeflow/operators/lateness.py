@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.timecols import window_start_ms
+from gaugeflow.operators.alerts import checked_broadcast
 from gaugeflow.operators.scan import DEFAULT_ROWS_PER_BUCKET, highest, running
 
 
@@ -127,3 +128,25 @@ def window_concat(df: DataFrame, size_ms: int = 5_000, delay_ms: int = 3_000, la
     entry = F.struct(F.col("pt"), F.col("seq"), F.col("ts").cast("string").alias("text"))
     grouped = kept.groupBy(key, "window_start", "window_end").agg(F.sort_array(F.collect_list(entry)).alias("_rows"))
     return grouped.select(key, "window_start", "window_end", F.array_join(F.transform("_rows", lambda r: r["text"]), " - ").alias("value"))
+
+
+def misreported_windows(feed: DataFrame, size_ms: int, delay_ms: int) -> DataFrame:
+    """Windows that a live job reported wrongly, because readings came after it had closed them or came twice.
+
+    A delivery meets the newest time of all deliveries before it, less ``delay_ms`` and 1.  ``live_cnt`` and ``live_sum``
+    are what the job saw in time, copies included; ``cnt`` and ``sum_vc`` count each arrival number once.
+    """
+    newest = F.max("newest").over(Window.orderBy("batch_no").rowsBetween(Window.unboundedPreceding, -1))
+    # One row for each delivery, however many readings it brings.
+    marks = feed.groupBy("batch_no").agg(F.max("ts").alias("newest")).select("batch_no", (newest - delay_ms - 1).alias("mark"))
+    start = window_start_ms(F.col("ts"), size_ms)
+    rows = feed.join(checked_broadcast(marks), "batch_no").withColumn("window_start", start)
+    in_time = F.coalesce(F.col("mark") < F.col("window_start") + size_ms - 1, F.lit(True))
+    window = ["sensor_id", "window_start"]
+    arrivals = rows.groupBy(*window, "seq").agg(
+        F.count_if(in_time).alias("live_cnt"), F.sum(F.when(in_time, F.col("vc"))).alias("live_sum"), F.first("vc").alias("vc")
+    )
+    sums = arrivals.groupBy(*window).agg(
+        F.sum("live_cnt").alias("live_cnt"), F.sum("live_sum").alias("live_sum"), F.count(F.lit(1)).alias("cnt"), F.sum("vc").alias("sum_vc")
+    )
+    return sums.where((F.col("cnt") != F.col("live_cnt")) | ~F.col("sum_vc").eqNullSafe(F.col("live_sum")))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaugeflow.operators import lateness, records, timers
 from gaugeflow.plans.sqlparts import floor_to, parse_fields, watermark_before
+from gaugeflow.plans.streams import MARKS_SQL
 from gaugeflow.session import new_path
 from gaugeflow.sinks.folders import written_apart, written_outputs
 from gaugeflow.tables import read_table
@@ -141,3 +142,20 @@ TIMER_PROCESSING_SQL = "SELECT DISTINCT sensor_id, timezone('UTC', pt) + INTERVA
 def split_by_lateness(spark: SparkSession, root: str) -> DataFrame:
     """Main and late outputs of one job as a ``route`` column (late: window closed beyond the lateness)."""
     return lateness.split_by_lateness(_readings(spark, root)).select("route", "seq", "sensor_id", "ts", "vc", "window_start", "watermark")
+
+
+def correct_live_windows(spark: SparkSession, root: str, size_ms: int = 10_000, delay_ms: int = 3_000) -> DataFrame:
+    """The 10 s windows that a live feed reported wrongly because of late or replayed readings, with their right values."""
+    return lateness.misreported_windows(read_table(spark, root, "live_readings"), size_ms, delay_ms)
+
+
+CORRECT_LIVE_WINDOWS_SQL = f"""
+WITH {MARKS_SQL},
+r AS (SELECT sensor_id, {floor_to('ts', 10000)} AS window_start, seq, vc, met - 3000 AS mark FROM live_readings JOIN marks USING (batch_no)),
+l AS (SELECT sensor_id, window_start, count(*) AS live_cnt, CAST(sum(vc) AS BIGINT) AS live_sum
+      FROM r WHERE mark IS NULL OR mark < window_start + 9999 GROUP BY ALL),
+a AS (SELECT sensor_id, window_start, count(*) AS cnt, CAST(sum(vc) AS BIGINT) AS sum_vc
+      FROM (SELECT DISTINCT sensor_id, window_start, seq, vc FROM r) GROUP BY ALL)
+SELECT sensor_id, window_start, coalesce(live_cnt, 0) AS live_cnt, live_sum, cnt, sum_vc FROM a LEFT JOIN l USING (sensor_id, window_start)
+WHERE cnt <> coalesce(live_cnt, 0) OR sum_vc IS DISTINCT FROM live_sum
+"""
