@@ -1,17 +1,17 @@
 """Near-duplicate embeddings by nearest-neighbour descent.
 
-A neighbour graph starts from several random partitions of the space: vectors on the same side of a few
+A rough neighbour graph starts from two random partitions of the space: vectors on the same side of a few
 random planes are compared.  Then each round compares the neighbours of every vector with one another and
-keeps what improves their lists, until no more links above the threshold turn up.  A list that is full of
-links may miss some, so lists are enlarged to the whole cluster that the links join: all pairs within a
-cluster are compared in double precision, in blocks.  An audit compares a sample of vectors with all rows;
-while it finds too many links missing, more partitions are added, and in the end all pairs are compared.
+keeps what improves their lists, until few entries change.  A list that is full of links may miss some, so
+lists are enlarged to the whole cluster that the links join: all pairs within a cluster are compared in double
+precision, in blocks.  An audit compares a sample of vectors with all rows; while it finds too many links
+missing, lists grow and partitions are added, and in the end all pairs are compared.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from math import acos, ceil, log, log1p, pi
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +25,8 @@ from gaugeflow.session import saved
 PLANES = 40
 LEAF_ROWS = 64
 GROUP_ROWS = 512
+# Partners that a vector learns of from one neighbour in a round; its other neighbours name others.
+NAMED = 2
 EDGES = "a long, b long, similarity float, link boolean"
 
 
@@ -48,27 +50,16 @@ def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.float64).reshape(len(column), -1)
 
 
-def partitions_needed(planes: int, threshold: float, lost: float) -> int:
-    """Random partitions after which a pair at the threshold has shared no leaf with a chance of ``lost`` at most."""
-    together = (1 - acos(threshold) / pi) ** planes
-    return ceil(log(lost) / log1p(-together)) if together < 1 else 1
-
-
-def _leaves(batches: Iterator[pa.RecordBatch], audits: int, partitions: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Copy every vector into one leaf of each random partition that is new after so many audits.
-
-    ``partitions`` holds the number of partitions to begin with, by the number of planes; each audit adds twice as many.
-    """
+def _leaves(batches: Iterator[pa.RecordBatch], partitions: range) -> Iterator[pa.RecordBatch]:
+    """Copy every vector into one leaf of each random partition; without planes, the first partition is enough."""
     for batch in batches:
         space, planes = batch.column("space").to_numpy(), batch.column("planes").to_numpy()
         sizes = pc.binary_length(batch.column("unit")).to_numpy() // 8
-        begin = partitions[planes] * (2**audits - 1)
-        end = begin + partitions[planes] * 2**audits
         for size in np.unique(sizes):
             of_size = np.flatnonzero(sizes == size)
             every = _matrix(batch.column("unit").take(pa.array(of_size))).astype(np.float32)
-            for t in range(begin[of_size].min(), end[of_size].max()):
-                new = (begin[of_size] <= t) & (t < end[of_size])
+            for t in partitions:
+                new = (planes[of_size] > 0) | (t == 0)
                 rows, units = of_size[new], every[new]
                 sides = units @ np.random.default_rng((t, size)).standard_normal((size, PLANES)).astype(np.float32) > 0
                 code = (sides * (1 << np.arange(PLANES)) * (np.arange(PLANES) < planes[rows, None])).sum(axis=1)
@@ -79,8 +70,8 @@ def _leaves(batches: Iterator[pa.RecordBatch], audits: int, partitions: np.ndarr
                 )
 
 
-def _best_in_groups(batches: Iterator[pa.RecordBatch], neighbours: int, threshold: float) -> Iterator[pa.RecordBatch]:
-    """Compare the rows of each task; for each row its best partners if they improve its list, and the links found.
+def _best_in_groups(batches: Iterator[pa.RecordBatch], named: int, threshold: float) -> Iterator[pa.RecordBatch]:
+    """Compare the rows of each task; for each row its best ``named`` partners if they improve its list, and the links found.
 
     Between two blocks of a large group only links are looked for.
     """
@@ -100,7 +91,7 @@ def _best_in_groups(batches: Iterator[pa.RecordBatch], neighbours: int, threshol
             if two_blocks[start]:
                 links &= side[:, None] < side[None, :]
             else:
-                count = min(neighbours, stop - start - 1)
+                count = min(named, stop - start - 1)
                 best = np.argpartition(-alike, count - 1, axis=1)[:, :count]
                 similarity = np.take_along_axis(alike, best, 1)
                 better = similarity > worst[start:stop, None]
@@ -117,36 +108,43 @@ def _best_in_groups(batches: Iterator[pa.RecordBatch], neighbours: int, threshol
             yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(similarity.astype(np.float32)), pa.array(link)], ["a", "b", "similarity", "link"])
 
 
-def _compare(groups: DataFrame, members: DataFrame, neighbours: int, threshold: float) -> DataFrame:
+def _compare(groups: DataFrame, members: DataFrame, named: int, threshold: float) -> DataFrame:
     """Compare all pairs within each group; ``members`` has the same groups, and need not have the vectors."""
     # Few groups are large, so their sizes are joined without moving the vectors.
     large = saved(members.groupBy("group").agg(F.count("*").alias("size")).where(F.col("size") > GROUP_ROWS), "large_groups")
     dealt = in_blocks(groups.join(large, "group", "left").fillna(1, ["size"]), "group", "size", GROUP_ROWS, "task")
     tasks = dealt.select("task", "id", "block", "two_blocks", "worst", "unit").repartition("task").sortWithinPartitions("task")
     # The comparison in single precision errs by less than a millionth; the later one in double decides.
-    return tasks.mapInArrow(lambda it: _best_in_groups(it, neighbours, threshold - 1e-5), EDGES)
+    return tasks.mapInArrow(lambda it: _best_in_groups(it, named, threshold - 1e-5), EDGES)
 
 
 def _best_lists(edges: DataFrame, neighbours: int) -> DataFrame:
-    """The best ``neighbours`` partners of each vector."""
+    """The best ``neighbours`` partners of each vector; an entry is ``fresh`` unless it was in a list before."""
     ranked = Window.partitionBy("a").orderBy(F.desc("similarity"), "b")
-    distinct = edges.groupBy("a", "b").agg(F.max("similarity").alias("similarity"), F.max("link").alias("link"))
+    distinct = edges.groupBy("a", "b").agg(F.max("similarity").alias("similarity"), F.min("fresh").alias("fresh"))
     return distinct.withColumn("_rank", F.row_number().over(ranked)).where(F.col("_rank") <= neighbours).drop("_rank")
 
 
-def _refine(edges: DataFrame, units: DataFrame, neighbours: int, threshold: float) -> DataFrame:
-    """Compare neighbours of neighbours until the lists hold no more links than before."""
-    lists, before = saved(_best_lists(edges, neighbours), "lists"), -1
+def _refine(lists: DataFrame, units: DataFrame, neighbours: int, threshold: float, settled: float) -> tuple[DataFrame, list[DataFrame]]:
+    """Compare neighbours of neighbours until at most a share ``settled`` of the list entries is new in a round.
+
+    Returns the lists and the links found on the way.
+    """
+    links = []
     while True:
-        links = lists.where("link").count()
-        if links <= 1.001 * before:
-            return edges
-        before = links
+        entries, fresh = lists.agg(F.count("*"), F.count_if("fresh")).first()
+        if fresh <= settled * entries:
+            return lists, links
         worst = lists.groupBy(F.col("a").alias("id")).agg(F.when(F.count("*") >= neighbours, F.min("similarity")).otherwise(-1.0).cast("float").alias("worst"))
-        around = lists.select(F.col("a").alias("group"), F.col("b").alias("id")).unionByName(lists.select(F.col("b").alias("group"), F.col("a").alias("id"))).distinct()
+        both = lists.select(F.col("a").alias("group"), F.col("b").alias("id"), "fresh").unionByName(lists.select(F.col("b").alias("group"), F.col("a").alias("id"), "fresh"))
+        around = both.groupBy("group", "id").agg(F.max("fresh").alias("fresh"))
+        # Where no neighbour is new, all pairs have been compared before.
+        around = saved(around.join(around.where("fresh").select("group").distinct(), "group", "left_semi").select("group", "id"), "around")
         vectors = around.join(units.join(worst, "id", "left").fillna(-1.0, ["worst"]), "id")
-        edges = saved(edges.unionByName(_compare(vectors, around, neighbours, threshold)), "edges")
-        lists = saved(_best_lists(edges, neighbours), "lists")
+        found = saved(_compare(vectors, around, NAMED, threshold), "found")
+        links.append(found.where("link").select("a", "b"))
+        known = lists.withColumn("fresh", F.lit(False))
+        lists = saved(_best_lists(known.unionByName(found.select("a", "b", "similarity", F.lit(True).alias("fresh"))), neighbours), "lists")
 
 
 def _true_links(batches: Iterator[pa.RecordBatch], sample: dict[int, tuple[np.ndarray, ...]], threshold: float) -> Iterator[pa.RecordBatch]:
@@ -182,12 +180,12 @@ def embedding_classes(
     vector_col: str = "embedding",
     label_col: str = "label",
     threshold: float = 0.93,
-    neighbours: int = 6,
-    partitions: int = 12,
+    neighbours: int = 20,
+    partitions: int = 2,
+    settled: float = 0.2,
     least_recall: float = 0.98,
     sample_rows: int = 1000,
-    most_audits: int = 4,
-    lost: float = 0.001,
+    most_audits: int = 5,
 ) -> DataFrame:
     """Near-duplicate classes of embeddings: rows ``(id_col, class_id, n_links)``, one for each input row.
 
@@ -196,10 +194,11 @@ def embedding_classes(
     or a non-finite component, or have a null label or id link with nothing, and neither do vectors of different
     lengths.  Rows that repeat an id must repeat its vector; each counts as a copy.
 
-    Every pair that is reported was compared in full.  There are at least ``partitions`` random partitions, and as
-    many more as it takes until a pair at the threshold misses all common leaves with a chance of ``lost`` at most.
-    While the audit of ``sample_rows`` vectors finds less than ``least_recall`` of their links, twice as many are
-    added.  After ``most_audits`` such audits all pairs of equal label are compared, which takes quadratic time.
+    Every pair that is reported was compared in full.  Lists of ``neighbours`` partners start from ``partitions``
+    random partitions and are refined until at most a share ``settled`` of their entries changes in a round.  While
+    the audit of ``sample_rows`` vectors finds less than ``least_recall`` of their links, lists become twice as long
+    and twice as many partitions are added.  After ``most_audits`` such audits all pairs of equal label are compared,
+    which takes quadratic time.
     """
     source = vectors.select(
         F.col(id_col).cast("long").alias("id"),
@@ -214,22 +213,26 @@ def embedding_classes(
     planes = first.groupBy("space").agg(F.least(F.greatest(F.ceil(F.log2(F.count("*") / LEAF_ROWS)), F.lit(0)), F.lit(PLANES)).cast("long").alias("planes"))
     placed = first.join(planes, "space").select("id", "space", "planes", "unit")
 
-    needed = np.array([1, *(max(partitions, partitions_needed(n, threshold, lost)) for n in range(1, PLANES + 1))])
-    single, edges = first.select("id", "unit").mapInArrow(_to_single, "id long, unit binary"), None
+    single, lists, links = first.select("id", "unit").mapInArrow(_to_single, "id long, unit binary"), None, []
     for audits in range(most_audits + 1):
         all_pairs = audits == most_audits
         if all_pairs:
             # Without planes, a single leaf holds everything.
             placed, audits = placed.withColumn("planes", F.lit(0).cast("long")), 0
-        leaves = placed.mapInArrow(lambda it, n=audits: _leaves(it, n, needed), "space long, part long, code long, id long, unit binary")
+        new = range(partitions * (2**audits - 1), partitions * (2 ** (audits + 1) - 1))
+        leaves = placed.mapInArrow(lambda it, new=new: _leaves(it, new), "space long, part long, code long, id long, unit binary")
         groups = leaves.select(F.xxhash64("space", "part", "code").alias("group"), "id", F.lit(-1.0).cast("float").alias("worst"), "unit")
-        start = _compare(groups, groups, neighbours, threshold)
-        edges = saved(start if edges is None else start.unionByName(edges), "edges")
+        length = neighbours * 2**audits
+        start = saved(_compare(groups, groups, length, threshold), "start")
+        links.append(start.where("link").select("a", "b"))
         if not all_pairs:
-            edges = _refine(edges, single, neighbours, threshold)
-        clusters = clustered(edges.where("link").select("a", "b").distinct(), first.select("id", "copies", "unit"))
+            entries = start.select("a", "b", "similarity", F.lit(True).alias("fresh"))
+            lists = saved(_best_lists(entries if lists is None else entries.unionByName(lists), length), "lists")
+            lists, found = _refine(lists, single, length, threshold, settled)
+            links += found
+        clusters = clustered(reduce(DataFrame.unionByName, links).distinct(), first.select("id", "copies", "unit"))
         classes = saved(linked_classes(clusters, member, ["unit"], 1024, lambda group: _matrix(group["unit"]) @ _matrix(group["unit"]).T >= threshold), "classes")
-        if all_pairs or audited_recall(first, classes, threshold, sample_rows, neighbours) >= least_recall:
+        if all_pairs or audited_recall(first, classes, threshold, sample_rows) >= least_recall:
             break
     alone = rows.where("id IS NULL OR unit IS NULL OR space IS NULL").select("id", F.col("id").alias("class_id"), F.lit(0).cast("long").alias("n_links"))
     return classes.unionByName(alone).withColumnRenamed("id", id_col)

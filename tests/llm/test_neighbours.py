@@ -2,7 +2,8 @@
 
 import numpy as np
 
-from gaugeflow.llm.neighbours import audited_recall, embedding_classes, partitions_needed
+from gaugeflow.llm import neighbours
+from gaugeflow.llm.neighbours import audited_recall, embedding_classes
 
 
 def brute_force(rows, threshold=0.93):
@@ -51,7 +52,7 @@ def test_all_pairs_are_compared_when_audits_fail(spark):
     rows = [(i, v.tolist(), 1) for i, v in enumerate(vectors)]
     df = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
     # No audit reaches a recall of 2.
-    found = embedding_classes(df, partitions=1, lost=0.9, least_recall=2.0, most_audits=1)
+    found = embedding_classes(df, partitions=1, least_recall=2.0, most_audits=1)
     assert sorted((tuple(r) for r in found.collect()), key=str) == brute_force(rows)
 
 
@@ -70,8 +71,18 @@ def test_audit_sees_isolated_pairs_beside_a_large_cluster(spark):
     assert recall(0) == 0.0
 
 
-def test_partitions_grow_with_planes():
-    for planes in (1, 11, 18, 40):
-        apart = 1 - (1 - np.arccos(0.93) / np.pi) ** planes
-        count = partitions_needed(planes, 0.93, 0.001)
-        assert apart**count <= 0.001 < apart ** (count - 1)
+def test_descent_finds_what_the_start_misses(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    vectors = rng.standard_normal((2400, 64))
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    aside = vectors[800:1600] - (vectors[800:1600] * vectors[:800]).sum(axis=1)[:, None] * vectors[:800]
+    vectors[800:1600] = 0.935 * vectors[:800] + np.sqrt(1 - 0.935**2) * aside / np.linalg.norm(aside, axis=1)[:, None]
+    df = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, label int")
+
+    def recall():
+        # Every audit passes, so neither further partitions nor a comparison of all pairs help.
+        return embedding_classes(df, least_recall=0.0).where("n_links > 0").count() / 1600
+
+    assert recall() >= 0.98
+    monkeypatch.setattr(neighbours, "_refine", lambda lists, *_: (lists, []))
+    assert recall() < 0.8
