@@ -29,9 +29,11 @@ CANDIDATE_TEST = r"[A-Za-z0-9+/_=-]{20}"
 WINDOW = 20
 # Least bits per character of a window, by the characters that the candidate consists of.
 HEX_BITS, MIXED_BITS = 3.0, 3.8
+# A word as names write it: parts with one capital at most, or capitals only.
+WORD = r"(?:(?:[A-Z]?[a-z]++)*+|[A-Z]*+)"
 ALLOWED = (
     r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}",  # UUIDs
-    r"[A-Za-z/_=-]+",  # words, paths and rules without a digit
+    rf"{WORD}([/_=-]++{WORD})*",  # words, paths and rules without a digit
     r"[0-9+/_=-]+",  # numbers and dates
     r"([a-z]+[-_/])+[a-z]*[0-9]{0,4}",  # slugs, with a short number at most
     r".*EXAMPLE.*",  # documentation placeholders

@@ -4,7 +4,8 @@ Items are partitioned by their number of word shingles.  For a partition of item
 documents are cut into stretches of s/2 shingles, and each stretch gives its least value under a few dozen
 hash functions.  An item's own least value comes up among them with a chance of 0.4 or more for each
 function if the document contains at least 0.8 of the item, however long the document is.  Documents that
-share a value with an item are then checked on their whole shingle sets.
+share a value with an item are then checked on their whole shingle sets.  Items too short for a shingle are
+compared whole.
 """
 
 from __future__ import annotations
@@ -26,8 +27,17 @@ class ItemIndex:
 
     def __init__(self, ids: list[int], texts: list[str | None], words: int, threshold: float) -> None:
         self.words, self.threshold = words, threshold
-        shingles, ends = arrays.distinct_per_text(*arrays.ngram_hashes(*arrays.word_hashes(pa.array(texts, pa.large_string())), words, short=False))
+        hashes, borders = arrays.word_hashes(pa.array(texts, pa.large_string()))
+        shingles, ends = arrays.distinct_per_text(*arrays.ngram_hashes(hashes, borders, words, short=False))
         self.ids = np.array(ids, np.int64)
+        # Items of fewer words, by their number of words: hashes of the whole items in order, and the items.
+        self.short: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        whole, whole_ends = arrays.ngram_hashes(hashes, borders, words)
+        for count in range(1, words):
+            own = np.flatnonzero(np.diff(borders) == count)
+            if len(own):
+                order = np.argsort(whole[whole_ends[own]])
+                self.short[count] = whole[whole_ends[own]][order], own[order]
         self.sets = np.split(shingles, ends[1:-1])
         sizes = np.diff(ends)
         least = arrays.minhash(shingles, ends, HASHES)
@@ -63,13 +73,27 @@ class ItemIndex:
                     found.update((int(text[hits[h]]), int(i)) for i in items[low[h] : high[h], k])
         return found
 
-    def search(self, texts: pa.Array) -> list[list[dict]]:
+    def short_items(self, hashes: np.ndarray, borders: np.ndarray) -> set[tuple[int, int]]:
+        """(text, item) numbers where all words of a short item stand in a row."""
+        found: set[tuple[int, int]] = set()
+        for count, (values, items) in self.short.items():
+            runs, ends = arrays.ngram_hashes(hashes, borders, count, short=False)
+            low, high = np.searchsorted(values, runs), np.searchsorted(values, runs, "right")
+            hits = np.flatnonzero(high > low)
+            for text, a, b in set(zip(*(c.tolist() for c in (np.searchsorted(ends, hits, "right") - 1, low[hits], high[hits])), strict=True)):
+                found.update((text, int(i)) for i in items[a:b])
+        return found
+
+    def search(self, texts: pa.Array, short: bool = True) -> list[list[dict]]:
         """For each text the items it contains, with the share of their shingles found in it."""
         out: list[list[dict]] = [[] for _ in range(len(texts))]
-        if not self.partitions:
+        if not self.partitions and not (short and self.short):
             return out
         for first, part in arrays.small_slices(texts):
-            shingles, ends = arrays.ngram_hashes(*arrays.word_hashes(part), self.words, short=False)
+            hashes, borders = arrays.word_hashes(part)
+            for text, item in sorted(self.short_items(hashes, borders)) if short else ():
+                out[first + text].append({"item_id": int(self.ids[item]), "containment": 1.0})
+            shingles, ends = arrays.ngram_hashes(hashes, borders, self.words, short=False)
             sets: dict[int, np.ndarray] = {}
             for text, item in sorted(self.candidates(shingles, ends)):
                 if text not in sets:
@@ -90,12 +114,12 @@ def item_indexes(items: DataFrame, id_col: str, text_col: str, words: int, thres
         yield ItemIndex([r.id for r in rows], [r.text for r in rows], words, threshold)
 
 
-def items_within(index: ItemIndex) -> Callable[[str], Column]:
-    """A column function: the items of one block that a text contains."""
+def items_within(index: ItemIndex, short: bool = True) -> Callable[[str], Column]:
+    """A column function: the items of one block that a text contains, ``short`` ones too or not."""
 
     @F.arrow_udf("array<struct<item_id:long,containment:double>>")
     def search(texts: pa.Array) -> pa.Array:
-        return pa.array(index.search(texts), pa.list_(pa.struct([("item_id", pa.int64()), ("containment", pa.float64())])))
+        return pa.array(index.search(texts, short), pa.list_(pa.struct([("item_id", pa.int64()), ("containment", pa.float64())])))
 
     return search
 
@@ -113,8 +137,8 @@ def contained_items(
 ) -> DataFrame:
     """Rows ``(id_col, item_id, containment)``: items of which a document holds at least ``threshold`` of the shingles.
 
-    Items that are null or have fewer than ``words`` words are never found, and nothing is found in such
-    documents.  Items with equal texts are found each; repeated rows of an item count once.  Each document row
+    An item of fewer than ``words`` words is found where all of them stand in a row.  Items that are null or without
+    words are never found, and nothing is found in such documents.  Items with equal texts are found each; repeated rows of an item count once.  Each document row
     gives its own rows, also with a null id.  Other columns are ignored.
     """
     source = docs.select(F.col(id_col), F.col(text_col).alias("_text"))
@@ -128,7 +152,10 @@ def contained_items(
 
 
 def without_items(docs: DataFrame, items: DataFrame, text_col: str = "text", words: int = 5, threshold: float = 0.8, block_items: int = 100_000) -> DataFrame:
-    """The documents, all columns as they are, that contain none of the items (see ``contained_items``)."""
+    """The documents, all columns as they are, that contain none of the items (see ``contained_items``).
+
+    Items of fewer than ``words`` words drop nothing: clean documents hold such phrases by chance.
+    """
     for index in item_indexes(items, "item_id", "text", words, threshold, block_items):
-        docs = docs.where(F.size(items_within(index)(text_col)) == 0)
+        docs = docs.where(F.size(items_within(index, short=False)(text_col)) == 0)
     return docs

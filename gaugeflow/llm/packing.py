@@ -226,9 +226,10 @@ def pack_documents(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text
         "pieces",
     )
     histogram = {r.length: r["count"] for r in pieces.groupBy("length").count().collect()}
-    salts = max(16, -(-max(histogram.values(), default=0) // ROWS_PER_RANKING))
-    pieces = pieces.withColumn("salt", F.pmod(F.xxhash64("id", "piece"), F.lit(salts)).cast("int"))
-    # Rows to the driver: at most one for each length and salt, and salts grow by one for each ROWS_PER_RANKING pieces.
+    # Only frequent lengths are salted, so the driver gets one row for each length and each ROWS_PER_RANKING pieces.
+    salted = [F.lit(n) for length, count in histogram.items() if count > ROWS_PER_RANKING for n in (length, -(-count // ROWS_PER_RANKING))]
+    salts = F.coalesce(F.create_map(*salted)[F.col("length")], F.lit(1)) if salted else F.lit(1)
+    pieces = pieces.withColumn("salt", F.pmod(F.xxhash64("id", "piece"), salts).cast("int"))
     before: dict[tuple[int, int], int] = {}
     total: dict[int, int] = defaultdict(int)
     for r in pieces.groupBy("length", "salt").count().collect():

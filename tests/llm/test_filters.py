@@ -50,24 +50,25 @@ def test_leaks_match_brute_force(spark):
             texts.append(" ".join([*rng.choices(vocabulary, k=rng.randint(0, 4000)), *own, *rng.choices(vocabulary, k=900)]))
     texts += [None, "", " ".join(items[5]).upper(), texts[20]]
 
-    def grams(text):
+    def grams(text, n=5):
         tokens = re.findall(r"[a-z0-9]+", (text or "").lower())
-        return {tuple(tokens[i : i + 5]) for i in range(len(tokens) - 4)}
+        return {tuple(tokens[i : i + n]) for i in range(len(tokens) - n + 1)}
 
     item_rows = [(i, None if w is None else " ".join(w), "en") for i, w in enumerate(items)]
     item_rows.append(item_rows[3])
     expected = set()
     for d, text in enumerate(texts):
         for i, item, _ in item_rows:
-            own = grams(item)
-            if own and len(own & grams(text)) >= 0.8 * len(own):
+            n = min(len((item or "").split()), 5)
+            own = grams(item, n) if n else set()
+            if own and len(own & grams(text, n)) >= 0.8 * len(own):
                 expected.add((d, i))
     docs = spark.createDataFrame([(d, t, d) for d, t in enumerate(texts)], "doc_id long, text string, item_id int")
     bench = spark.createDataFrame(item_rows, "item_id long, text string, lang string")
     for block in (100, 3):
         got = [(r.doc_id, r.item_id) for r in contained_items(docs, bench, block_items=block).collect()]
         assert sorted(got) == sorted(expected)
-    assert {r.doc_id for r in without_items(docs, bench).collect()} == set(range(len(texts))) - {d for d, _ in expected}
+    assert {r.doc_id for r in without_items(docs, bench).collect()} == set(range(len(texts))) - {d for d, i in expected if i != 0}
     assert contained_items(docs, bench.limit(0)).collect() == [] and contained_items(docs.limit(0), bench).collect() == []
 
 
@@ -88,6 +89,9 @@ def test_leaks_match_brute_force(spark):
         ("id 1234567890123456789-Zx9Qw3Er7Ty1Ui5Op2As8DfGh4Jk6Lz0Xc end", [("hex", 3, 22), ("entropy", 3, 57)]),
         ("key-3ax6xnjp29jd6fds4gc373sgvjxteol0 a-slug-that-ends-in-a-year-2024", [("entropy", 0, 36)]),
         ("0F8FAD5B-D9CB-469F-A165-70867728950E", []),
+        ("key QZxwvbNMkjHGfdSAPoiuYTRe end", [("entropy", 4, 28)]),
+        ("path/to/someFileNameInTheSourceFolder LARGEST_BUFFER_OF_THE_JOB isThisTheLongestNameOfAll", []),
+        ("Donaudampfschifffahrtsgesellschaft src/main/resources/ParserConfiguration", []),
     ],
 )
 def test_secret_spans(spark, text, expected):
