@@ -41,8 +41,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace secrets in the texts, and count the characters again."""
-    return docs.withColumn("text", without_secrets()("text")).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    """Replace secrets in the texts, and count the characters again where the documents have their number."""
+    clean = docs.withColumn("text", without_secrets()("text"))
+    return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else clean
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
