@@ -36,6 +36,7 @@ BUCKET = "_bucket"
 DEFAULT_ROWS_PER_BUCKET = None
 ROWS_PER_BUCKET_KEY = "gaugeflow.scan.rowsPerBucket"
 FALLBACK_ROWS_PER_BUCKET = 2_000_000
+ROWS_PER_TASK = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -92,11 +93,12 @@ class BucketLayout:
 
     ``bounds`` cut the time into cells of about equal numbers of rows, and each cell is cut into ``per_cell``
     buckets of equal width.  Rows before the first bound share its bucket, so stray times far from the rest
-    cost nothing.
+    cost nothing.  ``rows`` is how many rows were measured.
     """
 
     bounds: tuple[int, ...]
     per_cell: int = 1
+    rows: int = 0
 
     def bucket(self, x: Column) -> Column:
         """The bucket of each time; never decreasing."""
@@ -124,11 +126,19 @@ def measure_layout(df: DataFrame, time_col: str, rows_per_bucket: int | None = D
     times = df.select(time_as_long(df, time_col).alias("x"))
     rows, target = times.agg(F.count("x")).first()[0], bucket_rows(df, rows_per_bucket)
     if rows <= target:
-        return BucketLayout((0,))
+        return BucketLayout((0,), rows=rows)
     cells = min(CELLS, math.ceil(rows / target))
     shares = [i / cells for i in range(cells)]
     bounds = times.agg(F.percentile_approx("x", shares, 10_000)).first()[0]
-    return BucketLayout(tuple(sorted(set(bounds))), max(1, math.ceil(rows / cells / target)))
+    return BucketLayout(tuple(sorted(set(bounds))), max(1, math.ceil(rows / cells / target)), rows)
+
+
+def dealt(df: DataFrame, rows: int, *columns: str) -> DataFrame:
+    """Place rows with equal ``columns`` in one task, over so many tasks that a large table's tasks don't grow with it."""
+    tasks = -(-rows // ROWS_PER_TASK)
+    if tasks <= int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        return df.repartition(*columns)
+    return df.repartition(tasks, *columns)
 
 
 def add_time_buckets(
@@ -193,9 +203,10 @@ def running(
     keys the prefix runs over the whole table, still in parallel.
     """
     columns = df.columns
-    bucketed = add_time_buckets(df, time_col, rows_per_bucket, layout)
+    layout = layout or measure_layout(df, time_col, rows_per_bucket)
+    bucketed = add_time_buckets(df, time_col, layout=layout)
     # One exchange places every (key, bucket) in one task for the final window.
-    placed = bucketed.repartition(*keys, BUCKET)
+    placed = dealt(bucketed, layout.rows, *keys, BUCKET)
 
     # Partials are combined map-side, so only one row per (key, bucket) and task is shuffled.
     partial = bucketed.groupBy(*keys, BUCKET).agg(*[partial_value(s).alias(f"_p_{name}") for name, s in specs.items()])
