@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from gaugeflow.operators.scan import BUCKET, DEFAULT_ROWS_PER_BUCKET, add_time_buckets, bucket_rows
+from gaugeflow.operators.scan import BUCKET, DEFAULT_ROWS_PER_BUCKET, add_time_buckets, bucket_rows, dealt, measure_layout
 
 
 def _placed(df: DataFrame, key: str, rows_per_bucket: int | None) -> DataFrame:
@@ -41,8 +41,14 @@ def _running_ranks(df: DataFrame, k: int, order: WindowSpec) -> DataFrame:
 def running_top_k(df: DataFrame, k: int = 3, key: str = "sensor_id", rows_per_bucket: int | None = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """After each row, the key's ``k`` largest non-null levels so far, largest first, duplicates kept."""
     ranks = range(1, k + 1)
-    rows = add_time_buckets(df.select(key, "seq", "vc", "pt"), "pt", rows_per_bucket)
-    per_bucket = rows.groupBy(key, BUCKET).agg(F.count(F.lit(1)).alias("rows"), F.slice(F.sort_array(F.collect_list("vc"), asc=False), 1, k).alias("top"))
+    layout = measure_layout(df, "pt", rows_per_bucket)
+    rows = add_time_buckets(df.select(key, "seq", "vc", "pt"), "pt", layout=layout)
+    # Equal levels are counted first, so that only k of them are put in a list.
+    counted = rows.groupBy(key, BUCKET, "vc").agg(F.count(F.lit(1)).alias("cnt"))
+    rank = F.row_number().over(Window.partitionBy(key, BUCKET).orderBy(F.col("vc").desc_nulls_last()))
+    copies = F.when((F.col("rank") <= k) & F.col("vc").isNotNull(), F.array_repeat("vc", F.least("cnt", F.lit(k)).cast("int")))
+    top = F.slice(F.sort_array(F.flatten(F.collect_list(copies)), asc=False), 1, k)
+    per_bucket = counted.withColumn("rank", rank).groupBy(key, BUCKET).agg(F.sum("cnt").alias("rows"), top.alias("top"))
     # Each bucket starts from the number of rows and the highest levels of all earlier ones.
     buckets = Window.partitionBy(key).orderBy(BUCKET)
     before = F.coalesce(F.sum("rows").over(buckets.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
@@ -52,7 +58,8 @@ def running_top_k(df: DataFrame, k: int = 3, key: str = "sensor_id", rows_per_bu
     seeds = carried.groupBy(key, BUCKET, "before").agg(*[F.max(f"_top{r}").alias(f"_seed{r}") for r in ranks])
 
     arrival = Window.partitionBy(key, BUCKET).orderBy("pt", "seq")
-    ranked = _running_ranks(rows.join(seeds, [key, BUCKET]), k, arrival)
+    placed = dealt(rows, layout.rows, key, BUCKET).join(seeds.hint("shuffle_hash"), [key, BUCKET])
+    ranked = _running_ranks(placed, k, arrival)
     top = F.array_compact(F.array(*[f"_top{r}" for r in ranks]))
     return ranked.select(key, (F.col("before") + F.row_number().over(arrival)).alias("n"), top.alias("top"))
 
