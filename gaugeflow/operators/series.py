@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from gaugeflow.functions.batches import key_runs
 from gaugeflow.functions.timecols import window_start_ms
-from gaugeflow.operators.scan import BUCKET, DEFAULT_ROWS_PER_BUCKET, add_time_buckets, measure_layout
+from gaugeflow.operators.scan import BUCKET, DEFAULT_ROWS_PER_BUCKET, add_time_buckets, dealt, measure_layout
 from gaugeflow.session import ship_by_value
 from gaugeflow.tables import LEVEL_READINGS
 
@@ -24,23 +26,59 @@ class KeptAfter:
     around it, and each later one narrows these, so there are never more ranges than such levels and two.
     """
 
-    def __init__(self) -> None:
-        self.part = None
+    def __init__(self, limit: int) -> None:
+        self.limit = limit
         self.open = (-2 * NOTHING_KEPT, 2 * NOTHING_KEPT)
         self.settled: dict[int, list[tuple[int, int]]] = {}
 
-    def eval(self, row: Row) -> None:
-        self.part, level, limit = (row["sensor_id"], row[BUCKET]), row["vc"], row["_limit"]
-        moved = [r for kept in list(self.settled) if abs(level - kept) > limit for r in self.settled.pop(kept)]
-        first, last = self.open
-        moved += [r for r in ((first, min(last, level - limit - 1)), (max(first, level + limit + 1), last)) if r[0] <= r[1]]
-        self.open = (max(first, level - limit), min(last, level + limit))
-        if moved:
-            self.settled.setdefault(level, []).extend(moved)
+    def add(self, levels: list[int]) -> None:
+        limit = self.limit
+        for at, level in enumerate(levels):
+            first, last = self.open
+            if first > last and len(self.settled) == 1:
+                # Whatever was kept before, the same readings are kept from here on.
+                ((kept, ranges),) = self.settled.items()
+                chosen = _kept(levels[at:], kept, limit)
+                self.settled = {levels[at + chosen[-1]] if chosen else kept: ranges}
+                return
+            moved = [r for kept in list(self.settled) if abs(level - kept) > limit for r in self.settled.pop(kept)]
+            moved += [r for r in ((first, min(last, level - limit - 1)), (max(first, level + limit + 1), last)) if r[0] <= r[1]]
+            self.open = (max(first, level - limit), min(last, level + limit))
+            if moved:
+                self.settled.setdefault(level, []).extend(moved)
+
+    def ranges(self) -> list[dict[str, int]]:
+        return [{"first": first, "last": last, "kept": kept} for kept, ranges in self.settled.items() for first, last in ranges]
+
+
+def _kept(levels: list[int], kept: int, limit: int) -> list[int]:
+    """Positions of the levels further than the limit from the last one kept."""
+    chosen = []
+    for at, level in enumerate(levels):
+        if level - kept > limit or kept - level > limit:
+            kept = level
+            chosen.append(at)
+    return chosen
+
+
+RANGES = pa.list_(pa.struct([("first", pa.int64()), ("last", pa.int64()), ("kept", pa.int64())]))
+
 
-    def terminate(self) -> Iterator[tuple]:
-        if self.part:
-            yield *self.part, [(first, last, kept) for kept, ranges in self.settled.items() for first, last in ranges]
+def _ends(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+    """For every part of a series, what it makes of the level kept before it."""
+
+    def row(place: list[pa.Array], after: KeptAfter) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([*place, pa.array([after.ranges()], RANGES)], ["sensor_id", BUCKET, "ranges"])
+
+    place, after = None, None
+    for begins, part in key_runs(batches, "sensor_id", BUCKET):
+        if begins:
+            if place:
+                yield row(place, after)
+            place, after = [pa.array([part[c][0].as_py()], part[c].type) for c in ("sensor_id", BUCKET)], KeptAfter(limit)
+        after.add(part["vc"].to_pylist())
+    if place:
+        yield row(place, after)
 
 
 class KeptBefore:
@@ -54,42 +92,41 @@ class KeptBefore:
         self.kept = next((r["kept"] for r in row["ranges"] if r["first"] <= self.kept <= r["last"]), self.kept)
 
 
-class Thinned:
-    """The readings of one part that lie further than the limit from the last one kept."""
-
-    def __init__(self) -> None:
-        self.kept = None
-
-    def eval(self, row: Row) -> Iterator[tuple]:
-        if self.kept is None:
-            self.kept = row["_kept"]
-        if abs(row["vc"] - self.kept) > row["_limit"]:
-            self.kept = row["vc"]
-            yield tuple(row[name] for name in LEVEL_READINGS.names)
+def _thinned(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+    """The readings of each part that lie further than the limit from the last one kept."""
+    kept = NOTHING_KEPT
+    for begins, part in key_runs(batches, "sensor_id", BUCKET):
+        if begins:
+            kept = part["_kept"][0].as_py()
+        levels = part["vc"].to_pylist()
+        chosen = _kept(levels, kept, limit)
+        if chosen:
+            kept = levels[chosen[-1]]
+            yield part.select(LEVEL_READINGS.names).take(pa.array(chosen, pa.int64()))
 
 
 def thin_series(readings: DataFrame, limit: int, rows_per_bucket: int | None = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """Readings whose level differs by more than ``limit`` from the last one kept of their sensor, in order of arrival.
 
-    Table functions see the rows one by one, so no series is held in memory.  Long series are cut into parts by time.
+    Series pass through tasks batch by batch, so none is held in memory.  Long ones are cut into parts by time.
     A first pass finds what each part makes of any level kept before it, and a second one keeps readings part by part.
     Readings without a level are left out.
     """
     rows = readings.select(LEVEL_READINGS.names).where(F.col("vc").isNotNull())
     layout = measure_layout(rows, "pt", rows_per_bucket)
-    parts = add_time_buckets(rows, "pt", layout=layout).withColumn("_limit", F.lit(limit))
+    part, order = ["sensor_id", BUCKET], ["pt", "seq"]
+    placed = dealt(add_time_buckets(rows, "pt", layout=layout), layout.rows, *part)
     if len(layout.bounds) == 1:
-        started = parts.withColumn("_kept", F.lit(NOTHING_KEPT))
+        started = placed.withColumn("_kept", F.lit(NOTHING_KEPT))
     else:
         place = f"sensor_id string, {BUCKET} long"
-        after = F.udtf(KeptAfter, returnType=f"{place}, ranges array<struct<first: long, last: long, kept: long>>")
+        levels = placed.sortWithinPartitions(*part, *order).select(*part, "vc")
+        ends = levels.mapInArrow(lambda it: _ends(it, limit), f"{place}, ranges array<struct<first: long, last: long, kept: long>>")
         before = F.udtf(KeptBefore, returnType=f"{place}, _kept long")
-        levels = parts.select("sensor_id", BUCKET, "pt", "seq", "vc", "_limit")
-        ends = after(levels.asTable().partitionBy("sensor_id", BUCKET).orderBy("pt", "seq"))
         starts = before(ends.asTable().partitionBy("sensor_id").orderBy(BUCKET))
-        started = parts.join(starts.hint("shuffle_hash"), ["sensor_id", BUCKET])
-    keep = F.udtf(Thinned, returnType=LEVEL_READINGS)
-    return keep(started.asTable().partitionBy("sensor_id", BUCKET).orderBy("pt", "seq")).select("sensor_id", "seq", "ts", "vc", "pt")
+        started = placed.join(starts.hint("shuffle_hash"), part)
+    thinned = started.sortWithinPartitions(*part, *order).mapInArrow(lambda it: _thinned(it, limit), LEVEL_READINGS)
+    return thinned.select("sensor_id", "seq", "ts", "vc", "pt")
 
 
 def resample(readings: DataFrame, step_ms: int, max_age_ms: int) -> DataFrame:
