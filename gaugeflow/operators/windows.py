@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.timecols import sliding_starts_ms, window_start_ms
-from gaugeflow.operators.scan import DEFAULT_ROWS_PER_BUCKET, count_rows, highest, measure_layout, running, total
+from gaugeflow.operators.scan import DEFAULT_ROWS_PER_BUCKET, count_rows, dealt, highest, measure_layout, running, total
 from gaugeflow.operators.running import positions
 
 
@@ -124,34 +124,34 @@ def count_tumbling(df: DataFrame, size: int, key: str | None = "sensor_id", rows
 
 def count_sliding(df: DataFrame, size: int, slide: int, key: str = "sensor_id", rows_per_bucket: int | None = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """A window at every ``slide``-th row of a key holding its last ``size`` rows (shorter at first)."""
-    return sliding_counts(positions(df, key, rows_per_bucket=rows_per_bucket), size, slide, key)
+    layout = measure_layout(df, "pt", rows_per_bucket)
+    return sliding_counts(positions(df, key, layout=layout), size, slide, key, rows=layout.rows)
 
 
-def sliding_counts(placed: DataFrame, size: int, slide: int, key: str = "sensor_id", closing: Column | None = None) -> DataFrame:
+POSITIONS_TOGETHER = 100_000
+
+
+def sliding_counts(placed: DataFrame, size: int, slide: int, key: str = "sensor_id", closing: Column | None = None, rows: int = 0) -> DataFrame:
     """Count windows over rows that have their position ``n``; only rows where ``closing`` holds end a window.
 
-    Each row is copied to the windows that contain it (at most ``ceil(size /
-    slide)``), so windows are plain grouped aggregates with no ordered frame
-    that could cross task boundaries.  Columns: key, ``n`` (the window's last
-    position), ``cnt``, ``sum_vc`` and the first row's ``first_seq``,
-    ``first_ts``, ``first_vc``.
+    A key's positions are cut into ranges, and the last rows before a range are copied to it, so every window lies in
+    one range.  ``rows`` is about how many rows there are; a large table gets more tasks.  Columns: key, ``n`` (the
+    window's last position), ``cnt``, ``sum_vc`` and the first row's ``first_seq``, ``first_ts``, ``first_vc``.
     """
-    n = F.col("n")
-    first_end = F.ceil(n / slide) * slide
-    ends = F.sequence(first_end, first_end + F.lit(((size - 1) // slide) * slide), F.lit(slide))
-    exploded = placed.withColumn("_end", F.explode(F.filter(ends, lambda e: e - n < size)))
-    closes = n == F.col("_end") if closing is None else (n == F.col("_end")) & closing
-    grouped = exploded.groupBy(key, "_end").agg(
-        F.count(F.lit(1)).alias("cnt"),
-        F.sum("vc").cast("long").alias("sum_vc"),
-        F.min_by("seq", "n").alias("first_seq"),
-        F.min_by("ts", "n").alias("first_ts"),
-        F.min_by("vc", "n").alias("first_vc"),
-        F.max(closes.cast("int")).alias("_closed"),
-    )
-    return grouped.where(F.col("_closed") == 1).select(
-        key, F.col("_end").cast("long").alias("n"), "cnt", "sum_vc", "first_seq", "first_ts", "first_vc"
+    n, length = F.col("n"), max(POSITIONS_TOGETHER, size)
+    own, last = F.floor(n / length), F.floor((n + size - 1) / length)
+    closes = (n % slide == 0) if closing is None else (n % slide == 0) & closing
+    copied = placed.select(key, "n", "seq", "ts", "vc", closes.alias("_closes"), F.explode(F.sequence(own, last)).alias("_range"))
+    window = Window.partitionBy(key, "_range").orderBy("n").rangeBetween(1 - size, Window.currentRow)
+    found = dealt(copied, rows, key, "_range").select(
+        key,
+        "n",
+        F.count(F.lit(1)).over(window).alias("cnt"),
+        F.sum("vc").over(window).cast("long").alias("sum_vc"),
+        *[F.first(c).over(window).alias(f"first_{c}") for c in ("seq", "ts", "vc")],
+        (F.col("_closes") & (F.col("_range") == own)).alias("_closes"),
     )
+    return found.where("_closes").drop("_closes")
 
 
 def global_trigger(

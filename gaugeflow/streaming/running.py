@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from gaugeflow.operators.folds import final_histogram, highest_levels, running_histogram
 from gaugeflow.operators.running import arrival_order, min_max_rows, min_max_specs, positions
-from gaugeflow.operators.scan import Running, carried_value, combined_value, count_rows, partial_value, running
+from gaugeflow.operators.scan import Running, carried_value, combined_value, count_rows, measure_layout, partial_value, running
 from gaugeflow.operators.windows import sliding_counts
 from gaugeflow.session import folder_names
 
@@ -83,7 +83,8 @@ def start_count_windows(readings: DataFrame, size: int, slide: int, folder: str,
     """
 
     def step(batch: DataFrame, before: Before) -> dict[str, DataFrame]:
-        rows = positions(batch, key).select(key, "n", "seq", "ts", "vc").withColumn("_new", F.lit(True))
+        layout = measure_layout(batch, "pt")
+        rows = positions(batch, key, layout=layout).select(key, "n", "seq", "ts", "vc").withColumn("_new", F.lit(True))
         earlier = before("open")
         if earlier is not None:
             counts = earlier.groupBy(key).agg(F.max("n").alias("_earlier"))
@@ -91,7 +92,7 @@ def start_count_windows(readings: DataFrame, size: int, slide: int, folder: str,
             rows = rows.unionByName(earlier.withColumn("_new", F.lit(False)))
         latest = F.row_number().over(Window.partitionBy(key).orderBy(F.col("n").desc()))
         still_open = rows.withColumn("_back", latest).where(F.col("_back") <= max(1, size - 1))
-        return {"open": still_open.drop("_back", "_new"), "windows": sliding_counts(rows, size, slide, key, F.col("_new"))}
+        return {"open": still_open.drop("_back", "_new"), "windows": sliding_counts(rows, size, slide, key, F.col("_new"), layout.rows)}
 
     return start_steps(readings, step, folder, trigger)
 

@@ -4,7 +4,7 @@ from datetime import datetime, timedelta, timezone
 
 import pytest
 
-from gaugeflow.operators import folds, running, scan, series
+from gaugeflow.operators import folds, running, scan, series, windows
 from gaugeflow.tables import LEVEL_READINGS
 
 
@@ -14,9 +14,10 @@ from gaugeflow.tables import LEVEL_READINGS
         running.running_min_max_by,
         running.jump_alert,
         folds.running_top_k,
+        lambda df: windows.count_sliding(df, 10, 2),
         lambda df: series.thin_series(df, 10),
     ],
-    ids=["min_max_by", "jump_alert", "top_k", "thin"],
+    ids=["min_max_by", "jump_alert", "top_k", "count_sliding", "thin"],
 )
 def test_tasks_grow_in_number(spark, monkeypatch, job):
     monkeypatch.setattr(scan, "ROWS_PER_TASK", 50, raising=False)
