@@ -2,24 +2,22 @@
 
 Rows are cut into the same time buckets as the scan, and each bucket starts from what the earlier ones
 carry over, so no task holds a whole key.  Each rank of a top-k list is a running maximum of its own.
-Histograms are cumulative counts in numpy, since each row returns a whole map; a bucket's seed reaches its fold once,
-co-grouped with its rows.
+Histograms are cumulative counts in numpy, since each row returns a whole map; a bucket's seed reaches its task once,
+just before its rows.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from gaugeflow.operators.scan import BUCKET, DEFAULT_ROWS_PER_BUCKET, add_time_buckets, bucket_rows, dealt, measure_layout
-
-
-def _placed(df: DataFrame, key: str, rows_per_bucket: int | None) -> DataFrame:
-    rows = df.select(key, "seq", "vc", "pt")
-    return add_time_buckets(rows, "pt", rows_per_bucket).repartition(key, BUCKET)
+from gaugeflow.functions.batches import key_runs
+from gaugeflow.operators.scan import BUCKET, DEFAULT_ROWS_PER_BUCKET, add_time_buckets, dealt, measure_layout
 
 
 def _running_ranks(df: DataFrame, k: int, order: WindowSpec) -> DataFrame:
@@ -64,25 +62,34 @@ def running_top_k(df: DataFrame, k: int = 3, key: str = "sensor_id", rows_per_bu
     return ranked.select(key, (F.col("before") + F.row_number().over(arrival)).alias("n"), top.alias("top"))
 
 
-# Each output row of the running histogram carries a whole map, so its buckets are this many
-# times smaller than the scan's: one group's output stays a bounded pandas frame.
-HISTOGRAM_BUCKET_SHRINK = 16
 HISTOGRAM_ROWS = 4096
+HISTOGRAM_ENTRIES = 1 << 19
 
 
 def running_histogram(df: DataFrame, key: str = "sensor_id", rows_per_bucket: int | None = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
-    """After each row, the key's map from level to the number of rows with that level so far.
+    """After each row, the key's map from level to the number of rows with that level so far."""
+    return add_histograms(df.select(key, "seq", "vc", "pt"), ["pt", "seq"], key, rows_per_bucket).select(key, F.col("_place").alias("n"), "hist")
 
-    Without an explicit ``rows_per_bucket`` the buckets hold 1/16 of the
-    scan's bucket size (at least 1,000 rows).
+
+def add_histograms(
+    df: DataFrame, order: list[str], key: str = "sensor_id", rows_per_bucket: int | None = DEFAULT_ROWS_PER_BUCKET, earlier: DataFrame | None = None
+) -> DataFrame:
+    """Add ``hist``, the key's map from level to count up to each row, and ``_place``, the row's position in its key.
+
+    ``order`` must agree with the time ``pt``.  ``earlier`` may give counts ``(key, vc, cnt)`` to start from.  Tasks
+    pass rows on one batch at a time, and no map is ever shuffled but those that buckets start from.
     """
-    if not rows_per_bucket:
-        rows_per_bucket = max(1_000, bucket_rows(df, None) // HISTOGRAM_BUCKET_SHRINK)
-    rows = _placed(df, key, rows_per_bucket)
-    row_counts = rows.groupBy(key, BUCKET).agg(F.count(F.lit(1)).alias("rows"))
-    level_counts = rows.where(F.col("vc").isNotNull()).groupBy(key, BUCKET, "vc").agg(F.count(F.lit(1)).alias("cnt"))
-    bucket_counts = level_counts.groupBy(key, BUCKET).agg(F.map_from_entries(F.collect_list(F.struct("vc", "cnt"))).alias("counts"))
-    per_bucket = row_counts.join(bucket_counts, [key, BUCKET], "left")
+    columns, layout = df.columns, measure_layout(df, "pt", rows_per_bucket)
+    rows = add_time_buckets(df, "pt", layout=layout)
+    counted = rows.groupBy(key, BUCKET, "vc").agg(F.count(F.lit(1)).alias("cnt"))
+    sizes = counted.groupBy(key, BUCKET).agg(F.sum("cnt").alias("rows"))
+    known = counted.where(F.col("vc").isNotNull())
+    if earlier is not None:
+        first = earlier.select(key, F.lit(BEFORE_ALL).alias(BUCKET), "vc", "cnt")
+        known = known.unionByName(first)
+        sizes = sizes.unionByName(first.select(key, BUCKET, F.lit(0).cast("long").alias("rows")).distinct())
+    levels = known.groupBy(key, BUCKET).agg(F.map_from_entries(F.collect_list(F.struct("vc", "cnt"))).alias("counts"))
+    per_bucket = sizes.join(levels, [key, BUCKET], "left")
 
     def seed(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(BUCKET)
@@ -95,36 +102,53 @@ def running_histogram(df: DataFrame, key: str = "sensor_id", rows_per_bucket: in
             for v, c in dict(counts_here or {}).items():
                 carried[int(v)] = carried.get(int(v), 0) + int(c)
             before += int(count)
-        return pd.DataFrame({key: pdf[key].values, BUCKET: pdf[BUCKET].values, "before": offsets, "seed": seeds})
-
-    seeds = per_bucket.groupBy(key).applyInPandas(seed, f"{key} string, {BUCKET} long, before long, seed map<int,bigint>")
-
-    schema = f"{key} string, n long, hist map<int,bigint>"
-    grouped = rows.groupBy(key, BUCKET).cogroup(seeds.groupBy(key, BUCKET))
-    return grouped.applyInArrow(lambda part, start: _histograms(part, start, key), schema)
-
-
-def _histograms(part: pa.Table, start: pa.Table, key: str) -> pa.Table:
-    """The histogram after each row of a bucket, from cumulative counts of its levels."""
-    part = part.sort_by([("pt", "ascending"), ("seq", "ascending")])
-    seed = dict(start["seed"][0].as_py() or ())
-    known = part["vc"].is_valid().to_numpy()
-    vc = part["vc"].fill_null(0).to_numpy().astype(np.int64)
-    levels = np.union1d(vc[known], np.array(list(seed), np.int64))
-    counts = np.array([seed.get(int(level), 0) for level in levels], np.int64)
-    place, hists = np.searchsorted(levels, vc), []
-    for first in range(0, len(vc), HISTOGRAM_ROWS):
-        rows = slice(first, min(first + HISTOGRAM_ROWS, len(vc)))
-        table = np.zeros((rows.stop - first, len(levels)), np.int64)
-        found = np.flatnonzero(known[rows])
-        table[found, place[rows][found]] = 1
-        table = counts + np.cumsum(table, axis=0)
-        counts = table[-1]
-        row, level = np.nonzero(table)
-        ends = np.concatenate(([0], np.cumsum(np.bincount(row, minlength=len(table)))))
-        hists.append(pa.MapArray.from_arrays(pa.array(ends, pa.int32()), pa.array(levels[level], pa.int32()), pa.array(table[row, level])))
-    n = start["before"][0].as_py() + 1 + np.arange(len(vc))
-    return pa.table({key: part[key], "n": pa.array(n), "hist": pa.chunked_array(hists)})
+        return pd.DataFrame({key: pdf[key].values, BUCKET: pdf[BUCKET].values, "_place": offsets, "hist": seeds})
+
+    added = "_place long, hist map<int,bigint>"
+    seeds = per_bucket.groupBy(key).applyInPandas(seed, f"{key} string, {BUCKET} long, {added}").where(F.col(BUCKET) > BEFORE_ALL)
+    # A bucket's seed comes before its rows.
+    seeded = rows.withColumn("_row", F.lit(True)).unionByName(seeds.withColumn("_row", F.lit(False)), allowMissingColumns=True)
+    placed = dealt(seeded, layout.rows, key, BUCKET).sortWithinPartitions(key, BUCKET, "_row", *order)
+    schema = ", ".join([*(f"{name} {kind}" for name, kind in df.dtypes), added])
+    return placed.mapInArrow(lambda batches: _histograms(batches, key, columns), schema)
+
+
+BEFORE_ALL = -2
+
+
+def _histograms(batches: Iterator[pa.RecordBatch], key: str, columns: list[str]) -> Iterator[pa.RecordBatch]:
+    """The histogram after each row, from cumulative counts of the levels; every group begins with its seed."""
+    levels, counts, place = np.zeros(0, np.int64), np.zeros(0, np.int64), 0
+    for begins, part in key_runs(batches, key, BUCKET):
+        if begins:
+            seed = sorted(part["hist"][0].as_py() or ())
+            levels, counts = np.array(seed, np.int64).reshape(-1, 2).T
+            place, part = part["_place"][0].as_py(), part.slice(1)
+        known = part["vc"].is_valid().to_numpy(zero_copy_only=False)
+        vc = part["vc"].fill_null(0).to_numpy().astype(np.int64)
+        both = np.union1d(levels, vc[known])
+        if len(both) > len(levels):
+            grown = np.zeros(len(both), np.int64)
+            grown[np.searchsorted(both, levels)] = counts
+            levels, counts = both, grown
+        column, first = np.searchsorted(levels, vc), 0
+        while first < len(vc):
+            stop = min(len(vc), first + max(1, min(HISTOGRAM_ROWS, HISTOGRAM_ENTRIES // max(1, len(levels)))))
+            table = np.zeros((stop - first, len(levels)), np.int64)
+            found = np.flatnonzero(known[first:stop])
+            table[found, column[first:stop][found]] = 1
+            if len(levels):
+                table[0] += counts
+                np.cumsum(table, axis=0, out=table)
+                counts = table[-1].copy()
+            some = table > 0
+            ends = np.concatenate(([0], np.cumsum(np.count_nonzero(some, axis=1))))
+            keys = np.broadcast_to(levels.astype(np.int32), table.shape)
+            entries = (keys.ravel(), table.ravel()) if some.all() else (keys[some], table[some])
+            hist = pa.MapArray.from_arrays(pa.array(ends, pa.int32()), *map(pa.array, entries))
+            places = pa.array(place + 1 + np.arange(stop - first))
+            yield pa.RecordBatch.from_arrays([*(part[c].slice(first, stop - first) for c in columns), places, hist], [*columns, "_place", "hist"])
+            place, first = place + stop - first, stop
 
 
 def final_histogram(df: DataFrame, key: str = "sensor_id") -> DataFrame:

@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gaugeflow.operators.folds import final_histogram, highest_levels, running_histogram
+from gaugeflow.operators.folds import add_histograms, final_histogram, highest_levels
 from gaugeflow.operators.running import arrival_order, min_max_rows, min_max_specs, positions
 from gaugeflow.operators.scan import Running, carried_value, combined_value, count_rows, measure_layout, partial_value, running
 from gaugeflow.operators.windows import sliding_counts
@@ -106,17 +106,11 @@ def start_running_ranks(readings: DataFrame, k: int, folder: str, trigger: dict
     def step(batch: DataFrame, before: Before) -> dict[str, DataFrame]:
         specs = {"n": count_rows()} | min_max_specs()
         done, totals = running_from(batch, key, arrival_order(), "pt", specs, before("totals"))
-        levels, hists = final_histogram(batch, key), running_histogram(batch, key)
-        earlier = before("levels")
+        levels, earlier = final_histogram(batch, key), before("levels")
+        found = add_histograms(done.select(key, "n", "pt", "vc", *min_max_rows()), ["n"], key, earlier=earlier)
         if earlier is not None:
             levels = levels.unionByName(earlier).groupBy(key, "vc").agg(F.sum("cnt").alias("cnt"))
-            start = earlier.groupBy(key).agg(F.map_from_entries(F.collect_list(F.struct("vc", "cnt"))).alias("_start"))
-            start = before("totals").select(key, F.col("_n").alias("_earlier")).join(start, key, "left")
-            added = F.map_zip_with("hist", "_start", lambda _, a, b: F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0)))
-            hist = F.when(F.col("_start").isNull(), F.col("hist")).otherwise(added)
-            hists = hists.join(start, key, "left").select(key, (F.col("n") + F.coalesce("_earlier", F.lit(0))).alias("n"), hist.alias("hist"))
-        found = done.select(key, "n", *min_max_rows()).join(hists, [key, "n"])
-        ranked = found.select(key, "n", highest_levels(F.col("hist"), k).alias("top"), "hist", *found.columns[2:-1])
+        ranked = found.select(key, "n", highest_levels(F.col("hist"), k).alias("top"), "hist", *[c for c in found.columns if c.startswith(("min_", "max_"))])
         return {"totals": totals, "levels": levels, "rows": ranked}
 
     return start_steps(readings, step, folder, trigger)

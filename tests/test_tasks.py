@@ -14,10 +14,11 @@ from gaugeflow.tables import LEVEL_READINGS
         running.running_min_max_by,
         running.jump_alert,
         folds.running_top_k,
+        folds.running_histogram,
         lambda df: windows.count_sliding(df, 10, 2),
         lambda df: series.thin_series(df, 10),
     ],
-    ids=["min_max_by", "jump_alert", "top_k", "count_sliding", "thin"],
+    ids=["min_max_by", "jump_alert", "top_k", "histogram", "count_sliding", "thin"],
 )
 def test_tasks_grow_in_number(spark, monkeypatch, job):
     monkeypatch.setattr(scan, "ROWS_PER_TASK", 50, raising=False)
