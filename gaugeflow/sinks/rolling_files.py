@@ -2,9 +2,10 @@
 
 Spark's text writer can only cap records per file.  This writer rolls a file
 when it reaches a byte size, an age or an idle time, and never splits a
-line.  Files are first written into a staging folder of the task attempt and
-moved into the target folder only when the whole job (or micro-batch)
-commits.  A commit's list of files then makes them visible, all at once.
+line.  Files are first written into a staging folder of the task attempt,
+which moves them into the target folder when all of them are whole.  A list
+of the commit then makes the files of all tasks visible, all at once.  It has
+one line for each task, so a commit takes no longer with more files.
 A commit that comes again finds its list and drops its new files, so lines
 written again after a failure appear once.  The folder must be on a file
 system every executor mounts.
@@ -13,16 +14,17 @@ system every executor mounts.
 from __future__ import annotations
 
 import os
-import shutil
 import time
 import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql.datasource import (
     DataSource,
+    DataSourceArrowWriter,
     DataSourceReader,
-    DataSourceStreamWriter,
-    DataSourceWriter,
+    DataSourceStreamArrowWriter,
     InputPartition,
     WriterCommitMessage,
 )
@@ -32,12 +34,20 @@ from gaugeflow.session import ship_by_value
 FORMAT = "gaugeflow_rolling_text"
 STAGING = "_staging"
 COMMITS = "_commits"
+LINES_AT_ONCE = 10_000
 
 
 @dataclass
 class FilesWritten(WriterCommitMessage):
-    staging: str
-    names: list
+    """The numbered files of a task: ``stem``, number, ``suffix``.  Without a suffix the stem is a whole name."""
+
+    stem: str
+    suffix: str | None
+    first: int
+    stop: int
+
+    def names(self) -> list[str]:
+        return [self.stem] if self.suffix is None else [f"{self.stem}{n:05d}{self.suffix}" for n in range(self.first, self.stop)]
 
 
 class _Roller:
@@ -50,61 +60,55 @@ class _Roller:
         self.max_age = float(options.get("maxAgeSeconds", 15 * 60))
         self.max_idle = float(options.get("maxIdleSeconds", 5 * 60))
 
-    def write(self, rows) -> FilesWritten:
+    def write(self, batches: Iterator[pa.RecordBatch]) -> FilesWritten:
         from pyspark import TaskContext
 
         ctx = TaskContext.get()
         tag = f"{ctx.partitionId() if ctx else 0}-{ctx.attemptNumber() if ctx else 0}-{uuid.uuid4().hex[:8]}"
         staging = os.path.join(self.folder, STAGING, tag)
         os.makedirs(staging, exist_ok=True)
-        names: list[str] = []
-        handle = None
+        stem, count, handle = f"{self.prefix}{tag}-", 0, None
         size = opened = last = 0.0
-        for row in rows:
-            data = ((row[0] if row[0] is not None else "") + "\n").encode("utf-8")
+        for line in (line for batch in batches for line in batch.column(0).to_pylist()):
+            data = ((line or "") + "\n").encode("utf-8")
             now = time.monotonic()
             if handle is not None and (size + len(data) > self.max_bytes or now - opened >= self.max_age or now - last >= self.max_idle):
                 handle.close()
                 handle = None
             if handle is None:
-                name = f"{self.prefix}{tag}-{len(names):05d}{self.suffix}"
-                names.append(name)
-                handle = open(os.path.join(staging, name), "wb")
+                handle = open(os.path.join(staging, f"{stem}{count:05d}{self.suffix}"), "wb")
+                count += 1
                 size, opened = 0, now
             handle.write(data)
             size += len(data)
             last = now
         if handle is not None:
             handle.close()
-        return FilesWritten(staging, names)
+        written = FilesWritten(stem, self.suffix, 0, count)
+        for name in written.names():
+            os.replace(os.path.join(staging, name), os.path.join(self.folder, name))
+        os.rmdir(staging)
+        return written
 
     def publish(self, messages, commit: str) -> None:
         listed = os.path.join(self.folder, COMMITS, commit)
         if os.path.exists(listed):
             self.discard(messages)
             return
-        names = []
-        for message in messages:
-            if message is None:
-                continue
-            for name in message.names:
-                os.replace(os.path.join(message.staging, name), os.path.join(self.folder, name))
-            names += message.names
-            os.rmdir(message.staging)
         os.makedirs(os.path.dirname(listed), exist_ok=True)
         unfinished = os.path.join(self.folder, STAGING, f"{commit}-{uuid.uuid4().hex[:8]}")
         os.makedirs(os.path.dirname(unfinished), exist_ok=True)
         with open(unfinished, "w", encoding="utf-8") as handle:
-            handle.write("\n".join(names))
+            handle.write("\n".join(f"{m.stem}\t{m.suffix}\t{m.stop}" for m in messages if m is not None and m.stop))
         os.replace(unfinished, listed)
 
     def discard(self, messages) -> None:
         for message in messages:
-            if message is not None and os.path.isdir(message.staging):
-                shutil.rmtree(message.staging)
+            for name in message.names() if message is not None else []:
+                os.remove(os.path.join(self.folder, name))
 
 
-class RollingTextWriter(DataSourceWriter):
+class RollingTextWriter(DataSourceArrowWriter):
     def __init__(self, options: dict):
         self.roller = _Roller(options)
 
@@ -118,7 +122,7 @@ class RollingTextWriter(DataSourceWriter):
         self.roller.discard(messages)
 
 
-class RollingTextStreamWriter(DataSourceStreamWriter):
+class RollingTextStreamWriter(DataSourceStreamArrowWriter):
     def __init__(self, options: dict):
         self.roller = _Roller(options)
 
@@ -132,18 +136,20 @@ class RollingTextStreamWriter(DataSourceStreamWriter):
         self.roller.discard(messages)
 
 
-def finished_files(folder: str) -> list[str]:
-    """Names of the files of all commits."""
-    commits, names = os.path.join(folder, COMMITS), []
-    for commit in os.listdir(commits) if os.path.isdir(commits) else []:
+def finished_files(folder: str) -> list[FilesWritten]:
+    """The files of all commits.  A line of a list is a task's files or, in older folders, the name of one file."""
+    commits, found = os.path.join(folder, COMMITS), []
+    for commit in sorted(os.listdir(commits)) if os.path.isdir(commits) else []:
         with open(os.path.join(commits, commit), encoding="utf-8") as handle:
-            names += handle.read().split("\n")
-    return names
+            for line in filter(None, handle.read().split("\n")):
+                stem, *numbered = line.split("\t")
+                found.append(FilesWritten(stem, numbered[0], 0, int(numbered[1])) if numbered else FilesWritten(stem, None, 0, 1))
+    return found
 
 
 class FileGroup(InputPartition):
-    def __init__(self, paths: list):
-        self.paths = paths
+    def __init__(self, files: list[FilesWritten]):
+        self.files = files
 
 
 class RollingTextReader(DataSourceReader):
@@ -156,16 +162,31 @@ class RollingTextReader(DataSourceReader):
         self.files_per_task = int(options.get("filesPerTask", 512))
 
     def partitions(self):
-        names = sorted(n for n in finished_files(self.folder) if n.startswith(self.prefix) and n.endswith(self.suffix))
-        paths = [os.path.join(self.folder, n) for n in names]
-        step = self.files_per_task
-        return [FileGroup(paths[i : i + step]) for i in range(0, len(paths), step)] or [FileGroup([])]
+        groups, room = [[]], self.files_per_task
+        for files in finished_files(self.folder):
+            if not files.stem.startswith(self.prefix) or not (files.stem if files.suffix is None else files.suffix).endswith(self.suffix):
+                continue
+            first = files.first
+            while first < files.stop:
+                if not room:
+                    groups.append([])
+                    room = self.files_per_task
+                stop = min(files.stop, first + room)
+                groups[-1].append(FilesWritten(files.stem, files.suffix, first, stop))
+                room -= stop - first
+                first = stop
+        return [FileGroup(group) for group in groups]
 
     def read(self, partition: FileGroup):
-        for path in partition.paths:
-            with open(path, encoding="utf-8", newline="\n") as handle:
-                for line in handle:
-                    yield (line[:-1] if line.endswith("\n") else line,)
+        lines: list[str] = []
+        for name in (name for files in partition.files for name in files.names()):
+            with open(os.path.join(self.folder, name), encoding="utf-8", newline="\n") as handle:
+                lines += handle.read().removesuffix("\n").split("\n")
+            if len(lines) >= LINES_AT_ONCE:
+                yield pa.RecordBatch.from_arrays([pa.array(lines, pa.string())], ["value"])
+                lines = []
+        if lines:
+            yield pa.RecordBatch.from_arrays([pa.array(lines, pa.string())], ["value"])
 
 
 class RollingTextSource(DataSource):

@@ -2,6 +2,7 @@
 
 import os
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from gaugeflow.operators import layout
@@ -80,6 +81,28 @@ def test_a_delivery_written_again_leaves_its_lines_once(spark, scratch_dir):
     assert lines() == sorted(expected * 2)
 
 
+def test_a_commit_moves_no_files(scratch_dir, monkeypatch):
+    writer = rolling_files.RollingTextWriter({"path": scratch_dir, "prefix": "ws-", "suffix": ".log", "maxBytes": "10"})
+    tasks = [writer.write(iter([pa.RecordBatch.from_pydict({"value": [f"line {i}" for i in range(50)]})])) for _ in range(2)]
+    moved = []
+    replace = os.replace
+    monkeypatch.setattr(os, "replace", lambda source, target: (moved.append(target), replace(source, target)))
+    writer.commit(tasks)
+    assert len(moved) == 1  # the list that makes all 100 files visible
+    assert len([n for n in os.listdir(scratch_dir) if n.startswith("ws-")]) == 100
+    writer.commit([])
+    writer.commit([writer.write(iter([pa.RecordBatch.from_pydict({"value": ["again"]})]))])
+    assert len([n for n in os.listdir(scratch_dir) if n.startswith("ws-")]) == 100
+
+
+def test_folders_whose_lists_name_single_files_can_be_read(spark, scratch_dir):
+    os.makedirs(os.path.join(scratch_dir, "_commits"))
+    for name, text in (("ws-a.log", "one\n\n"), ("ws-b.log", "two\n"), ("_commits/first", "ws-a.log\nws-b.log")):
+        with open(os.path.join(scratch_dir, name), "w") as handle:
+            handle.write(text)
+    assert sorted(r.value for r in rolling_files.read_rolling_text(spark, scratch_dir, "ws-", ".log").collect()) == ["", "one", "two"]
+
+
 def test_custom_writer_discards_a_failed_task(spark, scratch_dir):
     writer = custom.RowStoreWriter(scratch_dir, ("sensor_id",))
 
