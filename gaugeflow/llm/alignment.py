@@ -367,7 +367,7 @@ def alignment_summary(docs: DataFrame, a_path: str, b_path: str, id_col: str = "
     if counts.count() <= pairs_to_send:
         table = counts.sort("pair").toArrow()
         sent = docs.sparkSession.sparkContext.broadcast(tuple(table[c].to_numpy() for c in ("pair", "n", "best")))
-        out = aligned.mapInArrow(lambda it: _summaries(it, paths, sent), f"{numbers}, n_best long, count_sum long, groups_sha256 string")
+        out = saved(aligned.mapInArrow(lambda it: _summaries(it, paths, sent), f"{numbers}, n_best long, count_sum long, groups_sha256 string"), "summaries")
     else:
         linked = aligned.mapInArrow(lambda it: _text_pairs(it, paths), "row long, pair long").groupBy("row", "pair").agg(F.count("*").alias("times"))
         sums = linked.join(counts, "pair").groupBy("row").agg(F.sum(F.col("best").cast("long") * F.col("times")).alias("n_best"), F.sum(F.col("n") * F.col("times")).alias("count_sum"))

@@ -23,7 +23,7 @@ from gaugeflow.session import saved
 
 
 BINS = 128
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 300_000
 ROWS_PER_RANKING = 200_000
 # These characters split words in Python but not for the tokenizer.
 SEPARATORS = re.compile("[\x1c-\x1f]")
@@ -32,7 +32,8 @@ SEPARATORS = re.compile("[\x1c-\x1f]")
 class WordIds(dict):
     """Token ids of white-space delimited words as little-endian 32-bit integers, remembered per worker.
 
-    The tokenizer drops white space and never joins across it, so a text's ids are those of its words.
+    The tokenizer drops white space and never joins across it, so a text's ids are those of its words.  When
+    ``CACHED_WORDS`` are known they become the older ones, of which only those that occur again are kept.
     """
 
     def __init__(self, path: str) -> None:
@@ -40,23 +41,27 @@ class WordIds(dict):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.older: dict[str, bytes] = {}
 
     def whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
+        ids = self.older.get(word) or self._new(word)
+        if len(word) < 64:
+            if len(self) >= CACHED_WORDS:
+                self.older = dict(self)
+                self.clear()
+            self[word] = ids
+        return ids
+
+    def _new(self, word: str) -> bytes:
         stem, mark = (word[:-1], word[-1]) if word[-1] in ".,;:!?" else (word, "")
         lower = stem.lower()
         # The tokenizer ignores case and parts a mark from letters; only these two capitals depend on their context.
         if lower != word and stem.isalpha() and "Σ" not in stem and "İ" not in stem:
-            ids = self[lower] + (self[mark] if mark else b"")
-        else:
-            ids = self.whole(word)
-        if len(word) < 64:
-            self[word] = ids
-        return ids
+            return self[lower] + (self[mark] if mark else b"")
+        return self.whole(word)
 
     def encode(self, text: str) -> bytes:
         return self.whole(text) if SEPARATORS.search(text) else b"".join(map(self.__getitem__, text.split()))
@@ -68,6 +73,7 @@ _loaded: dict[str, WordIds] = {}
 def _pieces(batches: Iterator[pa.RecordBatch], tokenizer: str, capacity: int, end_id: int) -> Iterator[pa.RecordBatch]:
     words = _loaded.setdefault(tokenizer, None) or WordIds(tokenizer)
     _loaded[tokenizer] = words
+    pa.default_memory_pool().release_unused()
     end = end_id.to_bytes(4, "little")
     for batch in batches:
         rows, piece, start, length, crc = [], [], [], [], []

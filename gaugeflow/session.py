@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 DROP_SHUFFLES_KEY = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+BATCH_BYTES_KEY = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = str(8 << 20)
 
 
 def ship_by_value(module_name: str) -> None:
@@ -93,15 +95,22 @@ def saved(df: DataFrame, purpose: str) -> DataFrame:
 
     Later steps then neither repeat its work nor depend on any one executor.  Nothing needs the shuffles behind it any
     more, so Spark removes their files at once.
+
+    Python workers get their rows in batches of 8 MB unless the session sets a size, because an executor holds a
+    batch of each of its tasks twice: in its own memory and in the worker's.
     """
     spark = df.sparkSession
     path = new_path(spark, purpose)
     before = spark.conf.get(DROP_SHUFFLES_KEY, "false")
+    batch_bytes = spark.conf.get(BATCH_BYTES_KEY, None)
     spark.conf.set(DROP_SHUFFLES_KEY, "true")
+    spark.conf.set(BATCH_BYTES_KEY, batch_bytes or BATCH_BYTES)
     try:
         df.write.parquet(path)
     finally:
         spark.conf.set(DROP_SHUFFLES_KEY, before)
+        if batch_bytes is None:
+            spark.conf.unset(BATCH_BYTES_KEY)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from gaugeflow.llm import packing
 from gaugeflow.llm.packing import Plan, nonnegative_least_squares, pack_documents
 
 
@@ -66,3 +67,14 @@ def test_least_squares_is_optimal():
     x = nonnegative_least_squares(a, b)
     gain = a.T @ (b - a @ x)
     assert (x >= 0).all() and (gain < 1e-6).all() and np.abs(gain[x > 0]).max() < 1e-6
+
+
+def test_frequent_words_stay_known_and_others_are_forgotten(tokenizer, monkeypatch):
+    monkeypatch.setattr(packing, "CACHED_WORDS", 100)
+    words = packing.WordIds(tokenizer)
+    encoded = []
+    monkeypatch.setattr(words, "whole", lambda word: encoded.append(word) or word.encode())
+    for i in range(1000):
+        words.encode(f"often number{i}")
+    assert encoded.count("often") == 1 and len(encoded) == 1001
+    assert len(words) + len(words.older) <= 200

@@ -2,9 +2,12 @@
 
 from datetime import datetime, timedelta, timezone
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from gaugeflow.operators import folds, running, scan, series, windows
+from gaugeflow.session import saved
 from gaugeflow.tables import LEVEL_READINGS
 
 
@@ -26,3 +29,13 @@ def test_tasks_grow_in_number(spark, monkeypatch, job):
     rows = [(i, f"ws{i % 5}", i * 1000, i * 7 % 90, start + timedelta(seconds=i)) for i in range(1000)]
     done = job(spark.createDataFrame(rows, LEVEL_READINGS).repartition(2))
     assert done.rdd.getNumPartitions() == 20
+
+
+def test_workers_get_long_texts_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"size": [batch.nbytes]})
+
+    texts = spark.range(40, numPartitions=1).select(F.repeat(F.lit("x"), 1 << 20).alias("text"))
+    found = [r.size for r in saved(texts.mapInArrow(sizes, "size long"), "sizes").collect()]
+    assert sum(found) >= 40 << 20 and max(found) <= 10 << 20
