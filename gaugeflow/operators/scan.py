@@ -8,10 +8,10 @@ task.  Instead the rows are cut into time buckets sized from the data:
 
 1. ``bucket = floor((t - t_min) / width)`` with ``width`` chosen so a bucket
    holds about ``rows_per_bucket`` rows.  Buckets follow the order column, so
-   every row of an earlier bucket precedes every row of a later one.
-2. Each ``(key, bucket)`` is reduced to one partial row, combined map-side
-   before its small shuffle; the rows themselves are hash-partitioned once on
-   ``(key, bucket)``.
+   every row of an earlier bucket precedes every row of a later one.  Only
+   keys with more rows than an average bucket are cut; all others stay whole.
+2. The rows are hash-partitioned once on ``(key, bucket)``, and each
+   ``(key, bucket)`` of a cut key is reduced to one partial row.
 3. A window over that small table carries the partials of all *earlier*
    buckets of the key forward.
 4. The carried values are joined back on ``(key, bucket)`` (the rows are
@@ -31,8 +31,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 BUCKET = "_bucket"
+CUT = "_cut"
 DEFAULT_ROWS_PER_BUCKET = None
 ROWS_PER_BUCKET_KEY = "gaugeflow.scan.rowsPerBucket"
 FALLBACK_ROWS_PER_BUCKET = 2_000_000
@@ -154,6 +156,31 @@ def add_time_buckets(
     return df.withColumn(BUCKET, F.when(x.isNull(), F.lit(-1)).otherwise(layout.bucket(x)).cast("long"))
 
 
+def cut_frequent(df: DataFrame, keys: list[str], time_col: str, layout: BucketLayout) -> tuple[DataFrame, DataFrame]:
+    """Add ``_bucket`` and ``_cut``; also gives the frequent keys, which have more rows than an average bucket or half a task.
+
+    Only the rows of frequent keys are cut into time buckets.  Any other key keeps its rows together in bucket 0, so
+    the number of groups doesn't grow with keys times buckets.
+    """
+    share = min(layout.rows // (len(layout.bounds) * layout.per_cell), ROWS_PER_TASK // 2)
+    frequent = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > share).select(*keys)
+    marked = df.join(F.broadcast(frequent.withColumn(CUT, F.lit(True))), keys, "left").withColumn(CUT, F.coalesce(CUT, F.lit(False)))
+    bucketed = add_time_buckets(marked, time_col, layout=layout)
+    return bucketed.withColumn(BUCKET, F.when(F.col(CUT), F.col(BUCKET)).otherwise(0)), frequent
+
+
+def bucket_partials(bucketed: DataFrame, keys: list[str], specs: dict[str, Running], rows: int) -> DataFrame:
+    """One row per key and bucket with its part of every aggregate, as ``_p_<name>``.
+
+    Numbers are combined before they are shuffled.  Spark has to sort rows to combine structs or texts, so these are
+    dealt to tasks of bounded size first.
+    """
+    values = bucketed.select(*[s.expr for s in specs.values() if s.expr is not None]).schema
+    if any(isinstance(value.dataType, T.StructType | T.StringType) for value in values):
+        bucketed = dealt(bucketed, rows, *keys, BUCKET)
+    return bucketed.groupBy(*keys, BUCKET).agg(*[partial_value(s).alias(f"_p_{name}") for name, s in specs.items()])
+
+
 def partial_value(spec: Running) -> Column:
     if spec.kind == "count":
         return F.count(F.lit(1))
@@ -204,12 +231,15 @@ def running(
     """
     columns = df.columns
     layout = layout or measure_layout(df, time_col, rows_per_bucket)
-    bucketed = add_time_buckets(df, time_col, layout=layout)
+    if keys:
+        bucketed, _ = cut_frequent(df.dropna(subset=keys), keys, time_col, layout)
+        partial = bucket_partials(bucketed.where(CUT), keys, specs, layout.rows)
+    else:
+        bucketed = add_time_buckets(df, time_col, layout=layout)
+        partial = bucket_partials(bucketed, keys, specs, layout.rows)
     # One exchange places every (key, bucket) in one task for the final window.
     placed = dealt(bucketed, layout.rows, *keys, BUCKET)
 
-    # Partials are combined map-side, so only one row per (key, bucket) and task is shuffled.
-    partial = bucketed.groupBy(*keys, BUCKET).agg(*[partial_value(s).alias(f"_p_{name}") for name, s in specs.items()])
     across = Window.partitionBy(*keys) if keys else Window.partitionBy()
     across = across.orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     carried = partial.select(
@@ -220,7 +250,8 @@ def running(
 
     # Build the hash table on the small carried side: the rows keep their
     # (key, bucket) placement and are never broadcast, whatever their size.
-    joined = placed.join(carried.hint("shuffle_hash"), on=[*keys, BUCKET], how="inner")
+    # Keys that are not cut have nothing to carry.
+    joined = placed.join(carried.hint("shuffle_hash"), on=[*keys, BUCKET], how="left")
     within = Window.partitionBy(*keys, BUCKET).orderBy(*order)
     frames = {
         True: within.rowsBetween(Window.unboundedPreceding, Window.currentRow),

@@ -10,6 +10,30 @@ from gaugeflow.operators import folds, running, scan, series, windows
 from gaugeflow.session import saved
 from gaugeflow.tables import LEVEL_READINGS
 
+START = datetime(2026, 3, 2, tzinfo=timezone.utc)
+
+
+def readings(spark, rows):
+    return spark.createDataFrame([(i, key, i * 1000, i * 7 % 90, START + timedelta(seconds=i)) for i, key in rows], LEVEL_READINGS)
+
+
+@pytest.mark.parametrize("job", [running.jump_alert])
+def test_rows_are_sorted_only_in_tasks_of_bounded_size(spark, job):
+    df = readings(spark, [(i, f"ws{i % 5}") for i in range(3000)])
+    plan = job(df)._jdf.queryExecution().executedPlan().toString().split("\n")
+    sorting = [i for i, line in enumerate(plan) if "SortAggregate" in line]
+    assert sorting
+    for i in sorting:
+        assert "Exchange" in next(line for line in plan[i:] if "Exchange" in line or "Scan" in line)
+
+
+def test_only_frequent_keys_are_cut(spark):
+    df = readings(spark, [(i, "often" if i % 2 else f"ws{i}") for i in range(2000)])
+    rows, frequent = scan.cut_frequent(df, ["sensor_id"], "pt", scan.measure_layout(df, "pt", 100))
+    assert [r.sensor_id for r in frequent.collect()] == ["often"]
+    buckets = {r.sensor_id: r.n for r in rows.groupBy("sensor_id").agg(F.countDistinct(scan.BUCKET).alias("n")).collect()}
+    assert buckets.pop("often") >= 15 and set(buckets.values()) == {1}
+
 
 @pytest.mark.parametrize(
     "job",
