@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.batches import key_runs
-from gaugeflow.operators.scan import BUCKET, DEFAULT_ROWS_PER_BUCKET, add_time_buckets, dealt, measure_layout
+from gaugeflow.operators.scan import BUCKET, CUT, DEFAULT_ROWS_PER_BUCKET, add_time_buckets, cut_frequent, dealt, measure_layout
 
 
 def _running_ranks(df: DataFrame, k: int, order: WindowSpec) -> DataFrame:
@@ -77,15 +77,16 @@ def add_histograms(
     """Add ``hist``, the key's map from level to count up to each row, and ``_place``, the row's position in its key.
 
     ``order`` must agree with the time ``pt``.  ``earlier`` may give counts ``(key, vc, cnt)`` to start from.  Tasks
-    pass rows on one batch at a time, and no map is ever shuffled but those that buckets start from.
+    pass rows on one batch at a time.  The counts that a group starts from are rows of their own before its rows, as
+    Spark is slow to hand maps to Python.
     """
     columns, layout = df.columns, measure_layout(df, "pt", rows_per_bucket)
-    rows = add_time_buckets(df, "pt", layout=layout)
-    counted = rows.groupBy(key, BUCKET, "vc").agg(F.count(F.lit(1)).alias("cnt"))
+    rows, frequent = cut_frequent(df, [key], "pt", layout)
+    counted = rows.where(CUT).groupBy(key, BUCKET, "vc").agg(F.count(F.lit(1)).alias("cnt"))
     sizes = counted.groupBy(key, BUCKET).agg(F.sum("cnt").alias("rows"))
     known = counted.where(F.col("vc").isNotNull())
     if earlier is not None:
-        first = earlier.select(key, F.lit(BEFORE_ALL).alias(BUCKET), "vc", "cnt")
+        first = earlier.join(F.broadcast(frequent), key, "left_semi").select(key, F.lit(BEFORE_ALL).alias(BUCKET), "vc", "cnt")
         known = known.unionByName(first)
         sizes = sizes.unionByName(first.select(key, BUCKET, F.lit(0).cast("long").alias("rows")).distinct())
     levels = known.groupBy(key, BUCKET).agg(F.map_from_entries(F.collect_list(F.struct("vc", "cnt"))).alias("counts"))
@@ -106,8 +107,12 @@ def add_histograms(
 
     added = "_place long, hist map<int,bigint>"
     seeds = per_bucket.groupBy(key).applyInPandas(seed, f"{key} string, {BUCKET} long, {added}").where(F.col(BUCKET) > BEFORE_ALL)
-    # A bucket's seed comes before its rows.
-    seeded = rows.withColumn("_row", F.lit(True)).unionByName(seeds.withColumn("_row", F.lit(False)), allowMissingColumns=True)
+    seeds = seeds.select(key, BUCKET, "_place", F.explode_outer("hist").alias("vc", "_count"))
+    if earlier is not None:
+        nothing = F.lit(0).cast("long")
+        whole = earlier.join(F.broadcast(frequent), key, "left_anti")
+        seeds = seeds.unionByName(whole.select(key, nothing.alias(BUCKET), nothing.alias("_place"), "vc", F.col("cnt").alias("_count")))
+    seeded = rows.select(*columns, BUCKET).withColumn("_row", F.lit(True)).unionByName(seeds.withColumn("_row", F.lit(False)), allowMissingColumns=True)
     placed = dealt(seeded, layout.rows, key, BUCKET).sortWithinPartitions(key, BUCKET, "_row", *order)
     schema = ", ".join([*(f"{name} {kind}" for name, kind in df.dtypes), added])
     return placed.mapInArrow(lambda batches: _histograms(batches, key, columns), schema)
@@ -117,13 +122,17 @@ BEFORE_ALL = -2
 
 
 def _histograms(batches: Iterator[pa.RecordBatch], key: str, columns: list[str]) -> Iterator[pa.RecordBatch]:
-    """The histogram after each row, from cumulative counts of the levels; every group begins with its seed."""
+    """The histogram after each row, from cumulative counts of the levels; a group may begin with counts to start from."""
     levels, counts, place = np.zeros(0, np.int64), np.zeros(0, np.int64), 0
     for begins, part in key_runs(batches, key, BUCKET):
         if begins:
-            seed = sorted(part["hist"][0].as_py() or ())
-            levels, counts = np.array(seed, np.int64).reshape(-1, 2).T
-            place, part = part["_place"][0].as_py(), part.slice(1)
+            levels, counts, place = np.zeros(0, np.int64), np.zeros(0, np.int64), 0
+        if seeds := part.num_rows - part["_row"].true_count:
+            seed, part = part.slice(0, seeds), part.slice(seeds)
+            place, seed = seed["_place"][0].as_py(), seed.filter(seed["vc"].is_valid())
+            levels, counts = np.append(levels, seed["vc"].to_numpy()), np.append(counts, seed["_count"].to_numpy())
+            order = np.argsort(levels)
+            levels, counts = levels[order], counts[order]
         known = part["vc"].is_valid().to_numpy(zero_copy_only=False)
         vc = part["vc"].fill_null(0).to_numpy().astype(np.int64)
         both = np.union1d(levels, vc[known])

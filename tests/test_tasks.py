@@ -35,6 +35,15 @@ def test_only_frequent_keys_are_cut(spark):
     assert buckets.pop("often") >= 15 and set(buckets.values()) == {1}
 
 
+def test_histograms_start_from_rows_of_counts():
+    names = ["sensor_id", scan.BUCKET, "vc", "_row", "_place", "_count"]
+    rows = [("a", 1, 5, False, 3, 2), ("a", 1, 2, False, 3, 1), ("a", 1, 5, True, None, None), ("a", 1, 7, True, None, None), ("b", 0, 2, True, None, None)]
+    table = pa.table({n: pa.array(c, t) for n, c, t in zip(names, zip(*rows), [pa.string(), pa.int64(), pa.int32(), pa.bool_(), pa.int64(), pa.int64()])})
+    for size in (1, 2, 5):
+        found = [r for b in folds._histograms(iter(table.to_batches(size)), "sensor_id", ["sensor_id"]) for r in b.to_pylist()]
+        assert [(r["_place"], dict(r["hist"])) for r in found] == [(4, {2: 1, 5: 3}), (5, {2: 1, 5: 3, 7: 1}), (1, {2: 1})]
+
+
 @pytest.mark.parametrize(
     "job",
     [
