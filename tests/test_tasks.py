@@ -17,7 +17,7 @@ def readings(spark, rows):
     return spark.createDataFrame([(i, key, i * 1000, i * 7 % 90, START + timedelta(seconds=i)) for i, key in rows], LEVEL_READINGS)
 
 
-@pytest.mark.parametrize("job", [running.running_sum, running.jump_alert])
+@pytest.mark.parametrize("job", [running.running_sum, running.running_reduce, running.jump_alert])
 def test_rows_are_sorted_only_in_tasks_of_bounded_size(spark, job):
     df = readings(spark, [(i, f"ws{i % 5}") for i in range(3000)])
     plan = job(df)._jdf.queryExecution().executedPlan().toString().split("\n")
