@@ -136,11 +136,14 @@ def measure_layout(df: DataFrame, time_col: str, rows_per_bucket: int | None = D
 
 
 def dealt(df: DataFrame, rows: int, *columns: str) -> DataFrame:
-    """Place rows with equal ``columns`` in one task, over so many tasks that a large table's tasks don't grow with it."""
+    """Place rows with equal ``columns`` in one task, over so many tasks that a large table's tasks don't grow with it.
+
+    Spark may merge the tasks of a table that fits one, but not those of a larger table.
+    """
     tasks = -(-rows // ROWS_PER_TASK)
-    if tasks <= int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+    if tasks <= 1:
         return df.repartition(*columns)
-    return df.repartition(tasks, *columns)
+    return df.repartition(max(tasks, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))), *columns)
 
 
 def add_time_buckets(
@@ -181,6 +184,12 @@ def bucket_partials(bucketed: DataFrame, keys: list[str], specs: dict[str, Runni
     return bucketed.groupBy(*keys, BUCKET).agg(*[partial_value(s).alias(f"_p_{name}") for name, s in specs.items()])
 
 
+def key_totals(df: DataFrame, keys: list[str], time_col: str, specs: dict[str, Running], layout: BucketLayout) -> DataFrame:
+    """Each key's aggregates over all its rows, as ``_<name>``."""
+    partial = bucket_partials(cut_frequent(df, keys, time_col, layout)[0], keys, specs, layout.rows)
+    return partial.groupBy(*keys).agg(*[carried_value(s, F.col(f"_p_{name}")).alias(f"_{name}") for name, s in specs.items()])
+
+
 def partial_value(spec: Running) -> Column:
     if spec.kind == "count":
         return F.count(F.lit(1))

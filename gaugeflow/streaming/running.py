@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from gaugeflow.operators.folds import add_histograms, final_histogram, highest_levels
 from gaugeflow.operators.running import arrival_order, min_max_rows, min_max_specs, positions
-from gaugeflow.operators.scan import Running, carried_value, combined_value, count_rows, measure_layout, partial_value, running
+from gaugeflow.operators.scan import Running, carried_value, combined_value, count_rows, key_totals, measure_layout, running
 from gaugeflow.operators.windows import sliding_counts
 from gaugeflow.session import folder_names
 
@@ -51,8 +51,9 @@ def running_from(
     batch: DataFrame, key: str, order: list[Column], time_col: str, specs: dict[str, Running], before: DataFrame | None
 ) -> tuple[DataFrame, DataFrame]:
     """The aggregates ``specs`` after every row of a batch, and each key's totals after it, both including ``before``."""
-    done = running(batch, [key], order, time_col, specs)
-    totals = batch.groupBy(key).agg(*[partial_value(s).alias(f"_{name}") for name, s in specs.items()])
+    layout = measure_layout(batch, time_col)
+    done = running(batch, [key], order, time_col, specs, layout=layout)
+    totals = key_totals(batch, [key], time_col, specs, layout)
     if before is not None:
         both = {name: combined_value(s, F.col(f"_{name}"), F.col(name)) for name, s in specs.items()}
         done = done.join(before, key, "left").withColumns(both).select(done.columns)

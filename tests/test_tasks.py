@@ -6,9 +6,10 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from gaugeflow.operators import folds, running, scan, series, windows
+from gaugeflow.operators import alerts, folds, running, scan, series, windows
 from gaugeflow.session import saved
-from gaugeflow.tables import LEVEL_READINGS
+from gaugeflow.streaming.running import running_from
+from gaugeflow.tables import LEVEL_READINGS, SENSOR_SITES
 
 START = datetime(2026, 3, 2, tzinfo=timezone.utc)
 
@@ -17,7 +18,17 @@ def readings(spark, rows):
     return spark.createDataFrame([(i, key, i * 1000, i * 7 % 90, START + timedelta(seconds=i)) for i, key in rows], LEVEL_READINGS)
 
 
-@pytest.mark.parametrize("job", [running.running_sum, running.running_reduce, running.jump_alert])
+def live_totals(df):
+    first = scan.lowest(F.struct("pt", "seq"))
+    return running_from(df, "sensor_id", running.arrival_order(), "pt", {"first": first}, None)[1]
+
+
+def episodes(df):
+    sites = [(f"ws{i}", "made up", "made up", 30, START) for i in range(5)]
+    return alerts.alert_episodes(df, df.sparkSession.createDataFrame(sites, SENSOR_SITES))
+
+
+@pytest.mark.parametrize("job", [running.running_sum, running.running_reduce, running.jump_alert, live_totals, episodes])
 def test_rows_are_sorted_only_in_tasks_of_bounded_size(spark, job):
     df = readings(spark, [(i, f"ws{i % 5}") for i in range(3000)])
     plan = job(df)._jdf.queryExecution().executedPlan().toString().split("\n")
@@ -27,6 +38,12 @@ def test_rows_are_sorted_only_in_tasks_of_bounded_size(spark, job):
         assert "Exchange" in next(line for line in plan[i:] if "Exchange" in line or "Scan" in line)
 
 
+def test_tasks_of_a_table_too_large_for_one_are_not_merged(spark, monkeypatch):
+    monkeypatch.setattr(scan, "ROWS_PER_TASK", 50)
+    df = readings(spark, [(i, f"ws{i}") for i in range(200)])
+    assert scan.dealt(df, 200, "sensor_id").rdd.getNumPartitions() == 8
+
+
 def test_only_frequent_keys_are_cut(spark):
     df = readings(spark, [(i, "often" if i % 2 else f"ws{i}") for i in range(2000)])
     rows, frequent = scan.cut_frequent(df, ["sensor_id"], "pt", scan.measure_layout(df, "pt", 100))
