@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.parsing import INTEGER_TEXT, strict_integer
-from gaugeflow.operators.scan import DEFAULT_ROWS_PER_BUCKET, highest, lowest, running
+from gaugeflow.operators.scan import DEFAULT_ROWS_PER_BUCKET, ROWS_PER_TASK, bucket_rows, highest, lowest, running
 
 # Small tables are copied to every task only below this many rows.
 BROADCAST_ROW_LIMIT = 1_000_000
@@ -104,7 +104,9 @@ def alert_episodes(readings: DataFrame, sites: DataFrame, rows_per_bucket: int |
     levels = join_sites(readings.where(F.col("vc").isNotNull()), sites.where(F.col("alert_level").isNotNull()))
     here, above = F.struct("ts", "seq"), F.col("vc") > F.col("alert_level")
     specs = {"_below": highest(F.when(~above, here), inclusive=False), "_previous": highest(here, inclusive=False)}
-    scanned = running(levels, ["sensor_id"], [F.col("ts").asc(), F.col("seq").asc()], "ts", specs, rows_per_bucket)
+    # A few sites may have most readings; small buckets spread them evenly over the tasks.
+    target = min(bucket_rows(levels, rows_per_bucket), ROWS_PER_TASK // 2)
+    scanned = running(levels, ["sensor_id"], [F.col("ts").asc(), F.col("seq").asc()], "ts", specs, target)
     episodes = scanned.where(above & ~F.col("_previous").eqNullSafe(here)).groupBy("sensor_id", "site_name", "alert_level", "_below")
     grouped = episodes.agg(F.min(here).alias("_first"), F.max("ts").alias("end_ts"), F.count(F.lit(1)).alias("cnt"), F.max("vc").alias("peak_vc"))
     first = F.col("_first.seq").alias("first_seq"), F.col("_first.ts").alias("start_ts")
