@@ -38,7 +38,7 @@ CUT = "_cut"
 DEFAULT_ROWS_PER_BUCKET = None
 ROWS_PER_BUCKET_KEY = "gaugeflow.scan.rowsPerBucket"
 FALLBACK_ROWS_PER_BUCKET = 2_000_000
-ROWS_PER_TASK = 1_000_000
+ROWS_PER_TASK = 250_000
 
 
 @dataclass(frozen=True)
