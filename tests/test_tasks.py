@@ -44,7 +44,7 @@ def test_tasks_of_a_table_too_large_for_one_are_not_merged(spark, monkeypatch):
     assert scan.dealt(df, 200, "sensor_id").rdd.getNumPartitions() == 8
 
 
-@pytest.mark.parametrize("job", [running.running_min_max, running.running_reduce])
+@pytest.mark.parametrize("job", [running.running_min_max, running.running_reduce, running.running_sum])
 def test_a_task_gets_a_quarter_of_a_million_rows(spark, monkeypatch, job):
     monkeypatch.setattr(scan, "measure_layout", lambda *_: scan.BucketLayout((0,), rows=16_000_000))
     assert job(readings(spark, [(i, f"ws{i}") for i in range(200)])).rdd.getNumPartitions() == 64
